@@ -1,0 +1,43 @@
+"""Exactly-once writing of micro-batches to stored tables.
+
+Streaming jobs here return an unstarted writer, so the caller picks the trigger. None uses a watermark: a late
+row is never dropped, and the state grows with the number of keys. Large states call for the RocksDB state store.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
+
+from starblend.sources.stored import AppendTable, KeyedTable
+
+
+def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+    """Hand each batch of new or changed rows to `handle`.
+
+    The checkpoint lies inside the output `folder`, because batch numbers mean something only together with it.
+    """
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/_checkpoint")
+    return writer.foreachBatch(handle)
+
+
+def write_to(
+    stream: DataFrame, table: AppendTable | KeyedTable, finish: Callable[[DataFrame], DataFrame] | None = None
+) -> DataStreamWriter:
+    """Write each batch to the table under its number, after `finish`, which may read the batch several times."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        if table.has(number):
+            # The rows are stored, but Spark still has to run the batch to commit its state.
+            batch.write.format("noop").mode("append").save()
+        elif finish is None:
+            table.write(batch, number)
+        else:
+            try:
+                # Counting fills the cache, which gives the planner the batch's true size.
+                batch.persist().count()
+                table.write(finish(batch), number)
+            finally:
+                batch.unpersist()
+
+    return for_each_batch(stream, table.path, store)
