@@ -89,9 +89,9 @@ def _slots(matrix: DataFrame, key: str, shard_size: int) -> DataFrame:
 
 
 def _assign(rows: DataFrame, slots: DataFrame, key: str, matrix: DataFrame) -> DataFrame:
-    """Add `<key>_slot`, choosing among the id's shards by a hash of the pair."""
+    """Add `<key>_slot`, choosing among the id's shards by a hash that differs by side, so that all shards meet."""
     choices = slots.groupBy(key).agg(F.sort_array(F.collect_list("slot")).alias("choices"))
-    chosen = F.col("choices")[F.pmod(F.hash(*PAIR), F.size("choices"))]
+    chosen = F.col("choices")[F.pmod(F.hash(F.lit(key), *PAIR), F.size("choices"))]
     return look_up(rows, choices, [key], "inner", matrix).withColumn(f"{key}_slot", chosen).drop("choices")
 
 

@@ -31,6 +31,13 @@ def no_broadcasts(spark):
         yield
 
 
+@pytest.fixture
+def no_coalescing(spark):
+    """Keep all shuffle partitions, however small."""
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
 @pytest.fixture(scope="session")
 def tiny_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")

@@ -1,6 +1,7 @@
 """Helpers that build small tables and compare results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -16,7 +17,8 @@ from starblend.sources.tables import SCHEMAS
 def arrow_table(rows, ddl):
     """Rows, as tuples or dicts, under a Spark schema."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, rows, ddl):
@@ -38,9 +40,9 @@ def pairs_of(spark, pairs):
     return frame(spark, rows, "seq bigint, user_id string, business_id string")
 
 
-def write_tables(folder, tables):
+def write_tables(folder, tables, **other_schemas):
     """Write all nine input tables; those not given are empty."""
-    for name, ddl in SCHEMAS.items():
+    for name, ddl in {**SCHEMAS, **other_schemas}.items():
         pq.write_table(arrow_table(tables.get(name, []), ddl), f"{folder}/{name}.parquet")
     return str(folder)
 
@@ -69,7 +71,8 @@ def _close(left, right):
 
 def _sort_key(row):
     exact = [repr(value) for value in row if not isinstance(value, (float, list))]
-    return exact, [round(value, 6) for value in row if isinstance(value, float)]
+    floats = [round(value, 6) for value in row if isinstance(value, float)]
+    return exact, floats, [repr(value) for value in row if isinstance(value, list)]
 
 
 def assert_same_rows(actual, expected):
@@ -89,6 +92,12 @@ def assert_matches_sql(result, sql, data_dir):
     assert_same_rows(result, expected)
 
 
+def together(cases, run):
+    """Run cases side by side, since small Spark jobs mostly wait. Gives each case's finished future."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
 def file_states(folder):
     """Every file under a folder with the time when it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
