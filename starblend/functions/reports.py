@@ -1,10 +1,11 @@
 """Reports with a fixed set of rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 
 def report_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
@@ -13,3 +14,10 @@ def report_rows(rows: Iterable[Mapping[str, Any]]) -> Column:
     Selecting it takes a single pass over a table, and every row is there even if the table is empty.
     """
     return F.inline(F.array(*(F.struct(*(F.lit(value).alias(name) for name, value in row.items())) for row in rows)))
+
+
+def constant_table(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows of constants. Unlike `createDataFrame`, this needs no Python workers and has a known size."""
+    row_type = StructType.fromDDL(schema)
+    values = (F.struct(*map(F.lit, row)).cast(row_type) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*values).cast(ArrayType(row_type))))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import finite_or_null
-from starblend.functions.reports import report_rows
+from starblend.functions.reports import constant_table, report_rows
 from starblend.operators.ordering import newest
 from starblend.operators.ratings import ITEM, PAIR, USER, both_sides, with_stars
 
@@ -26,11 +26,8 @@ def _per_feature(datasets: Mapping[str, DataFrame], features: Sequence[str], fig
             for name, rows in datasets.items()
         ),
     )
-    frame = (
-        cells.sparkSession.range(1, numPartitions=1)
-        .select(F.explode(F.lit(list(datasets))).alias("dataset"))
-        .select("dataset", F.posexplode(F.lit(list(features))).alias("place", "feature"))
-    )
+    wanted = ((dataset, *feature) for dataset in datasets for feature in enumerate(features))
+    frame = constant_table(cells.sparkSession, wanted, "dataset string, place int, feature string")
     return frame.join(cells.groupBy("dataset", "place").agg(*figures), ["dataset", "place"], "left").drop("place")
 
 
@@ -122,9 +119,7 @@ def orphan_ids(tables: Mapping[str, DataFrame], user_profiles: DataFrame, busine
             F.count_if(is_orphan).alias("n_orphan_ids"),
         )
     )
-    frame = used.sparkSession.range(1, numPartitions=1).select(
-        report_rows({"table_name": name, "id_column": key} for name, key in checks)
-    )
+    frame = constant_table(used.sparkSession, checks, "table_name string, id_column string")
     return frame.join(counts, frame.columns, "left").fillna(0)
 
 

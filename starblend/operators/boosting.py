@@ -73,11 +73,12 @@ class TrainingSummary:
     def of(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "TrainingSummary":
         """Summarize labelled rows in one pass."""
         shares = [step / n_bins for step in range(1, n_bins + 1)]
+        quantiles = (F.percentile_approx(F.col(name).cast("double"), shares, 30 * n_bins) for name in features)
         summary = rows.agg(
             F.count("*").alias("n_rows"),
             F.avg("stars").alias("mean_stars"),
             F.array(*(F.count(name) for name in features)).alias("present"),
-            F.array(*(F.percentile_approx(F.col(name).cast("double"), shares, 1000) for name in features)).alias("cuts"),
+            F.array(*quantiles).alias("cuts"),
         ).first()
         return cls(
             summary.n_rows,
@@ -173,8 +174,10 @@ def train_rating_model(
         raise ValueError("there is no rating to train on")
     most_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     tasks = min(ceil(summary.n_rows / MIN_ROWS_PER_TASK), most_tasks)
-    # A fixed layout makes the seeded row samples the same from run to run.
-    laid_out = rows.select("seq", "stars", *features).repartition(tasks, "seq").sortWithinPartitions("seq")
+    # A fixed layout makes the seeded row samples the same from run to run. Rows that are alike take the same
+    # branches, so putting them next to each other also saves about a third of the work.
+    coarsest_first = sorted(features, key=lambda name: len(summary.cut_points[name]))
+    laid_out = rows.repartition(tasks, "seq").sortWithinPartitions(*coarsest_first, "seq")
     start = summary.encode(laid_out).select("binned", (F.col("stars") - summary.mean_stars).alias("residual"))
     return RatingModel(settings, summary, _ensemble(spark, _boost(start, settings), settings.learning_rate))
 
@@ -212,6 +215,8 @@ def _grow(residuals: DataFrame, n_trees: int, stage: int, settings: BoostingSett
         bootstrap=False,
         featureSubsetStrategy=str(float(settings.feature_fraction)),
         maxBins=settings.n_bins + 2,
+        cacheNodeIds=True,
+        checkpointInterval=-1,
         seed=settings.seed + stage * 1_000_003,
     ).fit(residuals)
 

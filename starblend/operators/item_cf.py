@@ -29,8 +29,9 @@ from starblend.functions.similarity import (
 from starblend.operators.joins import intersect_lists, look_up, spread
 from starblend.operators.ordering import rank_within, running_totals, top_k
 from starblend.operators.overlaps import BLOCK, Overlaps, memberships
-from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, with_stars
+from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, standing_ratings
 from starblend.operators.similarity import mark_wanted
+from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
 
 # The sweep cuts a history into this many ranges per star of business mean, each its own window.
@@ -46,7 +47,7 @@ class NeighborIndex:
     index can hold several states of the ratings, such as one per day.
     """
 
-    users: DataFrame  # user_id, user_mean, n_history
+    users: DataFrame  # user_id, user_mean, n_ratings (no less than the length of the history)
     items: DataFrame  # business_id, target, target_mean
     history: DataFrame  # user_id, neighbor_id, other, other_mean, stars
     links: DataFrame  # a <= b, and what `link_similarity` reads
@@ -59,26 +60,25 @@ class NeighborIndex:
     @classmethod
     def build(cls, ratings: DataFrame, targets: DataFrame | None = None, block: int = BLOCK) -> "NeighborIndex":
         """Index the ratings. With `targets`, the index answers only requests for the businesses in that table."""
-        means = mark_wanted(mean_ratings(ratings, ITEM), ITEM, targets).withColumnRenamed("mean_rating", "target_mean")
-        code = F.monotonically_increasing_id().alias("target")
-        items = materialize(means.select(ITEM, code, "target_mean", "wanted"), "items")
-        rated = with_stars(ratings).withColumnRenamed(ITEM, "neighbor_id")
-        standing = rated.groupBy(USER, "neighbor_id").agg(
-            F.max_by("stars", "seq").alias("stars"), F.count("*").alias("n"), F.sum("stars").alias("total")
+        spark = ratings.sparkSession
+        (items, history), (users, longest) = side_by_side(
+            spark, [lambda: _coded_ratings(ratings, targets), lambda: _user_margins(ratings)]
         )
-        as_neighbors = items.toDF("neighbor_id", "other", "other_mean", "wanted")
-        history = materialize(look_up(standing, as_neighbors, ["neighbor_id"], "inner", rated), "history")
-        margins = (F.sum("total") / F.sum("n")).alias("user_mean"), F.count("*").alias("n_history")
-        users = materialize(history.groupBy(USER).agg(*margins), "users")
-        longest = users.agg(F.max("n_history")).first()[0] or 0
         overlaps = Overlaps(memberships(history, "other", USER), 2, with_self=True, block=block, largest_group=longest)
+        links, default = side_by_side(
+            spark,
+            [
+                lambda: materialize(overlaps.sums().select("a", "b", co_rating_similarity().alias("link")), "links"),
+                lambda: items.agg(F.avg("target_mean")).first()[0],
+            ],
+        )
         return cls(
             users=users,
             items=items.drop("wanted"),
-            history=history.drop("n", "total", "wanted"),
-            links=materialize(overlaps.sums().select("a", "b", co_rating_similarity().alias("link")), "links"),
+            history=history.drop("wanted"),
+            links=links,
             link_similarity=F.col("link"),
-            default=F.lit(items.agg(F.avg("target_mean")).first()[0]).cast("double"),
+            default=F.lit(default).cast("double"),
             longest_history=longest,
             short_history=block,
         )
@@ -146,18 +146,24 @@ class NeighborIndex:
     def estimate(self, pairs: DataFrame, sample_size: int = 100) -> DataFrame:
         """Add `n_history`, and `cf_prediction` and `n_neighbors` as estimated from a sample of each history.
 
-        The sample is the `sample_size` businesses with the lowest hash, so it is uniform and the same on every
-        run. Shorter histories are used whole, which makes their values exact.
+        The sample takes `sample_size` ratings at even steps through the history sorted by stars and business
+        mean. It thus mirrors both things that decide a prediction, and is the same on every run. Shorter histories
+        are used whole, which makes their values exact.
         """
-        sample = top_k(self.history, self._user_key, [F.xxhash64(USER, "neighbor_id"), "neighbor_id"], sample_size)
-        sampled = replace(self, history=sample.drop("rank"), short_history=self.longest_history)
-        scored = look_up(sampled.predict(pairs), self.users, self._user_key, skewed_like=pairs)
-        scale = F.greatest(F.lit(1.0), F.col("n_history") / sample_size)
-        return scored.select(
+        n, place = F.col("n_history"), F.col("place")
+        lengths = materialize(self.history.groupBy(*self._user_key).agg(F.count("*").alias("n_history")), "lengths")
+        history = look_up(self.history, lengths, self._user_key, "inner")
+        ranges = [F.struct("stars", F.floor(F.col("other_mean") * _RANGES_PER_STAR))]
+        order = ["stars", "other_mean", "neighbor_id"]
+        placed = running_totals(history.where(n > sample_size), self._user_key, order, ranges, {"place": F.lit(1)})
+        sample = placed.where((place * sample_size + F.floor(n / 2)) % n < sample_size).drop("place")
+        bounded = materialize(history.where(n <= sample_size).unionByName(sample).drop("n_history"), "sampled-history")
+        scored = replace(self, history=bounded, short_history=self.longest_history).predict(pairs)
+        return look_up(scored, lengths, self._user_key, skewed_like=pairs).select(
             *pairs.columns,
-            F.coalesce("n_history", F.lit(0)).alias("n_history"),
+            F.coalesce(n, F.lit(0)).alias("n_history"),
             "cf_prediction",
-            F.round(F.col("n_neighbors") * scale).cast("bigint").alias("n_neighbors"),
+            F.round(F.col("n_neighbors") * F.greatest(F.lit(1.0), n / sample_size)).cast("bigint").alias("n_neighbors"),
         )
 
     @property
@@ -176,14 +182,14 @@ class NeighborIndex:
 
     def _split(self, requests: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The requests that can have neighbors: those with a short history and, if any can be, with a long one."""
-        known = requests.where(F.col("n_history").isNotNull() & F.col("target").isNotNull())
+        known = requests.where(F.col("n_ratings").isNotNull() & F.col("target").isNotNull())
         if self.longest_history <= self.short_history:
             return known, None
-        is_short = F.col("n_history") <= self.short_history
+        is_short = F.col("n_ratings") <= self.short_history
         return known.where(is_short), known.where(~is_short)
 
     def _long_histories(self) -> DataFrame:
-        owners = self.users.where(F.col("n_history") > self.short_history).select(*self._user_key)
+        owners = self.users.where(F.col("n_ratings") > self.short_history).select(*self._user_key)
         return look_up(self.history, owners, self._user_key, "inner")
 
     def _compare_short(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -233,7 +239,7 @@ class NeighborIndex:
         """For the links between a target and a history: their true share, less what the sweep assumed."""
         backward = self.links.where(F.col("a") != F.col("b")).withColumnsRenamed({"b": "target", "a": "other"})
         partners = self.links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
-        sized = requests.withColumn("left_size", F.col("n_history")).join(
+        sized = requests.withColumn("left_size", F.col("n_ratings")).join(
             partners.groupBy("target").agg(F.count("*").alias("right_size")), "target"
         )
         linked = intersect_lists(sized, self._long_histories(), partners).where(self.link_similarity.isNotNull())
@@ -244,6 +250,22 @@ class NeighborIndex:
         return self._sums(linked, actual - assumed, weight)
 
 
+def _coded_ratings(ratings: DataFrame, targets: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """The `items` and the `history` of an index, each marked with whether its business is among the targets."""
+    means = mark_wanted(mean_ratings(ratings, ITEM), ITEM, targets)
+    code = F.monotonically_increasing_id().alias("target")
+    items = materialize(means.select(ITEM, code, F.col("mean_rating").alias("target_mean"), "wanted"), "items")
+    history = look_up(standing_ratings(ratings), items, [ITEM], "inner", ratings)
+    as_neighbors = {ITEM: "neighbor_id", "target": "other", "target_mean": "other_mean"}
+    return items, materialize(history.withColumnsRenamed(as_neighbors), "history")
+
+
+def _user_margins(ratings: DataFrame) -> tuple[DataFrame, int]:
+    """The `users` of an index, and the most ratings that one of them has."""
+    users = materialize(mean_ratings(ratings, USER).withColumnRenamed("mean_rating", "user_mean"), "users")
+    return users, users.agg(F.max("n_ratings")).first()[0] or 0
+
+
 def _reach() -> Column:
     """The largest gap between two means whose rounded similarity is still above the row's `threshold`."""
     return STAR_SPAN * (1 - F.col("threshold") - 0.5 * 10**-SIMILARITY_DECIMALS)

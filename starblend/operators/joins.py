@@ -60,10 +60,11 @@ def look_up(
 ) -> DataFrame:
     """Add the columns of `table`, which has few rows per key, to `rows`, which may have very many.
 
-    A table within the broadcast limit is left to Spark. Beyond it the hot keys are salted. They are found in
-    `skewed_like`, a cheaper scan with the same mix of keys, or else in `rows`. `how` is `left` or `inner`.
+    If either side is within the broadcast limit, the join is left to Spark. Otherwise the hot keys are salted. They
+    are found in `skewed_like`, a cheaper scan with the same mix of keys, or else in `rows`. `how` is `left` or `inner`.
     """
-    hot = [] if fits_broadcast(table) else hot_key_hashes(rows if skewed_like is None else skewed_like, keys)
+    probe = rows if skewed_like is None else skewed_like
+    hot = [] if fits_broadcast(probe) or fits_broadcast(table) else hot_key_hashes(probe, keys)
     added = [name for name in table.columns if name not in keys]
     return salted_join(rows, table, keys, hot, how).select(*rows.columns, *added)
 

@@ -55,7 +55,7 @@ def daily_index(ratings: DataFrame, requests: DataFrame, days: Sequence[date], b
         links=materialize(_link_changes(overlaps.shared_values(), last), "link-changes"),
         link_similarity=F.array_max(earlier_changes)["similarity"],
         default=default_by_day[F.col(DAY)].cast("double"),
-        longest_history=users.agg(F.max("n_history")).first()[0] or 0,
+        longest_history=users.agg(F.max("n_ratings")).first()[0] or 0,
         short_history=block,
         scope=(DAY,),
     )
@@ -90,9 +90,7 @@ def _spans(arrivals: DataFrame, last: date) -> DataFrame:
 
 
 def _daily_totals(arrivals: DataFrame, key: str) -> DataFrame:
-    return arrivals.groupBy(key, "since").agg(
-        F.sum("n").alias("n"), F.sum("total").alias("total"), F.count("*").alias("n_pairs")
-    )
+    return arrivals.groupBy(key, "since").agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
 def _daily_items(arrivals: DataFrame, codes: DataFrame, days: Sequence[date]) -> DataFrame:
@@ -111,11 +109,9 @@ def _daily_items(arrivals: DataFrame, codes: DataFrame, days: Sequence[date]) ->
 
 
 def _daily_users(arrivals: DataFrame, askers: DataFrame) -> DataFrame:
-    """Each user's mean on the days when they ask. `n_history` is an upper bound; it only steers the plan."""
+    """Each user's mean and number of ratings on the days when they ask."""
     known = askers.join(_daily_totals(arrivals, USER), USER).where(F.col("since") <= F.col(DAY))
-    return known.groupBy(DAY, USER).agg(
-        (F.sum("total") / F.sum("n")).alias("user_mean"), F.sum("n_pairs").alias("n_history")
-    )
+    return known.groupBy(DAY, USER).agg((F.sum("total") / F.sum("n")).alias("user_mean"), F.sum("n").alias("n_ratings"))
 
 
 def _link_changes(shared: DataFrame, last: date) -> DataFrame:

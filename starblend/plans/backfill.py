@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starblend.functions.reports import constant_table
 from starblend.operators.overlaps import BLOCK
 from starblend.operators.ratings import PAIR
 from starblend.operators.timeline import DAY, daily_index
@@ -52,7 +53,7 @@ class DailyBackfill:
     def read(self) -> DataFrame:
         """The predictions of all finished days."""
         spark = self.pairs.sparkSession
-        empty = spark.createDataFrame([], _SCHEMA)
+        empty = constant_table(spark, [], _SCHEMA)
         if not (folders := [self._folder(day) for day in self.finished_days()]):
             return empty
         return spark.read.schema(_SCHEMA).option("basePath", self.output).parquet(*folders).select(*empty.columns)
