@@ -1,172 +1,224 @@
 """Predict how users will rate businesses. Paths may be on any file system that Spark can reach."""
 
-import argparse
 import inspect
+import pkgutil
 import sys
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
+from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from starblend import queries
 from starblend.functions.similarity import NEIGHBOR_THRESHOLD
 from starblend.operators.boosting import BoostingSettings
-from starblend.plans import file_jobs
+from starblend.operators.item_cf import NeighborIndex
+from starblend.plans import file_jobs, refresh
 from starblend.plans.backfill import DailyBackfill
 from starblend.plans.file_jobs import FileOptions
 from starblend.plans.hybrid import HybridSettings
-from starblend.plans.resumable import ResumableHybridJob
-from starblend.queries import (
-    audits,
-    collaborative,
-    evaluation,
-    features,
-    files,
-    incremental,
-    inputs,
-    models,
-    ratings,
-    recommendations,
-    streams,
-)
+from starblend.plans.resumable import ResumableHybridJob, trained_model
+from starblend.queries import inputs
 from starblend.session import build_session
-from starblend.sources.delivery import RejectedLineError
 from starblend.sources.feeds import FEEDS, JSON_FEEDS
-from starblend.sources.tables import Feeds, read_table
-
-_QUERY_MODULES = (
-    files, ratings, features, collaborative, evaluation, recommendations, models, audits, incremental, streams
-)
+from starblend.sources.tables import Feeds, read_table, stream_table
+from starblend.streaming.features import ItemFeatures, MonthlyTips, UserTips
+from starblend.streaming.ingest import FeedIngest
+from starblend.streaming.job import LARGE_STATE_SETTINGS, StreamingJob, run_stream
+from starblend.streaming.ratings import RatingMatrix, RatingMeans
+from starblend.streaming.scoring import CfScoring, ErrorMonitor, HybridScoring
+
+_TABLE_STREAMS = {
+    "ingest": FeedIngest,
+    "ratings": RatingMatrix,
+    "means": RatingMeans,
+    "item-features": ItemFeatures,
+    "user-tips": UserTips,
+    "monthly-tips": MonthlyTips,
+}
 
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of `starblend.queries`, by name."""
+    modules = (import_module(f"{queries.__name__}.{found.name}") for found in pkgutil.iter_modules(queries.__path__))
     return {
         name: function
-        for module in _QUERY_MODULES
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+        for module in modules
+        if module is not inputs
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
-def _assignment(known: Sequence[str]) -> Callable[[str], tuple[str, str]]:
-    def parse(text: str) -> tuple[str, str]:
-        key, _, value = text.partition("=")
-        if key not in known or not value:
-            raise argparse.ArgumentTypeError(f"expected KEY=NAME with a KEY among {', '.join(known)}")
-        return key, value
-
-    return parse
-
-
-def _file_options(args: argparse.Namespace) -> FileOptions:
+def _file_options(args: Namespace) -> FileOptions:
     feeds = dict(FEEDS)
-    for name, file_name in getattr(args, "file", []):
+    for name, file_name in args.file or ():
         feeds[name] = replace(feeds[name], file_name=file_name)
-    for key, json_name in getattr(args, "field", []):
+    for key, json_name in args.field or ():
         name, column = key.split(".")
         feeds[name] = feeds[name].with_json_names({column: json_name})
-    return FileOptions(args.strict, args.quarantine, not getattr(args, "parts", False), feeds)
+    return FileOptions(args.strict, args.quarantine, not args.parts, feeds)
 
 
-def _hybrid_settings(args: argparse.Namespace) -> HybridSettings:
+def _hybrid_settings(args: Namespace) -> HybridSettings:
     boosting = BoostingSettings(**{setting.name: getattr(args, setting.name) for setting in fields(BoostingSettings)})
     return HybridSettings(args.as_of, boosting, args.threshold, args.extended, args.max_neighbors)
 
 
-def _hybrid(spark: SparkSession, args: argparse.Namespace) -> None:
+def _follow(spark: SparkSession, job: StreamingJob, args: Namespace) -> None:
+    run_stream(job.writer(*(stream_table(spark, args.landing, name) for name in job.inputs)), args.every)
+
+
+def _hybrid(spark: SparkSession, args: Namespace) -> None:
     """Raw files to a CSV of blended predictions."""
     file_jobs.run_hybrid_job(spark, args.folder, args.pairs, args.output, _hybrid_settings(args), _file_options(args))
 
 
-def _cf(spark: SparkSession, args: argparse.Namespace) -> None:
+def _cf(spark: SparkSession, args: Namespace) -> None:
     """Ratings and pairs to a CSV of collaborative-filtering predictions."""
     file_jobs.run_cf_job(spark, args.ratings, args.pairs, args.output, args.threshold, _file_options(args))
 
 
-def _features(spark: SparkSession, args: argparse.Namespace) -> None:
+def _features(spark: SparkSession, args: Namespace) -> None:
     """Raw JSON feeds to stored feature tables."""
     file_jobs.run_feature_job(spark, args.folder, args.pairs, args.as_of, args.output, _file_options(args))
 
 
-def _check(spark: SparkSession, args: argparse.Namespace) -> None:
+def _check(spark: SparkSession, args: Namespace) -> None:
     """Validate a folder of raw files and quarantine the unusable lines."""
     rejected = file_jobs.check_delivery(spark, args.folder, args.quarantine, _file_options(args))
     rejected.groupBy("feed", "reason").count().orderBy("feed", "reason").show(100)
 
 
-def _evaluate(spark: SparkSession, args: argparse.Namespace) -> None:
+def _evaluate(spark: SparkSession, args: Namespace) -> None:
     """RMSE and error distribution of a predictions file against labelled pairs."""
     file_jobs.evaluate_predictions_file(spark, args.predictions, args.pairs).show()
 
 
-def _staged(spark: SparkSession, args: argparse.Namespace) -> None:
+def _staged(spark: SparkSession, args: Namespace) -> None:
     """Hybrid predictions from Parquet tables, resuming an earlier run in the same output folder."""
     tables = inputs.ratings(spark, args.tables), Feeds.read(spark, args.tables), inputs.requests(spark, args.tables)
     print("stages run:", ", ".join(ResumableHybridJob(args.output, *tables, _hybrid_settings(args)).run()) or "none")
 
 
-def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Score each day's requests from the ratings known that morning, skipping finished days."""
     job = DailyBackfill(inputs.ratings(spark, args.tables), read_table(spark, args.tables, "score_pairs"), args.output)
     print("days scored:", ", ".join(map(str, job.run(args.day))) or "none")
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, args: Namespace) -> None:
+    """Merge tables of new ratings and profiles into the stored matrix, similarities and profiles."""
+    ratings, profiles = inputs.ratings(spark, args.tables), inputs.profiles(spark, args.tables)
+    refresh.merge_increment(args.store, ratings, *profiles)
+
+
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Keep a stored table current from Parquet files that land in folders."""
+    for key, value in LARGE_STATE_SETTINGS.items():
+        spark.conf.set(key, spark.sparkContext.getConf().get(key, value))
+    _follow(spark, _TABLE_STREAMS[args.name](spark, args.output), args)
+
+
+def _score(spark: SparkSession, args: Namespace) -> None:
+    """Answer requests as they land, by collaborative filtering or, given a trained run, by the hybrid."""
+    index = NeighborIndex.build(inputs.ratings(spark, args.tables))
+    if args.trained:
+        _follow(spark, HybridScoring(spark, args.output, index, trained_model(spark, args.trained)), args)
+    else:
+        _follow(spark, CfScoring(spark, args.output, index), args)
+
+
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep the daily load and error of collaborative filtering current as requests land."""
+    _follow(spark, ErrorMonitor(spark, args.output, NeighborIndex.build(inputs.ratings(spark, args.tables))), args)
+
+
+def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over Parquet tables and write its result to a new Parquet folder."""
     ready_made_queries()[args.name](spark, args.tables).write.parquet(args.output)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starblend", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _assignment(known: Sequence[str]) -> Callable[[str], tuple[str, str]]:
+    def parse(text: str) -> tuple[str, str]:
+        key, _, value = text.partition("=")
+        if key not in known or not value:
+            raise ArgumentTypeError(f"expected KEY=NAME with a KEY among {', '.join(known)}")
+        return key, value
 
-    def command(run: Callable, *paths: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for path in paths:
-            added.add_argument(path)
-        return added
+    return parse
 
-    hybrid, cf = command(_hybrid, "folder", "pairs", "output"), command(_cf, "ratings", "pairs", "output")
-    feature_job, check = command(_features, "folder", "pairs", "output"), command(_check, "folder", "quarantine")
-    staged, backfill = command(_staged, "tables", "output"), command(_backfill, "tables", "output")
-    command(_evaluate, "predictions", "pairs")
-    query = command(_query)
-    query.add_argument("name", choices=list(ready_made_queries()), metavar="name", help="one of %(choices)s")
-    query.add_argument("tables")
-    query.add_argument("output")
-    backfill.add_argument("--day", type=date.fromisoformat, action="append", help="score this day again, and no other")
 
-    json_columns = [f"{feed.name}.{column}" for feed in JSON_FEEDS for column in feed.columns]
-    for job in (hybrid, feature_job, check):
-        job.add_argument("--file", type=_assignment(list(FEEDS)), action="append", default=[], metavar="FEED=NAME")
-        job.add_argument("--field", type=_assignment(json_columns), action="append", default=[], metavar="FEED.COL=NAME")
-    for job in (hybrid, cf, feature_job, check):
+def _add_file_options(hybrid: ArgumentParser, cf: ArgumentParser, features: ArgumentParser, check: ArgumentParser):
+    feed = _assignment(list(FEEDS))
+    field = _assignment([f"{json_feed.name}.{column}" for json_feed in JSON_FEEDS for column in json_feed.columns])
+    for job in (hybrid, cf, features, check):
+        job.set_defaults(file=None, field=None, parts=False)
         job.add_argument("--strict", action="store_true", help="stop at a rejected line")
-    for job in (hybrid, cf, feature_job):
+    for job in (hybrid, features, check):
+        job.add_argument("--file", type=feed, action="append", metavar="FEED=NAME", help="a feed's file name")
+        job.add_argument("--field", type=field, action="append", metavar="FEED.COLUMN=NAME", help="a field's name")
+    for job in (hybrid, cf, features):
         job.add_argument("--quarantine", help="where rejected lines go (default: OUTPUT.quarantine)")
     for job in (hybrid, cf):
         job.add_argument("--parts", action="store_true", help="write a folder of ordered parts, not one file")
+
+
+def _add_model_options(hybrid: ArgumentParser, cf: ArgumentParser, features: ArgumentParser, staged: ArgumentParser):
     for job in (hybrid, cf, staged):
         job.add_argument("--threshold", type=float, default=NEIGHBOR_THRESHOLD, help="default: %(default)s")
-    for job in (hybrid, feature_job, staged):
-        job.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="day counts run to this date")
+    as_of = {"type": date.fromisoformat, "metavar": "DATE"}
+    for job in (hybrid, features):
+        job.add_argument("--as-of", **as_of, default=date.today(), help="day counts run to it (default: today)")
+    staged.add_argument("--as-of", **as_of, required=True, help="day counts run to it; a restart needs the same")
     for job in (hybrid, staged):
         job.add_argument("--extended", action="store_true", help="add the sixteen rating statistics as features")
         job.add_argument("--max-neighbors", type=int, help="neighbors for full trust (default: the batch's most)")
         for setting in fields(BoostingSettings):
             flag = f"--{setting.name.replace('_', '-')}"
             job.add_argument(flag, type=setting.type, default=setting.default, help="default: %(default)s")
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="starblend", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable, *paths: str, names: Sequence[str] = ()) -> ArgumentParser:
+        added = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        added.set_defaults(run=run)
+        if names:
+            added.add_argument("name", choices=names, metavar="name", help="one of %(choices)s")
+        for path in paths:
+            added.add_argument(path)
+        return added
+
+    hybrid = command(_hybrid, "folder", "pairs", "output")
+    cf = command(_cf, "ratings", "pairs", "output")
+    features = command(_features, "folder", "pairs", "output")
+    _add_file_options(hybrid, cf, features, command(_check, "folder", "quarantine"))
+    command(_evaluate, "predictions", "pairs")
+    _add_model_options(hybrid, cf, features, command(_staged, "tables", "output"))
+    backfill = command(_backfill, "tables", "output")
+    backfill.add_argument("--day", type=date.fromisoformat, action="append", help="score this day again, and no other")
+    command(_refresh, "tables", "store")
+    stream = command(_stream, "landing", "output", names=list(_TABLE_STREAMS))
+    score = command(_score, "tables", "landing", "output")
+    score.add_argument("--trained", metavar="FOLDER", help="the output of a staged run, for its model and features")
+    for job in (stream, score, command(_monitor, "tables", "landing", "output")):
+        job.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute' (default: catch up, stop)")
+    command(_query, "tables", "output", names=sorted(ready_made_queries()))
     return parser
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return the exit status."""
+    """Run one command and return the exit status. A wrong setting, path or line is reported in one line."""
     args = _parser().parse_args(argv)
     try:
         args.run(SparkSession.getActiveSession() or build_session(), args)
-    except RejectedLineError as error:
-        print(error, file=sys.stderr)
+    except (ValueError, OSError, AnalysisException) as error:
+        print(f"starblend: {error}", file=sys.stderr)
         return 1
     return 0

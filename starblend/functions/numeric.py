@@ -43,6 +43,12 @@ def weighted_mean(value: Column | str, weight: Column | str) -> Column:
     return F.try_divide(F.sum(as_column(value) * as_column(weight)), F.sum(weight))
 
 
+def rounded(value: Column | str, decimals: int) -> Column:
+    """Round halves up in floating point. Spark's `round` goes through a decimal string, too slow for hot paths."""
+    value, scale = as_column(value), 10.0**decimals
+    return F.when(F.abs(value) < 2**52 / scale, F.floor(value * scale + 0.5) / scale).otherwise(value)
+
+
 def comparable(score: Column | str) -> Column:
     """A score at six decimals, so that the order of summation decides neither a rank nor a bucket."""
-    return F.round(score, 6)
+    return rounded(score, 6)

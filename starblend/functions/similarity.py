@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from starblend.functions.numeric import rounded
+
 # A gap of this many stars makes two businesses wholly dissimilar.
 STAR_SPAN = 5.0
 # Neighbors are strictly more similar than this.
@@ -23,7 +25,7 @@ def co_rating_terms(x: Column, y: Column) -> dict[str, Column]:
 
 def gap_similarity(gap: Column) -> Column:
     """Similarity that falls linearly with a difference in stars."""
-    return F.round(1 - F.abs(gap) / STAR_SPAN, SIMILARITY_DECIMALS)
+    return rounded(1 - F.abs(gap) / STAR_SPAN, SIMILARITY_DECIMALS)
 
 
 def pearson_similarity() -> Column:

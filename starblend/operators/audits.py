@@ -1,15 +1,16 @@
 """Checks of the inputs and features that a team runs before trusting a model."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import finite_or_null
 from starblend.functions.reports import constant_table, report_rows
+from starblend.operators.joins import stack
 from starblend.operators.ordering import newest
 from starblend.operators.ratings import ITEM, PAIR, USER, both_sides, with_stars
+from starblend.session import shuffle_partitions
 
 PERCENTILES = (1, 10, 25, 50, 75, 90, 99)
 
@@ -18,14 +19,8 @@ _DECIMALS = 9
 
 def _per_feature(datasets: Mapping[str, DataFrame], features: Sequence[str], figures: Sequence[Column]) -> DataFrame:
     """Aggregate `value` and `stars` per dataset and feature. An empty dataset gives rows of nulls."""
-    values = F.array(*(F.col(name).cast("double") for name in features))
-    cells = reduce(
-        DataFrame.unionByName,
-        (
-            rows.select(F.lit(name).alias("dataset"), "stars", F.posexplode(values).alias("place", "value"))
-            for name, rows in datasets.items()
-        ),
-    )
+    values = F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("place", "value")
+    cells = stack(*(rows.select(F.lit(name).alias("dataset"), "stars", values) for name, rows in datasets.items()))
     wanted = ((dataset, *feature) for dataset in datasets for feature in enumerate(features))
     frame = constant_table(cells.sparkSession, wanted, "dataset string, place int, feature string")
     return frame.join(cells.groupBy("dataset", "place").agg(*figures), ["dataset", "place"], "left").drop("place")
@@ -56,14 +51,18 @@ def feature_label_correlation(datasets: Mapping[str, DataFrame], features: Seque
 def feature_quantiles(
     rows: DataFrame, features: Sequence[str], percentiles: Sequence[int] = PERCENTILES, accuracy: int = 1000
 ) -> DataFrame:
-    """Estimated percentiles of each feature from mergeable sketches, off by at most `n / accuracy` places."""
+    """Estimated percentiles of each feature from mergeable sketches, off by at most `n / accuracy` places.
+
+    The number of sketches to merge is tied to the size of the cluster and not to that of the input.
+    """
     shares = [percent / 100 for percent in percentiles]
     sketched = (
         {"feature": name, "n": F.count(name), "at": F.percentile_approx(F.col(name).cast("double"), shares, accuracy)}
         for name in features
     )
     return (
-        rows.select(report_rows(sketched))
+        rows.coalesce(shuffle_partitions(rows.sparkSession))
+        .select(report_rows(sketched))
         .select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "pct"))
         .select("feature", "pct", "n", F.get("at", "place").alias("quantile_value"))
     )
@@ -101,9 +100,7 @@ def orphan_ids(tables: Mapping[str, DataFrame], user_profiles: DataFrame, busine
     def ids(table: DataFrame, key: str) -> DataFrame:
         return table.select(F.lit(key).alias("id_column"), F.col(key).alias("id"))
 
-    used = reduce(
-        DataFrame.unionByName, (ids(tables[name], key).withColumn("table_name", F.lit(name)) for name, key in checks)
-    )
+    used = stack(*(ids(tables[name], key).withColumn("table_name", F.lit(name)) for name, key in checks))
     profiled = ids(user_profiles, USER).unionByName(ids(business_profiles, ITEM)).distinct()
     is_null = F.col("id").isNull()
     is_orphan = ~is_null & F.col("profiled").isNull()
@@ -123,25 +120,18 @@ def orphan_ids(tables: Mapping[str, DataFrame], user_profiles: DataFrame, busine
     return frame.join(counts, frame.columns, "left").fillna(0)
 
 
-def profile_records(user_profiles: DataFrame, business_profiles: DataFrame) -> dict[str, DataFrame]:
-    """Both kinds of profile by `side`, in one layout: `entity_id` for the id and `stars` for the average."""
-    return {
-        "user": user_profiles.withColumnsRenamed({USER: "entity_id", "average_stars": "stars"}),
-        "business": business_profiles.withColumnRenamed(ITEM, "entity_id"),
-    }
+def profiles_by_side(users: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Both kinds of profile in one layout, with `side`, `entity_id` for the id and `stars` for the average."""
+    return stack(
+        users.withColumnsRenamed({USER: "entity_id", "average_stars": "stars"}).withColumn("side", F.lit("user")),
+        businesses.withColumnRenamed(ITEM, "entity_id").withColumn("side", F.lit("business")),
+    )
 
 
 def profile_average_gaps(ratings: DataFrame, user_profiles: DataFrame, business_profiles: DataFrame) -> DataFrame:
     """The supplied average that the model sees beside the training mean that collaborative filtering sees."""
-    supplied = reduce(
-        DataFrame.unionByName,
-        (
-            newest(records, ["entity_id"]).select(
-                F.lit(side).alias("side"), "entity_id", finite_or_null("stars").alias("supplied_stars")
-            )
-            for side, records in profile_records(user_profiles, business_profiles).items()
-        ),
-    )
+    profiles = profiles_by_side(newest(user_profiles, [USER]), newest(business_profiles, [ITEM]))
+    supplied = profiles.select("side", "entity_id", finite_or_null("stars").alias("supplied_stars"))
     observed = (
         with_stars(ratings)
         .select(both_sides(), "stars")

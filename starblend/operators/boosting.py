@@ -30,6 +30,8 @@ from starblend.sources.scratch import scratch_root, write_and_read
 
 # Below this many rows a task costs more to schedule and merge than it saves.
 MIN_ROWS_PER_TASK = 4_000
+# The edges of the feature bins are taken from about this many rows. The trees are fitted to all rows.
+ROWS_FOR_CUT_POINTS = 1_000_000
 # Stages between two written copies of the residuals; a lost executor repeats at most this many updates.
 STAGES_PER_CHECKPOINT = 4
 
@@ -71,20 +73,17 @@ class TrainingSummary:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "TrainingSummary":
-        """Summarize labelled rows in one pass."""
+        """Summarize labelled rows. The counts are exact; the edges of the bins only need to be about right."""
+        n_rows, mean_stars, *present = rows.agg(F.count("*"), F.avg("stars"), *map(F.count, features)).first()
+        thinned = rows.sample(min(1.0, ROWS_FOR_CUT_POINTS / max(n_rows, 1)), seed=0)
         shares = [step / n_bins for step in range(1, n_bins + 1)]
-        quantiles = (F.percentile_approx(F.col(name).cast("double"), shares, 30 * n_bins) for name in features)
-        summary = rows.agg(
-            F.count("*").alias("n_rows"),
-            F.avg("stars").alias("mean_stars"),
-            F.array(*(F.count(name) for name in features)).alias("present"),
-            F.array(*quantiles).alias("cuts"),
-        ).first()
+        sketches = (F.percentile_approx(F.col(name).cast("double"), shares, 30 * n_bins) for name in features)
+        quantiles = dict(zip(features, thinned.agg(*sketches).first()))
         return cls(
-            summary.n_rows,
-            summary.mean_stars,
-            {name: summary.n_rows - present for name, present in zip(features, summary.present)},
-            {name: sorted(set(filter(isfinite, cuts or []))) or [0.0] for name, cuts in zip(features, summary.cuts)},
+            n_rows,
+            mean_stars,
+            {name: n_rows - count for name, count in zip(features, present)},
+            {name: sorted(set(filter(isfinite, cuts or []))) or [0.0] for name, cuts in quantiles.items()},
         )
 
     def encode(self, rows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from starblend.session import shuffle_partitions, side_by_side
 from starblend.sources.scratch import materialize
 
 _MIN_RATINGS_PER_BLOCK = 25_000
+_LANES_PER_TASK = 16
 
 
 @dataclass(frozen=True)
@@ -77,7 +78,7 @@ def matrix_factorization_predict(
 
 def _slots(matrix: DataFrame, key: str, shard_size: int) -> DataFrame:
     """A distinct 32-bit `slot`, as ALS needs, for each shard of each id. Slots are counted out in parallel lanes."""
-    lanes = shuffle_partitions(matrix.sparkSession)
+    lanes = shuffle_partitions(matrix.sparkSession) * _LANES_PER_TASK
     shards = (
         matrix.groupBy(key)
         .agg(F.ceil(F.count("*") / shard_size).alias("shards"))

@@ -6,14 +6,13 @@ A feed that lacks an id gives null features, never 0: "no photos on record" and
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import finite_or_null
 from starblend.operators.checkins import checkin_features
-from starblend.operators.joins import look_up
+from starblend.operators.joins import look_up, stack
 from starblend.operators.ordering import newest
 from starblend.operators.rating_stats import STATISTICS, item_rating_stats, user_rating_stats
 from starblend.operators.ratings import ITEM, PAIR, USER, with_stars
@@ -98,7 +97,7 @@ def item_tip_features(tips: DataFrame) -> DataFrame:
 
 def _outer_join(parts: Sequence[DataFrame], key: str) -> DataFrame:
     """Full outer join of tables that are unique on `key`, in one shuffle where chained joins need one each."""
-    stacked = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts).drop("n_reviews")
+    stacked = stack(*parts).drop("n_reviews")
     return stacked.groupBy(key).agg(*(F.max(name).alias(name) for name in stacked.columns if name != key))
 
 

@@ -13,7 +13,7 @@ mean, which running totals sum up in one sweep; the few links are then put right
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,8 @@ from starblend.functions.similarity import (
     co_rating_similarity,
     gap_similarity,
 )
-from starblend.operators.joins import intersect_lists, look_up, spread
-from starblend.operators.ordering import rank_within, running_totals, top_k
+from starblend.operators.joins import fan_out, intersect_lists, look_up, spread, stack
+from starblend.operators.ordering import rank_within, running_totals
 from starblend.operators.overlaps import BLOCK, Overlaps, memberships
 from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, standing_ratings
 from starblend.operators.similarity import mark_wanted
@@ -108,8 +108,7 @@ class NeighborIndex:
             long = long.withColumn("threshold", each_threshold)
             parts += [self._sweep_means(long), self._correct_links(long)]
         totals = (
-            reduce(DataFrame.unionByName, parts)
-            .unionByName(requests.withColumn("threshold", each_threshold), allowMissingColumns=True)
+            stack(*parts, requests.withColumn("threshold", each_threshold))
             .groupBy(*self._request_key, "threshold")
             .agg(
                 *(F.sum(name).alias(name) for name in _SUMS),
@@ -138,7 +137,7 @@ class NeighborIndex:
         ranked = rank_within(similar(self._compare_short(short, pairs)), key, order)
         if long is None:
             return ranked
-        many = similar(self._compare(look_up(self.history, long, self._user_key, "inner")))
+        many = similar(self._compare(fan_out(long, self._long_histories, self._user_key, skewed_like=pairs)))
         bands = [F.floor(-F.col("similarity") * STAR_SPAN * _RANGES_PER_STAR)]
         counted = running_totals(many, key, order, bands, {"rank": F.lit(1)})
         return ranked.unionByName(counted.withColumn("rank", F.col("rank").cast("int")))
@@ -188,12 +187,35 @@ class NeighborIndex:
         is_short = F.col("n_ratings") <= self.short_history
         return known.where(is_short), known.where(~is_short)
 
+    @cached_property
+    def _marked_history(self) -> DataFrame:
+        """The history with `is_long`, which is null for short ones. Only an index with long histories needs it."""
+        owners = self.users.where(F.col("n_ratings") > self.short_history)
+        marks = materialize(owners.select(*self._user_key, F.lit(True).alias("is_long")), "heavy-users")
+        return materialize(look_up(self.history, marks, self._user_key), "marked-history")
+
+    @property
+    def _short_histories(self) -> DataFrame:
+        if self.longest_history <= self.short_history:
+            return self.history
+        return self._marked_history.where(F.col("is_long").isNull()).drop("is_long")
+
+    @property
     def _long_histories(self) -> DataFrame:
-        owners = self.users.where(F.col("n_ratings") > self.short_history).select(*self._user_key)
-        return look_up(self.history, owners, self._user_key, "inner")
+        return self._marked_history.where("is_long").drop("is_long")
+
+    @property
+    def _partners(self) -> DataFrame:
+        """The links in both directions, from `target` to `other`."""
+        backward = self.links.where(F.col("a") != F.col("b")).withColumnsRenamed({"b": "target", "a": "other"})
+        return self.links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
+
+    @cached_property
+    def _partner_counts(self) -> DataFrame:
+        return materialize(self._partners.groupBy("target").agg(F.count("*").alias("n_partners")), "partner-counts")
 
     def _compare_short(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
-        return self._compare(look_up(requests, self.history, self._user_key, "inner", skewed_like=pairs))
+        return self._compare(look_up(requests, self._short_histories, self._user_key, "inner", skewed_like=pairs))
 
     def _compare(self, candidates: DataFrame) -> DataFrame:
         """Add the `similarity` of each row's `target` and `other`."""
@@ -219,8 +241,7 @@ class NeighborIndex:
         )
         probes = requests.select(*self._request_key, "threshold", center, F.inline(F.array(*points)))
         events = (
-            self._long_histories()
-            .groupBy(*self._user_key, F.col("other_mean").alias("at"))
+            self._long_histories.groupBy(*self._user_key, F.col("other_mean").alias("at"))
             .agg(F.count("*").alias("n"), F.sum(stars).alias("stars"))
             .unionByName(probes, allowMissingColumns=True)
             .fillna({"n": 0, "stars": 0.0})
@@ -237,12 +258,9 @@ class NeighborIndex:
 
     def _correct_links(self, requests: DataFrame) -> DataFrame:
         """For the links between a target and a history: their true share, less what the sweep assumed."""
-        backward = self.links.where(F.col("a") != F.col("b")).withColumnsRenamed({"b": "target", "a": "other"})
-        partners = self.links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
-        sized = requests.withColumn("left_size", F.col("n_ratings")).join(
-            partners.groupBy("target").agg(F.count("*").alias("right_size")), "target"
-        )
-        linked = intersect_lists(sized, self._long_histories(), partners).where(self.link_similarity.isNotNull())
+        sizes = {"n_ratings": "left_size", "n_partners": "right_size"}
+        sized = requests.join(self._partner_counts, "target").withColumnsRenamed(sizes)
+        linked = intersect_lists(sized, self._long_histories, self._partners).where(self.link_similarity.isNotNull())
         center, mean = F.col("target_mean"), F.col("other_mean")
         actual = (self.link_similarity > F.col("threshold")).cast("int")
         assumed = ((mean > center - _reach()) & (mean <= center + _reach())).cast("int")

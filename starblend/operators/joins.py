@@ -1,21 +1,32 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, StringType
 
 from starblend.session import shuffle_partitions
 
-# A key is hot if it shows up this often in a sample of this size, which means about 2,000 rows or more.
+# Hot keys are looked for in a sample of this size, and must show up this often in it.
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLE_HITS = 20
+# A hot key is cut into shards of this part of an average task's rows. A key of a few shards isn't worth salting.
+SHARD_SHARE = 1 / 16
+MIN_SHARDS = 4
 # Any key beyond this many holds under 1% of the rows; adaptive execution splits those if needed.
 MAX_SALTED_KEYS = 100
 # Spark packs input below about this size into one task.
 FEW_BYTES_PER_CORE = 4 << 20
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """The rows of all tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's own size estimate: from file sizes for a scan, and on the high side after a join."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -27,32 +38,67 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= limit
 
 
-def spread(rows: DataFrame, keys: Sequence[str], like: DataFrame | None = None) -> DataFrame:
+def _exact_columns(rows: DataFrame) -> list[str]:
+    """The columns to place a row by. A recomputed float may differ in its last bit and would move the row."""
+    return [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType, DateType))]
+
+
+def spread(rows: DataFrame, keys: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
     """Deal few rows over all cores before costly work on each. Many rows are spread already and stay put.
 
-    Where `rows` come from a join, `like` names a scan of about their size.
+    Rows with equal `keys` stay together. Where `rows` come from a join, `like` names a scan of about their size.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     few = estimated_bytes(rows if like is None else like) < cores * FEW_BYTES_PER_CORE
-    return rows.repartition(cores, *keys) if few else rows
+    return rows.repartition(cores, *(keys or _exact_columns(rows))) if few else rows
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    """A hash that is the same on both sides of a join, even if one has an int where the other has a bigint."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
 
-def hot_key_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys. They only steer where rows go, so a sample is good enough."""
-    hits = rows.select(F.xxhash64(*keys).alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    hottest = hits.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    return [row.key for row in hottest.collect()]
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The number of shards for each very frequent key, by its hash.
 
+    This only steers where rows go, so a sample is good enough. Rows within the broadcast limit have no hot key.
+    """
+    if fits_broadcast(rows):
+        return {}
+    hits = rows.select(_key_hash(keys).alias("key")).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
+    most = dict(hits.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1))
+    shard = most.pop(None, 0) / shuffle_partitions(rows.sparkSession) * SHARD_SHARE
+    return {key: ceil(count / shard) for key, count in most.items() if count >= MIN_SHARDS * shard}
+
+
+def _shards(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
+    key = _key_hash(keys)
+    shards = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key.isin(list(hot)), shards[key]).otherwise(1) if hot else F.lit(1)
+
+
+def _salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot_left: Mapping[int, int],
+    hot_right: Mapping[int, int],
+) -> DataFrame:
+    """Join with the rows of a side's hot keys dealt over their shards, and the other side's copied to each."""
+    if not hot_left and not hot_right:
+        return left.join(right, list(keys), how)
+
+    def dealt(rows: DataFrame, hot: Mapping[int, int]) -> Column:
+        return F.pmod(F.hash(*_exact_columns(rows)), _shards(keys, hot)) if hot else F.lit(0)
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], how: str) -> DataFrame:
-    """Join with the rows of each hot key dealt over all tasks, and its `table` rows copied to each."""
-    if not hot:
-        return rows.join(table, list(keys), how)
-    shards = shuffle_partitions(rows.sparkSession)
-    is_hot = F.xxhash64(*keys).isin(list(hot))
-    dealt = rows.withColumn("salt", F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(shards))).otherwise(0))
-    copied = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, shards - 1).otherwise(0))))
-    return dealt.join(copied, [*keys, "salt"], how).drop("salt")
+    def copied(hot: Mapping[int, int]) -> Column:
+        return F.explode(F.sequence(F.lit(0), _shards(keys, hot) - 1)) if hot else F.lit(0)
+
+    salts = ("left_salt", "right_salt")
+    left = left.select("*", dealt(left, hot_left).alias(salts[0]), copied(hot_right).alias(salts[1]))
+    right = right.select("*", copied(hot_left).alias(salts[0]), dealt(right, hot_right).alias(salts[1]))
+    return left.join(right, [*keys, *salts], how).drop(*salts)
 
 
 def look_up(
@@ -60,26 +106,31 @@ def look_up(
 ) -> DataFrame:
     """Add the columns of `table`, which has few rows per key, to `rows`, which may have very many.
 
-    If either side is within the broadcast limit, the join is left to Spark. Otherwise the hot keys are salted. They
-    are found in `skewed_like`, a cheaper scan with the same mix of keys, or else in `rows`. `how` is `left` or `inner`.
+    A table within the broadcast limit is left to Spark. Beyond it the hot keys are salted. They are found in
+    `skewed_like`, a cheaper scan with the same mix of keys, or else in `rows`. `how` is `left` or `inner`.
     """
-    probe = rows if skewed_like is None else skewed_like
-    hot = [] if fits_broadcast(probe) or fits_broadcast(table) else hot_key_hashes(probe, keys)
+    hot = {} if fits_broadcast(table) else hot_keys(rows if skewed_like is None else skewed_like, keys)
     added = [name for name in table.columns if name not in keys]
-    return salted_join(rows, table, keys, hot, how).select(*rows.columns, *added)
+    return _salted_join(rows, table, keys, how, hot, {}).select(*rows.columns, *added)
+
+
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None) -> DataFrame:
+    """Inner join in which both sides may have very many rows per key. `skewed_like` stands in for `left`."""
+    hot_left = hot_keys(left if skewed_like is None else skewed_like, keys)
+    return _salted_join(left, right, keys, "inner", hot_left, hot_keys(right, keys))
 
 
 def intersect_lists(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
-    """For each pair, the entries that its two lists share, found by walking only the shorter list.
+    """For each distinct pair, the entries that its two lists share, found by walking only the shorter list.
 
-    `left` and `right` are lists in long form. The columns that each has in common with `pairs` name a list's
-    owner, and the other columns that they have in common with each other name an entry. `pairs` gives the
+    `left` and `right` are stored lists in long form. The columns that each has in common with `pairs` name a
+    list's owner, and the other columns that they have in common with each other name an entry. `pairs` gives the
     lengths as `left_size` and `right_size`. A pair costs the smaller of the two, so a list that holds most of
     the table is probed but never expanded.
     """
 
     def walk(chosen: DataFrame, shorter: DataFrame, longer: DataFrame) -> DataFrame:
-        entries = chosen.join(shorter, [name for name in shorter.columns if name in chosen.columns])
+        entries = look_up(shorter, chosen, [name for name in shorter.columns if name in chosen.columns], "inner")
         return entries.join(longer, [name for name in longer.columns if name in entries.columns])
 
     left_is_shorter = F.col("left_size") <= F.col("right_size")

@@ -61,7 +61,7 @@ def _totals_before(totals: DataFrame, by: list[str], levels: list[str], names: l
 def number_rows(rows: DataFrame, position: str, name: str, by: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1 by a unique bigint `position`.
 
-    The 64 bits are cut in three, so no window exceeds about four million rows however the positions are spread.
+    The 64 bits are cut in four, so no window exceeds 65,536 rows however the positions are spread.
     """
-    blocks = [F.shiftright(position, 42), F.shiftright(position, 20)]
+    blocks = [F.shiftright(position, bits) for bits in (48, 32, 16)]
     return running_totals(rows, by, [position], blocks, {name: F.lit(1)})

@@ -3,6 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from starblend.operators.evaluation import compare_predictors, match_truth
 from starblend.operators.item_cf import item_cf_predict
 from starblend.plans.feature_store import FeatureStore
 from starblend.plans.hybrid import HybridSettings, hybrid_predict
+from starblend.session import side_by_side
 from starblend.sources.delivery import Delivery
 from starblend.sources.feeds import FEEDS, JSON_FEEDS, PAIRS, RATINGS, Feed
 from starblend.sources.predictions import read_predictions, write_predictions
@@ -45,6 +47,12 @@ def _requests(delivery: Delivery) -> DataFrame:
     return delivery.accepted(PAIRS.name).drop("stars")
 
 
+def _ratings_and_requests(spark: SparkSession, delivery: Delivery) -> list[DataFrame]:
+    """Both CSV feeds without their raw text, since scoring scans each several times."""
+    tables = {"ratings": delivery.table(RATINGS.name), "requests": _requests(delivery)}
+    return side_by_side(spark, (partial(materialize, rows, label) for label, rows in tables.items()))
+
+
 def run_hybrid_job(
     spark: SparkSession,
     folder: str,
@@ -55,7 +63,8 @@ def run_hybrid_job(
 ) -> DataFrame:
     """From a folder of ratings and six JSON feeds, and a file of pairs, to a CSV of blended predictions."""
     delivery = options.read(spark, {**options.locate(folder, (RATINGS, *JSON_FEEDS)), PAIRS: pairs_path}, output)
-    predictions = hybrid_predict(delivery.table(RATINGS.name), delivery.feature_feeds(), _requests(delivery), settings)
+    ratings, requests = _ratings_and_requests(spark, delivery)
+    predictions = hybrid_predict(ratings, delivery.feature_feeds(), requests, settings)
     write_predictions(predictions, output, order="line_no", single_file=options.single_file)
     return predictions
 
@@ -70,8 +79,7 @@ def run_cf_job(
 ) -> DataFrame:
     """From a file of ratings and one of pairs to a CSV of collaborative-filtering predictions."""
     delivery = options.read(spark, {RATINGS: ratings_path, PAIRS: pairs_path}, output)
-    scored = item_cf_predict(delivery.table(RATINGS.name), _requests(delivery), threshold)
-    predictions = materialize(scored, "predictions")
+    predictions = materialize(item_cf_predict(*_ratings_and_requests(spark, delivery), threshold), "predictions")
     write_predictions(predictions, output, "cf_prediction", "line_no", options.single_file)
     return predictions
 

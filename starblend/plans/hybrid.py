@@ -62,7 +62,7 @@ class FeatureModel:
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add the features and `model_prediction` to every row of `pairs`."""
-        return self.model.predict(self.tables.attach(spread(pairs, pairs.columns)))
+        return self.model.predict(self.tables.attach(spread(pairs)))
 
     def blend(self, cf_scored: DataFrame, max_neighbors: int | None = None) -> DataFrame:
         """Add `alpha`, `model_prediction` and `prediction` to rows that collaborative filtering has scored."""

@@ -7,7 +7,7 @@ from starblend.functions.numeric import comparable
 from starblend.functions.similarity import co_rating_similarity, co_rating_terms
 from starblend.operators.ordering import newest
 from starblend.operators.overlaps import BLOCK, Overlaps, memberships
-from starblend.operators.ratings import ITEM, PAIR, USER, with_stars
+from starblend.operators.ratings import ITEM, PAIR, SIDES, USER, with_stars
 from starblend.operators.similarity import mark_wanted
 from starblend.sources.scratch import materialize
 from starblend.sources.stored import KeyedTable
@@ -66,6 +66,11 @@ def matrix_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, PAIR, order="seq")
 
 
+def profile_tables(spark: SparkSession, folder: str) -> list[KeyedTable]:
+    """The stored user profiles and business profiles, in which the highest `seq` of an id stands."""
+    return [KeyedTable(spark, f"{folder}/{side}_profiles", [key], order="seq") for side, key in SIDES.items()]
+
+
 class SimilarityStore:
     """The similarities of businesses with two or more common raters, stored with the ratings behind them.
 
@@ -126,6 +131,14 @@ class SimilarityStore:
         )
 
 
+def merge_increment(folder: str, ratings: DataFrame, user_profiles: DataFrame, business_profiles: DataFrame) -> None:
+    """Merge new records into the rating matrix, the similarities and both profile tables under `folder`."""
+    spark = ratings.sparkSession
+    SimilarityStore(spark, folder).merge(ratings)
+    for table, records in zip(profile_tables(spark, folder), (user_profiles, business_profiles)):
+        merge_records(table, records)
+
+
 def prediction_table(spark: SparkSession, path: str) -> KeyedTable:
     """The stored collaborative-filtering predictions, one per pair."""
     return KeyedTable(spark, path, PAIR)

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.operators.audits import profile_records
+from starblend.operators.audits import profiles_by_side
 from starblend.operators.item_cf import NeighborIndex
 from starblend.plans import refresh
 from starblend.plans.backfill import DailyBackfill
@@ -40,15 +40,10 @@ def ratings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored user and business profiles after taking in a month of records, with what happened to each."""
-
-    def upsert(side: str, records: DataFrame) -> DataFrame:
-        table = KeyedTable(spark, scratch_path(spark, f"{side}-profiles"), ["entity_id"], order="seq")
-        merged = _upsert(table, *_earlier_and_increment(records))
-        return merged.select(F.lit(side).alias("side"), "entity_id", "seq", "stars", "review_count", "outcome")
-
-    sides = profile_records(*inputs.profiles(spark, data_dir))
-    users, businesses = side_by_side(spark, (partial(upsert, *side) for side in sides.items()))
-    return users.unionByName(businesses)
+    stored = zip(refresh.profile_tables(spark, scratch_path(spark, "profiles")), inputs.profiles(spark, data_dir))
+    merges = (partial(_upsert, table, *_earlier_and_increment(records)) for table, records in stored)
+    merged = profiles_by_side(*side_by_side(spark, merges))
+    return merged.select("side", "entity_id", "seq", "stars", "review_count", "outcome")
 
 
 def similarity_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

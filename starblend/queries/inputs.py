@@ -4,8 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starblend.operators.boosting import BoostingSettings
 from starblend.operators.features import FeatureTables
 from starblend.operators.ratings import PAIR, rating_matrix
+from starblend.plans.hybrid import FeatureModel
+from starblend.sources.scratch import scratch_path
 from starblend.sources.tables import Feeds, read_table
 
 # Day counts run to this date, so that a rerun gives the same features.
@@ -47,3 +50,9 @@ def profiles(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 def feature_tables(spark: SparkSession, data_dir: str, extended: bool = False) -> FeatureTables:
     """The user and business features."""
     return FeatureTables.build(Feeds.read(spark, data_dir), AS_OF, extended)
+
+
+def stored_model(spark: SparkSession, data_dir: str, boosting: BoostingSettings) -> FeatureModel:
+    """A model that is trained on the ratings now, stored, and loaded back."""
+    trained = FeatureModel.train(ratings(spark, data_dir), feature_tables(spark, data_dir), boosting)
+    return trained.stored_at(scratch_path(spark, "model"))

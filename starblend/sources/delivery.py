@@ -2,11 +2,12 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starblend.operators.joins import stack
 from starblend.operators.ordering import number_rows
 from starblend.session import side_by_side
 from starblend.sources import files
@@ -26,7 +27,7 @@ class RejectedLineError(ValueError):
 
 def _rejects(parsed: Sequence[DataFrame]) -> DataFrame:
     columns = ("feed", "line_no", F.col("status").alias("reason"), "raw_line")
-    return reduce(DataFrame.unionByName, (lines.where(is_rejected()).select(*columns) for lines in parsed))
+    return stack(*(lines.where(is_rejected()).select(*columns) for lines in parsed))
 
 
 def _read_feed(spark: SparkSession, feed: Feed, path: str) -> DataFrame:
@@ -58,6 +59,7 @@ class Delivery:
         parsed = side_by_side(spark, (partial(_read_feed, spark, feed, path) for feed, path in paths.items()))
         delivery = cls({feed.name: lines for feed, lines in zip(paths, parsed)})
         if quarantine:
+            files.check_replaceable(spark, quarantine)
             delivery.rejected().write.mode("overwrite").parquet(quarantine)
         if strict and (first := delivery.rejected().orderBy("feed", "line_no").first()):
             raise RejectedLineError(first.feed, first.line_no, first.reason)

@@ -56,6 +56,13 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
         write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
+def check_replaceable(spark: SparkSession, folder: str, own_names: Sequence[str] = ()) -> None:
+    """Raise unless the path is free or holds only an earlier output, so that a mistyped path wipes nothing."""
+    for name in list_names(spark, folder):
+        if not name.startswith(("part-", "_")) and name not in own_names:
+            raise FileExistsError(f"{folder} holds {name}, so it isn't an earlier output that may be replaced")
+
+
 def make_folder(spark: SparkSession, folder: str, temporary: bool = False) -> None:
     """Create a folder if it is missing. A temporary one that this call created goes when Spark exits."""
     file_system, location = _locate(spark, folder)

@@ -10,6 +10,8 @@ from starblend.sources.lines import read_lines
 # The header has a space after each comma; the rows have none, and nothing is quoted.
 HEADER_LINE = "user_id, business_id, prediction"
 
+_HEADER_FILE = "header.txt"
+
 
 def _ordered_lines(predictions: DataFrame, column: str, order: str) -> DataFrame:
     ids = F.concat("user_id", "business_id")
@@ -31,14 +33,15 @@ def write_predictions(
     """
     spark, lines = predictions.sparkSession, _ordered_lines(predictions, column, order)
     if not single_file:
+        files.check_replaceable(spark, path, [_HEADER_FILE])
         lines.write.mode("overwrite").text(path)
-        files.write_text(spark, f"{path}/header.txt", HEADER_LINE + "\n")
+        files.write_text(spark, f"{path}/{_HEADER_FILE}", HEADER_LINE + "\n")
         return
     with files.Workspace.beside(spark, path) as workspace:
         folder = f"{workspace.path}/parts"
         lines.write.text(folder, compression="none")
-        files.write_text(spark, f"{folder}/header.txt", HEADER_LINE + "\n")
-        files.join_files(spark, [f"{folder}/header.txt", *files.part_files(spark, folder)], f"{folder}/whole.txt")
+        files.write_text(spark, f"{folder}/{_HEADER_FILE}", HEADER_LINE + "\n")
+        files.join_files(spark, [f"{folder}/{_HEADER_FILE}", *files.part_files(spark, folder)], f"{folder}/whole.txt")
         files.replace_file(spark, f"{folder}/whole.txt", path)
 
 

@@ -6,7 +6,6 @@ so a busy business is spread over all tasks, and the counts that follow are summ
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +13,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starblend.operators.checkins import checkin_features
 from starblend.operators.features import ITEM_FEATURES, VOTES, item_profile_columns
+from starblend.operators.joins import stack
 from starblend.operators.ratings import ITEM, USER
 from starblend.sources.stored import KeyedTable
-from starblend.streaming.sinks import write_to
+from starblend.streaming.job import StreamingJob, write_to
 
 # A tip is late if it lands more than this many days after its date.
 LATE_AFTER_DAYS = 7
@@ -28,73 +28,74 @@ def _first_sightings(stream: DataFrame, keys: Sequence[str], counted: str, name:
     return distinct.select(*keys, F.col(counted).isNotNull().cast("int").alias(name))
 
 
-def _stack(*streams: DataFrame) -> DataFrame:
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), streams)
-
-
-def item_features_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored table of the thirteen business features."""
-    return KeyedTable(spark, path, [ITEM])
-
-
-def maintain_item_features(
-    profiles: DataFrame, reviews: DataFrame, photos: DataFrame, checkins: DataFrame, tips: DataFrame, table: KeyedTable
-) -> DataStreamWriter:
-    """Upsert the features of every business that a batch of any of the five business feeds touches."""
-    events = _stack(
-        profiles.select(ITEM, F.struct("seq", *item_profile_columns()).alias("profile")),
-        checkins.select(ITEM, F.struct("seq", "slots").alias("checkin")),
-        reviews.select(ITEM, *VOTES),
-        tips.select(ITEM, F.lit(1).alias("tip_volume")),
-        _first_sightings(tips, [ITEM], USER, "tip_users"),
-        _first_sightings(photos, [ITEM], "photo_id", "photo_count"),
-    )
-    state = events.groupBy(ITEM).agg(
-        *(F.max(record).alias(record) for record in ("profile", "checkin")),
-        *(F.avg(vote).alias(f"{vote}_avg") for vote in VOTES),
-        *(F.sum(count).alias(count) for count in ("photo_count", "tip_volume", "tip_users")),
-    )
-
-    def finish(changed: DataFrame) -> DataFrame:
+class ItemFeatures(StreamingJob):
+    """The thirteen business features, upserted for every business that a batch of any of five feeds touches."""
+
+    inputs = ("business_profiles", "reviews", "photos", "checkins", "tips")
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, folder, [ITEM])
+
+    def writer(
+        self, profiles: DataFrame, reviews: DataFrame, photos: DataFrame, checkins: DataFrame, tips: DataFrame
+    ) -> DataStreamWriter:
+        events = stack(
+            profiles.select(ITEM, F.struct("seq", *item_profile_columns()).alias("profile")),
+            checkins.select(ITEM, F.struct("seq", "slots").alias("checkin")),
+            reviews.select(ITEM, *VOTES),
+            tips.select(ITEM, F.lit(1).alias("tip_volume")),
+            _first_sightings(tips, [ITEM], USER, "tip_users"),
+            _first_sightings(photos, [ITEM], "photo_id", "photo_count"),
+        )
+        state = events.groupBy(ITEM).agg(
+            *(F.max(record).alias(record) for record in ("profile", "checkin")),
+            *(F.avg(vote).alias(f"{vote}_avg") for vote in VOTES),
+            *(F.sum(count).alias(count) for count in ("photo_count", "tip_volume", "tip_users")),
+        )
+        return write_to(state, self.table, self._features)
+
+    @staticmethod
+    def _features(changed: DataFrame) -> DataFrame:
         visits = checkin_features(changed.where(F.col("checkin").isNotNull()).select(ITEM, "checkin.*"))
         return changed.select("*", "profile.*").join(visits, ITEM, "left").select(ITEM, *ITEM_FEATURES)
 
-    return write_to(state, table, finish)
 
+class UserTips(StreamingJob):
+    """Each user's `last_tip_date` and number of `tipped_items`."""
 
-def user_tips_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored `last_tip_date` and `tipped_items` of each user."""
-    return KeyedTable(spark, path, [USER])
+    inputs = ("tips",)
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, folder, [USER])
 
-def maintain_user_tips(tips: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Upsert the users who tipped in each batch."""
-    known = tips.where(F.col(USER).isNotNull())
-    events = _stack(known.select(USER, "tip_date"), _first_sightings(known, [USER], ITEM, "tipped_items"))
-    state = events.groupBy(USER).agg(
-        F.max("tip_date").alias("last_tip_date"), F.sum("tipped_items").alias("tipped_items")
-    )
-    return write_to(state, table)
+    def writer(self, tips: DataFrame) -> DataStreamWriter:
+        known = tips.where(F.col(USER).isNotNull())
+        events = stack(known.select(USER, "tip_date"), _first_sightings(known, [USER], ITEM, "tipped_items"))
+        figures = F.max("tip_date").alias("last_tip_date"), F.sum("tipped_items").alias("tipped_items")
+        return write_to(events.groupBy(USER).agg(*figures), self.table)
 
+    @staticmethod
+    def with_recency(stored: DataFrame, as_of: date) -> DataFrame:
+        """Add `tip_recency_days`, which isn't stored because it changes every day."""
+        recency = F.datediff(F.lit(as_of), "last_tip_date")
+        return stored.select(USER, "last_tip_date", recency.alias("tip_recency_days"), "tipped_items")
 
-def read_user_tips(table: KeyedTable, as_of: date) -> DataFrame:
-    """The stored rows with `tip_recency_days`, which is derived on reading because it changes every day."""
-    recency = F.datediff(F.lit(as_of), "last_tip_date")
-    return table.read().select(USER, "last_tip_date", recency.alias("tip_recency_days"), "tipped_items")
 
+class MonthlyTips(StreamingJob):
+    """Each business's tips per calendar month. A late tip corrects its month, however long ago that ended."""
 
-def monthly_tips_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored tip counts of each business and calendar month."""
-    return KeyedTable(spark, path, [ITEM, "tip_month"])
+    inputs = ("tips",)
 
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, folder, [ITEM, "tip_month"])
 
-def maintain_monthly_tips(tips: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Upsert the months that each batch adds to, however long ago they ended."""
-    dated = tips.where(F.col("tip_date").isNotNull()).withColumn("tip_month", F.trunc("tip_date", "month"))
-    is_late = F.datediff(F.to_date("loaded_at"), "tip_date") > LATE_AFTER_DAYS
-    events = _stack(
-        dated.select(*table.keys, F.lit(1).alias("tip_volume"), is_late.cast("int").alias("n_late")),
-        _first_sightings(dated, table.keys, USER, "tip_users"),
-    )
-    counts = (F.sum(name).alias(name) for name in ("tip_volume", "tip_users", "n_late"))
-    return write_to(events.groupBy(*table.keys).agg(*counts), table)
+    def writer(self, tips: DataFrame) -> DataStreamWriter:
+        keys = self.table.keys
+        dated = tips.where(F.col("tip_date").isNotNull()).withColumn("tip_month", F.trunc("tip_date", "month"))
+        is_late = F.datediff(F.to_date("loaded_at"), "tip_date") > LATE_AFTER_DAYS
+        events = stack(
+            dated.select(*keys, F.lit(1).alias("tip_volume"), is_late.cast("int").alias("n_late")),
+            _first_sightings(dated, keys, USER, "tip_users"),
+        )
+        counts = (F.sum(name).alias(name) for name in ("tip_volume", "tip_users", "n_late"))
+        return write_to(events.groupBy(*keys).agg(*counts), self.table)

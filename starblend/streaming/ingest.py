@@ -1,15 +1,16 @@
 """Load a stream of raw lines into one typed table per feed and a quarantine, accounting for every line."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starblend.operators.joins import stack
 from starblend.session import side_by_side
 from starblend.sources.feeds import ACCEPTED, FEEDS, HEADER, REASONS, UNKNOWN_FEED, Feed, is_rejected, mark_headers
 from starblend.sources.stored import AppendTable
-from starblend.streaming.sinks import for_each_batch
+from starblend.streaming.job import StreamingJob, for_each_batch
 
 # A stream has no first line, so CSV headers are known by their text.
 CSV_HEADER = "user_id,business_id,stars"
@@ -20,21 +21,20 @@ def _parse(lines: DataFrame, feed: Feed) -> DataFrame:
     return mark_headers(parsed, F.lit(CSV_HEADER)) if feed.has_header else parsed
 
 
-class FeedIngest:
-    """The tables that ingestion fills under one folder."""
+class FeedIngest(StreamingJob):
+    """The `accepted` rows of each feed, the `quarantine`, and in `table` a ledger of where the lines went."""
+
+    inputs = ("feed_lines",)
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = folder
-        self.tables = {name: AppendTable(spark, f"{folder}/{feed.table}") for name, feed in FEEDS.items()}
+        self.accepted = {name: AppendTable(spark, f"{folder}/{feed.table}") for name, feed in FEEDS.items()}
         self.quarantine = AppendTable(spark, f"{folder}/quarantine")
-        self._ledger = AppendTable(spark, f"{folder}/ledger")
+        self.table = AppendTable(spark, f"{folder}/ledger")
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
-        """The job for a stream of `seq`, `feed` and `raw_line`."""
         unknown = lines.where(~F.col("feed").isin(*FEEDS)).withColumn("status", F.lit(UNKNOWN_FEED))
-        parsed = reduce(
-            lambda rows, feed: rows.unionByName(_parse(lines, feed), allowMissingColumns=True), FEEDS.values(), unknown
-        )
+        parsed = stack(unknown, *(_parse(lines, feed) for feed in FEEDS.values()))
         slim = parsed.withColumn("raw_line", F.when(is_rejected(), F.col("raw_line")))
         return for_each_batch(slim, self._folder, self._store)
 
@@ -43,22 +43,22 @@ class FeedIngest:
         accepted = batch.persist().where(F.col("status") == ACCEPTED)
         outputs = {
             table: accepted.where(F.col("feed") == name).select("seq", *FEEDS[name].columns)
-            for name, table in self.tables.items()
+            for name, table in self.accepted.items()
         }
         outputs[self.quarantine] = batch.where(is_rejected()).select(
             "feed", "seq", F.col("status").alias("reason"), "raw_line"
         )
         try:
             side_by_side(batch.sparkSession, (partial(table.write, rows, number) for table, rows in outputs.items()))
-            self._ledger.write(batch.groupBy("feed", "status").agg(F.count("*").alias("n")), number)
+            self.table.write(batch.groupBy("feed", "status").agg(F.count("*").alias("n")), number)
         finally:
             batch.unpersist()
 
-    def report(self) -> DataFrame:
+    def read(self) -> DataFrame:
         """Per feed, what became of its lines. A batch is entered in the ledger only after all of it is stored."""
         names = {HEADER: "n_headers", **{status: f"n_{status}" for status in (ACCEPTED, *REASONS)}}
         counts = (
             F.sum(F.when(F.col("status") == status, F.col("n")).otherwise(0)).alias(name)
             for status, name in names.items()
         )
-        return self._ledger.read().groupBy("feed").agg(F.sum("n").alias("n_lines"), *counts)
+        return self.table.read().groupBy("feed").agg(F.sum("n").alias("n_lines"), *counts)

@@ -1,9 +1,10 @@
-"""Exactly-once writing of micro-batches to stored tables.
+"""What all streaming jobs share: their interface, and writing micro-batches exactly once.
 
-Streaming jobs here return an unstarted writer, so the caller picks the trigger. None uses a watermark: a late
-row is never dropped, and the state grows with the number of keys. Large states call for the RocksDB state store.
+No job uses a watermark. A late row is never dropped, and the state grows with the number of keys, so large
+states call for the RocksDB state store.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,28 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starblend.sources.stored import AppendTable, KeyedTable
 
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+class StreamingJob(ABC):
+    """A job that keeps a stored `table` current from streams in the layout of the input tables named in `inputs`."""
+
+    inputs: tuple[str, ...]
+    table: AppendTable | KeyedTable
+
+    @abstractmethod
+    def writer(self, *streams: DataFrame) -> DataStreamWriter:
+        """The job for one stream per input. It isn't started, so the caller picks the trigger."""
+
+    def read(self) -> DataFrame:
+        """What the job has stored so far."""
+        return self.table.read()
+
 
 def for_each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch of new or changed rows to `handle`.
@@ -41,3 +64,12 @@ def write_to(
                 batch.unpersist()
 
     return for_each_batch(stream, table.path, store)
+
+
+def run_stream(writer: DataStreamWriter, every: str | None = None) -> None:
+    """Process all that has landed and stop, or with an interval such as `1 minute` keep running."""
+    query = (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()

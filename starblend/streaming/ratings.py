@@ -6,37 +6,45 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starblend.operators.ordering import newest
 from starblend.operators.ratings import PAIR, both_sides, with_stars
-from starblend.plans.refresh import rating_records
+from starblend.plans.refresh import matrix_table, rating_records
 from starblend.sources.stored import KeyedTable
-from starblend.streaming.sinks import write_to
+from starblend.streaming.job import StreamingJob, write_to
 
 
-def maintain_matrix(ratings: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Upsert each batch into a `matrix_table`. The table itself lets the highest `seq` win, so no state is kept."""
-    return write_to(rating_records(ratings), table, lambda batch: newest(batch, PAIR))
+class RatingMatrix(StreamingJob):
+    """The standing rating of each pair. The table itself lets the highest `seq` win, so no state is kept."""
 
+    inputs = ("ratings",)
 
-def means_table(spark: SparkSession, path: str) -> KeyedTable:
-    """The stored means: a row per user and business, and one with side `default` for the global fallback."""
-    return KeyedTable(spark, path, ["side", "entity_id"])
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = matrix_table(spark, folder)
 
+    def writer(self, ratings: DataFrame) -> DataStreamWriter:
+        return write_to(rating_records(ratings), self.table, lambda batch: newest(batch, PAIR))
 
-def maintain_means(ratings: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Upsert the means that each batch changes, together with the default that follows from them."""
-    is_business = F.col("side") == "business"
 
-    def with_default(changed: DataFrame) -> DataFrame:
+class RatingMeans(StreamingJob):
+    """The mean of each user and business and, under side `default`, the global fallback that follows from them."""
+
+    inputs = ("ratings",)
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.table = KeyedTable(spark, folder, ["side", "entity_id"])
+
+    def writer(self, ratings: DataFrame) -> DataStreamWriter:
+        means = (
+            with_stars(ratings)
+            .select(both_sides(), "stars")
+            .groupBy(*self.table.keys)
+            .agg(F.count("*").alias("n"), F.avg("stars").alias("mean_rating"))
+        )
+        return write_to(means, self.table, self._with_default)
+
+    def _with_default(self, changed: DataFrame) -> DataFrame:
+        is_business = F.col("side") == "business"
         businesses = changed.where(is_business)
-        if table.exists():
-            unchanged = table.read().where(is_business).join(businesses, "entity_id", "left_anti")
+        if self.table.exists():
+            unchanged = self.table.read().where(is_business).join(businesses, "entity_id", "left_anti")
             businesses = businesses.unionByName(unchanged)
         default = businesses.agg(F.count("*").alias("n"), F.avg("mean_rating").alias("mean_rating"))
         return changed.unionByName(default.withColumns({"side": F.lit("default"), "entity_id": F.lit("all")}))
-
-    means = (
-        with_stars(ratings)
-        .select(both_sides(), "stars")
-        .groupBy(*table.keys)
-        .agg(F.count("*").alias("n"), F.avg("stars").alias("mean_rating"))
-    )
-    return write_to(means, table, with_default)

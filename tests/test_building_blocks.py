@@ -22,7 +22,7 @@ def test_newest_record_stands_with_its_nulls(spark):
 
 
 def test_rows_are_numbered_over_the_whole_bigint_range(spark):
-    positions = [-(2**63), -(2**42) - 1, -1, 0, 1, 2**20, 2**20 + 1, 2**42, 2**63 - 1]
+    positions = [-(2**63), -(2**48) - 1, -1, 0, 1, 2**16 - 1, 2**16, 2**32, 2**42, 2**48, 2**63 - 1]
     rows = frame(spark, list(product("ab", reversed(positions))), "key string, position bigint")
     expected = [(key, position, number) for key in "ab" for number, position in enumerate(positions, 1)]
     assert_same_rows(number_rows(rows, "position", "number", ["key"]), expected)

@@ -59,8 +59,8 @@ def test_large_audiences_are_close_and_ignore_repeats_and_order(spark):
 
 
 def test_factors_beat_the_default_and_cold_pairs_fall_back(spark, sample_dir):
-    statement = f"SELECT seq, fallback, source, stars FROM ({ratings_sql.COLD_START_FALLBACK}) JOIN score_pairs USING (seq)"
-    expected = tuples(run_sql(statement, sample_dir))
+    labelled = f"({ratings_sql.COLD_START_FALLBACK}) JOIN score_pairs USING (seq)"
+    expected = tuples(run_sql(f"SELECT seq, fallback, source, stars FROM {labelled}", sample_dir))
     found = {row.seq: row for row in collaborative.matrix_factorization_predict(spark, sample_dir).collect()}
     assert len(found) == len(expected)
     errors = []
@@ -77,7 +77,10 @@ def test_factors_beat_the_default_and_cold_pairs_fall_back(spark, sample_dir):
 
 def test_sharded_factors_learn_tastes_that_offsets_cannot(spark):
     cells = spark.range(3600).selectExpr(
-        "id AS seq", "string(id div 60) AS user_id", "string(id % 60) AS business_id", "1d + 4 * ((id div 60 + id) % 2) AS stars"
+        "id AS seq",
+        "string(id div 60) AS user_id",
+        "string(id % 60) AS business_id",
+        "1d + 4 * ((id div 60 + id) % 2) AS stars",
     )
     held_out = F.pmod(F.xxhash64("seq"), F.lit(10)) == 0
     settings = FactorSettings(regularization=0.05, shard_size=30)

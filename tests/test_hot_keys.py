@@ -106,12 +106,23 @@ def test_a_business_that_everyone_rated(spark):
 def test_look_up_spreads_a_hot_key_and_keeps_every_row(spark, no_broadcasts):
     rows = spark.range(90_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 30 > 1 THEN id END AS key")
     table = spark.range(0, 90_000, 7).selectExpr("id AS key", "-id AS value")
-    assert len(joins.hot_key_hashes(rows, ["key"])) == 2
+    assert len(joins.hot_keys(rows, ["key"])) == 2
     joined = joins.look_up(rows, table, ["key"])
     assert joined.exceptAll(rows.join(table, "key", "left").select(joined.columns)).isEmpty()
     assert joined.count() == 90_000
 
 
+def test_fan_out_salts_a_key_that_is_hot_on_either_side_or_both(spark, no_broadcasts):
+    left = spark.range(9000).selectExpr("id AS l", "if(id < 3000, -1, if(id < 6000, 1, id)) AS key")
+    right = spark.range(9000).selectExpr("id AS r", "int(if(id < 3000, id, if(id < 6000, 7000, -1))) AS key")
+    assert len(joins.hot_keys(left, ["key"])) == len(joins.hot_keys(right, ["key"])) == 2
+
+    def digest(joined):
+        return joined.groupBy("key").agg(F.count("*"), F.bit_xor(F.xxhash64("l", "r")))
+
+    assert_same_rows(digest(joins.fan_out(left, right, ["key"])), digest(left.join(right, "key")))
+
+
 def test_salting_balances_the_tasks(spark, no_broadcasts, no_coalescing):
     rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
     joined = joins.look_up(rows, spark.range(90_000).selectExpr("id AS key", "-id AS value"), ["key"], "inner")

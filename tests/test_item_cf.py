@@ -37,7 +37,8 @@ def six(name):
 
 @pytest.fixture(scope="module")
 def ratings(spark):
-    return ratings_of(spark, [(user, item, float(stars)) for user, row in MATRIX.items() for item, stars in row.items()])
+    cells = [(user, item, float(stars)) for user, row in MATRIX.items() for item, stars in row.items()]
+    return ratings_of(spark, cells)
 
 
 @pytest.fixture(scope="module")

@@ -13,13 +13,24 @@ from starblend.plans.feature_store import FeatureStore
 from starblend.plans.file_jobs import evaluate_predictions_file
 from starblend.plans.hybrid import HybridSettings
 from starblend.plans.resumable import ResumableHybridJob
-from starblend.queries import files_sql, incremental_sql, inputs, ratings_sql
+from starblend.queries import features_sql, files_sql, incremental_sql, inputs, ratings_sql, streams_sql
 from starblend.queries.inputs import AS_OF
 from starblend.sources.feeds import FEEDS, REASONS
 from starblend.sources.files import SUCCESS_MARKER
 from starblend.sources.tables import Feeds, read_table
+from starblend.streaming.ratings import RatingMeans
 from tests.line_rules import checked_lines, raw_feeds
-from tests.support import assert_matches_sql, assert_same_rows, file_states, frame, ratings_of, run_sql, table, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    file_states,
+    frame,
+    ratings_of,
+    run_sql,
+    session_setting,
+    table,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -73,6 +84,24 @@ def test_query_command(spark, tiny_dir, tmp_path):
         run("query", "no_such_query", tiny_dir, tmp_path / "nothing")
 
 
+def test_stream_command_picks_up_files_that_land_between_runs(spark, awkward_dir, tmp_path):
+    ratings = inputs.ratings(spark, awkward_dir)
+    store = "spark.sql.streaming.stateStore.providerClass"
+    with session_setting(spark, store, spark.conf.get(store)):
+        for part in ("seq < 0", "seq >= 0"):
+            ratings.where(part).write.mode("append").parquet(f"{tmp_path}/landing/ratings.parquet")
+            assert run("stream", "means", tmp_path / "landing", tmp_path / "means") == 0
+    assert_matches_sql(RatingMeans(spark, f"{tmp_path}/means").read(), streams_sql.RATING_MEANS, awkward_dir)
+
+
+def test_refresh_command_builds_the_store(spark, awkward_dir, tmp_path):
+    assert run("refresh", awkward_dir, tmp_path) == 0
+    matrix = refresh.matrix_table(spark, f"{tmp_path}/ratings")
+    assert_matches_sql(matrix.read(), streams_sql.RATING_MATRIX, awkward_dir)
+    users, _ = refresh.profile_tables(spark, str(tmp_path))
+    assert_same_rows(users.read(), run_sql(features_sql.NEWEST_USER_PROFILES, awkward_dir))
+
+
 def test_a_predictions_file_is_evaluated_against_labelled_pairs(spark, tmp_path):
     (tmp_path / "out.csv").write_text("user_id, business_id, prediction\nu,a,1.0\nu,a,4.0\nu,b,\n")
     (tmp_path / "pairs.csv").write_text("user_id,business_id,stars\nu,a,3\nu,a,5\nu,a,\nu,b,1\nu,c,1\n")
@@ -100,7 +129,8 @@ def test_restart_reuses_finished_stages_and_redoes_a_torn_one(spark, tiny_dir, t
 
 
 def test_backfill_resumes_and_replaces_single_days(spark, awkward_dir, tmp_path):
-    job = DailyBackfill(inputs.ratings(spark, awkward_dir), read_table(spark, awkward_dir, "score_pairs"), str(tmp_path))
+    pairs = read_table(spark, awkward_dir, "score_pairs")
+    job = DailyBackfill(inputs.ratings(spark, awkward_dir), pairs, str(tmp_path))
     days = job.pending_days()
     job.run(days[1::2])
     first_half = file_states(tmp_path / f"request_date={days[1]}")

@@ -38,7 +38,8 @@ def test_no_cross_join_and_no_python_in_tasks(plan_of, query):
 
 
 @pytest.mark.parametrize(
-    "query", [ratings.latest_ratings, ratings.item_mean_rating, features.checkin_features, features.item_profile_features]
+    "query",
+    [ratings.latest_ratings, ratings.item_mean_rating, features.checkin_features, features.item_profile_features],
 )
 def test_one_shuffle_after_partial_aggregation(plan_of, query):
     assert plan_of(query).count("Exchange") == 1 and "partial_" in plan_of(query)

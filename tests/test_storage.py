@@ -16,7 +16,8 @@ RECORDS = "key string, seq bigint"
 
 
 def test_predictions_file_layout(spark, tmp_path):
-    rows = [(9, ' "é" ', "", None), (2, "a,b", "x", 1.0), (3, "u", "x\r", 1.0), (-4, "u", "b", 10 / 3), (5, "u", "b", 5.0)]
+    unfit = [(2, "a,b", "x", 1.0), (3, "u", "x\r", 1.0)]
+    rows = [(9, ' "é" ', "", None), *unfit, (-4, "u", "b", 10 / 3), (5, "u", "b", 5.0)]
     path = tmp_path / "out.csv"
     path.write_text("an earlier, much longer output\n" * 50)
     write_predictions(frame(spark, rows, PREDICTIONS), str(path))
@@ -42,6 +43,15 @@ def test_a_folder_is_never_replaced_by_the_single_file(spark, tmp_path):
     assert [path.name for path in tmp_path.iterdir()] == ["precious"]
 
 
+def test_parts_replace_an_earlier_output_but_no_other_folder(spark, tmp_path):
+    for user in ("earlier", "later"):
+        rows = frame(spark, [(1, user, "b", 3.0)], PREDICTIONS)
+        write_predictions(rows, str(tmp_path / "out"), single_file=False)
+    assert tuples(read_predictions(spark, str(tmp_path / "out")).select("line_no", "user_id")) == [(2, "later")]
+    with pytest.raises(FileExistsError):
+        write_predictions(rows, str(tmp_path), single_file=False)
+
+
 def test_rename_refuses_to_overwrite(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).mkdir()
