@@ -9,6 +9,7 @@ Boosting starts from the mean rating and shrinks every tree by the learning rate
 it keeps its first tree at full weight and doubles the step of the others.
 """
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from math import ceil, inf, isfinite
@@ -26,14 +27,14 @@ from pyspark.sql import functions as F
 from starblend.functions.numeric import clamp_present
 from starblend.session import shuffle_partitions
 from starblend.sources import files
-from starblend.sources.scratch import scratch_root, write_and_read
+from starblend.sources.scratch import materialize, scratch_root, write_and_read
 
 # Below this many rows a task costs more to schedule and merge than it saves.
 MIN_ROWS_PER_TASK = 4_000
 # The edges of the feature bins are taken from about this many rows. The trees are fitted to all rows.
 ROWS_FOR_CUT_POINTS = 1_000_000
 # Stages between two written copies of the residuals; a lost executor repeats at most this many updates.
-STAGES_PER_CHECKPOINT = 4
+STAGES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -76,7 +77,7 @@ class TrainingSummary:
         """Summarize labelled rows. The counts are exact; the edges of the bins only need to be about right."""
         n_rows, mean_stars, *present = rows.agg(F.count("*"), F.avg("stars"), *map(F.count, features)).first()
         thinned = rows.sample(min(1.0, ROWS_FOR_CUT_POINTS / max(n_rows, 1)), seed=0)
-        shares = [step / n_bins for step in range(1, n_bins + 1)]
+        shares = F.lit([step / n_bins for step in range(1, n_bins + 1)])
         sketches = (F.percentile_approx(F.col(name).cast("double"), shares, 30 * n_bins) for name in features)
         quantiles = dict(zip(features, thinned.agg(*sketches).first()))
         return cls(
@@ -131,7 +132,7 @@ class RatingModel:
         steps = []
         for start in range(0, len(trees), step):
             end = min(start + step, len(trees))
-            part = _ensemble(rows.sparkSession, trees[start:end], self.settings.learning_rate)
+            part = _ensemble(rows.sparkSession, trees[start:end], self.settings)
             score = F.col(f"score_{start}") + F.col("boost")
             scored = part.transform(scored).withColumn(f"score_{end}", score).drop("boost")
             prediction = clamp_present(f"score_{end}")
@@ -163,32 +164,54 @@ class RatingModel:
         )
 
 
+@dataclass(frozen=True)
+class TrainingSet:
+    """Labelled rows, binned and laid out once for any number of fits."""
+
+    n_bins: int
+    summary: TrainingSummary
+    residuals: DataFrame
+
+    @classmethod
+    def prepare(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "TrainingSet":
+        """Take rows with a unique `seq`, the label `stars` and the named, nullable feature columns."""
+        spark, summary = rows.sparkSession, TrainingSummary.of(rows, features, n_bins)
+        if not summary.n_rows:
+            raise ValueError("there is no rating to train on")
+        most_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+        tasks = min(ceil(summary.n_rows / MIN_ROWS_PER_TASK), most_tasks)
+        # A fixed layout makes the seeded row samples the same from run to run. Rows that are alike take the same
+        # branches, so putting them next to each other also saves about a third of the work.
+        coarsest_first = sorted(features, key=lambda name: len(summary.cut_points[name]))
+        laid_out = summary.encode(rows.repartition(tasks, "seq").sortWithinPartitions(*coarsest_first, "seq"))
+        residuals = laid_out.select("binned", (F.col("stars") - summary.mean_stars).alias("residual"))
+        return cls(n_bins, summary, materialize(residuals, "binned"))
+
+    def fit(self, settings: BoostingSettings) -> RatingModel:
+        """Fit boosted trees by squared error."""
+        if settings.n_bins != self.n_bins:
+            raise ValueError(f"the rows were put in {self.n_bins} bins, not {settings.n_bins}")
+        trees = _boost(self.residuals, settings)
+        return RatingModel(settings, self.summary, _ensemble(self.residuals.sparkSession, trees, settings))
+
+
 def train_rating_model(
     rows: DataFrame, features: Sequence[str], settings: BoostingSettings = BoostingSettings()
 ) -> RatingModel:
-    """Fit boosted trees that predict `stars` from the named, nullable feature columns by squared error."""
-    spark = rows.sparkSession
-    summary = TrainingSummary.of(rows, features, settings.n_bins)
-    if not summary.n_rows:
-        raise ValueError("there is no rating to train on")
-    most_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    tasks = min(ceil(summary.n_rows / MIN_ROWS_PER_TASK), most_tasks)
-    # A fixed layout makes the seeded row samples the same from run to run. Rows that are alike take the same
-    # branches, so putting them next to each other also saves about a third of the work.
-    coarsest_first = sorted(features, key=lambda name: len(summary.cut_points[name]))
-    laid_out = rows.repartition(tasks, "seq").sortWithinPartitions(*coarsest_first, "seq")
-    start = summary.encode(laid_out).select("binned", (F.col("stars") - summary.mean_stars).alias("residual"))
-    return RatingModel(settings, summary, _ensemble(spark, _boost(start, settings), settings.learning_rate))
+    """Fit one model that predicts `stars` from the named feature columns."""
+    return TrainingSet.prepare(rows, features, settings.n_bins).fit(settings)
 
 
 def _boost(residuals: DataFrame, settings: BoostingSettings) -> list[DecisionTreeRegressionModel]:
     """Grow all trees, stage by stage, each stage on what the earlier ones left unexplained."""
     spark = residuals.sparkSession
     trees, cached = [], []
+    # Spark shares a cache between equal plans, and another fit on the same rows must not drop this one's.
+    residuals = residuals.withColumn("fit", F.lit(uuid.uuid4().hex)).drop("fit")
     with files.Workspace(spark, scratch_root(spark), "residuals") as workspace:
         try:
             for stage, size in enumerate(settings.stage_sizes()):
-                if stage % STAGES_PER_CHECKPOINT == 0:
+                if stage and stage % STAGES_PER_CHECKPOINT == 0:
                     residuals = write_and_read(residuals, f"{workspace.path}/{stage}")
                 cached.append(residuals.persist())
                 forest = _grow(residuals, size, stage, settings)
@@ -220,12 +243,14 @@ def _grow(residuals: DataFrame, n_trees: int, stage: int, settings: BoostingSett
     ).fit(residuals)
 
 
-def _ensemble(spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], weight: float) -> GBTRegressionModel:
+def _ensemble(
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], settings: BoostingSettings
+) -> GBTRegressionModel:
     """One MLlib model that writes the weighted sum of the trees to `boost`. Python lacks this constructor."""
     regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
     members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
     weights = gateway.new_array(gateway.jvm.double, len(trees))
     for place, tree in enumerate(trees):
-        members[place], weights[place] = tree._java_obj, float(weight)
+        members[place], weights[place] = tree._java_obj, float(settings.learning_rate)
     model = GBTRegressionModel(regression.GBTRegressionModel("rating_model", members, weights))
     return model.setFeaturesCol("binned").setPredictionCol("boost")

@@ -15,13 +15,17 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Jobs here are many short queries. These three cut what it costs to build and compile each.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
 def build_session(app_name: str = "starblend", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; master and sizing come from `spark-submit`."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=chosen).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
