@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import finite_or_null
 from starblend.operators.checkins import checkin_features
-from starblend.operators.joins import look_up, stack
+from starblend.operators.joins import look_up, narrow, stack
 from starblend.operators.ordering import newest
 from starblend.operators.rating_stats import STATISTICS, item_rating_stats, user_rating_stats
 from starblend.operators.ratings import ITEM, PAIR, USER, with_stars
@@ -149,7 +149,8 @@ class FeatureTables:
 
     def attach(self, pairs: DataFrame) -> DataFrame:
         """Add every feature to each row of `pairs`. No row is dropped or repeated."""
-        with_both = look_up(look_up(pairs, self.users, [USER]), self.items, [ITEM], skewed_like=pairs)
+        users, items = narrow(self.users, pairs, [USER]), narrow(self.items, pairs, [ITEM])
+        with_both = look_up(look_up(pairs, users, [USER]), items, [ITEM], skewed_like=pairs)
         return with_both.select(*pairs.columns, *self.names)
 
     def labelled(self, ratings: DataFrame) -> DataFrame:

@@ -7,8 +7,7 @@ Only *links*, pairs of businesses with two or more common raters, need those rat
 are stored. Any other similarity follows from the two means alone and is computed on the fly.
 
 A request of a user with a short history is compared with all of it. For a long history that would pair each of
-the user's requests with each of their ratings. There the neighbors by mean are a range of the history sorted by
-mean, which running totals sum up in one sweep; the few links are then put right one by one. Both ways are exact.
+the user's requests with each of their ratings, so `history_sweep` takes over. Both ways are exact.
 """
 
 from collections.abc import Sequence
@@ -19,14 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
-from starblend.functions.similarity import (
-    NEIGHBOR_THRESHOLD,
-    SIMILARITY_DECIMALS,
-    STAR_SPAN,
-    co_rating_similarity,
-    gap_similarity,
-)
-from starblend.operators.joins import fan_out, intersect_lists, look_up, spread, stack
+from starblend.functions.similarity import NEIGHBOR_THRESHOLD, STAR_SPAN, co_rating_similarity, gap_similarity
+from starblend.operators.history_sweep import NEIGHBOR_SUMS, RANGES_PER_STAR, correct_links, sweep_means, with_shares
+from starblend.operators.joins import fan_out, intersect_lists, look_up, narrow, spread, stack, worth_narrowing
 from starblend.operators.ordering import rank_within, running_totals
 from starblend.operators.overlaps import BLOCK, Overlaps, memberships
 from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, standing_ratings
@@ -34,10 +28,6 @@ from starblend.operators.similarity import mark_wanted
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
 
-# The sweep cuts a history into this many ranges per star of business mean, each its own window.
-_RANGES_PER_STAR = 64
-_SUMS = ("n_neighbors", "weight", "weighted_stars")
-
 
 @dataclass(frozen=True)
 class NeighborIndex:
@@ -101,17 +91,17 @@ class NeighborIndex:
         each_threshold = F.explode(F.lit(sorted({float(threshold) for threshold in thresholds})))
         requests = self._requests(pairs)
         short, long = self._split(requests)
-        similarity = F.col("similarity")
+        key, similarity = [*self._request_key, "threshold"], F.col("similarity")
         compared = self._compare_short(short, pairs).withColumn("threshold", each_threshold)
-        parts = [self._sums(compared.where(similarity > F.col("threshold")), F.lit(1), similarity)]
+        parts = [with_shares(compared.where(similarity > F.col("threshold")), F.lit(1), similarity)]
         if long is not None:
-            long = long.withColumn("threshold", each_threshold)
-            parts += [self._sweep_means(long), self._correct_links(long)]
+            parts += self._sweep(long.withColumn("threshold", each_threshold), pairs)
+        shares = (part.select(*key, *NEIGHBOR_SUMS) for part in parts)
         totals = (
-            stack(*parts, requests.withColumn("threshold", each_threshold))
-            .groupBy(*self._request_key, "threshold")
+            stack(*shares, requests.withColumn("threshold", each_threshold))
+            .groupBy(*key)
             .agg(
-                *(F.sum(name).alias(name) for name in _SUMS),
+                *(F.sum(name).alias(name) for name in NEIGHBOR_SUMS),
                 *(F.max(name).alias(name) for name in ("user_mean", "target_mean")),
             )
             .withColumns(fallback_columns(F.col("user_mean"), F.col("target_mean"), self.default))
@@ -137,8 +127,8 @@ class NeighborIndex:
         ranked = rank_within(similar(self._compare_short(short, pairs)), key, order)
         if long is None:
             return ranked
-        many = similar(self._compare(fan_out(long, self._long_histories, self._user_key, skewed_like=pairs)))
-        bands = [F.floor(-F.col("similarity") * STAR_SPAN * _RANGES_PER_STAR)]
+        many = similar(self._compare(fan_out(long, self._histories(pairs, long=True), self._user_key, pairs), pairs))
+        bands = [F.floor(-F.col("similarity") * STAR_SPAN * RANGES_PER_STAR)]
         counted = running_totals(many, key, order, bands, {"rank": F.lit(1)})
         return ranked.unionByName(counted.withColumn("rank", F.col("rank").cast("int")))
 
@@ -152,7 +142,7 @@ class NeighborIndex:
         n, place = F.col("n_history"), F.col("place")
         lengths = materialize(self.history.groupBy(*self._user_key).agg(F.count("*").alias("n_history")), "lengths")
         history = look_up(self.history, lengths, self._user_key, "inner")
-        ranges = [F.struct("stars", F.floor(F.col("other_mean") * _RANGES_PER_STAR))]
+        ranges = [F.struct("stars", F.floor(F.col("other_mean") * RANGES_PER_STAR))]
         order = ["stars", "other_mean", "neighbor_id"]
         placed = running_totals(history.where(n > sample_size), self._user_key, order, ranges, {"place": F.lit(1)})
         sample = placed.where((place * sample_size + F.floor(n / 2)) % n < sample_size).drop("place")
@@ -175,9 +165,10 @@ class NeighborIndex:
 
     def _requests(self, pairs: DataFrame) -> DataFrame:
         """The distinct pairs with what is known about their user and business."""
-        distinct = spread(pairs.select(*self._request_key), self._request_key).distinct()
-        with_items = look_up(distinct, self.items, [*self.scope, ITEM], skewed_like=pairs)
-        return look_up(with_items, self.users, self._user_key, skewed_like=pairs)
+        requests = spread(pairs.select(*self._request_key), self._request_key).distinct()
+        for table, key in ((self.items, [*self.scope, ITEM]), (self.users, self._user_key)):
+            requests = look_up(requests, narrow(table, pairs, key), key, skewed_like=pairs)
+        return requests
 
     def _split(self, requests: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The requests that can have neighbors: those with a short history and, if any can be, with a long one."""
@@ -194,78 +185,49 @@ class NeighborIndex:
         marks = materialize(owners.select(*self._user_key, F.lit(True).alias("is_long")), "heavy-users")
         return materialize(look_up(self.history, marks, self._user_key), "marked-history")
 
-    @property
-    def _short_histories(self) -> DataFrame:
-        if self.longest_history <= self.short_history:
-            return self.history
-        return self._marked_history.where(F.col("is_long").isNull()).drop("is_long")
-
-    @property
-    def _long_histories(self) -> DataFrame:
-        return self._marked_history.where("is_long").drop("is_long")
-
-    @property
-    def _partners(self) -> DataFrame:
-        """The links in both directions, from `target` to `other`."""
-        backward = self.links.where(F.col("a") != F.col("b")).withColumnsRenamed({"b": "target", "a": "other"})
-        return self.links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
-
     @cached_property
-    def _partner_counts(self) -> DataFrame:
-        return materialize(self._partners.groupBy("target").agg(F.count("*").alias("n_partners")), "partner-counts")
+    def _link_counts(self) -> DataFrame:
+        counts = _both_ways(self.links).groupBy("target").agg(F.count("*").alias("n_links"))
+        return materialize(counts, "link-counts")
+
+    def _histories(self, pairs: DataFrame, long: bool = False) -> DataFrame:
+        """The short or the long histories, of the requesting users at least."""
+        history = self.history
+        if self.longest_history > self.short_history:
+            history = self._marked_history.where(F.col("is_long").isNotNull() == long).drop("is_long")
+        return narrow(history, pairs, self._user_key)
+
+    def _links_for(self, pairs: DataFrame) -> DataFrame:
+        """The links of the requested businesses at least. Their codes are broadcast only if the pairs could be."""
+        if not worth_narrowing(self.links, pairs):
+            return self.links
+        codes = self.items.join(F.broadcast(pairs.select(ITEM)), ITEM, "left_semi").select("target").distinct()
+        at_a, at_b = F.broadcast(codes.toDF("a")), F.broadcast(codes.toDF("b"))
+        only_at_b = self.links.join(at_a, "a", "left_anti").join(at_b, "b", "left_semi")
+        return self.links.join(at_a, "a", "left_semi").unionByName(only_at_b)
 
     def _compare_short(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
-        return self._compare(look_up(requests, self._short_histories, self._user_key, "inner", skewed_like=pairs))
+        return self._compare(look_up(requests, self._histories(pairs), self._user_key, "inner", pairs), pairs)
 
-    def _compare(self, candidates: DataFrame) -> DataFrame:
+    def _compare(self, candidates: DataFrame, pairs: DataFrame) -> DataFrame:
         """Add the `similarity` of each row's `target` and `other`."""
         ordered = candidates.withColumns({"a": F.least("target", "other"), "b": F.greatest("target", "other")})
         similarity = F.coalesce(self.link_similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
-        return ordered.join(self.links, ["a", "b"], "left").withColumn("similarity", similarity)
+        return ordered.join(self._links_for(pairs), ["a", "b"], "left").withColumn("similarity", similarity)
 
-    def _sums(self, rows: DataFrame, count: Column, weight: Column, weighted_stars: Column | None = None) -> DataFrame:
-        """Each row's share of its request's three sums."""
-        shares = (count.cast("bigint"), weight, weight * F.col("stars") if weighted_stars is None else weighted_stars)
-        return rows.select(*self._request_key, "threshold", *(share.alias(name) for name, share in zip(_SUMS, shares)))
+    def _sweep(self, requests: DataFrame, pairs: DataFrame) -> list[DataFrame]:
+        """The shares of the sums of requests with a long history."""
+        history = self._histories(pairs, long=True)
+        sized = look_up(requests, self._link_counts, ["target"], "inner")
+        sized = sized.withColumnsRenamed({"n_ratings": "left_size", "n_links": "right_size"})
+        linked = intersect_lists(sized, history, _both_ways(self._links_for(pairs)))
+        return [sweep_means(requests, history, self._user_key), correct_links(linked, self.link_similarity)]
 
-    def _sweep_means(self, requests: DataFrame) -> DataFrame:
-        """The sums over a history if every similarity came from the means.
 
-        The weight 1 - |mean - target| / span is a box less a V. Over the sorted history the box sums to a first
-        difference of running totals at its edges, and the V to a second difference at the edges and the middle.
-        """
-        center, stars, at = F.col("target_mean"), F.col("stars"), F.col("at")
-        points = (
-            F.struct(place.alias("at"), F.lit(box).alias("box"), F.lit(v).alias("v"))
-            for place, box, v in ((center - _reach(), -1, 1), (center, 0, -2), (center + _reach(), 1, 1))
-        )
-        probes = requests.select(*self._request_key, "threshold", center, F.inline(F.array(*points)))
-        events = (
-            self._long_histories.groupBy(*self._user_key, F.col("other_mean").alias("at"))
-            .agg(F.count("*").alias("n"), F.sum(stars).alias("stars"))
-            .unionByName(probes, allowMissingColumns=True)
-            .fillna({"n": 0, "stars": 0.0})
-        )
-        amounts = {"n": F.col("n"), "n_at": F.col("n") * at, "stars": stars, "stars_at": stars * at}
-        is_probe = F.col("box").isNotNull()
-        totals = running_totals(events, self._user_key, [at, is_probe], [F.floor(at * _RANGES_PER_STAR)], amounts)
-
-        def weighted(amount: str) -> Column:
-            distance = F.col(f"{amount}_at") - center * F.col(amount)
-            return F.col("box") * F.col(amount) - F.col("v") * distance / STAR_SPAN
-
-        return self._sums(totals.where(is_probe), F.col("box") * F.col("n"), weighted("n"), weighted("stars"))
-
-    def _correct_links(self, requests: DataFrame) -> DataFrame:
-        """For the links between a target and a history: their true share, less what the sweep assumed."""
-        sizes = {"n_ratings": "left_size", "n_partners": "right_size"}
-        sized = requests.join(self._partner_counts, "target").withColumnsRenamed(sizes)
-        linked = intersect_lists(sized, self._long_histories, self._partners).where(self.link_similarity.isNotNull())
-        center, mean = F.col("target_mean"), F.col("other_mean")
-        actual = (self.link_similarity > F.col("threshold")).cast("int")
-        assumed = ((mean > center - _reach()) & (mean <= center + _reach())).cast("int")
-        weight = actual * self.link_similarity - assumed * (1 - F.abs(mean - center) / STAR_SPAN)
-        return self._sums(linked, actual - assumed, weight)
+def _both_ways(links: DataFrame) -> DataFrame:
+    """Each link from either end, `target`, to the `other`."""
+    backward = links.where(F.col("a") != F.col("b")).withColumnsRenamed({"b": "target", "a": "other"})
+    return links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
 
 
 def _coded_ratings(ratings: DataFrame, targets: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -284,11 +246,6 @@ def _user_margins(ratings: DataFrame) -> tuple[DataFrame, int]:
     return users, users.agg(F.max("n_ratings")).first()[0] or 0
 
 
-def _reach() -> Column:
-    """The largest gap between two means whose rounded similarity is still above the row's `threshold`."""
-    return STAR_SPAN * (1 - F.col("threshold") - 0.5 * 10**-SIMILARITY_DECIMALS)
-
-
 def item_cf_predict(ratings: DataFrame, pairs: DataFrame, threshold: float = NEIGHBOR_THRESHOLD) -> DataFrame:
     """Predict one batch of pairs. To answer several from the same ratings, keep a `NeighborIndex`."""
     return NeighborIndex.build(ratings, targets=pairs).predict(pairs, threshold)

@@ -53,6 +53,18 @@ def spread(rows: DataFrame, keys: Sequence[str] = (), like: DataFrame | None = N
     return rows.repartition(cores, *(keys or _exact_columns(rows))) if few else rows
 
 
+def worth_narrowing(table: DataFrame, rows: DataFrame) -> bool:
+    """Whether `table` is too large to broadcast while `rows` aren't, as when a micro-batch meets a stored table."""
+    return fits_broadcast(rows) and not fits_broadcast(table)
+
+
+def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop what a few `rows` can't match while a large table is scanned, so that it isn't shuffled whole."""
+    if not worth_narrowing(table, rows):
+        return table
+    return table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     """A hash that is the same on both sides of a join, even if one has an int where the other has a bigint."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))

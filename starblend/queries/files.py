@@ -91,6 +91,14 @@ def cf_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def predictions_file_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The RMSE and error distribution of a written predictions file, against the labels in the pairs file."""
+    folder = _unpack(spark, data_dir, [RATINGS, PAIRS])
+    pairs_path, output = f"{folder}/{PAIRS.file_name}", f"{folder}/predictions.csv"
+    file_jobs.run_cf_job(spark, f"{folder}/{RATINGS.file_name}", pairs_path, output)
+    return file_jobs.evaluate_predictions_file(spark, output, pairs_path)
+
+
 def feed_feature_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the delivery's JSON files to stored feature tables and the features of its pairs."""
     folder = _unpack(spark, data_dir, [PAIRS, *JSON_FEEDS])

@@ -27,3 +27,12 @@ CF_RATING_JOB = f"""
 WITH ratings AS (SELECT line_no AS seq, * FROM ({READ_RATINGS})),
 score_pairs AS (SELECT line_no AS seq, * FROM ({READ_PAIRS}))
 SELECT seq AS line_no, * EXCLUDE (seq) FROM ({ITEM_CF_PREDICT})"""
+
+PREDICTIONS_FILE_ACCURACY = f"""
+WITH errors AS (
+    SELECT cf_prediction - stars AS error, floor(round(abs(error), 6)) AS size
+    FROM ({CF_RATING_JOB}) JOIN ({READ_PAIRS}) USING (line_no) WHERE isfinite(error))
+SELECT count(*) AS n, sqrt(avg(error * error)) AS rmse, count(*) FILTER (size = 0) AS err_0,
+       count(*) FILTER (size = 1) AS err_1, count(*) FILTER (size = 2) AS err_2, count(*) FILTER (size = 3) AS err_3,
+       count(*) FILTER (size >= 4) AS err_4
+FROM errors"""

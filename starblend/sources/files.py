@@ -148,6 +148,9 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
     file_system, location = _locate(spark, target)
     if file_system.isDirectory(location):
         raise IsADirectoryError(f"{target} is a folder, not a file")
+    if not file_system.exists(location):
+        rename(spark, source, target)
+        return
     hadoop_fs = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
     options[0] = hadoop_fs.Options.Rename.OVERWRITE

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starblend.operators.audits import item_audience
 from starblend.operators.factorization import FactorSettings, matrix_factorization_predict
+from starblend.operators.item_cf import NeighborIndex
 from starblend.queries import audits, audits_sql, collaborative, collaborative_sql, ratings_sql
 from tests.support import assert_matches_sql, assert_same_rows, pairs_of, ratings_of, run_sql, tuples
 
@@ -26,6 +27,15 @@ def test_sampled_predictions_are_exact_for_light_users_and_close_for_heavy_ones(
     assert miscounted < 0.25 * sum(exact[row.seq][1] for row in heavy)
 
 
+def test_sample_mirrors_the_history_and_ignores_odd_rows(spark):
+    history = [("u", f"b{number}", 2.0 if number % 4 else 5.0) for number in range(400)]
+    odd = [("u", "b0", 5.0), ("u", "unrated", None), ("u", "b1", float("nan")), ("U", "b2", 2.0)]
+    pairs = pairs_of(spark, [("u", "b0"), ("u", "b1"), ("u", "b1"), ("u", "unrated"), ("", "b0")])
+    estimates = NeighborIndex.build(ratings_of(spark, history + odd)).estimate(pairs, sample_size=20)
+    expected = [(400, 5.0, 100), (400, 2.0, 300), (400, 2.0, 300), (400, 1105 / 401, 0), (0, 2.75, 0)]
+    assert_same_rows(estimates.drop(*pairs.columns), expected)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_quantiles_are_values_near_the_right_place(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -88,6 +98,13 @@ def test_sharded_factors_learn_tastes_that_offsets_cannot(spark):
     assert scored.agg(F.max(F.abs(F.col("prediction") - F.col("stars")))).first()[0] < 0.5
 
 
+def test_factorization_scores_every_awkward_pair(spark, awkward_dir):
+    scored = tuples(collaborative.matrix_factorization_predict(spark, awkward_dir))
+    fallbacks = tuples(run_sql(ratings_sql.COLD_START_FALLBACK, awkward_dir))
+    assert_same_rows([row[:4] for row in scored], [(*row[:3], row[4].replace("known", "factors")) for row in fallbacks])
+    assert all(1 <= row[4] <= 5 for row in scored)
+
+
 def test_factorization_without_ratings(spark):
     scored = matrix_factorization_predict(ratings_of(spark, [("u", "b", None)]), pairs_of(spark, [("u", "b")]))
     assert tuples(scored) == [(1, "u", "b", "cold_user", None)]

@@ -18,7 +18,16 @@ from starblend.plans.backfill import DailyBackfill
 from starblend.plans.refresh import SimilarityStore
 from starblend.queries import collaborative_sql, incremental_sql, inputs
 from starblend.sources.tables import read_table
-from tests.support import assert_matches_sql, assert_same_rows, frame, together, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    physical_plan,
+    ratings_of,
+    session_setting,
+    together,
+    tuples,
+)
 
 # Far below the longer histories of the awkward tables, so that those count as crowds.
 SMALL_BLOCK = 9
@@ -94,6 +103,23 @@ def test_a_user_who_rated_and_requests_everything(spark):
     assert_same_rows(scored, [(float(stars), float(stars), n // 5, n // 5) for stars in range(1, 6)])
 
 
+def test_an_absurd_rating_spoils_no_other_prediction_of_a_long_history(spark):
+    stars = {"absurd": -1e15, "a": 3.1, "b": 3.4, "c": 4.5, "below an edge": 49.9, "above an edge": 50.1}
+    ratings = ratings_of(spark, [("u", *cell) for cell in stars.items()])
+    swept, compared = (NeighborIndex.build(ratings, block=block).answer(ratings) for block in (2, 100))
+    assert_same_rows(swept, compared)
+
+
+def test_few_requests_narrow_a_large_index_while_scanning_it(spark, sample_dir):
+    few = spark.createDataFrame(inputs.requests(spark, sample_dir).orderBy("seq").limit(150).toArrow())
+    index = NeighborIndex.build(inputs.ratings(spark, sample_dir), block=20)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(joins.estimated_bytes(few))):
+        assert all(joins.worth_narrowing(table, few) for table in (index.users, index.history, index.links))
+        scored = index.predict(few)
+        assert "LeftSemi" in physical_plan(scored)
+        assert_matches_sql(scored, f"{collaborative_sql.ITEM_CF_PREDICT} ORDER BY seq LIMIT 150", sample_dir)
+
+
 def test_a_business_that_everyone_rated(spark):
     """Users come in twins who share two more businesses. Pairing up the famous one would take 450 million rows."""
     n = 30_000
