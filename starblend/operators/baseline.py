@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
-from starblend.operators.joins import look_up
+from starblend.operators.joins import RepeatedLookUp, look_up
 from starblend.operators.ratings import ITEM, USER, default_stars, rating_matrix
 from starblend.sources.scratch import materialize
 
@@ -33,11 +33,12 @@ class BiasBaseline:
             unexplained = F.sum(F.col("stars") - default - F.col(other))
             return materialize(rows.groupBy(key).agg((unexplained / (F.count("*") + damping)).alias(own)), own)
 
-        users = None
-        for _ in range(iterations):
-            with_users = matrix.withColumn("user_bias", F.lit(0.0)) if users is None else look_up(matrix, users, [USER])
-            items = offsets(with_users, ITEM, "item_bias", "user_bias")
-            users = offsets(look_up(matrix, items, [ITEM]), USER, "user_bias", "item_bias")
+        with RepeatedLookUp(matrix, [USER]) as by_user, RepeatedLookUp(matrix, [ITEM]) as by_item:
+            users = None
+            for _ in range(iterations):
+                with_users = matrix.withColumn("user_bias", F.lit(0.0)) if users is None else by_user(users)
+                items = offsets(with_users, ITEM, "item_bias", "user_bias")
+                users = offsets(by_item(items), USER, "user_bias", "item_bias")
         return cls(default, users, items)
 
     def attach(self, pairs: DataFrame) -> DataFrame:

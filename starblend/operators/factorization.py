@@ -27,7 +27,7 @@ class FactorSettings:
     """
 
     rank: int = 10
-    regularization: float = 0.4
+    regularization: float = 0.3
     iterations: int = 8
     bias_iterations: int = 3
     shard_size: int = 50_000

@@ -21,6 +21,8 @@ MAX_SALTED_KEYS = 100
 # Spark packs input below about this size into one task.
 FEW_BYTES_PER_CORE = 4 << 20
 
+_LEFT_SALT, _RIGHT_SALT = "left_salt", "right_salt"
+
 
 def stack(*tables: DataFrame) -> DataFrame:
     """The rows of all tables, with nulls in the columns that a table lacks."""
@@ -84,33 +86,25 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
 
 
 def _shards(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
-    key = _key_hash(keys)
-    shards = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
-    return F.when(key.isin(list(hot)), shards[key]).otherwise(1) if hot else F.lit(1)
-
-
-def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot_left: Mapping[int, int],
-    hot_right: Mapping[int, int],
-) -> DataFrame:
-    """Join with the rows of a side's hot keys dealt over their shards, and the other side's copied to each."""
-    if not hot_left and not hot_right:
-        return left.join(right, list(keys), how)
+    key, shards = _key_hash(keys), F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    return F.when(key.isin(list(hot)), shards[key]).otherwise(1)
+
+
+def _deal(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: str) -> DataFrame:
+    """Put each row of a hot key in one of its shards."""
+    return rows.withColumn(salt, F.pmod(F.hash(*_exact_columns(rows)), _shards(keys, hot))) if hot else rows
 
-    def dealt(rows: DataFrame, hot: Mapping[int, int]) -> Column:
-        return F.pmod(F.hash(*_exact_columns(rows)), _shards(keys, hot)) if hot else F.lit(0)
 
-    def copied(hot: Mapping[int, int]) -> Column:
-        return F.explode(F.sequence(F.lit(0), _shards(keys, hot) - 1)) if hot else F.lit(0)
+def _copy(rows: DataFrame, keys: Sequence[str], hot: Mapping[int, int], salt: str) -> DataFrame:
+    """Put each row of a hot key in all of its shards."""
+    return rows.withColumn(salt, F.explode(F.sequence(F.lit(0), _shards(keys, hot) - 1))) if hot else rows
 
-    salts = ("left_salt", "right_salt")
-    left = left.select("*", dealt(left, hot_left).alias(salts[0]), copied(hot_right).alias(salts[1]))
-    right = right.select("*", copied(hot_left).alias(salts[0]), dealt(right, hot_right).alias(salts[1]))
-    return left.join(right, [*keys, *salts], how).drop(*salts)
+
+def _join_shards(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on the keys and on whichever salts were added, keeping the order of the columns."""
+    salts = [salt for salt in (_LEFT_SALT, _RIGHT_SALT) if salt in left.columns]
+    columns = [name for name in dict.fromkeys(left.columns + right.columns) if name not in salts]
+    return left.join(right, [*keys, *salts], how).select(*columns)
 
 
 def look_up(
@@ -122,14 +116,45 @@ def look_up(
     `skewed_like`, a cheaper scan with the same mix of keys, or else in `rows`. `how` is `left` or `inner`.
     """
     hot = {} if fits_broadcast(table) else hot_keys(rows if skewed_like is None else skewed_like, keys)
-    added = [name for name in table.columns if name not in keys]
-    return _salted_join(rows, table, keys, how, hot, {}).select(*rows.columns, *added)
+    return _join_shards(_deal(rows, keys, hot, _LEFT_SALT), _copy(table, keys, hot, _LEFT_SALT), keys, how)
+
+
+class RepeatedLookUp:
+    """A left `look_up` of one table after another for the same stored rows, as in an iterative fit.
+
+    The first table that is too large to broadcast has the rows salted, partitioned, sorted and cached. From then on
+    only the tables are shuffled. Leaving the `with` block releases the cache.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows, self._keys, self._hot, self._laid_out = rows, keys, {}, None
+
+    def __call__(self, table: DataFrame) -> DataFrame:
+        if fits_broadcast(table):
+            return look_up(self._rows, table, self._keys)
+        if self._laid_out is None:
+            self._hot = hot_keys(self._rows, self._keys)
+            by = [*self._keys, _LEFT_SALT] if self._hot else self._keys
+            dealt = _deal(self._rows, self._keys, self._hot, _LEFT_SALT)
+            self._laid_out = dealt.repartition(shuffle_partitions(table.sparkSession), *by).sortWithinPartitions(*by)
+            # Spark relies on a cache's layout only once it is filled.
+            self._laid_out.persist().count()
+        return _join_shards(self._laid_out, _copy(table, self._keys, self._hot, _LEFT_SALT), self._keys, "left")
+
+    def __enter__(self) -> "RepeatedLookUp":
+        return self
+
+    def __exit__(self, *exception) -> None:
+        if self._laid_out is not None:
+            self._laid_out.unpersist()
 
 
 def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], skewed_like: DataFrame | None = None) -> DataFrame:
     """Inner join in which both sides may have very many rows per key. `skewed_like` stands in for `left`."""
-    hot_left = hot_keys(left if skewed_like is None else skewed_like, keys)
-    return _salted_join(left, right, keys, "inner", hot_left, hot_keys(right, keys))
+    hot_left, hot_right = hot_keys(left if skewed_like is None else skewed_like, keys), hot_keys(right, keys)
+    left = _copy(_deal(left, keys, hot_left, _LEFT_SALT), keys, hot_right, _RIGHT_SALT)
+    right = _copy(_deal(right, keys, hot_right, _RIGHT_SALT), keys, hot_left, _LEFT_SALT)
+    return _join_shards(left, right, keys, "inner")
 
 
 def intersect_lists(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

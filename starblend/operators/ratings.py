@@ -106,6 +106,7 @@ def cold_start_fallback(ratings: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add `fallback` and `source`: the user's mean if only the business is unrated, otherwise the default."""
     user_means = mean_ratings(ratings, USER).select(USER, F.col("mean_rating").alias("user_mean"))
     item_means = mean_ratings(ratings, ITEM).select(ITEM, F.col("mean_rating").alias("item_mean"))
+    item_means = materialize(item_means, "item-means")
     with_means = look_up(look_up(pairs, user_means, [USER]), item_means, [ITEM], skewed_like=pairs)
-    columns = fallback_columns(F.col("user_mean"), F.col("item_mean"), default_stars(ratings))
+    columns = fallback_columns(F.col("user_mean"), F.col("item_mean"), item_means.agg(F.avg("item_mean")).scalar())
     return with_means.withColumns(columns).drop("user_mean", "item_mean")

@@ -9,9 +9,6 @@ from starblend.session import RECOMMENDED_SETTINGS
 from tests import awkward
 from tests.support import session_setting, write_tables
 
-# Tiny jobs are over before the optimizing compiler pays off.
-QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -20,7 +17,6 @@ def spark():
         .config(map=RECOMMENDED_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

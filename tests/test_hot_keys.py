@@ -149,6 +149,15 @@ def test_fan_out_salts_a_key_that_is_hot_on_either_side_or_both(spark, no_broadc
     assert_same_rows(digest(joins.fan_out(left, right, ["key"])), digest(left.join(right, "key")))
 
 
+def test_repeated_look_ups_shuffle_only_the_tables(spark, no_broadcasts):
+    rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
+    with joins.RepeatedLookUp(rows, ["key"]) as by_key:
+        for factor in (2, 3):
+            joined = by_key(spark.range(30_000).selectExpr("id AS key", f"id * {factor} AS value"))
+            assert physical_plan(joined).count("ENSURE_REQUIREMENTS") == 1 and "left_salt" in physical_plan(joined)
+            assert tuples(joined.groupBy(F.col("value") == F.col("key") * factor).count()) == [(True, 30_000)]
+
+
 def test_salting_balances_the_tasks(spark, no_broadcasts, no_coalescing):
     rows = spark.range(90_000).selectExpr("id", "if(id % 3 = 0, 7, id) AS key")
     joined = joins.look_up(rows, spark.range(90_000).selectExpr("id AS key", "-id AS value"), ["key"], "inner")
