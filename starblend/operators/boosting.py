@@ -181,7 +181,7 @@ class TrainingSet:
         most_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
         tasks = min(ceil(summary.n_rows / MIN_ROWS_PER_TASK), most_tasks)
         # A fixed layout makes the seeded row samples the same from run to run. Rows that are alike take the same
-        # branches, so putting them next to each other also saves about a third of the work.
+        # branches, so putting them next to each other also makes the passes quicker.
         coarsest_first = sorted(features, key=lambda name: len(summary.cut_points[name]))
         laid_out = summary.encode(rows.repartition(tasks, "seq").sortWithinPartitions(*coarsest_first, "seq"))
         residuals = laid_out.select("binned", (F.col("stars") - summary.mean_stars).alias("residual"))

@@ -123,6 +123,12 @@ class Workspace:
         self.discard()
 
 
+def can_concat(spark: SparkSession, path: str) -> bool:
+    """Whether the path's file system joins files by itself."""
+    file_system, location = _locate(spark, path)
+    return file_system.hasPathCapability(location, _CONCAT_CAPABILITY)
+
+
 def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     """Create `target` from non-empty files of its own folder, which may be used up.
 
@@ -130,7 +136,7 @@ def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
     """
     file_system, location = _locate(spark, target)
     hadoop = spark._jvm.org.apache.hadoop
-    if file_system.hasPathCapability(location, _CONCAT_CAPABILITY):
+    if can_concat(spark, target):
         sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
         for place, part in enumerate(parts):
             sources[place] = hadoop.fs.Path(part)

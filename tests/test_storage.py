@@ -52,6 +52,23 @@ def test_parts_replace_an_earlier_output_but_no_other_folder(spark, tmp_path):
         write_predictions(rows, str(tmp_path), single_file=False)
 
 
+def test_parts_are_joined_by_the_file_system_where_it_can(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / name).write_text(f"{name}\n")
+    # Without its checksum layer, the local file system offers the same call as HDFS.
+    hadoop = spark._jsc.hadoopConfiguration()
+    settings = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+    try:
+        for key, value in settings.items():
+            hadoop.set(key, value)
+        assert files.can_concat(spark, str(tmp_path))
+        files.join_files(spark, [f"{tmp_path}/b", f"{tmp_path}/a"], f"{tmp_path}/whole")
+    finally:
+        for key in settings:
+            hadoop.unset(key)
+    assert (tmp_path / "whole").read_text() == "b\na\n"
+
+
 def test_rename_refuses_to_overwrite(spark, tmp_path):
     for name in "ab":
         (tmp_path / name).mkdir()
