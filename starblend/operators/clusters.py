@@ -3,47 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starblend.operators.components import connected_components
 from starblend.operators.joins import look_up
 from starblend.operators.ratings import ITEM
 from starblend.operators.similarity import correlated_pairs
 from starblend.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """From edges `high > low`: every `node` but the lowest of its component, with that lowest as `root`.
-
-    Large-star and small-star steps alternate until only stars are left (Kiveris et al., SoCC 2014). The number
-    of steps grows with the logarithm of a chain's length, and no step gathers a node's neighbors.
-    """
-    edges = materialize(edges.select("high", "low").distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
-    return edges.toDF("node", "root")
-
-
-def _with_lowest_neighbor(edges: DataFrame, end: str) -> DataFrame:
-    lowest = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest"))
-    return look_up(edges, lowest, [end])
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's higher neighbors to its lowest one."""
-    return _with_lowest_neighbor(edges, "low").select("high", F.coalesce("lowest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its lower neighbors to the lowest of them."""
-    moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return _with_lowest_neighbor(edges, "high").select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
-
-
-def _only_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbor has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    unsettled = ends.groupBy("node").agg(((F.max("is_high") == 1) & (F.count("*") > 1)).alias("unsettled"))
-    return unsettled.where("unsettled").isEmpty()
-
-
 def similar_item_clusters(matrix: DataFrame, min_common: int = 5) -> DataFrame:
     """Each rated business's `cluster_id` (its cluster's first id), `cluster_size` and own `n_links`."""
     links = materialize(correlated_pairs(matrix, ITEM, min_common).select(ITEM, "neighbor_id"), "links")

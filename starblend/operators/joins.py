@@ -45,14 +45,18 @@ def _exact_columns(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if isinstance(field.dataType, (StringType, IntegralType, DateType))]
 
 
-def spread(rows: DataFrame, keys: Sequence[str] = (), like: DataFrame | None = None) -> DataFrame:
+def spread(rows: DataFrame, keys: Sequence[str] = (), like: DataFrame | None = None, growth: int = 1) -> DataFrame:
     """Deal few rows over all cores before costly work on each. Many rows are spread already and stay put.
 
     Rows with equal `keys` stay together. Where `rows` come from a join, `like` names a scan of about their size.
+    Rows that are about to multiply by `growth` are dealt over as many more tasks as the result needs.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    few = estimated_bytes(rows if like is None else like) < cores * FEW_BYTES_PER_CORE
-    return rows.repartition(cores, *(keys or _exact_columns(rows))) if few else rows
+    spark, size = rows.sparkSession, estimated_bytes(rows if like is None else like)
+    cores = spark.sparkContext.defaultParallelism
+    if growth == 1 and size >= cores * FEW_BYTES_PER_CORE:
+        return rows
+    tasks = max(cores, min(size * growth // FEW_BYTES_PER_CORE, shuffle_partitions(spark)))
+    return rows.repartition(tasks, *(keys or _exact_columns(rows)))
 
 
 def worth_narrowing(table: DataFrame, rows: DataFrame) -> bool:

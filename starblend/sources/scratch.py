@@ -7,6 +7,8 @@ executors and cuts the lineage, and its true size lets Spark decide soundly whet
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,12 +41,34 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def write_and_read(rows: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
+def write_and_read(rows: DataFrame, path: str, mode: str = "overwrite", **options: str) -> DataFrame:
     """Write rows as Parquet and return a scan of what was written."""
-    rows.write.mode(mode).parquet(path)
+    rows.write.mode(mode).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows now, once, and return a scan of them that stays valid until the application ends."""
     return write_and_read(rows, scratch_path(rows.sparkSession, label), mode="error")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, **options: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `materialize` whose tables are freed when the block ends. `options` go to the Parquet writer."""
+    with files.Workspace(spark, scratch_root(spark), "temporary") as workspace:
+        yield lambda rows: write_and_read(rows, f"{workspace.path}/{uuid.uuid4().hex}", "error", **options)
+
+
+class RollingTable:
+    """The state of an iteration. Storing a new version frees the one before, and the last stays like `materialize`."""
+
+    def __init__(self, spark: SparkSession, label: str):
+        self._spark, self._label, self._current = spark, label, None
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Compute rows, which may read the current version, and return a scan of them."""
+        previous, self._current = self._current, files.Workspace(self._spark, scratch_root(self._spark), self._label)
+        stored = write_and_read(rows, f"{self._current.path}/rows", "error")
+        if previous:
+            previous.discard()
+        return stored

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starblend.operators import features, rating_stats
 from starblend.operators.checkins import checkin_features
-from starblend.operators.clusters import connected_components
+from starblend.operators.components import connected_components
 from starblend.operators.joins import intersect_lists
 from starblend.operators.ordering import newest, number_rows, running_totals
 from starblend.operators.ratings import ITEM, USER, basket_pages
