@@ -2,8 +2,8 @@
 
 Only a few words of a toxic text are toxic, so dictionaries of whatever is frequent in each class differ mostly by
 chance. Two things remove that noise. Each dictionary is trained to hold only what is typical of its class and rare in
-the other. And before compression each word, and its stem, is respelled as a fixed-width code, so that a match is a
-whole word and never a common syllable.
+the other. And before compression each word is respelled as an eight-byte code, so that a match is a whole word and
+never a common syllable.
 
 Every window of a text is compressed with both dictionaries, and the difference in length is its gain. Two
 thresholds are calibrated on texts that the dictionaries haven't seen: the gain per word that separates toxic from
@@ -27,12 +27,11 @@ from starblend.llm.texts import ODD_MULTIPLIER, SpanHasher, Words, blocks
 from starblend.llm.workers import map_column
 from starblend.sources.scratch import temporary_tables
 
-STEM_CHARACTERS = 5
 WINDOW_WORDS = 256
 CALIBRATION_FOLDS = 5
-# A code enters a dictionary if it is this many times as frequent in its class, at this G statistic (p < 0.001).
+# A code enters a dictionary if it is this many times as frequent in its class, at this G statistic (p = 0.0001).
 MIN_LIFT = 4
-MIN_G_STATISTIC = 12
+MIN_G_STATISTIC = 15
 MAX_DICTIONARY_CODES = 16_384
 
 # Zstandard stores a block as it is unless it shrinks by a margin. This padding always provides the margin.
@@ -90,12 +89,10 @@ class _Comparison:
 
 
 def _respelled(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text's row with a word code and a stem code per word. A long text comes in several parts."""
+    """Each text's row with the codes of its words. A long text comes in several parts."""
     for rows, parts in blocks(texts):
         words = Words.of(parts)
-        hashes = SpanHasher(words.folded)
-        stems = ~hashes(words.starts, np.minimum(words.ends, words.starts + STEM_CHARACTERS))
-        codes = np.stack([hashes(words.starts, words.ends), stems], axis=1)
+        codes = SpanHasher(words.folded)(words.starts, words.ends)
         yield from zip(rows, np.split(codes, words.offsets[1:-1]))
 
 
@@ -117,9 +114,9 @@ def _original_codes(texts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.n
 
     Without this, every word of a text that was copied a few times would look typical of its class.
     """
-    contexts = np.concatenate([codes[:, 0] * ODD_MULTIPLIER + np.roll(codes[:, 0], 1) for codes in texts])
+    contexts = np.concatenate([codes * ODD_MULTIPLIER + np.roll(codes, 1) for codes in texts])
     is_new = np.split(~pd.Index(contexts).duplicated(), np.cumsum([len(codes) for codes in texts])[:-1])
-    distinct = [pd.unique(codes[new].ravel()) for codes, new in zip(texts, is_new)]
+    distinct = [pd.unique(codes[new]) for codes, new in zip(texts, is_new)]
     return distinct, np.array([new.mean() > 0.25 for new in is_new])
 
 
