@@ -35,7 +35,7 @@ MIN_G_STATISTIC = 15
 MAX_DICTIONARY_CODES = 16_384
 
 # Zstandard stores a block as it is unless it shrinks by a margin. This padding always provides the margin.
-_PADDING = bytes(256)
+_PADDING = b" " * 256
 
 
 @dataclass(frozen=True)
@@ -82,7 +82,8 @@ class _Comparison:
     def __call__(self, codes: np.ndarray) -> list[tuple[int, int]]:
         """The gain in bytes and the number of words of each of a text's equally long windows."""
         windows = np.array_split(codes, ceil(len(codes) / WINDOW_WORDS)) if len(codes) else []
-        return [(self._gain(window.tobytes() + _PADDING), len(window)) for window in windows]
+        # A word's repeats refer to its first use under either dictionary, so they would add nothing but noise.
+        return [(self._gain(pd.unique(window).tobytes() + _PADDING), len(window)) for window in windows]
 
     def _gain(self, window: bytes) -> int:
         return len(self._ordinary.compress(window)) - len(self._toxic.compress(window))
