@@ -115,7 +115,7 @@ def _original_codes(texts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.n
 
     Without this, every word of a text that was copied a few times would look typical of its class.
     """
-    contexts = np.concatenate([codes * ODD_MULTIPLIER + np.roll(codes, 1) for codes in texts])
+    contexts = np.concatenate([codes * ODD_MULTIPLIER + np.pad(codes[:-1], (1, 0)) for codes in texts])
     is_new = np.split(~pd.Index(contexts).duplicated(), np.cumsum([len(codes) for codes in texts])[:-1])
     distinct = [pd.unique(codes[new]) for codes, new in zip(texts, is_new)]
     return distinct, np.array([new.mean() > 0.25 for new in is_new])
