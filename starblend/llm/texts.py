@@ -50,10 +50,12 @@ def shingle_runs(text: bytes, length: int, words_of: Callable[[bytes], list[byte
         yield words
 
 
-def blocks(texts: pa.Array, split: Splitter = cut_anywhere) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """The UTF-8 texts in order, in lists of about `BLOCK_BYTES`, with the row of each. Null counts as empty.
+def blocks(
+    texts: pa.Array, split: Splitter = cut_anywhere, block_bytes: int = BLOCK_BYTES
+) -> Iterator[tuple[np.ndarray, list[bytes]]]:
+    """The UTF-8 texts in order, in lists of about `block_bytes`, with the row of each. Null counts as empty.
 
-    A longer text comes as the parts that `split` makes of it.
+    A text of over `BLOCK_BYTES` comes as the parts that `split` makes of it.
     """
     rows, parts, size = [], [], 0
     for row, value in enumerate(texts.cast(pa.large_binary())):
@@ -62,7 +64,7 @@ def blocks(texts: pa.Array, split: Splitter = cut_anywhere) -> Iterator[tuple[np
             rows.append(row)
             parts.append(part)
             size += len(part) + PART_OVERHEAD
-            if size >= BLOCK_BYTES:
+            if size >= block_bytes:
                 yield np.array(rows), parts
                 rows, parts, size = [], [], 0
     if rows:

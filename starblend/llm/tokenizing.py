@@ -1,7 +1,8 @@
 """The ids that the `tokenizers` library gives a text, computed once for each distinct word of a task.
 
 The common BPE pre-tokenizers never join across certain pairs of bytes, such as a letter and the space or comma after
-it. A text's ids are then the ids of its pieces between such cuts, one after the other. Any other tokenizer is handed
+it. A text's ids are then the ids of its pieces between such cuts, one after the other. A piece that is a plain word
+goes straight to the library's model, at a quarter of the cost of its whole pipeline. Any other tokenizer is handed
 whole texts.
 """
 
@@ -11,7 +12,7 @@ import re
 from array import array
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,8 @@ from tokenizers import Tokenizer
 
 from starblend.llm.texts import blocks, cut_before, offsets_of
 
+# Pieces are made distinct within this much text before they are looked up.
+LOOKUP_BYTES = 4 << 20
 MAX_REMEMBERED_BYTES = 96 << 20
 # What Python needs for a dictionary entry and its two strings of bytes, beyond their content.
 ENTRY_OVERHEAD = 120
@@ -37,7 +40,13 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-_CUT = re.compile(rb"(?<=[!-~])[ \n]|(?<=[A-Za-z])[.,]|[ ](?=[!-~\xc3-\xe0])")
+# Where a very long text is cut into parts; `_cuts` finds these places and more.
+_CUT = re.compile(rb"(?<=[!-~])[ \n]|(?<=[A-Za-z])[.,]|[ \n](?=[!-~\xc3-\xe0])")
+# Punctuation that ends a word, short of the signs that special tokens are usually made of.
+_CLOSERS = "!\"#$%&()*+,.:;=?@"
+_IS_CLOSER = np.isin(np.arange(256), list(_CLOSERS.encode()))
+# Up to here lie the Latin, Greek and Cyrillic letters, none of which is normalized together with the one before it.
+_LAST_PLAIN_LETTER = 0x52F
 
 
 def _steps(stage: dict | None, members: str) -> list[dict]:
@@ -49,13 +58,16 @@ class Vocabulary:
     """A loaded tokenizer and what is known about it.
 
     `restartable` says that it splits text by scanning it once from the left without looking back, and encodes each
-    split alone. `lookahead` is then the most characters beyond a split that can affect where it ends.
+    split alone. `lookahead` is then the most characters beyond a split that can affect where it ends, and
+    `spelling` says how each character of a `plain_word` reaches the model.
     """
 
     tokenizer: Tokenizer
     size: int
     restartable: bool
     lookahead: int
+    spelling: dict[int, str]
+    plain_word: re.Pattern
 
     @property
     def id_type(self) -> np.dtype:
@@ -63,6 +75,17 @@ class Vocabulary:
         return np.dtype(np.uint16 if self.size <= 1 << 16 else np.uint32)
 
 
+def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
+    """What normalizing and pre-tokenizing make of a word's leading space and of each letter that stays in its word."""
+
+    def splits(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [split for split, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    between = {code: splits(f"a{chr(code)}a") for code in range(_LAST_PLAIN_LETTER + 1) if chr(code).isalpha()}
+    return {ord(" "): splits(" a")[0][:-1]} | {code: found[0][1:-1] for code, found in between.items() if len(found) == 1}
+
+
 @lru_cache(maxsize=2)
 def load_vocabulary(description: str) -> Vocabulary:
     """Load the content of a tokenizer file once per process, without truncation or padding."""
@@ -78,13 +101,16 @@ def load_vocabulary(description: str) -> Vocabulary:
         and all(step.items() >= _BYTE_LEVEL.items() for step in others)
         and all(step in _LOCAL_NORMALIZERS for step in _steps(settings.get("normalizer"), "normalizers"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(re.search(r"[\s.,]", token["content"]) for token in added)
+        and not any(token["content"].isalpha() or re.search(rf"[\s{_CLOSERS}]", token["content"]) for token in added)
         and not settings["model"].get("dropout")
     )
     # Post-processors only add special tokens, which aren't wanted, or trim offsets, which must stay whole.
     tokenizer.post_processor = None
     lookahead = len("'ll") + max((len(token["content"]) for token in added), default=0)
-    return Vocabulary(tokenizer, max(tokenizer.get_vocab().values()) + 1, restartable, lookahead)
+    spelling = _spelling(tokenizer) if restartable else {}
+    letters = "".join(filter(str.isalpha, map(chr, spelling)))
+    plain_word = re.compile(f" ?[{letters}]+" if letters else "(?!)")
+    return Vocabulary(tokenizer, max(tokenizer.get_vocab().values()) + 1, restartable, lookahead, spelling, plain_word)
 
 
 def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
@@ -93,12 +119,16 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def _cuts(data: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether `_CUT` matches there."""
-    is_cut, visible = np.zeros(len(data) + 1, bool), (data >= ord("!")) & (data <= ord("~"))
-    space, letter = data == ord(" "), (data | 32 >= ord("a")) & (data | 32 <= ord("z"))
-    is_cut[1:-1] = visible[:-1] & (space | (data == ord("\n")))[1:]
-    is_cut[1:-1] |= letter[:-1] & ((data == ord(".")) | (data == ord(",")))[1:]
-    is_cut[:-2] |= space[:-1] & (visible | (data >= 0xC3) & (data <= 0xE0))[1:]
+    """For each byte of UTF-8 and the end, whether a piece starts there."""
+    is_cut, line_feed = np.zeros(len(data) + 1, bool), data == ord("\n")
+    gap, visible = line_feed | (data == ord(" ")), (data >= ord("!")) & (data <= ord("~"))
+    # No character that starts with one of the bytes C3 to E0 is white space.
+    solid = visible | (data >= 0xC3) & (data <= 0xE0)
+    ends_letter = (data | 32 >= ord("a")) & (data | 32 <= ord("z"))
+    # All characters that start with C3 are letters, but for the signs of multiplication and division.
+    ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
+    is_cut[1:-1] = visible[:-1] & gap[1:] | line_feed[:-1] & solid[1:] | ends_letter[:-1] & _IS_CLOSER[data[1:]]
+    is_cut[:-2] |= gap[:-1] & solid[1:]
     return is_cut
 
 
@@ -107,19 +137,24 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary):
         self._vocabulary, self._known, self._known_bytes = vocabulary, {}, 0
+        self._model, self._type_code = vocabulary.tokenizer.model, vocabulary.id_type.char
 
     def packed_ids(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as an array of the vocabulary's `id_type`. Null counts as empty."""
         restartable, found = self._vocabulary.restartable, [[] for _ in range(len(texts))]
-        for rows, parts in blocks(texts, lambda text: cut_before(text, _CUT) if restartable else [text]):
-            for row, ids in zip(rows, self._by_pieces(parts) if restartable else self._by_library(parts)):
+        cutting = (partial(cut_before, pattern=_CUT), LOOKUP_BYTES) if restartable else (lambda text: [text],)
+        for rows, parts in blocks(texts, *cutting):
+            for row, ids in zip(rows, self._by_pieces(parts) if restartable else map(self._by_library, parts)):
                 found[row].append(ids)
         return [b"".join(ids) for ids in found]
 
-    def _by_library(self, texts: Sequence[bytes]) -> list[bytes]:
-        encode, code = self._vocabulary.tokenizer.encode_batch_fast, self._vocabulary.id_type.char
-        encoded = encode([text.decode() for text in texts], add_special_tokens=False)
-        return [array(code, encoding.ids).tobytes() for encoding in encoded]
+    def _by_library(self, utf8: bytes) -> bytes:
+        text, vocabulary = utf8.decode(), self._vocabulary
+        if vocabulary.plain_word.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(vocabulary.spelling))]
+        else:
+            ids = vocabulary.tokenizer.encode(text, add_special_tokens=False).ids
+        return array(self._type_code, ids).tobytes()
 
     def _by_pieces(self, parts: Sequence[bytes]) -> list[bytes]:
         data, offsets = b"".join(parts), offsets_of([len(part) for part in parts])
@@ -132,12 +167,12 @@ class Encoder:
         by_part = pa.LargeListArray.from_arrays(np.searchsorted(cuts, offsets), ids.take(pieces.indices))
         return pc.binary_join(by_part, pa.scalar(b"", pa.large_binary())).to_pylist()
 
-    def _remembered(self, pieces: np.ndarray) -> list[bytes]:
+    def _remembered(self, pieces: np.ndarray) -> np.ndarray:
         if self._known_bytes > MAX_REMEMBERED_BYTES:
             self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for place, piece, ids in zip(missing, pieces[missing], self._by_library(pieces[missing])):
-            found[place] = self._known[piece] = ids
-            self._known_bytes += len(piece) + len(ids) + ENTRY_OVERHEAD
+        found = np.fromiter(map(self._known.get, pieces), object, len(pieces))
+        missing = np.flatnonzero([ids is None for ids in found])
+        found[missing] = encoded = np.fromiter(map(self._by_library, pieces[missing]), object, len(missing))
+        self._known.update(zip(pieces[missing], encoded))
+        self._known_bytes += sum(map(len, pieces[missing])) + sum(map(len, encoded)) + ENTRY_OVERHEAD * len(missing)
         return found
