@@ -4,10 +4,12 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -107,6 +109,32 @@ def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def _watching_writes(note):
+    notes, write = [], DataFrameWriter.parquet
+
+    def record(writer, path, **options):
+        write(writer, path, **options)
+        notes.append(note(writer._df, path))
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield notes
+
+
+def stored_plans():
+    """Gather the physical plan of every table that is written as Parquet within a `with` block."""
+    return _watching_writes(lambda rows, path: physical_plan(rows))
+
+
+def stored_sizes():
+    """Gather the label and the rows per file of every table that is written as Parquet within a `with` block."""
+
+    def sizes(rows, path):
+        return Path(path).name.rpartition("-")[0], [pq.read_metadata(part).num_rows for part in Path(path).rglob("*.parquet")]
+
+    return _watching_writes(sizes)
+
+
 @contextmanager
 def session_setting(spark, key, value):
     before = spark.conf.get(key)
