@@ -1,40 +1,30 @@
-"""Gradient-boosted regression trees on MLlib's distributed tree learner.
+"""Gradient-boosted regression trees on MLlib's distributed learner.
 
-Growing a tree takes one pass over the rows per level, so 300 trees of depth 12, one after the other, take 3,600
-passes. With a small learning rate the residuals barely move from one tree to the next. Several trees are
-therefore grown together on the same residuals, each from its own sample of rows and features, and share their
-passes. `trees_per_stage=1` refreshes the residuals after every tree.
+Every tree is fitted to what all the trees before it left unexplained. As MLlib has it, the first tree is the starting
+estimate and counts in full, and each later one is shrunk by the learning rate.
 
-Boosting starts from the mean rating and shrinks every tree by the learning rate. `GBTRegressor` does neither:
-it keeps its first tree at full weight and doubles the step of the others.
+The bins and the layout of the training rows follow from the rows alone, so a seed gives the same model on any cluster.
 """
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from math import ceil, inf, isfinite
+from math import ceil, inf, sqrt
 
 from pyspark.ml.feature import Bucketizer, VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressionModel,
-    GBTRegressionModel,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starblend.functions.numeric import clamp_present
-from starblend.session import shuffle_partitions
+from starblend.functions.numeric import clamp_present, is_finite
 from starblend.sources import files
-from starblend.sources.scratch import materialize, scratch_root, write_and_read
+from starblend.sources.scratch import materialize
 
-# Below this many rows a task costs more to schedule and merge than it saves.
-MIN_ROWS_PER_TASK = 4_000
-# The edges of the feature bins are taken from about this many rows. The trees are fitted to all rows.
-ROWS_FOR_CUT_POINTS = 1_000_000
-# Stages between two written copies of the residuals; a lost executor repeats at most this many updates.
-STAGES_PER_CHECKPOINT = 5
+# Bins are cut between the cells of a logarithmic histogram, in which values that differ by under 0.4% may share a cell.
+CELLS_PER_LOG_UNIT = 256
+# The number of training tasks is the root of the number of rows over this: 8 for 100,000 rows, 800 for a billion.
+ROOT_ROWS_PER_TASK = 40
+# Until a checkpoint, every task carries the trees since the last one, which costs more than writing the scores.
+TREES_PER_CHECKPOINT = 1
 
 
 @dataclass(frozen=True)
@@ -48,19 +38,27 @@ class BoostingSettings:
     row_fraction: float = 0.7
     feature_fraction: float = 0.5
     seed: int = 901
-    trees_per_stage: int = 10
     n_bins: int = 32
 
     def __post_init__(self):
-        if min(self.n_trees, self.max_depth, self.min_leaf_rows, self.trees_per_stage) < 1 or self.n_bins < 2:
+        if min(self.n_trees, self.max_depth, self.min_leaf_rows) < 1 or self.n_bins < 2:
             raise ValueError(f"counts must be positive, with at least two bins: {self}")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_fraction, self.feature_fraction)):
             raise ValueError(f"the learning rate and the fractions must lie in (0, 1]: {self}")
 
-    def stage_sizes(self) -> list[int]:
-        """Trees per stage. Together they never correct more than half of a residual, so none overshoots."""
-        size = max(1, min(self.trees_per_stage, int(0.5 / self.learning_rate)))
-        return [min(size, self.n_trees - done) for done in range(0, self.n_trees, size)]
+
+def _cut_points(rows: DataFrame, features: Sequence[str], n_bins: int) -> dict[str, list[float]]:
+    """Each feature's quantiles over all rows. They come from exact counts, which no partitioning changes."""
+    value, n = F.col("value"), F.col("n")
+    values = rows.select(F.posexplode(F.array(*(F.col(name).cast("double") for name in features))).alias("at", "value"))
+    cell = (F.signum(value) * F.ceil(F.log1p(F.abs(value)) * CELLS_PER_LOG_UNIT)).alias("cell")
+    cells = values.where(is_finite(value)).groupBy("at", cell).agg(F.count("*").alias("n"), F.min(value).alias("cut"))
+    feature = Window.partitionBy("at")
+    through, total = F.sum(n).over(feature.orderBy("cell")), F.sum(n).over(feature)
+    holds_quantile = F.floor(through * n_bins / total) > F.floor((through - n) * n_bins / total)
+    chosen = cells.select("at", F.when(holds_quantile, F.col("cut")).alias("cut"))
+    cuts = dict(chosen.groupBy("at").agg(F.sort_array(F.collect_list("cut"))).collect())
+    return {name: cuts.get(place, [0.0]) for place, name in enumerate(features)}
 
 
 @dataclass(frozen=True)
@@ -68,39 +66,40 @@ class TrainingSummary:
     """What a model has to remember about its training rows. `cut_points` is in feature order."""
 
     n_rows: int
-    mean_stars: float
     n_missing: dict[str, int]
     cut_points: dict[str, list[float]]
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "TrainingSummary":
-        """Summarize labelled rows. The counts are exact; the edges of the bins only need to be about right."""
-        n_rows, mean_stars, *present = rows.agg(F.count("*"), F.avg("stars"), *map(F.count, features)).first()
-        thinned = rows.sample(min(1.0, ROWS_FOR_CUT_POINTS / max(n_rows, 1)), seed=0)
-        shares = F.lit([step / n_bins for step in range(1, n_bins + 1)])
-        sketches = (F.percentile_approx(F.col(name).cast("double"), shares, 30 * n_bins) for name in features)
-        quantiles = dict(zip(features, thinned.agg(*sketches).first()))
-        return cls(
-            n_rows,
-            mean_stars,
-            {name: n_rows - count for name, count in zip(features, present)},
-            {name: sorted(set(filter(isfinite, cuts or []))) or [0.0] for name, cuts in quantiles.items()},
-        )
+        """Summarize all labelled rows."""
+        n_rows, *present = rows.agg(F.count("*"), *map(F.count, features)).first()
+        n_missing = {name: n_rows - count for name, count in zip(features, present)}
+        return cls(n_rows, n_missing, _cut_points(rows, features, n_bins))
+
+    @property
+    def incomplete(self) -> list[str]:
+        """The features that some training rows lack."""
+        return [name for name, count in self.n_missing.items() if count]
 
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `binned`, the vector of each feature's quantile bin. Missing values get a bin of their own."""
+        """Add `binned`, the vector of each feature's quantile bin, with missing values above all others.
+
+        The `incomplete` features follow once more with missing values below, so a split can send them either way.
+        """
         filled = {f"{name}_filled": F.coalesce(F.col(name), F.lit(float("nan"))) for name in self.cut_points}
-        bins = [f"{name}_bin" for name in self.cut_points]
         bucketizer = Bucketizer(
             splitsArray=[[-inf, *cuts, inf] for cuts in self.cut_points.values()],
             inputCols=list(filled),
-            outputCols=bins,
+            outputCols=[f"{name}_bin" for name in self.cut_points],
             handleInvalid="keep",
         )
-        binned = bucketizer.transform(rows.withColumns(filled))
+        bins = {name: F.col(name) for name in bucketizer.getOutputCols()}
+        for name in self.incomplete:
+            bins[f"{name}_rotated"] = (F.col(f"{name}_bin") + 1) % (len(self.cut_points[name]) + 2)
         # Bucketizer marks its output as unordered categories; the trees must see ordered values.
-        ordered = binned.select(*rows.columns, *(F.col(name).alias(name, metadata={"ordered": True}) for name in bins))
-        return VectorAssembler(inputCols=bins, outputCol="binned").transform(ordered).drop(*bins)
+        ordered = (column.alias(name, metadata={"ordered": True}) for name, column in bins.items())
+        binned = bucketizer.transform(rows.withColumns(filled)).select(*rows.columns, *ordered)
+        return VectorAssembler(inputCols=list(bins), outputCol="binned").transform(binned).drop(*bins)
 
 
 @dataclass(frozen=True)
@@ -119,20 +118,19 @@ class RatingModel:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `model_prediction`, clamped to the star scale and never null."""
         scored = self.ensemble.transform(self.summary.encode(rows))
-        score = clamp_present(F.col("boost") + self.summary.mean_stars)
-        return scored.select(*rows.columns, score.alias("model_prediction"))
+        return scored.select(*rows.columns, clamp_present("boost").alias("model_prediction"))
 
     def predict_in_steps(self, rows: DataFrame, step: int) -> DataFrame:
         """Repeat each row with `n_trees` and the `model_prediction` of only that many trees.
 
         Every tree is evaluated once per row, whatever the step.
         """
-        trees = self.ensemble.trees
-        scored = self.summary.encode(rows).withColumn("score_0", F.lit(self.summary.mean_stars))
+        trees, weights = self.ensemble.trees, self.ensemble.treeWeights
+        scored = self.summary.encode(rows).withColumn("score_0", F.lit(0.0))
         steps = []
         for start in range(0, len(trees), step):
             end = min(start + step, len(trees))
-            part = _ensemble(rows.sparkSession, trees[start:end], self.settings)
+            part = _ensemble(rows.sparkSession, trees[start:end], weights[start:end])
             score = F.col(f"score_{start}") + F.col("boost")
             scored = part.transform(scored).withColumn(f"score_{end}", score).drop("boost")
             prediction = clamp_present(f"score_{end}")
@@ -143,7 +141,8 @@ class RatingModel:
         """Each feature's share of the error reduction over all splits; all 0 if no tree splits."""
         shares = dict.fromkeys(self.features, 0.0)
         if self.ensemble.totalNumNodes > self.ensemble.getNumTrees:
-            shares.update(zip(self.features, self.ensemble.featureImportances.toArray().tolist()))
+            for name, share in zip([*self.features, *self.summary.incomplete], self.ensemble.featureImportances):
+                shares[name] += float(share)
         return shares
 
     def save(self, spark: SparkSession, path: str) -> None:
@@ -170,29 +169,40 @@ class TrainingSet:
 
     n_bins: int
     summary: TrainingSummary
-    residuals: DataFrame
+    rows: DataFrame
 
     @classmethod
     def prepare(cls, rows: DataFrame, features: Sequence[str], n_bins: int) -> "TrainingSet":
         """Take rows with a unique `seq`, the label `stars` and the named, nullable feature columns."""
-        spark, summary = rows.sparkSession, TrainingSummary.of(rows, features, n_bins)
+        summary = TrainingSummary.of(rows, features, n_bins)
         if not summary.n_rows:
             raise ValueError("there is no rating to train on")
-        most_tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        tasks = min(ceil(summary.n_rows / MIN_ROWS_PER_TASK), most_tasks)
-        # A fixed layout makes the seeded row samples the same from run to run. Rows that are alike take the same
-        # branches, so putting them next to each other also makes the passes quicker.
-        coarsest_first = sorted(features, key=lambda name: len(summary.cut_points[name]))
-        laid_out = summary.encode(rows.repartition(tasks, "seq").sortWithinPartitions(*coarsest_first, "seq"))
-        residuals = laid_out.select("binned", (F.col("stars") - summary.mean_stars).alias("residual"))
-        return cls(n_bins, summary, materialize(residuals, "binned"))
+        binned = materialize(summary.encode(rows).select("seq", "binned", "stars"), "binned")
+        # The seeded row samples follow the layout. Rows that are alike take the same branches, so putting them next to
+        # each other also makes the passes quicker.
+        tasks = ceil(sqrt(summary.n_rows) / ROOT_ROWS_PER_TASK)
+        return cls(n_bins, summary, binned.repartition(tasks, "seq").sortWithinPartitions("binned", "seq"))
 
     def fit(self, settings: BoostingSettings) -> RatingModel:
         """Fit boosted trees by squared error."""
         if settings.n_bins != self.n_bins:
             raise ValueError(f"the rows were put in {self.n_bins} bins, not {settings.n_bins}")
-        trees = _boost(self.residuals, settings)
-        return RatingModel(settings, self.summary, _ensemble(self.residuals.sparkSession, trees, settings))
+        learner = GBTRegressor(
+            featuresCol="binned",
+            labelCol="stars",
+            predictionCol="boost",
+            maxIter=settings.n_trees,
+            maxDepth=settings.max_depth,
+            # MLlib's trees are fitted to twice the residual.
+            stepSize=settings.learning_rate / 2,
+            minInstancesPerNode=settings.min_leaf_rows,
+            subsamplingRate=settings.row_fraction,
+            featureSubsetStrategy=str(float(settings.feature_fraction)),
+            maxBins=settings.n_bins + 2,
+            checkpointInterval=TREES_PER_CHECKPOINT,
+            seed=settings.seed,
+        )
+        return RatingModel(settings, self.summary, learner.fit(self.rows))
 
 
 def train_rating_model(
@@ -202,55 +212,14 @@ def train_rating_model(
     return TrainingSet.prepare(rows, features, settings.n_bins).fit(settings)
 
 
-def _boost(residuals: DataFrame, settings: BoostingSettings) -> list[DecisionTreeRegressionModel]:
-    """Grow all trees, stage by stage, each stage on what the earlier ones left unexplained."""
-    spark = residuals.sparkSession
-    trees, cached = [], []
-    # Spark shares a cache between equal plans, and another fit on the same rows must not drop this one's.
-    residuals = residuals.withColumn("fit", F.lit(uuid.uuid4().hex)).drop("fit")
-    with files.Workspace(spark, scratch_root(spark), "residuals") as workspace:
-        try:
-            for stage, size in enumerate(settings.stage_sizes()):
-                if stage and stage % STAGES_PER_CHECKPOINT == 0:
-                    residuals = write_and_read(residuals, f"{workspace.path}/{stage}")
-                cached.append(residuals.persist())
-                forest = _grow(residuals, size, stage, settings)
-                if len(cached) > 1:
-                    cached.pop(0).unpersist()
-                trees += forest.trees
-                remaining = F.col("residual") - F.col("prediction") * (size * settings.learning_rate)
-                residuals = forest.transform(residuals).select("binned", remaining.alias("residual"))
-        finally:
-            for table in cached:
-                table.unpersist()
-    return trees
-
-
-def _grow(residuals: DataFrame, n_trees: int, stage: int, settings: BoostingSettings) -> RandomForestRegressionModel:
-    return RandomForestRegressor(
-        featuresCol="binned",
-        labelCol="residual",
-        numTrees=n_trees,
-        maxDepth=settings.max_depth,
-        minInstancesPerNode=settings.min_leaf_rows,
-        subsamplingRate=settings.row_fraction,
-        bootstrap=False,
-        featureSubsetStrategy=str(float(settings.feature_fraction)),
-        maxBins=settings.n_bins + 2,
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-        seed=settings.seed + stage * 1_000_003,
-    ).fit(residuals)
-
-
 def _ensemble(
-    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], settings: BoostingSettings
+    spark: SparkSession, trees: Sequence[DecisionTreeRegressionModel], tree_weights: Sequence[float]
 ) -> GBTRegressionModel:
     """One MLlib model that writes the weighted sum of the trees to `boost`. Python lacks this constructor."""
     regression, gateway = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway
     members = gateway.new_array(regression.DecisionTreeRegressionModel, len(trees))
     weights = gateway.new_array(gateway.jvm.double, len(trees))
     for place, tree in enumerate(trees):
-        members[place], weights[place] = tree._java_obj, float(settings.learning_rate)
+        members[place], weights[place] = tree._java_obj, tree_weights[place]
     model = GBTRegressionModel(regression.GBTRegressionModel("rating_model", members, weights))
     return model.setFeaturesCol("binned").setPredictionCol("boost")
