@@ -16,6 +16,11 @@ from starblend.sources.lines import read_lines
 from starblend.sources.scratch import materialize
 from starblend.sources.tables import Feeds
 
+BYTE_ORDER_MARK = "\ufeff"
+
+# `monotonically_increasing_id` starts each task's rows at a multiple of this.
+_IDS_PER_TASK = 1 << 33
+
 
 class RejectedLineError(ValueError):
     """A line broke its feed's rules in strict mode."""
@@ -100,16 +105,16 @@ def unpack_delivery(feed_lines: DataFrame, folder: str, feeds: Sequence[Feed]) -
     """Turn a delivery held as one table back into its files, each a folder of ordered parts, in a new `folder`.
 
     A line break inside a line is written as a bare CR, which keeps the line whole and still gets it rejected.
+    Readers drop a byte-order mark at the start of a part, so a first line that begins with U+FEFF is given one more.
     """
-    spark = feed_lines.sparkSession
     line = F.translate("raw_line", "\n", "\r")
-    (
-        feed_lines.where(F.col("feed").isin([feed.name for feed in feeds]))
-        .orderBy("feed", "seq")
-        .select("feed", F.when(line.endswith("\r"), F.concat(line, F.lit("\r"))).otherwise(line).alias("value"))
-        .write.partitionBy("feed")
-        .text(folder)
-    )
-    for feed in feeds:
-        files.make_folder(spark, f"{folder}/feed={feed.name}")
-        files.rename(spark, f"{folder}/feed={feed.name}", f"{folder}/{feed.file_name}")
+    opens_part = F.col("position") % _IDS_PER_TASK == 0
+    before = F.when(opens_part & line.startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK).otherwise("")
+    after = F.when(line.endswith("\r"), "\r").otherwise("")
+
+    def write(feed: Feed) -> None:
+        ordered = feed_lines.where(F.col("feed") == feed.name).orderBy("seq")
+        placed = ordered.withColumn("position", F.monotonically_increasing_id())
+        placed.select(F.concat(before, line, after)).write.text(f"{folder}/{feed.file_name}")
+
+    side_by_side(feed_lines.sparkSession, (partial(write, feed) for feed in feeds))

@@ -65,6 +65,19 @@ def test_feature_job_equals_the_features_of_the_accepted_lines(results, data_dir
     assert_same_rows(results[files.feed_feature_job].result(), expected)
 
 
+@pytest.mark.parametrize("one_part", ["true", "false"])
+def test_a_leading_byte_order_mark_survives_wherever_the_parts_are_cut(spark, tmp_path, one_part):
+    ratings = ["user_id,business_id,stars", *(f"\ufeff{number},b,1" for number in range(400))]
+    photos = ['\ufeff{"business_id": "b", "photo_id": "p"}'] * 40 + ['{"business_id": "b", "photo_id": "p"}']
+    lines = [("ratings", line) for line in ratings] + [("photo", line) for line in photos]
+    folder = write_tables(tmp_path, {"feed_lines": [(seq, *line) for seq, line in enumerate(lines)]})
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", one_part):
+        assert_same_rows(files.read_ratings(spark, folder), [(n + 2, f"\ufeff{n}", "b", 1.0) for n in range(400)])
+        assert tuples(files.read_photo_feed(spark, folder)) == [(41, "b", "p")]
+        rejected = [("photo", number, "malformed", photos[0]) for number in range(1, 41)]
+        assert_same_rows(files.feed_quarantine(spark, folder), rejected)
+
+
 def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
     lines = [f"line {number}" * (number % 4) for number in range(1, 301)]
     (tmp_path / "a file.txt").write_bytes("".join(f"{line}\r\n" for line in lines[:100]).encode())
