@@ -10,7 +10,6 @@ from pyspark.sql import SparkSession
 SUCCESS_MARKER = "_SUCCESS"
 
 _CONCAT_CAPABILITY = "fs.capability.paths.concat"
-_COPY_BUFFER_BYTES = 1 << 20
 
 
 def _locate(spark: SparkSession, path: str):
@@ -141,23 +140,14 @@ def can_concat(spark: SparkSession, path: str) -> bool:
 
 
 def join_files(spark: SparkSession, parts: Sequence[str], target: str) -> None:
-    """Create `target` from non-empty files of its own folder, which may be used up.
-
-    HDFS relinks their blocks without moving data. Elsewhere the bytes go through a fixed-size buffer.
-    """
+    """Create `target` from non-empty files of its own folder, which may be used up. Needs `can_concat`."""
     file_system, location = _locate(spark, target)
-    hadoop = spark._jvm.org.apache.hadoop
-    if can_concat(spark, target):
-        sources = spark.sparkContext._gateway.new_array(hadoop.fs.Path, len(parts))
-        for place, part in enumerate(parts):
-            sources[place] = hadoop.fs.Path(part)
-        file_system.create(location, False).close()
-        file_system.concat(location, sources)
-        return
-    with closing(file_system.create(location, False)) as output:
-        for part in parts:
-            with closing(file_system.open(hadoop.fs.Path(part))) as source:
-                hadoop.io.IOUtils.copyBytes(source, output, _COPY_BUFFER_BYTES)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    sources = spark.sparkContext._gateway.new_array(hadoop_path, len(parts))
+    for place, part in enumerate(parts):
+        sources[place] = hadoop_path(part)
+    file_system.create(location, False).close()
+    file_system.concat(location, sources)
 
 
 def replace_file(spark: SparkSession, source: str, target: str) -> None:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starblend.functions.text import has_line_break
+from starblend.operators.joins import stack
 from starblend.sources import files
 from starblend.sources.lines import read_lines
 
@@ -13,10 +14,29 @@ HEADER_LINE = "user_id, business_id, prediction"
 _HEADER_FILE = "header.txt"
 
 
-def _ordered_lines(predictions: DataFrame, column: str, order: str) -> DataFrame:
+def _lines(predictions: DataFrame, column: str, order: str) -> DataFrame:
     ids = F.concat("user_id", "business_id")
     line = F.concat_ws(",", "user_id", "business_id", F.coalesce(F.col(column).cast("string"), F.lit("")))
-    return predictions.where(~ids.contains(",") & ~has_line_break(ids)).orderBy(order).select(line.alias("value"))
+    fitting = predictions.where(~ids.contains(",") & ~has_line_break(ids))
+    return fitting.select(F.col(order).alias("place"), line.alias("value"))
+
+
+def _write_parts(lines: DataFrame, folder: str) -> None:
+    lines.orderBy("place").select("value").write.mode("overwrite").text(folder, compression="none")
+    files.write_text(lines.sparkSession, f"{folder}/{_HEADER_FILE}", HEADER_LINE + "\n")
+
+
+def _write_whole(lines: DataFrame, folder: str) -> str:
+    """Write the header and all lines as one file in a new folder, and return its path."""
+    spark = lines.sparkSession
+    if files.can_concat(spark, folder):
+        _write_parts(lines, folder)
+        files.join_files(spark, [f"{folder}/{_HEADER_FILE}", *files.part_files(spark, folder)], f"{folder}/whole.txt")
+        return f"{folder}/whole.txt"
+    header = spark.range(1, numPartitions=1).select(F.lit(True).alias("is_header"), F.lit(HEADER_LINE).alias("value"))
+    ordered = stack(header, lines).repartition(1).sortWithinPartitions(F.desc("is_header"), "place")
+    ordered.select("value").write.option("maxRecordsPerFile", 0).text(folder, compression="none")
+    return files.part_files(spark, folder)[0]
 
 
 def write_predictions(
@@ -27,22 +47,18 @@ def write_predictions(
     Rows with a comma or line break in an id don't fit the layout and are left out. Sorting reads `predictions`
     twice, so a costly plan should be materialized first.
 
-    All tasks sort, format and write their own range of the rows. For a single file the finished parts are then
-    joined and renamed into place. With `single_file=False`, `path` is a folder whose files, in the order of their
-    names, make up the same text; that is the choice for outputs too large for one file.
+    All tasks sort, format and write their own range of the rows. With `single_file=False`, `path` is a folder whose
+    files, in the order of their names, make up the text. For a single file, a file system such as HDFS joins the
+    parts without moving data. Any other leaves no choice but to have one task write the file, so use parts there
+    for very large outputs. The finished file is renamed into place.
     """
-    spark, lines = predictions.sparkSession, _ordered_lines(predictions, column, order)
-    if not single_file:
+    spark, lines = predictions.sparkSession, _lines(predictions, column, order)
+    if single_file:
+        with files.Workspace.beside(spark, path) as workspace:
+            files.replace_file(spark, _write_whole(lines, f"{workspace.path}/parts"), path)
+    else:
         files.check_replaceable(spark, path, [_HEADER_FILE])
-        lines.write.mode("overwrite").text(path)
-        files.write_text(spark, f"{path}/{_HEADER_FILE}", HEADER_LINE + "\n")
-        return
-    with files.Workspace.beside(spark, path) as workspace:
-        folder = f"{workspace.path}/parts"
-        lines.write.text(folder, compression="none")
-        files.write_text(spark, f"{folder}/{_HEADER_FILE}", HEADER_LINE + "\n")
-        files.join_files(spark, [f"{folder}/{_HEADER_FILE}", *files.part_files(spark, folder)], f"{folder}/whole.txt")
-        files.replace_file(spark, f"{folder}/whole.txt", path)
+        _write_parts(lines, path)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
