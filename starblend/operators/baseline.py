@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starblend.functions.numeric import clamp
 from starblend.operators.joins import RepeatedLookUp, look_up
 from starblend.operators.ratings import ITEM, USER, default_stars, rating_matrix
-from starblend.sources.scratch import materialize
+from starblend.sources.scratch import RollingTable
 
 
 @dataclass(frozen=True)
@@ -24,14 +24,16 @@ class BiasBaseline:
         """Alternate between the business and the user offsets, starting from 0.
 
         An offset is the mean of what the other side leaves unexplained, damped as if by `damping` more ratings
-        that need none. Each table of offsets is written out, so the plan doesn't grow from step to step.
+        that need none. Each table of offsets is written out and frees the one before, so nothing grows by step.
         """
         if iterations < 1:
             raise ValueError(f"at least one iteration is needed, got {iterations}")
 
+        stored = {key: RollingTable(matrix.sparkSession, "offsets") for key in (USER, ITEM)}
+
         def offsets(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
             unexplained = F.sum(F.col("stars") - default - F.col(other))
-            return materialize(rows.groupBy(key).agg((unexplained / (F.count("*") + damping)).alias(own)), own)
+            return stored[key].replace(rows.groupBy(key).agg((unexplained / (F.count("*") + damping)).alias(own)))
 
         with RepeatedLookUp(matrix, [USER]) as by_user, RepeatedLookUp(matrix, [ITEM]) as by_item:
             users = None

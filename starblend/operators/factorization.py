@@ -1,4 +1,9 @@
-"""Matrix factorization: the bias baseline plus latent factors that MLlib's ALS fits to its residuals."""
+"""Matrix factorization: the bias baseline plus latent factors that MLlib's ALS fits to its residuals.
+
+ALS solves each id in one task, so it is given a very large id as several random shards. It only provides the
+starting point. The factors that count come from one more round, the same for an id of any size: the regularized
+least-squares solution over all its ratings, from sums that every task contributes to.
+"""
 
 from dataclasses import dataclass
 from math import ceil
@@ -20,11 +25,7 @@ _LANES_PER_TASK = 16
 
 @dataclass(frozen=True)
 class FactorSettings:
-    """How the factors are fitted.
-
-    ALS solves each id in one task. An id with more than `shard_size` ratings is therefore fitted as several
-    random shards, and takes the mean of their factors.
-    """
+    """How the factors are fitted. `shard_size` is the most ratings that ALS sees under one id."""
 
     rank: int = 10
     regularization: float = 0.3
@@ -49,7 +50,7 @@ def matrix_factorization_predict(
     )
     residuals = baseline.attach(matrix).select(*PAIR, (F.col("stars") - F.col("baseline")).alias("residual"))
     training = _assign(_assign(residuals, user_slots, USER, matrix), item_slots, ITEM, matrix)
-    training = materialize(training.drop(*PAIR), "residuals")
+    training = materialize(training, "residuals")
     scored = baseline.attach(cold_start_fallback(ratings, pairs))
     score = F.col("baseline")
     if n_ratings := training.count():
@@ -65,8 +66,10 @@ def matrix_factorization_predict(
             itemCol=f"{ITEM}_slot",
             ratingCol="residual",
         ).fit(training)
-        for key, slots, factors in ((USER, user_slots, model.userFactors), (ITEM, item_slots, model.itemFactors)):
-            scored = look_up(scored, _mean_factors(slots, factors, key, settings.rank), [key], skewed_like=pairs)
+        start = materialize(model.userFactors.toDF(f"{USER}_slot", f"{USER}_factors"), "factors")
+        items = solve_factors(look_up(training, start, [f"{USER}_slot"], "inner"), ITEM, f"{USER}_factors", settings)
+        users = solve_factors(look_up(training, items, [ITEM], "inner"), USER, f"{ITEM}_factors", settings)
+        scored = look_up(look_up(scored, users, [USER], skewed_like=pairs), items, [ITEM], skewed_like=pairs)
         score += sum(F.col(f"{USER}_factors")[k] * F.col(f"{ITEM}_factors")[k] for k in range(settings.rank))
     known = F.col("source") == "known"
     return scored.select(
@@ -96,7 +99,27 @@ def _assign(rows: DataFrame, slots: DataFrame, key: str, matrix: DataFrame) -> D
     return look_up(rows, choices, [key], "inner", matrix).withColumn(f"{key}_slot", chosen).drop("choices")
 
 
-def _mean_factors(slots: DataFrame, factors: DataFrame, key: str, rank: int) -> DataFrame:
-    mean = F.array(*(F.avg(F.col("features")[k]) for k in range(rank)))
-    fitted = slots.join(factors.withColumnRenamed("id", "slot"), "slot")
-    return materialize(fitted.groupBy(key).agg(mean.alias(f"{key}_factors")), "factors")
+def solve_factors(rows: DataFrame, key: str, given: str, settings: FactorSettings) -> DataFrame:
+    """Per id, the `<key>_factors` whose products with the `given` factors come closest to its rows' `residual`.
+
+    The normal equations are summed as columns `m_<row>_<column>`, with the right side as the last column, and solved
+    by Gauss-Jordan elimination. The ridge, which grows with the number of rows as in ALS, keeps every pivot positive.
+    """
+    rank = settings.rank
+    terms = [*(f"double({given}[{k}])" for k in range(rank)), "residual"]
+    sums = (F.expr(f"sum({terms[i]} * {terms[j]}) AS m_{i}_{j}") for i in range(rank) for j in range(i, rank + 1))
+    system = rows.groupBy(key).agg((F.count("*") * settings.regularization).alias("ridge"), *sums)
+    mirrored = (
+        f"m_{min(i, j)}_{max(i, j)} {'+ ridge' * (i == j)} AS m_{i}_{j}" for i in range(rank) for j in range(rank + 1)
+    )
+    system = system.selectExpr(key, *mirrored)
+    for pivot in range(rank):
+        scaled = {j: f"m_{pivot}_{j} / m_{pivot}_{pivot}" for j in range(pivot + 1, rank + 1)}
+        cells = (
+            f"{factor if i == pivot else f'm_{i}_{j} - m_{i}_{pivot} * {factor}'} AS m_{i}_{j}"
+            for i in range(rank)
+            for j, factor in scaled.items()
+        )
+        system = system.selectExpr(key, *cells)
+    solution = F.array(*(f"m_{i}_{rank}" for i in range(rank)))
+    return materialize(system.select(key, solution.alias(f"{key}_factors")), "factors")
