@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp, comparable
 from starblend.functions.text import category_set
-from starblend.operators.joins import look_up, spread
-from starblend.operators.ordering import newest, running_totals, top_k
+from starblend.operators.joins import look_up, many_to_many
+from starblend.operators.ordering import balanced_totals, newest, top_k
 from starblend.operators.ratings import ITEM, PAIR, USER, standing_ratings
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
@@ -43,7 +43,7 @@ def content_match_predict(ratings: DataFrame, business_profiles: DataFrame, pair
     """Add `score` and `n_matched` to every row of `pairs`. The score is null where no category matches."""
     catalogue = materialize(business_catalogue(business_profiles).select(ITEM, "categories"), "catalogue")
     preferences = _preferences(look_up(standing_ratings(ratings), catalogue, [ITEM], "inner", ratings))
-    requests = look_up(pairs.select(*PAIR).distinct(), catalogue, [ITEM], "inner", pairs)
+    requests = materialize(look_up(pairs.select(*PAIR).distinct(), catalogue, [ITEM], "inner", pairs), "requests")
     matched = look_up(_by_category(requests, *PAIR), preferences, [USER, "category"], "inner")
     return look_up(pairs, matched.groupBy(*PAIR).agg(*_match()), PAIR).fillna({"n_matched": 0})
 
@@ -65,7 +65,7 @@ def content_top_n(ratings: DataFrame, business_profiles: DataFrame, n: int = 10)
         .agg(F.count("*").alias("n_rated"))
     )
     scores = (
-        look_up(spread(tastes, [USER]), _by_category(kinds, "city", "kind"), ["city", "category"], "inner", tastes)
+        many_to_many(tastes, _by_category(kinds, "city", "kind"), ["city", "category"], together=USER)
         .groupBy(USER, "kind")
         .agg(*_match())
         .join(materialize(visited, "visited-kinds"), [USER, "kind"], "left")
@@ -89,7 +89,7 @@ def _kinds(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
     offered = catalogue.where((F.col("is_open") == 1) & F.col("city").isNotNull() & (F.size("categories") > 0))
     kinds = materialize(offered.groupBy(*alike).agg(F.min(ITEM).alias("kind"), F.count("*").alias("size")), "kinds")
     members = look_up(offered, kinds, alike, "inner").select(ITEM, "kind")
-    placed = running_totals(members, ["kind"], [ITEM], [F.substring(ITEM, 1, 1)], {"place": F.lit(1)})
+    placed = balanced_totals(members, ["kind"], [ITEM], {"place": F.lit(1)})
     return kinds, materialize(placed, "kind-members")
 
 

@@ -4,7 +4,7 @@ Nearly all similarities follow from two business means, so a request's neighbors
 sorted by mean. `sweep_means` sums that range for all of a user's requests in one pass over the history, and
 `correct_links` puts right the few businesses whose similarity comes from common raters instead.
 
-Both take requests with `target_mean` and `threshold`, and give shares of the three `NEIGHBOR_SUMS`.
+Both take requests with `target`, `target_mean` and `threshold`, and give shares of the three `NEIGHBOR_SUMS`.
 """
 
 from collections.abc import Sequence
@@ -14,11 +14,9 @@ from pyspark.sql import functions as F
 
 from starblend.functions.similarity import SIMILARITY_DECIMALS, STAR_SPAN
 from starblend.operators.joins import stack
-from starblend.operators.ordering import running_totals
+from starblend.operators.ordering import balanced_totals
 
 NEIGHBOR_SUMS = ("n_neighbors", "weight", "weighted_stars")
-# A sorted history is cut into this many ranges per star of business mean, each its own window.
-RANGES_PER_STAR = 64
 
 # Totals start afresh in each zone of this many stars, so that one absurd mean can't drown the usual ones.
 _ZONE_WIDTH = 100
@@ -60,11 +58,10 @@ def sweep_means(requests: DataFrame, history: DataFrame, owner: Sequence[str]) -
         .withColumn("zone", F.explode(F.array_distinct(F.array(_zone(at - STAR_SPAN), _zone(at + STAR_SPAN)))))
     )
     is_probe = F.col("box").isNotNull()
-    totals = running_totals(
+    totals = balanced_totals(
         stack(steps, probes).fillna({"n": 0, "stars": 0.0}),
         by=[*owner, "zone"],
-        order=[at, is_probe],
-        blocks=[F.floor(at * RANGES_PER_STAR)],
+        order=[at, is_probe, "target"],
         amounts={"n": F.col("n"), "n_at": F.col("n") * at, "stars": stars, "stars_at": stars * at},
     )
 

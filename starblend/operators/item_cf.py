@@ -3,8 +3,8 @@
 The neighbors of a request are the businesses in the user's history whose similarity to the target is above a
 threshold, and the prediction is the similarity-weighted mean of the user's stars for them.
 
-Only *links*, pairs of businesses with two or more common raters, need those raters' stars. They are sparse and
-are stored. Any other similarity follows from the two means alone and is computed on the fly.
+Only *links*, pairs of businesses with two or more common raters, need those raters' stars; see `links`. Any
+other similarity follows from the two means alone and is computed on the fly.
 
 A request of a user with a short history is compared with all of it. For a long history that would pair each of
 the user's requests with each of their ratings, so `history_sweep` takes over. Both ways are exact.
@@ -12,19 +12,19 @@ the user's requests with each of their ratings, so `history_sweep` takes over. B
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
-from starblend.functions.similarity import NEIGHBOR_THRESHOLD, STAR_SPAN, co_rating_similarity, gap_similarity
-from starblend.operators.history_sweep import NEIGHBOR_SUMS, RANGES_PER_STAR, correct_links, sweep_means, with_shares
+from starblend.functions.similarity import NEIGHBOR_THRESHOLD, gap_similarity
+from starblend.operators.history_sweep import NEIGHBOR_SUMS, correct_links, sweep_means, with_shares
 from starblend.operators.joins import fan_out, intersect_lists, look_up, narrow, spread, stack, worth_narrowing
-from starblend.operators.ordering import rank_within, running_totals
-from starblend.operators.overlaps import BLOCK, Overlaps, memberships
+from starblend.operators.links import MIN_COMMON, Links
+from starblend.operators.ordering import balanced_totals, rank_within
+from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
 from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, standing_ratings
-from starblend.operators.similarity import mark_wanted
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
 
@@ -40,34 +40,26 @@ class NeighborIndex:
     users: DataFrame  # user_id, user_mean, n_ratings (no less than the length of the history)
     items: DataFrame  # business_id, target, target_mean
     history: DataFrame  # user_id, neighbor_id, other, other_mean, stars
-    links: DataFrame  # a <= b, and what `link_similarity` reads
-    link_similarity: Column
+    links: Links
     default: Column
     longest_history: int
     short_history: int = BLOCK
     scope: tuple[str, ...] = ()
+    sampled: bool = False  # whether `history` is only a sample, which needs few of the links
 
     @classmethod
     def build(cls, ratings: DataFrame, targets: DataFrame | None = None, block: int = BLOCK) -> "NeighborIndex":
         """Index the ratings. With `targets`, the index answers only requests for the businesses in that table."""
-        spark = ratings.sparkSession
-        (items, history), (users, longest) = side_by_side(
-            spark, [lambda: _coded_ratings(ratings, targets), lambda: _user_margins(ratings)]
-        )
-        overlaps = Overlaps(memberships(history, "other", USER), 2, with_self=True, block=block, largest_group=longest)
-        links, default = side_by_side(
-            spark,
-            [
-                lambda: materialize(overlaps.sums().select("a", "b", co_rating_similarity().alias("link")), "links"),
-                lambda: items.agg(F.avg("target_mean")).first()[0],
-            ],
+        (items, history, default), (users, longest) = side_by_side(
+            ratings.sparkSession, [lambda: _coded_ratings(ratings, targets), lambda: _user_margins(ratings)]
         )
+        raters = memberships(history, "other", USER)
+        links = Links(Overlaps(raters, MIN_COMMON, with_self=True, block=block, largest_group=longest))
         return cls(
             users=users,
             items=items.drop("wanted"),
             history=history.drop("wanted"),
             links=links,
-            link_similarity=F.col("link"),
             default=F.lit(default).cast("double"),
             longest_history=longest,
             short_history=block,
@@ -128,8 +120,7 @@ class NeighborIndex:
         if long is None:
             return ranked
         many = similar(self._compare(fan_out(long, self._histories(pairs, long=True), self._user_key, pairs), pairs))
-        bands = [F.floor(-F.col("similarity") * STAR_SPAN * RANGES_PER_STAR)]
-        counted = running_totals(many, key, order, bands, {"rank": F.lit(1)})
+        counted = balanced_totals(many, key, order, {"rank": F.lit(1)})
         return ranked.unionByName(counted.withColumn("rank", F.col("rank").cast("int")))
 
     def estimate(self, pairs: DataFrame, sample_size: int = 100) -> DataFrame:
@@ -137,17 +128,16 @@ class NeighborIndex:
 
         The sample takes `sample_size` ratings at even steps through the history sorted by stars and business
         mean. It thus mirrors both things that decide a prediction, and is the same on every run. Shorter histories
-        are used whole, which makes their values exact.
+        are used whole, which makes their values exact. Only the similarities of targets to sampled businesses are computed.
         """
         n, place = F.col("n_history"), F.col("place")
         lengths = materialize(self.history.groupBy(*self._user_key).agg(F.count("*").alias("n_history")), "lengths")
         history = look_up(self.history, lengths, self._user_key, "inner")
-        ranges = [F.struct("stars", F.floor(F.col("other_mean") * RANGES_PER_STAR))]
         order = ["stars", "other_mean", "neighbor_id"]
-        placed = running_totals(history.where(n > sample_size), self._user_key, order, ranges, {"place": F.lit(1)})
+        placed = balanced_totals(history.where(n > sample_size), self._user_key, order, {"place": F.lit(1)})
         sample = placed.where((place * sample_size + F.floor(n / 2)) % n < sample_size).drop("place")
         bounded = materialize(history.where(n <= sample_size).unionByName(sample).drop("n_history"), "sampled-history")
-        scored = replace(self, history=bounded, short_history=self.longest_history).predict(pairs)
+        scored = replace(self, history=bounded, short_history=self.longest_history, sampled=True).predict(pairs)
         return look_up(scored, lengths, self._user_key, skewed_like=pairs).select(
             *pairs.columns,
             F.coalesce(n, F.lit(0)).alias("n_history"),
@@ -171,12 +161,12 @@ class NeighborIndex:
         return requests
 
     def _split(self, requests: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The requests that can have neighbors: those with a short history and, if any can be, with a long one."""
+        """The requests that can have neighbors: those with a short history and, if there are any, with a long one."""
         known = requests.where(F.col("n_ratings").isNotNull() & F.col("target").isNotNull())
         if self.longest_history <= self.short_history:
             return known, None
         is_short = F.col("n_ratings") <= self.short_history
-        return known.where(is_short), known.where(~is_short)
+        return known.where(is_short), None if known.where(~is_short).isEmpty() else known.where(~is_short)
 
     @cached_property
     def _marked_history(self) -> DataFrame:
@@ -187,8 +177,7 @@ class NeighborIndex:
 
     @cached_property
     def _link_counts(self) -> DataFrame:
-        counts = _both_ways(self.links).groupBy("target").agg(F.count("*").alias("n_links"))
-        return materialize(counts, "link-counts")
+        return _count_links(self.links.stored)
 
     def _histories(self, pairs: DataFrame, long: bool = False) -> DataFrame:
         """The short or the long histories, of the requesting users at least."""
@@ -197,14 +186,15 @@ class NeighborIndex:
             history = self._marked_history.where(F.col("is_long").isNotNull() == long).drop("is_long")
         return narrow(history, pairs, self._user_key)
 
-    def _links_for(self, pairs: DataFrame) -> DataFrame:
+    def _stored_links(self, pairs: DataFrame) -> DataFrame:
         """The links of the requested businesses at least. Their codes are broadcast only if the pairs could be."""
-        if not worth_narrowing(self.links, pairs):
-            return self.links
+        links = self.links.stored
+        if not worth_narrowing(links, pairs):
+            return links
         codes = self.items.join(F.broadcast(pairs.select(ITEM)), ITEM, "left_semi").select("target").distinct()
         at_a, at_b = F.broadcast(codes.toDF("a")), F.broadcast(codes.toDF("b"))
-        only_at_b = self.links.join(at_a, "a", "left_anti").join(at_b, "b", "left_semi")
-        return self.links.join(at_a, "a", "left_semi").unionByName(only_at_b)
+        only_at_b = links.join(at_a, "a", "left_anti").join(at_b, "b", "left_semi")
+        return links.join(at_a, "a", "left_semi").unionByName(only_at_b)
 
     def _compare_short(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
         return self._compare(look_up(requests, self._histories(pairs), self._user_key, "inner", pairs), pairs)
@@ -212,16 +202,26 @@ class NeighborIndex:
     def _compare(self, candidates: DataFrame, pairs: DataFrame) -> DataFrame:
         """Add the `similarity` of each row's `target` and `other`."""
         ordered = candidates.withColumns({"a": F.least("target", "other"), "b": F.greatest("target", "other")})
-        similarity = F.coalesce(self.link_similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
-        return ordered.join(self._links_for(pairs), ["a", "b"], "left").withColumn("similarity", similarity)
+        if self.links.are_sparse and not self.sampled:
+            links = self._stored_links(pairs)
+        else:
+            ordered = materialize(ordered, "candidates")
+            links = self.links.among(ordered)
+        similarity = F.coalesce(self.links.similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
+        return ordered.join(links, ["a", "b"], "left").withColumn("similarity", similarity)
 
     def _sweep(self, requests: DataFrame, pairs: DataFrame) -> list[DataFrame]:
         """The shares of the sums of requests with a long history."""
         history = self._histories(pairs, long=True)
-        sized = look_up(requests, self._link_counts, ["target"], "inner")
+        links = self._stored_links(pairs) if self.links.are_sparse else self.links.of(requests)
+        sized = look_up(requests, self._link_counts if self.links.are_sparse else _count_links(links), ["target"], "inner")
         sized = sized.withColumnsRenamed({"n_ratings": "left_size", "n_links": "right_size"})
-        linked = intersect_lists(sized, history, _both_ways(self._links_for(pairs)))
-        return [sweep_means(requests, history, self._user_key), correct_links(linked, self.link_similarity)]
+        linked = intersect_lists(sized, history, _both_ways(links))
+        return [sweep_means(requests, history, self._user_key), correct_links(linked, self.links.similarity)]
+
+
+def _count_links(links: DataFrame) -> DataFrame:
+    return materialize(_both_ways(links).groupBy("target").agg(F.count("*").alias("n_links")), "link-counts")
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
@@ -230,14 +230,21 @@ def _both_ways(links: DataFrame) -> DataFrame:
     return links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
 
 
-def _coded_ratings(ratings: DataFrame, targets: DataFrame | None) -> tuple[DataFrame, DataFrame]:
-    """The `items` and the `history` of an index, each marked with whether its business is among the targets."""
+def _coded_ratings(ratings: DataFrame, targets: DataFrame | None) -> tuple[DataFrame, DataFrame, float | None]:
+    """An index's `items` and `history`, marked with whether the business is among the targets, and its default."""
     means = mark_wanted(mean_ratings(ratings, ITEM), ITEM, targets)
     code = F.monotonically_increasing_id().alias("target")
     items = materialize(means.select(ITEM, code, F.col("mean_rating").alias("target_mean"), "wanted"), "items")
     history = look_up(standing_ratings(ratings), items, [ITEM], "inner", ratings)
     as_neighbors = {ITEM: "neighbor_id", "target": "other", "target_mean": "other_mean"}
-    return items, materialize(history.withColumnsRenamed(as_neighbors), "history")
+    history, default = side_by_side(
+        ratings.sparkSession,
+        [
+            partial(materialize, history.withColumnsRenamed(as_neighbors), "history"),
+            lambda: items.agg(F.avg("target_mean")).first()[0],
+        ],
+    )
+    return items, history, default
 
 
 def _user_margins(ratings: DataFrame) -> tuple[DataFrame, int]:

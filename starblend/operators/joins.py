@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
 from starblend.session import shuffle_partitions
+from starblend.sources.scratch import materialize
 
 # Hot keys are looked for in a sample of this size, and must show up this often in it.
 SAMPLE_FRACTION = 0.01
@@ -16,6 +17,8 @@ MIN_SAMPLE_HITS = 20
 # A hot key is cut into shards of this part of an average task's rows. A key of a few shards isn't worth salting.
 SHARD_SHARE = 1 / 16
 MIN_SHARDS = 4
+# A key has no more shards than the shuffle has tasks, or than this: fewer would be hashed to the tasks too unevenly.
+SHARDS_ALWAYS_ALLOWED = 64
 # Any key beyond this many holds under 1% of the rows; adaptive execution splits those if needed.
 MAX_SALTED_KEYS = 100
 # Spark packs input below about this size into one task.
@@ -85,8 +88,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
         return {}
     hits = rows.select(_key_hash(keys).alias("key")).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
     most = dict(hits.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1))
-    shard = most.pop(None, 0) / shuffle_partitions(rows.sparkSession) * SHARD_SHARE
-    return {key: ceil(count / shard) for key, count in most.items() if count >= MIN_SHARDS * shard}
+    shard, limit = most.pop(None, 0) / shuffle_partitions(rows.sparkSession) * SHARD_SHARE, _most_shards(rows)
+    return {key: min(ceil(count / shard), limit) for key, count in most.items() if count >= MIN_SHARDS * shard}
+
+
+def _most_shards(rows: DataFrame) -> int:
+    return max(shuffle_partitions(rows.sparkSession), SHARDS_ALWAYS_ALLOWED)
 
 
 def _shards(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
@@ -161,6 +168,26 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], skewed_like:
     return _join_shards(left, right, keys, "inner")
 
 
+def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], together: str) -> DataFrame:
+    """Inner join of stored tables that is balanced by the rows that it makes, not by those that it reads.
+
+    A key is cut into shards by the product of its two counts. Its `left` rows are dealt out by the column `together`, and
+    its `right` rows go to every shard.
+    """
+    tasks = shuffle_partitions(left.sparkSession)
+    if fits_broadcast(right):
+        return left.repartition(tasks, together).join(right, list(keys))
+    counts = left.groupBy(*keys).agg(F.count("*").alias("n")).join(right.groupBy(*keys).count(), list(keys))
+    products = counts.select(*keys, (F.col("n").cast("double") * F.col("count")).alias("pairs"))
+    shard = products.agg(F.sum("pairs")).scalar() / tasks * SHARD_SHARE
+    shards = F.least(F.ceil(F.col("pairs") / shard), F.lit(_most_shards(left))).cast("int")
+    plan = materialize(products.select(*keys, shards.alias("shards")), "shards")
+    dealt = look_up(left, plan, keys, "inner").withColumn(_RIGHT_SALT, F.pmod(F.hash(together), "shards"))
+    copied = look_up(right, plan, keys, "inner").withColumn(_RIGHT_SALT, F.expr("explode(sequence(0, shards - 1))"))
+    sides = (side.drop("shards").repartition(tasks, *keys, _RIGHT_SALT) for side in (dealt, copied))
+    return _join_shards(*sides, keys, "inner")
+
+
 def intersect_lists(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     """For each distinct pair, the entries that its two lists share, found by walking only the shorter list.
 

@@ -5,6 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starblend.sources.scratch import materialize
+
 
 def newest(rows: DataFrame, keys: Sequence[str], order: str = "seq") -> DataFrame:
     """Per key, the whole record with the highest `order`, nulls included. `order` is unique within a key."""
@@ -46,6 +48,22 @@ def running_totals(
     )
 
 
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `range`, which rises with the order and cuts the rows into about equal parts at sampled bounds.
+
+    The bounds differ from one run of the plan to the next, so store the result before reading it twice.
+    """
+    return rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id())
+
+
+def balanced_totals(
+    rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
+) -> DataFrame:
+    """`running_totals` over an order whose values may crowd anywhere, such as ids with a common prefix."""
+    ranged = materialize(in_ranges(rows, [*by, *order]), "ranges")
+    return running_totals(ranged, by, order, [F.col("range")], amounts).drop("range")
+
+
 def _totals_before(totals: DataFrame, by: list[str], levels: list[str], names: list[str]) -> DataFrame:
     """Per block, `<name>_before`: the total of all earlier blocks of its group."""
     *coarser, finest = levels

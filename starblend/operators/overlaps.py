@@ -10,15 +10,19 @@ dealt with exactly, in two ways:
   largest crowds (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Held-back rows are never paired up,
   only looked up for pairs found elsewhere. The largest crowds are held back by everyone and cost nothing.
 * What remains of a crowd is cut into tiles of `block` by `block` members, which are spread over all tasks.
+
+Tiles are balanced but quadratic. A caller who knows which pairs it needs asks for just those, and crowds are then only
+probed, however many there are.
 """
 
 from collections.abc import Mapping
+from copy import copy
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.similarity import co_rating_terms
-from starblend.operators.joins import intersect_lists, look_up
+from starblend.operators.joins import intersect_lists, look_up, spread
 from starblend.session import shuffle_partitions
 from starblend.sources.scratch import materialize
 
@@ -33,11 +37,20 @@ def memberships(rows: DataFrame, member: str, group: str, value: str = "stars")
     return rows.select(member, group, value, *wanted).toDF("member", "group", "value", *wanted)
 
 
+def mark_wanted(rows: DataFrame, key: str, wanted: DataFrame | None) -> DataFrame:
+    """Add `wanted`: whether the row's key occurs in the table `wanted`. Without that table every row is."""
+    if wanted is None:
+        return rows.withColumn("wanted", F.lit(True))
+    marks = wanted.select(key, F.lit(True).alias("wanted")).distinct()
+    return look_up(rows, marks, [key]).fillna({"wanted": False})
+
+
 def _side(rows: DataFrame, member: str, value: str, *others: str) -> DataFrame:
     return rows.select(F.col("member").alias(member), F.col("value").alias(value), "group", *others)
 
 
-def _sum_up(shared: DataFrame, terms: Mapping[str, Column] | None = None) -> DataFrame:
+def sum_up(shared: DataFrame, terms: Mapping[str, Column] | None = None) -> DataFrame:
+    """From a row per shared group to a row per pair, with `n_common` and the sums of `terms`."""
     terms = co_rating_terms(F.col("x"), F.col("y")) if terms is None else terms
     return shared.groupBy("a", "b").agg(
         F.count("*").alias("n_common"), *(F.sum(term).alias(name) for name, term in terms.items())
@@ -73,17 +86,30 @@ class Overlaps:
             largest_first = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
             crowded = sized.where(F.col("size").isNotNull()).withColumn("held", largest_first < min_common)
             self._crowded = materialize(crowded.drop("size"), "crowded")
-            self._uncrowded = sized.where(F.col("size").isNull()).drop("size")
+            self._uncrowded = materialize(sized.where(F.col("size").isNull()).drop("size"), "uncrowded")
+
+    @property
+    def needs_tiles(self) -> bool:
+        """Whether there are too many crowds to hold them all back, so that listing all pairs may be quadratic."""
+        return not self._all_held
+
+    def wanting(self, members: DataFrame) -> "Overlaps":
+        """The same rows, of which only those in the stored table of `member` are wanted."""
+        narrowed = copy(self)
+        narrowed._uncrowded = mark_wanted(self._uncrowded.drop("wanted"), "member", members)
+        if self._crowded is not None:
+            narrowed._crowded = mark_wanted(self._crowded.drop("wanted"), "member", members)
+        return narrowed
 
     def sums(self, terms: Mapping[str, Column] | None = None) -> DataFrame:
         """Every pair that shares at least `min_common` groups, with `n_common` and the sums of `terms`.
 
         Terms are expressions of `x` and `y`; by default they are those that similarities need.
         """
-        sums = _sum_up(self._paired_up(), terms)
+        sums = sum_up(self._paired_up(), terms)
         if self._most_held:
             hopeful = materialize(sums.where(F.col("n_common") + self._most_held >= self._min_common), "overlaps")
-            parts = hopeful.unionByName(_sum_up(self._held_back(hopeful.select("a", "b")), terms))
+            parts = hopeful.unionByName(sum_up(self._held_back(hopeful.select("a", "b")), terms))
             sums = parts.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in parts.columns[2:]))
         return sums.where(F.col("n_common") >= self._min_common)
 
@@ -94,23 +120,20 @@ class Overlaps:
             return shared
         return shared.unionByName(self._held_back(materialize(shared.select("a", "b").distinct(), "overlaps")))
 
-    def sums_for(self, pairs: DataFrame) -> DataFrame:
-        """The given pairs `a <= b` with their sums. Crowds are probed and never paired up.
-
-        Pairs that share nothing get `n_common` 0 and null sums.
-        """
-        shared = self._pair_up(self._uncrowded, self._uncrowded)
-        if self._crowded is not None:
-            counts = self._crowded.groupBy("member").count()
-            sized = (
-                pairs.select("a", "b")
-                .distinct()
-                .join(counts.toDF("a", "left_size"), "a")
-                .join(counts.toDF("b", "right_size"), "b")
-            )
-            probed = intersect_lists(sized, _side(self._crowded, "a", "x"), _side(self._crowded, "b", "y"))
-            shared = shared.unionByName(probed.select(*_SHARED))
-        return pairs.join(_sum_up(shared), ["a", "b"], "left").fillna({"n_common": 0})
+    def shared_values_of(self, pairs: DataFrame) -> DataFrame:
+        """A row per shared group of just the stored, distinct pairs `a <= b`. Crowds are probed and never paired up."""
+        left, right = (
+            look_up(rows, pairs.select(end).distinct(), [end], "inner")
+            for end, rows in (("a", _side(self._uncrowded, "a", "x")), ("b", _side(self._uncrowded, "b", "y")))
+        )
+        met = spread(left, ["group"], like=self._uncrowded).join(right, "group").where(F.col("a") <= F.col("b"))
+        shared = met.join(pairs, ["a", "b"], "left_semi").select(*_SHARED)
+        if self._crowded is None:
+            return shared
+        counts = self._crowded.groupBy("member").count()
+        sized = pairs.select("a", "b").join(counts.toDF("a", "left_size"), "a").join(counts.toDF("b", "right_size"), "b")
+        probed = intersect_lists(sized, _side(self._crowded, "a", "x"), _side(self._crowded, "b", "y"))
+        return shared.unionByName(probed.select(*_SHARED))
 
     def _paired_up(self) -> DataFrame:
         """The shared groups that neither member holds back."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import is_finite
 from starblend.operators.joins import look_up
-from starblend.operators.ordering import running_totals
+from starblend.operators.ordering import balanced_totals, in_ranges
 from starblend.sources.scratch import materialize
 
 USER = "user_id"
@@ -73,14 +73,11 @@ def default_stars(ratings: DataFrame) -> Column:
 def baskets(ratings: DataFrame, key: str, member: str) -> DataFrame:
     """Per `key`, the sorted distinct `members` and their number, `size`.
 
-    Members are made distinct and sorted in slices by their first character, so the task that emits a basket only
+    Members are made distinct and sorted in slices of about equal size, so the task that emits a basket only
     strings sorted slices together. A basket is still one value; `basket_pages` has no such bound on its size.
     """
-    slices = (
-        with_stars(ratings)
-        .groupBy(key, F.substring(member, 1, 1))
-        .agg(F.sort_array(F.collect_set(member)).alias("slice"))
-    )
+    ranged = in_ranges(with_stars(ratings).select(key, member), [key, member])
+    slices = ranged.groupBy(key, "range").agg(F.sort_array(F.collect_set(member)).alias("slice"))
     whole = slices.groupBy(key).agg(F.flatten(F.sort_array(F.collect_list("slice"))).alias("members"))
     return whole.withColumn("size", F.size("members").cast("bigint"))
 
@@ -88,7 +85,7 @@ def baskets(ratings: DataFrame, key: str, member: str) -> DataFrame:
 def basket_pages(ratings: DataFrame, key: str, member: str, page_size: int = 1000) -> DataFrame:
     """The same baskets cut into numbered pages of at most `page_size` members, for baskets of any size."""
     members = with_stars(ratings).select(key, member).distinct()
-    placed = running_totals(members, [key], [member], [F.substring(member, 1, 1)], {"place": F.lit(1)})
+    placed = balanced_totals(members, [key], [member], {"place": F.lit(1)})
     page = F.floor((F.col("place") - 1) / page_size) + 1
     return placed.groupBy(key, page.alias("page")).agg(F.sort_array(F.collect_list(member)).alias("members"))
 

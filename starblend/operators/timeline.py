@@ -8,21 +8,39 @@ list of the days on which its similarity changed.
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.similarity import co_rating_similarity, co_rating_terms
 from starblend.operators.item_cf import NeighborIndex
 from starblend.operators.joins import look_up
-from starblend.operators.overlaps import BLOCK, Overlaps, memberships
+from starblend.operators.links import MIN_COMMON, Links
+from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
 from starblend.operators.ratings import ITEM, PAIR, USER, with_stars
-from starblend.operators.similarity import mark_wanted
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
 
 DAY = "request_date"
 
 
+class DailyLinks(Links):
+    """Links whose similarity is that of the request's day."""
+
+    def __init__(self, overlaps: Overlaps, last_day: date):
+        super().__init__(overlaps)
+        self._last_day = last_day
+
+    @property
+    def similarity(self) -> Column:
+        return F.array_max(F.filter("changes", lambda change: change["since"] <= F.col(DAY)))["similarity"]
+
+    def _every_link(self, overlaps: Overlaps) -> DataFrame:
+        return self._summarize(overlaps.shared_values())
+
+    def _summarize(self, shared: DataFrame) -> DataFrame:
+        return _link_changes(shared, self._last_day)
+
+
 def daily_index(ratings: DataFrame, requests: DataFrame, days: Sequence[date], block: int = BLOCK) -> NeighborIndex:
     """An index that answers each request from the ratings loaded before its `request_date`, one of `days`."""
     first, last = min(days), max(days)
@@ -38,7 +56,7 @@ def daily_index(ratings: DataFrame, requests: DataFrame, days: Sequence[date], b
             lambda: materialize(_daily_users(arrivals, askers), "daily-users"),
         ],
     )
-    overlaps = Overlaps(memberships(spans, "code", USER, "spans"), 2, with_self=True, block=block)
+    overlaps = Overlaps(memberships(spans, "code", USER, "spans"), MIN_COMMON, with_self=True, block=block)
     standing = (
         look_up(spans, askers, [USER], "inner")
         .select(DAY, *PAIR, F.inline("spans"))
@@ -47,13 +65,12 @@ def daily_index(ratings: DataFrame, requests: DataFrame, days: Sequence[date], b
     )
     defaults = dict(items.groupBy(DAY).agg(F.avg("target_mean")).collect())
     default_by_day = F.map_from_arrays(F.lit(list(days)), F.lit([defaults.get(day) for day in days]))
-    earlier_changes = F.filter("changes", lambda change: change["since"] <= F.col(DAY))
+    neighbors = items.toDF(DAY, "neighbor_id", "other", "other_mean")
     return NeighborIndex(
         users=users,
         items=items,
-        history=look_up(standing, items.toDF(DAY, "neighbor_id", "other", "other_mean"), [DAY, "neighbor_id"], "inner"),
-        links=materialize(_link_changes(overlaps.shared_values(), last), "link-changes"),
-        link_similarity=F.array_max(earlier_changes)["similarity"],
+        history=materialize(standing.join(neighbors, [DAY, "neighbor_id"]), "daily-history"),
+        links=DailyLinks(overlaps, last),
         default=default_by_day[F.col(DAY)].cast("double"),
         longest_history=users.agg(F.max("n_ratings")).first()[0] or 0,
         short_history=block,
@@ -134,7 +151,7 @@ def _link_changes(shared: DataFrame, last: date) -> DataFrame:
     in_time = Window.partitionBy("a", "b").orderBy("since")
     return (
         steps.withColumns({name: F.sum(name).over(in_time) for name in terms})
-        .where(F.col("n_common") >= 2)
+        .where(F.col("n_common") >= MIN_COMMON)
         .groupBy("a", "b")
         .agg(F.collect_list(F.struct("since", co_rating_similarity().alias("similarity"))).alias("changes"))
     )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import comparable
 from starblend.functions.similarity import co_rating_similarity, co_rating_terms
+from starblend.operators.joins import narrow
 from starblend.operators.ordering import newest
-from starblend.operators.overlaps import BLOCK, Overlaps, memberships
+from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
 from starblend.operators.ratings import ITEM, PAIR, SIDES, USER, with_stars
-from starblend.operators.similarity import mark_wanted
 from starblend.sources.scratch import materialize
 from starblend.sources.stored import KeyedTable
 
@@ -27,7 +27,7 @@ def _classify(table: KeyedTable, increment: DataFrame) -> DataFrame:
     latest = newest(increment, table.keys, table.order)
     if not table.exists():
         return materialize(latest.withColumn("outcome", F.lit("inserted")), "increment")
-    stored = table.read().select(*table.keys, F.col(table.order).alias("stored_order"))
+    stored = narrow(table.read(), increment, table.keys).select(*table.keys, F.col(table.order).alias("stored_order"))
     outcome = (
         F.when(F.col("stored_order").isNull(), "inserted")
         .when(F.col(table.order) > F.col("stored_order"), "updated")
@@ -103,7 +103,10 @@ class SimilarityStore:
 
     def _touched_pairs(self, changed: DataFrame) -> DataFrame:
         """Recompute the pairs that hold a changed rating, from the raters of the changed businesses only."""
-        stored = self._matrix.read().select(*PAIR, F.col("stars").alias("stored_stars"))
+        matrix = self._matrix.read()
+        raters = matrix.join(changed, ITEM, "left_semi").select(USER).union(changed.select(USER))
+        histories = matrix.join(materialize(raters.distinct(), "raters"), USER, "left_semi")
+        stored = histories.select(*PAIR, F.col("stars").alias("stored_stars"))
         rating = F.struct(
             F.coalesce("stars", "stored_stars").alias("stars"),
             F.col("stars").isNotNull().alias("changed"),

@@ -28,6 +28,11 @@ def user_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return ratings.baskets(inputs.ratings(spark, data_dir), USER, ITEM).toDF(USER, "business_ids", "n_items")
 
 
+def user_basket_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which businesses each user rated, in pages of a thousand, for users whose history doesn't fit in one row."""
+    return ratings.basket_pages(inputs.ratings(spark, data_dir), USER, ITEM).toDF(USER, "page", "business_ids")
+
+
 def item_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each business is rated on average."""
     return ratings.mean_ratings(inputs.ratings(spark, data_dir), ITEM)

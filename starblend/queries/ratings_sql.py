@@ -25,6 +25,12 @@ placed AS (SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY user_i
 SELECT business_id, (place + 999) // 1000 AS page, list(user_id ORDER BY user_id) AS user_ids
 FROM placed GROUP BY ALL"""
 
+USER_BASKET_PAGES = f"""
+WITH {RATING_VIEWS},
+placed AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY business_id) AS place FROM standing)
+SELECT user_id, (place + 999) // 1000 AS page, list(business_id ORDER BY business_id) AS business_ids
+FROM placed GROUP BY ALL"""
+
 USER_BASKETS = f"""
 WITH {RATING_VIEWS}
 SELECT user_id, list(business_id ORDER BY business_id) AS business_ids, count(*) AS n_items

@@ -4,14 +4,24 @@ from bisect import bisect_left, bisect_right
 from math import sqrt
 from statistics import fmean
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starblend.operators.audits import item_audience
-from starblend.operators.factorization import FactorSettings, matrix_factorization_predict
+from starblend.operators.factorization import FactorSettings, matrix_factorization_predict, solve_factors
 from starblend.operators.item_cf import NeighborIndex
 from starblend.queries import audits, audits_sql, collaborative, collaborative_sql, ratings_sql
-from tests.support import assert_matches_sql, assert_same_rows, pairs_of, ratings_of, run_sql, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    pairs_of,
+    ratings_of,
+    run_sql,
+    stored_sizes,
+    tuples,
+)
 
 
 def test_sampled_predictions_are_exact_for_light_users_and_close_for_heavy_ones(spark, large_dir):
@@ -36,6 +46,16 @@ def test_sample_mirrors_the_history_and_ignores_odd_rows(spark):
     assert_same_rows(estimates.drop(*pairs.columns), expected)
 
 
+def test_estimates_compute_only_the_similarities_of_the_sample(spark):
+    ratings = ratings_of(spark, [(user, f"b{n}", 1.0 + n * len(user) % 5) for user in ("u", "uu") for n in range(600)])
+    pairs = pairs_of(spark, [("u", f"b{n}") for n in range(50)])
+    with stored_sizes() as exact:
+        NeighborIndex.build(ratings, pairs).predict(pairs)
+    with stored_sizes() as sampled:
+        NeighborIndex.build(ratings, pairs).estimate(pairs)
+    assert "links" not in dict(sampled) and sum(dict(sampled)["candidates"]) == 50 * 100 < sum(dict(exact)["links"]) / 5
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "empty_dir"])
 def test_quantiles_are_values_near_the_right_place(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -98,6 +118,17 @@ def test_sharded_factors_learn_tastes_that_offsets_cannot(spark):
     assert scored.agg(F.max(F.abs(F.col("prediction") - F.col("stars")))).first()[0] < 0.5
 
 
+def test_an_id_of_any_size_gets_the_least_squares_factors(spark):
+    draw = np.random.default_rng(0)
+    cells = {key: draw.normal(size=(size, 11)) for key, size in (("small", 1), ("large", 5_000))}
+    rows = [(key, row[:10], row[10]) for key, own in cells.items() for row in own.tolist()]
+    table = frame(spark, rows, "id string, given array<double>, residual double").repartition(5)
+    for key, factors in tuples(solve_factors(table, "id", "given", FactorSettings())):
+        given, residuals = cells[key][:, :10], cells[key][:, 10]
+        expected = np.linalg.solve(given.T @ given + 0.3 * len(given) * np.eye(10), given.T @ residuals)
+        assert factors == pytest.approx(expected)
+
+
 def test_factorization_scores_every_awkward_pair(spark, awkward_dir):
     scored = tuples(collaborative.matrix_factorization_predict(spark, awkward_dir))
     fallbacks = tuples(run_sql(ratings_sql.COLD_START_FALLBACK, awkward_dir))

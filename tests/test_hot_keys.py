@@ -9,14 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starblend.operators import joins, similarity
+from starblend.operators import content, joins, similarity
 from starblend.operators.item_cf import NeighborIndex, item_cf_predict
-from starblend.operators.overlaps import Overlaps
-from starblend.operators.ratings import ITEM, USER, rating_matrix
+from starblend.operators.overlaps import BLOCK, Overlaps
+from starblend.operators.ratings import ITEM, USER, basket_pages, rating_matrix
 from starblend.operators.user_cf import user_cf_predict
 from starblend.plans.backfill import DailyBackfill
 from starblend.plans.refresh import SimilarityStore
 from starblend.queries import collaborative_sql, incremental_sql, inputs
+from starblend.sources.scratch import materialize
 from starblend.sources.tables import read_table
 from tests.support import (
     assert_matches_sql,
@@ -25,6 +26,7 @@ from tests.support import (
     physical_plan,
     ratings_of,
     session_setting,
+    stored_sizes,
     together,
     tuples,
 )
@@ -103,6 +105,38 @@ def test_a_user_who_rated_and_requests_everything(spark):
     assert_same_rows(scored, [(float(stars), float(stars), n // 5, n // 5) for stars in range(1, 6)])
 
 
+def test_pages_of_ids_with_a_common_prefix_come_from_balanced_tasks(spark, no_coalescing):
+    ratings = spark.range(40_000).selectExpr("'b' AS business_id", "'user_' || (100000 + id) AS user_id", "4d AS stars")
+    with stored_sizes() as tables:
+        pages = basket_pages(ratings, ITEM, USER).selectExpr("page", "members[0]", "size(members)")
+    assert max(dict(tables)["ranges"]) < 1.5 * 40_000 / 8
+    assert_same_rows(pages, [(page + 1, f"user_{100_000 + 1_000 * page}", 1_000) for page in range(40)])
+
+
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_a_dominant_city_is_matched_in_balanced_tasks(spark, no_coalescing, monkeypatch, broadcast_limit):
+    """The city holds a fiftieth of the users, so its key isn't frequent, but it makes nearly all matches."""
+    shared = "id AS seq", "string(id) AS business_id"
+    profiles = spark.range(15_000).selectExpr(*shared, "if(id < 300, -1, id) AS city", "1 AS is_open", "'food,' || id categories")
+    ratings, sizes = spark.range(15_000).selectExpr(*shared, "string(id) AS user_id", "4d AS stars"), []
+
+    def watched(*arguments, **options):
+        matches = joins.many_to_many(*arguments, **options)
+        sizes.extend(size for _, size in tuples(matches.groupBy(F.spark_partition_id()).count()))
+        return matches
+
+    monkeypatch.setattr(content, "many_to_many", watched)
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        assert content.content_top_n(materialize(ratings, "ratings"), profiles).count() == 300 * 10
+    assert sum(sizes) == 300 * 301 + 14_700 * 2 and max(sizes) < 2 * sum(sizes) / 8
+
+
+def test_a_hot_key_has_no_more_shards_than_there_are_tasks(spark, no_broadcasts):
+    rows = spark.range(0, 90_000, 1, 4).selectExpr("if(id % 3 = 0, 7, id) AS key")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "8000"):
+        assert list(joins.hot_keys(rows, ["key"]).values()) == [8000]
+
+
 def test_an_absurd_rating_spoils_no_other_prediction_of_a_long_history(spark):
     stars = {"absurd": -1e15, "a": 3.1, "b": 3.4, "c": 4.5, "below an edge": 49.9, "above an edge": 50.1}
     ratings = ratings_of(spark, [("u", *cell) for cell in stars.items()])
@@ -110,11 +144,12 @@ def test_an_absurd_rating_spoils_no_other_prediction_of_a_long_history(spark):
     assert_same_rows(swept, compared)
 
 
-def test_few_requests_narrow_a_large_index_while_scanning_it(spark, sample_dir):
+@pytest.mark.parametrize("block", [20, BLOCK])
+def test_few_requests_narrow_a_large_index_while_scanning_it(spark, sample_dir, block):
     few = spark.createDataFrame(inputs.requests(spark, sample_dir).orderBy("seq").limit(150).toArrow())
-    index = NeighborIndex.build(inputs.ratings(spark, sample_dir), block=20)
+    index = NeighborIndex.build(inputs.ratings(spark, sample_dir), block=block)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", str(joins.estimated_bytes(few))):
-        assert all(joins.worth_narrowing(table, few) for table in (index.users, index.history, index.links))
+        assert all(joins.worth_narrowing(table, few) for table in (index.users, index.history, index.links.stored))
         scored = index.predict(few)
         assert "LeftSemi" in physical_plan(scored)
         assert_matches_sql(scored, f"{collaborative_sql.ITEM_CF_PREDICT} ORDER BY seq LIMIT 150", sample_dir)
@@ -130,7 +165,7 @@ def test_a_business_that_everyone_rated(spark):
 
 
 def test_look_up_spreads_a_hot_key_and_keeps_every_row(spark, no_broadcasts):
-    rows = spark.range(90_000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 30 > 1 THEN id END AS key")
+    rows = spark.range(0, 90_000, 1, 4).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 6 > 1 THEN id END key")
     table = spark.range(0, 90_000, 7).selectExpr("id AS key", "-id AS value")
     assert len(joins.hot_keys(rows, ["key"])) == 2
     joined = joins.look_up(rows, table, ["key"])

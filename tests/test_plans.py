@@ -5,7 +5,7 @@ import re
 import pytest
 
 from starblend.queries import collaborative, features, ratings, recommendations
-from tests.support import physical_plan, together
+from tests.support import physical_plan, stored_plans, together
 
 QUERIES = [
     collaborative.item_cf_predict,
@@ -33,8 +33,10 @@ def plan_of(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_no_cross_join_and_no_python_in_tasks(plan_of, query):
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan_of(query))
+def test_no_cross_join_and_no_python_in_any_step(spark, tiny_dir, query):
+    with stored_plans() as plans:
+        plans.append(physical_plan(query(spark, tiny_dir)))
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow", "".join(plans))
 
 
 @pytest.mark.parametrize(

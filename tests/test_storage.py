@@ -4,12 +4,25 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from starblend.operators.baseline import BiasBaseline
+from starblend.operators.components import connected_components
+from starblend.plans.refresh import merge_records
 from starblend.sources import files
 from starblend.sources.predictions import read_predictions, write_predictions
-from starblend.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root
+from starblend.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root, temporary_tables
 from starblend.sources.stored import AppendTable, KeyedTable
-from tests.support import assert_same_rows, file_states, frame, tuples
+from tests.support import (
+    assert_same_rows,
+    file_states,
+    frame,
+    physical_plan,
+    ratings_of,
+    session_setting,
+    stored_plans,
+    tuples,
+)
 
 PREDICTIONS = "seq bigint, user_id string, business_id string, prediction double"
 RECORDS = "key string, seq bigint"
@@ -103,6 +116,39 @@ def test_upserts_hold_across_snapshots(spark, tmp_path, order, winner):
     assert_same_rows(first, [("a", 1), ("b", 1)])
 
 
+def first_joins_or_shuffles(plan, folder):
+    """For each scan of the folder, the nearest join or exchange above it."""
+    above = {}
+    for step in plan.splitlines():
+        depth = len(step) - len(step.lstrip(" :+-"))
+        above = {level: earlier for level, earlier in above.items() if level < depth} | {depth: step}
+        if "FileScan" in step and folder in step:
+            yield next(earlier for earlier in reversed(above.values()) if "Join " in earlier or "Exchange " in earlier)
+
+
+def test_a_small_merge_shuffles_only_the_stored_rows_of_its_keys(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], "seq")
+    table.write(spark.range(50_000).selectExpr("string(id) AS key", "1L AS seq"))
+    table.write(frame(spark, [("7", 5), (None, 1)], RECORDS))
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "20k"), stored_plans() as plans:
+        outcomes = merge_records(table, frame(spark, [("7", 3), ("8", 2), ("new", 1)], RECORDS))
+        plans.append(physical_plan(merged := table.read()))
+        assert_same_rows(outcomes, [("7", "stale"), ("8", "updated"), ("new", "inserted")])
+        assert merged.count() == 50_002 and sorted(tuples(merged.where("seq > 1"))) == [("7", 5), ("8", 2)]
+    meetings = [step for plan in plans for step in first_joins_or_shuffles(plan, "batch-0000000000")]
+    assert len(meetings) == 4 and all("BroadcastHashJoin" in step for step in meetings)
+
+
+def test_iterations_leave_only_their_results_in_the_scratch_folder(spark):
+    root = Path(scratch_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    connected_components(spark.range(1, 40).selectExpr("id AS high", "id - 1 AS low"))
+    BiasBaseline.fit(ratings_of(spark, [("u", "b", 4.0)]), F.lit(3.0), iterations=4)
+    with temporary_tables(spark) as store:
+        assert store(spark.range(3)).count() == 3
+    assert sorted(path.name.split("-")[0] for path in set(root.iterdir()) - before) == ["edges", "offsets", "offsets"]
+
+
 def test_intermediate_tables_lie_in_the_checkpoint_folder(spark):
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or scratch_root(spark)
     assert all(shared.removeprefix("file:") in name for name in materialize(spark.range(3), "numbers").inputFiles())
