@@ -5,9 +5,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.llm import decontamination, language, pieces, sharding, simhash, token_counts, token_files, toxicity, warc
+from starblend.llm import decontamination, language, pieces, sharding, simhash, token_files, toxicity, warc
 from starblend.llm.documents import held_out
 from starblend.llm.neighbors import VectorIndex
+from starblend.llm.token_counts import count_tokens
 from starblend.operators.joins import spread
 from starblend.sources.scratch import scratch_path
 
@@ -38,6 +39,17 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), ["doc_id"])
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Learn from the `labels` of the documents that aren't held out."""
+    labels = read_table(spark, data_dir, "labels").where(~held_out())
+    return toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def language_model(spark: SparkSession, data_dir: str) -> language.LanguageModel:
+    """Learn from the `lang` of the documents that aren't held out."""
+    return language.train_language_model(_documents(spark, data_dir).where(~held_out()))
+
+
 def dropout_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids with a tenth of the merges skipped, and whether they decode to its text."""
     return pieces.encode_pieces(_documents(spark, data_dir), tokenizer_file(PIECE_MODEL, tokenizer_dir))
@@ -45,9 +57,7 @@ def dropout_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's toxicity `score` and `predicted` label, learned from the labels that aren't `held_out`."""
-    labels = read_table(spark, data_dir, "labels").where(~held_out())
-    model = toxicity.train_toxicity(read_table(spark, data_dir, "documents"), labels)
-    score = toxicity.toxicity_score(model).alias("score")
+    score = toxicity.toxicity_score(toxicity_model(spark, data_dir)).alias("score")
     scored = _documents(spark, data_dir).select("doc_id", held_out().alias("held_out"), score)
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -67,9 +77,8 @@ def token_file_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str |
 
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language and its probability, learned from the documents that aren't `held_out`."""
-    docs = _documents(spark, data_dir)
-    found = language.identify_language(language.train_language_model(docs.where(~held_out())))
-    scored = docs.select("doc_id", held_out().alias("held_out"), found.alias("found"))
+    found = language.identify_language(language_model(spark, data_dir)).alias("found")
+    scored = _documents(spark, data_dir).select("doc_id", held_out().alias("held_out"), found)
     return scored.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
 
 
@@ -88,7 +97,7 @@ def nearest_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's size in bytes and in tokens, and whether it exceeds a context of 1,024 tokens."""
-    counted = token_counts.count_tokens(_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
+    counted = count_tokens(_documents(spark, data_dir), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir))
     over_limit = (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit")
     return counted.select("doc_id", "n_bytes", "n_tokens", over_limit, "n_chunks", "n_widenings")
 
