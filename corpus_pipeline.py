@@ -1,30 +1,30 @@
 """From raw documents to training ids: four filters, then SentencePiece encoding.
 
-A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. The filters
-return the rows that stay with their columns untouched, and an empty table gives an empty one.
+A stage takes the session, the documents that the stage before it kept, and the folder of the input tables, from
+which the two classifiers learn. The filters return the rows that stay with their columns untouched, and an empty table
+gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starblend.llm import decontamination, language, pieces, simhash, toxicity
-from starblend.llm.documents import held_out
-from starblend.llm.queries import PIECE_MODEL, read_table, tokenizer_file
+from starblend.llm.queries import PIECE_MODEL, language_model, read_table, tokenizer_file, toxicity_model
 from starblend.operators.joins import spread
 from starblend.sources.scratch import RollingTable
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what scores 0.5 or more by a model of the table `labels`. Null, empty and repeated texts stay."""
-    labels = read_table(spark, sf_dir, "labels").where(~held_out())
-    return toxicity.drop_toxic(docs, toxicity.train_toxicity(docs, labels))
+    """Drop every row whose text scores 0.5 or more. Null and empty texts stay, as do all if no label is toxic."""
+    return toxicity.drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def drop_unidentified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are clearly none of the languages that `docs.lang` teaches.
+    """Drop texts that are null, have no letter, or aren't clearly in one of the learned languages.
 
-    A row's own `lang` doesn't decide and may be null. If no row teaches a language, none is identified and all go.
+    A row's own `lang` doesn't decide and may be null. If no language could be learned, all rows stay.
     """
-    return language.keep_languages(docs, language.train_language_model(docs.where(~held_out())))
+    model = language_model(spark, sf_dir)
+    return language.keep_languages(docs, model) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Per row: `doc_id`, `piece_ids` with merge-dropout, `n_pieces` and `lossless`. Null and empty texts have no ids."""
+    """Per row: `doc_id`, `piece_ids` with merge-dropout, `n_pieces` and `lossless`. A null text has no ids."""
     return pieces.encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
