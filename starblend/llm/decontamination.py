@@ -122,7 +122,7 @@ class _Screen:
     shingles: KeyFilter
 
     def _split(self, text: bytes) -> Iterator[bytes]:
-        runs = shingle_runs(text, self.shingle_words, lambda part: as_text(Words.of([part]).folded).encode().split())
+        runs = shingle_runs(text, self.shingle_words, lambda part: as_text(Words.of([part]).folded).encode())
         return map(b" ".join, runs)
 
     def probe(self, batches: Batches) -> Batches:

@@ -10,9 +10,9 @@ each, and a block's agendas advance together, one candidate per step.
 """
 
 import heapq
-import re
 from array import array
-from functools import lru_cache, partial
+from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +25,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from starblend.llm.documents import clean_text
-from starblend.llm.texts import ODD_MULTIPLIER, as_text, blocks, characters, cut_before, offsets_of, scramble
+from starblend.llm.texts import (
+    BLOCK_BYTES,
+    CHARACTER_START,
+    ODD_MULTIPLIER,
+    as_text,
+    blocks,
+    characters,
+    offsets_of,
+    scramble,
+)
 from starblend.llm.workers import Batches, map_batches, map_column
 
 SPACE_MARK = "▁"
@@ -35,7 +44,7 @@ RUN_WIDTHS = (4, 8, 12, 16, 32, 64)
 _COLUMN_BITS = 6
 _NO_CANDIDATE = 1 << 30
 _NO_MERGE, _RUN_ENDS = -1, -2
-_BEFORE_SPACE = re.compile(rb"(?<=[^ ]) ")
+_SEARCH_BYTES = 4096
 _PROBE = "  The  ﬁrst\tlookout's İ 1234 unbelievably naïve 漢字 \U0001faa8\n "
 
 
@@ -52,8 +61,8 @@ class PieceModel:
             if not any(test(piece) for test in special)
         }
         self._byte_ids = np.array([library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)], np.int32)
-        if len(set(self._byte_ids)) < 256 or any(" " in text.lstrip(" ") for text in pieces):
-            raise ValueError("the model needs byte fallback, and pieces that stay within one word")
+        if len(set(self._byte_ids)) < 256:
+            raise ValueError("the model needs byte fallback to be lossless")
         self._unknown, self._gap = len(names), len(names) + 1
         self._index_merges(pieces, np.array([library.get_score(piece) for piece in range(len(names))]))
         self._index_characters(pieces)
@@ -93,10 +102,23 @@ class PieceModel:
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
 
+    def _cut_between_runs(self, text: bytes) -> Iterator[bytes]:
+        start, search = 0, BLOCK_BYTES
+        while found := CHARACTER_START.search(text, search):
+            nearby = text[found.start() : found.start() + _SEARCH_BYTES].decode(errors="ignore")
+            letters = self._letter[self._symbol[list(map(ord, nearby))]]
+            if len(ends := np.flatnonzero(self._first_merge[letters[:-1], letters[1:]] == _RUN_ENDS)):
+                end = found.start() + len(nearby[: ends[0] + 1].encode())
+                yield text[start:end]
+                start, search = end, end + BLOCK_BYTES
+            else:
+                search += _SEARCH_BYTES
+        yield text[start:]
+
     def encode(self, texts: pa.Array, keys: np.ndarray, dropout: float) -> pa.ListArray:
         """The piece ids of each text. Its unsigned 64-bit key decides which merges are skipped."""
         found, n_pieces, n_read = [np.empty(0, np.int32)], np.zeros(len(texts), int), np.zeros(len(texts), int)
-        for rows, parts in blocks(texts, partial(cut_before, pattern=_BEFORE_SPACE)):
+        for rows, parts in blocks(texts, self._cut_between_runs):
             marked = (b" " + part if part and not read else part for part, read in zip(parts, n_read[rows]))
             code_points, offsets = characters(marked, after=" ")
             symbols, lengths = self._symbol[code_points], np.diff(offsets)

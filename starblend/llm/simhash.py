@@ -35,7 +35,7 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     majorities = np.zeros((len(texts), BITS), bool)
     for row, text in enumerate(texts.cast(pa.large_binary())):
         n_set, n_shingles = np.zeros(BITS, np.int64), 0
-        for words in shingle_runs(text.as_py() or b"", shingle_words, lambda part: part.lower().split()):
+        for words in shingle_runs(text.as_py() or b"", shingle_words, bytes.lower):
             hashes = _shingle_hashes(words, min(shingle_words, len(words)))
             n_set += np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.int32)
             n_shingles += len(hashes)

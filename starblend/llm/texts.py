@@ -17,8 +17,8 @@ SPACE = ord(" ")
 ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 WORD_END = re.compile(rb"(?<=\S)\s")
+CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
 _ALL_BITS = (1 << 64) - 1
-_CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
 
 Splitter = Callable[[bytes], Iterable[bytes]]
 
@@ -35,14 +35,24 @@ def cut_before(text: bytes, pattern: re.Pattern = WORD_END) -> Iterator[bytes]:
 def cut_anywhere(text: bytes) -> Iterator[bytes]:
     """Cut a text between words, and between characters where one word is longer than a block."""
     for part in cut_before(text):
-        yield from cut_before(part, _CHARACTER_START) if len(part) > 2 * BLOCK_BYTES else [part]
+        yield from cut_before(part, CHARACTER_START) if len(part) > 2 * BLOCK_BYTES else [part]
 
 
-def shingle_runs(text: bytes, length: int, words_of: Callable[[bytes], list[bytes]]) -> Iterator[list[bytes]]:
-    """A text's words in overlapping runs that hold each shingle once. Only a text of too few words has a short run."""
+def _whole_words(parts: Iterable[bytes]) -> Iterator[list[bytes]]:
+    """Split adjacent parts of a text at white space. A word that spans a cut comes with the part that it ends in."""
+    unfinished = b""
+    for part in parts:
+        words = (unfinished + part).split()
+        unfinished = words.pop() if words and not part[-1:].isspace() else b""
+        yield words
+    yield unfinished.split()
+
+
+def shingle_runs(text: bytes, length: int, normalize: Callable[[bytes], bytes]) -> Iterator[list[bytes]]:
+    """The normalized text's words in overlapping runs that hold each shingle once. Too few words make one short run."""
     words, too_few = [], True
-    for part in cut_before(text):
-        words += words_of(part)
+    for more in _whole_words(map(normalize, cut_anywhere(text + b" "))):
+        words += more
         if len(words) >= length:
             yield words
             words, too_few = words[len(words) - length + 1 :], False

@@ -40,8 +40,11 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-# Where a very long text is cut into parts; `_cuts` finds these places and more.
-_CUT = re.compile(rb"(?<=[!-~])[ \n]|(?<=[A-Za-z])[.,]|[ \n](?=[!-~\xc3-\xe0])")
+# Where a very long text is cut into parts: before a gap next to a visible character, and before the comma or full stop
+# after a Latin letter or an ideograph.
+_CUT = re.compile(
+    rb"(?<=[!-~])[ \n]|[ \n](?=[!-~\xc3-\xe0\xe4-\xf4])|(?<=[A-Za-z])[.,]|(?<=[\xe5-\xe9]..)(%s)" % "，|。".encode()
+)
 # Punctuation that ends a word, short of the signs that special tokens are usually made of.
 _CLOSERS = "!\"#$%&()*+,.:;=?@"
 _IS_CLOSER = np.isin(np.arange(256), list(_CLOSERS.encode()))
@@ -83,7 +86,8 @@ def _spelling(tokenizer: Tokenizer) -> dict[int, str]:
         return [split for split, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
 
     between = {code: splits(f"a{chr(code)}a") for code in range(_LAST_PLAIN_LETTER + 1) if chr(code).isalpha()}
-    return {ord(" "): splits(" a")[0][:-1]} | {code: found[0][1:-1] for code, found in between.items() if len(found) == 1}
+    letters = {code: found[0][1:-1] for code, found in between.items() if len(found) == 1}
+    return {ord(" "): splits(" a")[0][:-1], **letters}
 
 
 @lru_cache(maxsize=2)
@@ -122,8 +126,8 @@ def _cuts(data: np.ndarray) -> np.ndarray:
     """For each byte of UTF-8 and the end, whether a piece starts there."""
     is_cut, line_feed = np.zeros(len(data) + 1, bool), data == ord("\n")
     gap, visible = line_feed | (data == ord(" ")), (data >= ord("!")) & (data <= ord("~"))
-    # No character that starts with one of the bytes C3 to E0 is white space.
-    solid = visible | (data >= 0xC3) & (data <= 0xE0)
+    # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+    solid = visible | (data >= 0xC3) & (data <= 0xE0) | (data >= 0xE4)
     ends_letter = (data | 32 >= ord("a")) & (data | 32 <= ord("z"))
     # All characters that start with C3 are letters, but for the signs of multiplication and division.
     ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
