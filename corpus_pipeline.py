@@ -5,11 +5,15 @@ which the two classifiers learn. The filters return the rows that stay with thei
 gives an empty one.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starblend.llm import decontamination, language, pieces, simhash, toxicity
 from starblend.llm.queries import PIECE_MODEL, language_model, read_table, tokenizer_file, toxicity_model
 from starblend.operators.joins import spread
+from starblend.session import build_session
 from starblend.sources.scratch import RollingTable
 
 
@@ -57,3 +61,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored.replace(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline on a folder of tables and store the ids as Parquet in a new folder."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables")
+    parser.add_argument("output")
+    args = parser.parse_args(arguments)
+    run(build_session("corpus-pipeline"), args.tables).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
