@@ -26,6 +26,8 @@ from starblend.sources.scratch import materialize, temporary_tables
 MIN_SAMPLE_ROWS_PER_PARTITION = 32
 TILE_BYTES = 16 << 20
 
+_FOUND = "query_id long, vec_id long, partition int, score double"
+
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
     """`vec_id` and `embedding` of the rows that take part, one per id.
@@ -78,9 +80,6 @@ def _nearest(queries: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
     return pa.table({"query_id": query_ids[query], **neighbors, "score": scores})
 
 
-_FOUND = "query_id long, vec_id long, partition int, score double"
-
-
 def _best(found: DataFrame, k: int) -> DataFrame:
     return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
@@ -150,7 +149,8 @@ class VectorIndex:
             return np.ones(len(self.sizes))
         turns = np.argsort(self.router.ranking(_matrix(queries["embedding"], len(self.router.weights))), axis=1)
         askers = np.searchsorted(queries["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-        return np.bincount(turns[askers, truth["partition"].to_numpy()], minlength=len(self.sizes)).cumsum() / len(truth)
+        found_by_turn = np.bincount(turns[askers, truth["partition"].to_numpy()], minlength=len(self.sizes))
+        return found_by_turn.cumsum() / len(truth)
 
     def search(
         self, queries: DataFrame, k: int, recall: float = 0.95, sample_queries: int = 512, seed: int = 0

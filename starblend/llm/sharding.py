@@ -38,10 +38,10 @@ def assign_shards(
 ) -> DataFrame:
     """Add `shard`, from 0, and `slot`, the gapless place from 0 within it. Columns of these names are replaced.
 
-    The shards' numbers of rows are at most one apart, so some are empty if there are too few. The result depends only on
-    the seed, the sources and the `keys`, not on the partitioning. Null is a source and a key like any other. Equal
-    texts under different keys are shuffled apart; rows that agree in source and keys get adjacent ranks in either order.
-    Every column is carried through two shuffles, so leave texts to `write_shards`.
+    The shards' numbers of rows are at most one apart, so some are empty if there are too few. The result depends only
+    on the seed, the sources and the `keys`, not on the partitioning. Null is a source and a key like any other. Equal
+    texts under different keys are shuffled apart, and rows that agree in source and keys get adjacent ranks. Every
+    column is carried through two shuffles, so leave texts to `write_shards`.
     """
     if n_shards < 1:
         raise ValueError("there must be at least one shard")
@@ -74,4 +74,5 @@ def write_shards(rows: DataFrame, folder: str, n_shards: int, source: str = "sou
     plan = assign_shards(rows.select(digest, F.col(source).alias("source")), n_shards, keys=["digest"], seed=seed)
     contents = rows.select(digest, F.struct("*").alias("row")).dropDuplicates(["digest"])
     placed = plan.join(contents, "digest").select("row.*", "shard", "slot")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(folder)

@@ -38,7 +38,7 @@ class _Chunk:
         return self.start + self._encoding.token_to_chars(token)[0]
 
     def boundaries(self, low: int, high: int) -> dict[int, int]:
-        """By position in `[low, high)`: the first token of the pre-token that starts there, but for the chunk's first."""
+        """By position in `[low, high)`: the token that opens a pre-token there. The chunk's start doesn't count."""
         first, end = (bisect_left(range(len(self.ids)), bound, key=self.position) for bound in (low, high))
         word = self._encoding.token_to_word
         return {self.position(token): token for token in range(max(first, 1), end) if word(token) != word(token - 1)}
@@ -74,7 +74,9 @@ def spliced_count(vocabulary: Vocabulary, text: str, chunk_chars: int, overlap_c
     return n_tokens + len(left.ids) - first_token, n_chunks, n_widenings
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384, overlap_chars: int = 128) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384, overlap_chars: int = 128
+) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, `n_tokens`, and the `n_chunks` and `n_widenings` that counting took.
 
     The count is the library's for the whole text, without added special tokens; their strings in a text count as

@@ -99,7 +99,9 @@ def _ids_by_frequency(tokenized: DataFrame, size: int, id_type: np.dtype) -> np.
     return np.argsort(-counts, kind="stable")
 
 
-def _write_partition(batches: Batches, folder_uri: str, rank_of: np.ndarray, id_type, file_bytes: int) -> Batches:
+def _write_partition(
+    folder_uri: str, rank_of: np.ndarray, id_type: np.dtype, file_bytes: int, batches: Batches
+) -> Batches:
     frames, part = (_frame(batch, rank_of, id_type) for batch in batches), TaskContext.get().partitionId()
     for number in count():
         file, n_tokens = None, 0
@@ -114,7 +116,9 @@ def _write_partition(batches: Batches, folder_uri: str, rank_of: np.ndarray, id_
         yield pa.record_batch({"part": [part], "number": [number], "file": [name], "n_tokens": [n_tokens]})
 
 
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, file_bytes: int = 1 << 28) -> None:
+def write_token_files(
+    docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, file_bytes: int = 1 << 28
+) -> None:
     """Tokenize every whole text, append `end_id`, and write the ids to a new folder in ascending `doc_id` order.
 
     A null text counts as empty. Rows without an id come first, and rows that share one are all written, in the order
@@ -139,7 +143,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
         ranked = _ids_by_frequency(tokenized, size, id_type)
         files.write_json(spark, f"{folder}/ranks.json", {"end_id": end_id, "ids": ranked.tolist()})
         rank_of = np.argsort(ranked).astype(np.uint32)
-        write = partial(_write_partition, folder_uri=folder_uri, rank_of=rank_of, id_type=id_type, file_bytes=file_bytes)
+        write = partial(_write_partition, folder_uri, rank_of, id_type, file_bytes)
         order = F.col("doc_id"), F.xxhash64("ids")
         ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
         written = store(map_batches(ordered, write, "part long, number long, file string, n_tokens long"))
@@ -178,4 +182,5 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
 
     manifest = spark.read.schema("file string, start long, n_tokens long").parquet(f"{folder}/manifest")
     dealt = manifest.repartitionByRange(shuffle_partitions(spark), "start")
-    return map_batches(dealt, read, f"doc_id long, start long, n_tokens long, ids {'binary' if packed else 'array<int>'}")
+    ids_type = "binary" if packed else "array<int>"
+    return map_batches(dealt, read, f"doc_id long, start long, n_tokens long, ids {ids_type}")

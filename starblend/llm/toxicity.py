@@ -61,7 +61,8 @@ class ToxicityModel:
         for row, codes in _respelled(texts):
             windows[row] += compare(codes)
         evidence = np.array([_evidence(own, self.gain_per_word) for own in windows])
-        return pa.array(_logistic(self.intercept + self.slope * evidence) * [bool(own) for own in windows], pa.float64())
+        has_words = [bool(own) for own in windows]
+        return pa.array(_logistic(self.intercept + self.slope * evidence) * has_words, pa.float64())
 
 
 class _Comparison:
@@ -183,8 +184,9 @@ def train_toxicity(
     texts = docs.select("doc_id", clean_text().alias("text")).join(F.broadcast(toxic.union(ordinary)), "doc_id")
     with temporary_tables(docs.sparkSession) as store:
         drawn = store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        used = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(*order))
-        fitting = drawn.where(F.octet_length("text") <= sample_bytes // 16).select("doc_id", "toxic", used.alias("used"))
+        size = F.octet_length("text")
+        used = F.sum(size).over(Window.partitionBy("toxic").orderBy(*order))
+        fitting = drawn.where(size <= sample_bytes // 16).select("doc_id", "toxic", used.alias("used"))
         within = fitting.where(F.col("used") <= F.when(F.col("toxic"), 0.25).otherwise(0.75) * sample_bytes)
         sample = drawn.join(F.broadcast(within.select("doc_id")), "doc_id").toArrow().sort_by("doc_id")
     return fit_sample(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool))

@@ -28,7 +28,7 @@ from starblend.llm.workers import Batches, map_batches
 from starblend.operators.joins import look_up
 from starblend.session import shuffle_partitions
 from starblend.sources import files
-from starblend.sources.scratch import temporary_tables
+from starblend.sources.scratch import materialize, temporary_tables
 
 NO_URL = "about:invalid"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -150,7 +150,11 @@ def _write_partition(batches: Batches, folder_uri: str, date: str, file_bytes: i
 
 
 def write_warc(
-    pages: DataFrame, folder: str, captured_at: datetime | None = None, min_revisit_bytes: int = 0, file_bytes: int = 10**9
+    pages: DataFrame,
+    folder: str,
+    captured_at: datetime | None = None,
+    min_revisit_bytes: int = 0,
+    file_bytes: int = 10**9,
 ) -> DataFrame:
     """Write a record for each row of `page_id`, `url` and `html` to a new folder, and return the index.
 
@@ -228,6 +232,6 @@ def read_pages(selected: DataFrame, folder: str) -> DataFrame:
     index = read_index(selected.sparkSession, folder).where(F.col("record_type") == "response")
     needed = index.join(selected.select("payload_digest"), "payload_digest", "left_semi")
     payloads = read_records(needed.dropDuplicates(["payload_digest"]), folder).select("payload_digest", "payload")
-    # The hint keeps Spark from broadcasting the payloads, whose size it would judge by their index rows.
-    pages = selected.select("page_id", "url", "payload_digest").join(payloads.hint("merge"), "payload_digest")
+    wanted = selected.select("page_id", "url", "payload_digest")
+    pages = look_up(wanted, materialize(payloads, "payloads"), ["payload_digest"], "inner")
     return pages.select("page_id", "url", F.col("payload").cast("string").alias("html"))

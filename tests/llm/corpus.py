@@ -57,11 +57,11 @@ LONG_TEXT = f"{prose('long', 95_000)}\n{LEAKED}"
 
 
 def odd_tables():
-    languages = ["en", "de"]
-    plain = [(n, (prose if n % 4 else insulting)(n, 60, languages[n % 3 % 2]), languages[n % 3 % 2]) for n in range(120)]
+    languages = enumerate(["en", "de", "en"] * 40)
+    plain = [(n, (prose if n % 4 else insulting)(n, 60, lang), lang) for n, lang in languages]
     odd = [(200 + n, text, None) for n, text in enumerate([*ODD_TEXTS, LONG_TEXT, "é" * 270_000])]
     repeats = [plain[1], plain[1], (2, prose("same id", 40), "en"), (-5, plain[3][1], "de"), (2**62, plain[3][1], None)]
-    nameless = [(None, plain[5][1], "en"), (None, prose("nameless", 40), None), (None, None, None), (None, LEAKED, "en")]
+    nameless = [(None, text, "en") for text in (plain[5][1], prose("nameless", 40), None, LEAKED)]
     sources = ["web", "web", None, "books", "web", ""]
     draw = random.Random(0)
     vectors = [(n, [draw.gauss(0, 1) * (1 + n % 3) for _ in range(4)]) for n in range(1, 15)]

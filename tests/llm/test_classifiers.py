@@ -65,7 +65,7 @@ def test_the_training_sample_is_bounded(spark, monkeypatch, sample_rows, sample_
 def test_held_out_labels_and_languages_change_no_result(spark, odd_corpus_dir, tmp_path):
     tables = odd_tables()
     tables["labels"] = [(doc, 1 if is_held_out(doc) else label) for doc, label in tables["labels"]]
-    tables["documents"] = [(doc, text, "xx" if is_held_out(doc) else lang) for doc, text, lang, _ in tables["documents"]]
+    tables["documents"] = [(*row[:2], "xx") if is_held_out(row[0]) else row for row in tables["documents"]]
     changed = write_corpus(tmp_path, tables)
     for query in (queries.toxicity_scores, queries.language_predictions):
         assert_same_rows(query(spark, changed), query(spark, odd_corpus_dir))

@@ -28,7 +28,7 @@ def recall_of(found, vectors, k=20):
         assert rank == len(lists[query])
     assert lists.keys() == {key for key in vectors if key % 20 == 0}
     for query, own in lists.items():
-        exact = sorted((-reduce(add, map(mul, vectors[query], other)), key) for key, other in vectors.items() if key != query)
+        exact = sorted((-reduce(add, map(mul, vectors[query], vectors[key])), key) for key in vectors.keys() - {query})
         assert own == sorted(set(own)) and set(own) <= set(exact) and len(own) == min(k, len(exact))
         hits += [entry in own for entry in exact[:k]]
     return np.mean(hits) if hits else 1.0
@@ -41,7 +41,8 @@ def test_search_reaches_the_recall(spark, corpus_dir):
 
 def clustered(n_rows):
     draw = np.random.default_rng(0)
-    return (draw.normal(size=(30, 12))[draw.integers(0, 30, n_rows)] + 0.2 * draw.normal(size=(n_rows, 12))).astype("f4")
+    centers = draw.normal(size=(30, 12))[draw.integers(0, 30, n_rows)]
+    return (centers + 0.2 * draw.normal(size=(n_rows, 12))).astype("f4")
 
 
 def search(spark, vectors, **settings):

@@ -69,5 +69,6 @@ def test_written_shards_hold_every_row_in_slot_order(spark, odd_corpus_dir, tmp_
     written = spark.read.parquet(str(folder))
     assert_same_rows(written.drop("shard", "slot"), docs.union(docs.where("doc_id = 7")).drop("shard"))
     assert_evenly_cut(tuples(written.select("shard", "slot")), 4)
-    slots = [slot for part in sorted(folder.glob("shard=2/*.parquet")) for slot in pq.read_table(part)["slot"].to_pylist()]
+    parts = sorted(folder.glob("shard=2/*.parquet"))
+    slots = [slot for part in parts for slot in pq.read_table(part)["slot"].to_pylist()]
     assert slots == list(range(len(slots)))

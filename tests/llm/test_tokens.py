@@ -55,7 +55,8 @@ def test_encoding_by_pieces_equals_encoding_whole_texts(name, texts):
 def test_every_plain_letter_is_spelled_as_the_library_does(name):
     letters = "".join(map(chr, vocabulary(name).spelling))
     text = " ".join([letters, letters[::-1], *letters])
-    assert np.frombuffer(*Encoder(vocabulary(name)).packed_ids(pa.array([text])), np.uint16).tolist() == ids_of(name, text)
+    (packed,) = Encoder(vocabulary(name)).packed_ids(pa.array([text]))
+    assert np.frombuffer(packed, np.uint16).tolist() == ids_of(name, text)
 
 
 @both_tokenizers
@@ -108,7 +109,8 @@ def test_values_survive_the_round_trip(values):
 
 
 def test_files_hold_every_document_in_id_order(spark, corpus_dir):
-    expected = [(doc, [*ids_of(WORD_TOKENIZER, text), 1]) for doc, text in rows_of(corpus_dir, "documents", "doc_id", "text")]
+    rows = rows_of(corpus_dir, "documents", "doc_id", "text")
+    expected = [(doc, [*ids_of(WORD_TOKENIZER, text), 1]) for doc, text in rows]
     found = sorted(queries.token_file_digests(spark, corpus_dir).collect(), key=lambda row: row.start)
     digests = [(doc, len(ids), zlib.crc32(np.array(ids, "<u4"))) for doc, ids in expected]
     assert_same_rows([(row.doc_id, row.n_tokens, row.ids_crc32) for row in found], digests)
@@ -126,7 +128,8 @@ def written(spark, tmp_path, no_coalescing):
 def test_ids_are_ranked_by_frequency_and_read_back_from_many_files(spark, written):
     folder, expected = written
     counts = Counter(token for ids in expected for token in ids)
-    assert json.loads((folder / "ranks.json").read_text())["ids"] == sorted(range(49_408), key=lambda token: -counts[token])
+    ranked = json.loads((folder / "ranks.json").read_text())["ids"]
+    assert ranked == sorted(range(49_408), key=lambda token: -counts[token])
     sizes = [path.stat().st_size for path in folder.glob("*.svb")]
     assert len(sizes) > 4 and sum(sizes) < 1.6 * counts.total()
     (folder / "tokens-left-by-a-lost-task.svb").write_bytes(b"not in the manifest")
