@@ -128,7 +128,7 @@ class NeighborIndex:
 
         The sample takes `sample_size` ratings at even steps through the history sorted by stars and business
         mean. It thus mirrors both things that decide a prediction, and is the same on every run. Shorter histories
-        are used whole, which makes their values exact. Only the similarities of targets to sampled businesses are computed.
+        are used whole, which makes their values exact. Only similarities to the sampled businesses are computed.
         """
         n, place = F.col("n_history"), F.col("place")
         lengths = materialize(self.history.groupBy(*self._user_key).agg(F.count("*").alias("n_history")), "lengths")
@@ -214,7 +214,8 @@ class NeighborIndex:
         """The shares of the sums of requests with a long history."""
         history = self._histories(pairs, long=True)
         links = self._stored_links(pairs) if self.links.are_sparse else self.links.of(requests)
-        sized = look_up(requests, self._link_counts if self.links.are_sparse else _count_links(links), ["target"], "inner")
+        counts = self._link_counts if self.links.are_sparse else _count_links(links)
+        sized = look_up(requests, counts, ["target"], "inner")
         sized = sized.withColumnsRenamed({"n_ratings": "left_size", "n_links": "right_size"})
         linked = intersect_lists(sized, history, _both_ways(links))
         return [sweep_means(requests, history, self._user_key), correct_links(linked, self.links.similarity)]

@@ -171,8 +171,8 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], skewed_like:
 def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], together: str) -> DataFrame:
     """Inner join of stored tables that is balanced by the rows that it makes, not by those that it reads.
 
-    A key is cut into shards by the product of its two counts. Its `left` rows are dealt out by the column `together`, and
-    its `right` rows go to every shard.
+    A key is cut into shards by the product of its two counts. Its `left` rows are dealt out by the column `together`,
+    and its `right` rows go to every shard.
     """
     tasks = shuffle_partitions(left.sparkSession)
     if fits_broadcast(right):

@@ -131,7 +131,7 @@ class Overlaps:
         if self._crowded is None:
             return shared
         counts = self._crowded.groupBy("member").count()
-        sized = pairs.select("a", "b").join(counts.toDF("a", "left_size"), "a").join(counts.toDF("b", "right_size"), "b")
+        sized = pairs.join(counts.toDF("a", "left_size"), "a").join(counts.toDF("b", "right_size"), "b")
         probed = intersect_lists(sized, _side(self._crowded, "a", "x"), _side(self._crowded, "b", "y"))
         return shared.unionByName(probed.select(*_SHARED))
 

@@ -130,7 +130,8 @@ def stored_sizes():
     """Gather the label and the rows per file of every table that is written as Parquet within a `with` block."""
 
     def sizes(rows, path):
-        return Path(path).name.rpartition("-")[0], [pq.read_metadata(part).num_rows for part in Path(path).rglob("*.parquet")]
+        label = Path(path).name.rpartition("-")[0]
+        return label, [pq.read_metadata(part).num_rows for part in Path(path).rglob("*.parquet")]
 
     return _watching_writes(sizes)
 

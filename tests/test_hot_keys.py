@@ -117,7 +117,8 @@ def test_pages_of_ids_with_a_common_prefix_come_from_balanced_tasks(spark, no_co
 def test_a_dominant_city_is_matched_in_balanced_tasks(spark, no_coalescing, monkeypatch, broadcast_limit):
     """The city holds a fiftieth of the users, so its key isn't frequent, but it makes nearly all matches."""
     shared = "id AS seq", "string(id) AS business_id"
-    profiles = spark.range(15_000).selectExpr(*shared, "if(id < 300, -1, id) AS city", "1 AS is_open", "'food,' || id categories")
+    described = "if(id < 300, -1, id) AS city", "1 AS is_open", "'food,' || id AS categories"
+    profiles = spark.range(15_000).selectExpr(*shared, *described)
     ratings, sizes = spark.range(15_000).selectExpr(*shared, "string(id) AS user_id", "4d AS stars"), []
 
     def watched(*arguments, **options):
