@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from starblend import queries
 from starblend.functions.similarity import NEIGHBOR_THRESHOLD
 from starblend.operators.boosting import BoostingSettings
+from starblend.operators.features import FeatureTables
 from starblend.operators.item_cf import NeighborIndex
 from starblend.plans import file_jobs, refresh
 from starblend.plans.backfill import DailyBackfill
 from starblend.plans.file_jobs import FileOptions
-from starblend.plans.hybrid import HybridSettings
+from starblend.plans.hybrid import HybridSettings, labelled_rows
 from starblend.plans.resumable import ResumableHybridJob, trained_model
+from starblend.plans.retraining import ModelVersions
 from starblend.queries import inputs
 from starblend.session import build_session
 from starblend.sources.feeds import FEEDS, JSON_FEEDS
@@ -63,9 +65,12 @@ def _file_options(args: Namespace) -> FileOptions:
     return FileOptions(args.strict, args.quarantine, not args.parts, feeds)
 
 
+def _boosting_settings(args: Namespace) -> BoostingSettings:
+    return BoostingSettings(**{setting.name: getattr(args, setting.name) for setting in fields(BoostingSettings)})
+
+
 def _hybrid_settings(args: Namespace) -> HybridSettings:
-    boosting = BoostingSettings(**{setting.name: getattr(args, setting.name) for setting in fields(BoostingSettings)})
-    return HybridSettings(args.as_of, boosting, args.threshold, args.extended, args.max_neighbors)
+    return HybridSettings(args.as_of, _boosting_settings(args), args.threshold, args.extended, args.max_neighbors)
 
 
 def _follow(spark: SparkSession, job: StreamingJob, args: Namespace) -> None:
@@ -104,6 +109,15 @@ def _staged(spark: SparkSession, args: Namespace) -> None:
     print("stages run:", ", ".join(ResumableHybridJob(args.output, *tables, _hybrid_settings(args)).run()) or "none")
 
 
+def _retrain(spark: SparkSession, args: Namespace) -> None:
+    """Train a version named after the as-of date, and put it live if it beats the live one on the labelled pairs."""
+    tables, version = FeatureTables.build(Feeds.read(spark, args.tables), args.as_of), args.as_of.isoformat()
+    versions, ratings = ModelVersions(spark, args.models), inputs.ratings(spark, args.tables)
+    versions.train(version, lambda: labelled_rows(ratings, tables), _boosting_settings(args))
+    test_rows = labelled_rows(inputs.labelled_pairs(spark, args.tables), tables)
+    versions.challenge(versions.live() or version, version, test_rows).show()
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Score each day's requests from the ratings known that morning, skipping finished days."""
     job = DailyBackfill(inputs.ratings(spark, args.tables), read_table(spark, args.tables, "score_pairs"), args.output)
@@ -177,9 +191,13 @@ def _add_model_options(hybrid: ArgumentParser, cf: ArgumentParser, features: Arg
     for job in (hybrid, staged):
         job.add_argument("--extended", action="store_true", help="add the sixteen rating statistics as features")
         job.add_argument("--max-neighbors", type=int, help="neighbors for full trust (default: the batch's most)")
-        for setting in fields(BoostingSettings):
-            flag = f"--{setting.name.replace('_', '-')}"
-            job.add_argument(flag, type=setting.type, default=setting.default, help="default: %(default)s")
+        _add_boosting_options(job)
+
+
+def _add_boosting_options(job: ArgumentParser) -> None:
+    for setting in fields(BoostingSettings):
+        flag = f"--{setting.name.replace('_', '-')}"
+        job.add_argument(flag, type=setting.type, default=setting.default, help="default: %(default)s")
 
 
 def _parser() -> ArgumentParser:
@@ -201,6 +219,9 @@ def _parser() -> ArgumentParser:
     _add_file_options(hybrid, cf, features, command(_check, "folder", "quarantine"))
     command(_evaluate, "predictions", "pairs")
     _add_model_options(hybrid, cf, features, command(_staged, "tables", "output"))
+    retrain = command(_retrain, "tables", "models")
+    retrain.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", required=True, help="day counts run to it")
+    _add_boosting_options(retrain)
     backfill = command(_backfill, "tables", "output")
     backfill.add_argument("--day", type=date.fromisoformat, action="append", help="score this day again, and no other")
     command(_refresh, "tables", "store")

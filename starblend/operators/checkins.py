@@ -1,5 +1,7 @@
 """When businesses are visited, from the newest version of their check-in counts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,11 @@ from starblend.operators.ordering import newest
 from starblend.operators.ratings import ITEM
 
 
-def _buckets(checkins: DataFrame) -> DataFrame:
+def _newest(checkins: DataFrame) -> DataFrame:
+    return newest(checkins.select(ITEM, "seq", "slots"), [ITEM])
+
+
+def _buckets(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Counts by weekday and by hour. Unusable entries and empty lists leave a row with a null axis.
 
     Every grouping includes the business, so the shuffle that picks its newest record is the only one.
@@ -19,17 +25,16 @@ def _buckets(checkins: DataFrame) -> DataFrame:
         F.struct(F.lit("hour").alias("axis"), slot_hour(slot).alias("bucket")),
     )
     return (
-        newest(checkins.select(ITEM, "seq", "slots"), [ITEM])
-        .select(ITEM, F.posexplode_outer("slots").alias("offset", "entry"))
-        .select(ITEM, "offset", n.alias("n"), F.inline_outer(F.when(is_slot(slot) & n.isNotNull(), axes)))
-        .groupBy(ITEM, "axis", "bucket")
+        versions.select(*keys, F.posexplode_outer("slots").alias("offset", "entry"))
+        .select(*keys, "offset", n.alias("n"), F.inline_outer(F.when(is_slot(slot) & n.isNotNull(), axes)))
+        .groupBy(*keys, "axis", "bucket")
         .agg(F.sum("n").alias("n"), (F.min("offset") + 1).alias("first_pos"))
     )
 
 
 def checkin_histograms(checkins: DataFrame) -> DataFrame:
     """Per business, `axis` (`day` or `hour`) and `bucket`: the count `n` and the place of its first entry."""
-    return _buckets(checkins).where(F.col("axis").isNotNull())
+    return _buckets(_newest(checkins), [ITEM]).where(F.col("axis").isNotNull())
 
 
 def checkin_features(checkins: DataFrame) -> DataFrame:
@@ -37,6 +42,11 @@ def checkin_features(checkins: DataFrame) -> DataFrame:
 
     Entries with an unknown weekday count only toward the hour. A tie goes to the bucket written first.
     """
+    return version_features(_newest(checkins), [ITEM])
+
+
+def version_features(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The `checkin_features` of each of some records that are unique on `keys`."""
     weekday = (F.col("axis") == "day") & (F.col("bucket") != UNKNOWN_DAY)
     on_weekday = F.when(weekday, F.col("n"))
 
@@ -44,8 +54,8 @@ def checkin_features(checkins: DataFrame) -> DataFrame:
         return F.max_by("bucket", F.when(among, F.struct("n", -F.col("first_pos"))))
 
     return (
-        _buckets(checkins)
-        .groupBy(ITEM)
+        _buckets(versions, keys)
+        .groupBy(*keys)
         .agg(
             F.coalesce(F.sum(on_weekday), F.lit(0)).alias("total_checkins"),
             F.coalesce(F.avg(on_weekday), F.lit(0.0)).alias("avg_checkins_per_day"),

@@ -96,6 +96,10 @@ def _kinds(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _tastes(ratings: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The standing ratings of known businesses, and each user's preferences beside their main city."""
     rated = materialize(look_up(standing_ratings(ratings), catalogue, [ITEM], "inner", ratings), "rated")
+    return rated, materialize(_preferences(rated).join(main_cities(rated), USER), "tastes")
+
+
+def main_cities(rated: DataFrame) -> DataFrame:
+    """From standing ratings with their `city`: where each user rated the most businesses, the first of equals."""
     visits = rated.where(F.col("city").isNotNull()).groupBy(USER, "city").count()
-    main_city = top_k(visits, [USER], [F.desc("count"), "city"], 1).select(USER, "city")
-    return rated, materialize(_preferences(rated).join(main_city, USER), "tastes")
+    return top_k(visits, [USER], [F.desc("count"), "city"], 1).select(USER, "city")

@@ -76,3 +76,9 @@ def pair_features_extended(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training matrix: every rating as a label beside the array of its 18 features."""
     return features.feature_vectors(inputs.ratings(spark, data_dir), inputs.feature_tables(spark, data_dir))
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every rating beside the 18 features as they were known that morning, and read the table back."""
+    store = FeatureStore(spark, scratch_path(spark, "feature-store"))
+    return store.write_dated_ratings(inputs.ratings(spark, data_dir), Feeds.read(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starblend.operators import content, recommend
+from starblend.operators import content, hit_rate, recommend
 from starblend.queries import inputs
 
 
@@ -32,3 +32,9 @@ def recommendation_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each open business is recommended, beside how many people rated it."""
     matrix, profiles = inputs.matrix(spark, data_dir), inputs.business_profiles(spark, data_dir)
     return recommend.recommendation_exposure(recommend.item_cf_top_n(matrix, profiles), matrix, profiles)
+
+
+def recommendation_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which recommender's top ten most often hold the businesses that users then gave four stars or more."""
+    known = inputs.ratings(spark, data_dir), inputs.business_profiles(spark, data_dir)
+    return hit_rate.compare_recommenders(*known, inputs.labelled_pairs(spark, data_dir))

@@ -37,12 +37,14 @@ SELECT seq, user_id, business_id,
 FROM score_pairs LEFT JOIN tagged USING (business_id) LEFT JOIN preferences USING (user_id, category)
 GROUP BY ALL"""
 
-CONTENT_TOP_N = f"""
-WITH {_PREFERENCE_VIEWS},
+_HOME_VIEWS = """
 visits AS (
     SELECT user_id, city, count(*) AS n FROM standing JOIN profiles USING (business_id)
     WHERE city IS NOT NULL GROUP BY ALL),
-homes AS (SELECT user_id, first(city ORDER BY n DESC, city) AS city FROM visits GROUP BY ALL),
+homes AS (SELECT user_id, first(city ORDER BY n DESC, city) AS city FROM visits GROUP BY ALL)"""
+
+CONTENT_TOP_N = f"""
+WITH {_PREFERENCE_VIEWS}, {_HOME_VIEWS},
 unrated AS (
     SELECT user_id, business_id, city FROM homes JOIN profiles USING (city)
     ANTI JOIN standing USING (user_id, business_id) WHERE is_open = 1),
@@ -70,3 +72,23 @@ WITH {_PROFILE_VIEWS}
 SELECT p.business_id, count(rank) AS n_lists, count(*) FILTER (rank = 1) AS n_first, avg(rank) AS mean_rank,
        (SELECT count(*) FROM standing WHERE standing.business_id = p.business_id) AS n_raters
 FROM profiles p LEFT JOIN ({ITEM_CF_TOP_N}) USING (business_id) WHERE is_open = 1 GROUP BY p.business_id"""
+
+RECOMMENDATION_HIT_RATE = f"""
+WITH {_PROFILE_VIEWS}, {_HOME_VIEWS},
+liked AS (
+    SELECT user_id, business_id FROM score_pairs ANTI JOIN standing USING (user_id, business_id)
+    WHERE isfinite(stars) GROUP BY user_id, business_id HAVING arg_max(stars, seq) >= 4),
+lists AS (
+    SELECT 'item_cf' AS recommender, user_id, business_id, rank FROM ({ITEM_CF_TOP_N})
+    UNION ALL SELECT 'content', user_id, business_id, rank FROM ({CONTENT_TOP_N})
+    UNION ALL SELECT 'city', user_id, business_id, rank FROM homes JOIN ({CITY_TOP_ITEMS}) USING (city)),
+served AS (
+    SELECT recommender, user_id, count(hit) AS hits, min(rank) FILTER (hit) AS best_rank
+    FROM lists LEFT JOIN (SELECT *, true AS hit FROM liked) USING (user_id, business_id) GROUP BY ALL)
+SELECT recommender, count(n_liked) AS n_users, count(hits) AS n_served, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+       count(best_rank) / nullif(n_users, 0) AS hit_rate,
+       coalesce(sum(hits / n_liked), 0) / nullif(n_users, 0) AS recall,
+       coalesce(sum(1 / best_rank), 0) / nullif(n_users, 0) AS mrr
+FROM (SELECT unnest(['item_cf', 'content', 'city']) AS recommender)
+LEFT JOIN (SELECT user_id, count(*) AS n_liked FROM liked GROUP BY ALL) ON true
+LEFT JOIN served USING (recommender, user_id) GROUP BY recommender"""

@@ -5,8 +5,10 @@
 """
 
 from dataclasses import dataclass, fields
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _RATING = "seq bigint, user_id string, business_id string, stars double, loaded_at timestamp_ntz"
 
@@ -43,6 +45,11 @@ def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}.parquet")
 
 
+def loaded_before(table: DataFrame, day: date) -> DataFrame:
+    """The rows that had landed when the day began."""
+    return table.where(F.col("loaded_at") < F.lit(day).cast("timestamp_ntz"))
+
+
 @dataclass(frozen=True)
 class Feeds:
     """The six tables that the model's features come from."""
@@ -58,3 +65,7 @@ class Feeds:
     def read(cls, spark: SparkSession, data_dir: str) -> "Feeds":
         """Scan all six from a folder of Parquet tables."""
         return cls(**{table.name: read_table(spark, data_dir, table.name) for table in fields(cls)})
+
+    def loaded_before(self, day: date) -> "Feeds":
+        """All six as they were when the day began."""
+        return Feeds(**{table.name: loaded_before(getattr(self, table.name), day) for table in fields(self)})
