@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
-from starblend.functions.similarity import NEIGHBOR_THRESHOLD, gap_similarity
+from starblend.functions.similarity import NEIGHBOR_THRESHOLD, SIMILARITY_DECIMALS, STAR_SPAN, gap_similarity
 from starblend.operators.history_sweep import NEIGHBOR_SUMS, correct_links, sweep_means, with_shares
 from starblend.operators.joins import fan_out, intersect_lists, look_up, narrow, spread, stack, worth_narrowing
 from starblend.operators.links import MIN_COMMON, Links
@@ -119,7 +119,7 @@ class NeighborIndex:
         ranked = rank_within(similar(self._compare_short(short, pairs)), key, order)
         if long is None:
             return ranked
-        many = similar(self._compare(fan_out(long, self._histories(pairs, long=True), self._user_key, pairs), pairs))
+        many = stack(*map(similar, self._compare_long(long, pairs, threshold)))
         counted = balanced_totals(many, key, order, {"rank": F.lit(1)})
         return ranked.unionByName(counted.withColumn("rank", F.col("rank").cast("int")))
 
@@ -166,7 +166,8 @@ class NeighborIndex:
         if self.longest_history <= self.short_history:
             return known, None
         is_short = F.col("n_ratings") <= self.short_history
-        return known.where(is_short), None if known.where(~is_short).isEmpty() else known.where(~is_short)
+        long = materialize(known.where(~is_short), "long-requests")
+        return known.where(is_short), None if long.isEmpty() else long
 
     @cached_property
     def _marked_history(self) -> DataFrame:
@@ -210,15 +211,30 @@ class NeighborIndex:
         similarity = F.coalesce(self.links.similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
         return ordered.join(links, ["a", "b"], "left").withColumn("similarity", similarity)
 
-    def _sweep(self, requests: DataFrame, pairs: DataFrame) -> list[DataFrame]:
-        """The shares of the sums of requests with a long history."""
-        history = self._histories(pairs, long=True)
+    def _compare_long(self, requests: DataFrame, pairs: DataFrame, threshold: float) -> list[DataFrame]:
+        """The `similarity` of those businesses in a long history that are linked to the target or near its mean."""
+        reach = max(STAR_SPAN * (1 - threshold), 10**-SIMILARITY_DECIMALS)
+        bands = F.array_distinct(F.array(*(F.rint(F.col("target_mean") / reach) + step for step in (-1, 0, 1))))
+        # Adding 0 turns -0.0 into 0.0.
+        history = self._histories(pairs, long=True).withColumn("band", F.rint(F.col("other_mean") / reach) + 0)
+        banded = materialize(requests.withColumn("band", F.explode(bands)), "banded-requests")
+        linked = self._linked(requests, pairs).withColumn("similarity", self.links.similarity)
+        linked = materialize(linked.where(F.col("similarity").isNotNull()), "linked")
+        near = fan_out(banded, history, [*self._user_key, "band"]).join(linked, [*self._request_key, "other"], "anti")
+        return [linked, near.withColumn("similarity", gap_similarity(F.col("target_mean") - F.col("other_mean")))]
+
+    def _linked(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Each request beside the ratings in its long history whose business is linked to the target."""
         links = self._stored_links(pairs) if self.links.are_sparse else self.links.of(requests)
         counts = self._link_counts if self.links.are_sparse else _count_links(links)
         sized = look_up(requests, counts, ["target"], "inner")
         sized = sized.withColumnsRenamed({"n_ratings": "left_size", "n_links": "right_size"})
-        linked = intersect_lists(sized, history, _both_ways(links))
-        return [sweep_means(requests, history, self._user_key), correct_links(linked, self.links.similarity)]
+        return intersect_lists(sized, self._histories(pairs, long=True), _both_ways(links))
+
+    def _sweep(self, requests: DataFrame, pairs: DataFrame) -> list[DataFrame]:
+        """The shares of the sums of requests with a long history."""
+        swept = sweep_means(requests, self._histories(pairs, long=True), self._user_key)
+        return [swept, correct_links(self._linked(requests, pairs), self.links.similarity)]
 
 
 def _count_links(links: DataFrame) -> DataFrame:

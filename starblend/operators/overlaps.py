@@ -101,12 +101,13 @@ class Overlaps:
             narrowed._crowded = mark_wanted(self._crowded.drop("wanted"), "member", members)
         return narrowed
 
-    def sums(self, terms: Mapping[str, Column] | None = None) -> DataFrame:
+    def sums(self, terms: Mapping[str, Column] | None = None, only: Column | None = None) -> DataFrame:
         """Every pair that shares at least `min_common` groups, with `n_common` and the sums of `terms`.
 
-        Terms are expressions of `x` and `y`; by default they are those that similarities need.
+        Terms are expressions of `x` and `y`; by default they are those that similarities need. `only` is a condition
+        on them that is the same in all of a pair's groups, and drops the other pairs before they are shuffled.
         """
-        sums = sum_up(self._paired_up(), terms)
+        sums = sum_up(self._paired_up() if only is None else self._paired_up().where(only), terms)
         if self._most_held:
             hopeful = materialize(sums.where(F.col("n_common") + self._most_held >= self._min_common), "overlaps")
             parts = hopeful.unionByName(sum_up(self._held_back(hopeful.select("a", "b")), terms))
