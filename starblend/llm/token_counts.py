@@ -92,10 +92,10 @@ def count_tokens(
         encoder = Encoder(vocabulary)
         for batch in batches:
             texts, counts = batch["text"], np.zeros((3, len(batch)), np.int64)
-            is_long = pc.and_(pc.greater(pc.utf8_length(texts), chunk_chars), vocabulary.restartable)
-            packed = encoder.packed_ids(pc.if_else(is_long, None, texts))
-            counts[0], counts[1] = [len(ids) // vocabulary.id_type.itemsize for ids in packed], 1
-            for row in pc.indices_nonzero(is_long).to_pylist():
+            is_long = (pc.utf8_length(texts).to_numpy() > chunk_chars) & vocabulary.restartable
+            packed = encoder.packed_ids(texts.filter(~is_long))
+            counts[0, ~is_long], counts[1] = [len(ids) // vocabulary.id_type.itemsize for ids in packed], 1
+            for row in np.flatnonzero(is_long):
                 counts[:, row] = spliced_count(vocabulary, texts[row].as_py(), chunk_chars, overlap_chars)
             columns = dict(zip(("n_tokens", "n_chunks", "n_widenings"), counts))
             yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], **columns})
