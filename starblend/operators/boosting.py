@@ -21,10 +21,10 @@ from starblend.sources.scratch import materialize
 
 # Bins are cut between the cells of a logarithmic histogram, in which values that differ by under 0.4% may share a cell.
 CELLS_PER_LOG_UNIT = 256
-# The number of training tasks is the root of the number of rows over this: 8 for 100,000 rows, 800 for a billion.
-ROOT_ROWS_PER_TASK = 40
-# Until a checkpoint, every task carries the trees since the last one, which costs more than writing the scores.
-TREES_PER_CHECKPOINT = 1
+# The training tasks number the root of the row count over this: 10 for a million rows, 1,000 for ten billion.
+ROOT_ROWS_PER_TASK = 100
+# Until a checkpoint, every task carries the trees since the last one, which soon costs more than writing the scores.
+TREES_PER_CHECKPOINT = 3
 
 
 @dataclass(frozen=True)
