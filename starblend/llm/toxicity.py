@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import zstandard
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.llm.documents import clean_text
@@ -178,17 +178,21 @@ def train_toxicity(
     """
     labelled = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = labelled.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
-    order = F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")
-    toxic = verdicts.where("toxic").orderBy(*order).limit(sample_rows // 4)
-    ordinary = verdicts.where("NOT toxic").orderBy(*order).limit(sample_rows - sample_rows // 4)
+    draw = F.xxhash64(F.lit(seed), "doc_id").alias("draw")
+    toxic = verdicts.where("toxic").orderBy(draw).limit(sample_rows // 4)
+    ordinary = verdicts.where("NOT toxic").orderBy(draw).limit(sample_rows - sample_rows // 4)
     texts = docs.select("doc_id", clean_text().alias("text")).join(F.broadcast(toxic.union(ordinary)), "doc_id")
+    size = F.octet_length("text")
     with temporary_tables(docs.sparkSession) as store:
-        drawn = store(texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text")))
-        size = F.octet_length("text")
-        used = F.sum(size).over(Window.partitionBy("toxic").orderBy(*order))
-        fitting = drawn.where(size <= sample_bytes // 16).select("doc_id", "toxic", used.alias("used"))
-        within = fitting.where(F.col("used") <= F.when(F.col("toxic"), 0.25).otherwise(0.75) * sample_bytes)
-        sample = drawn.join(F.broadcast(within.select("doc_id")), "doc_id").toArrow().sort_by("doc_id")
+        one_each = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+        drawn = store(one_each.where(size <= sample_bytes // 16))
+        left, last_draws = {True: sample_bytes // 4, False: sample_bytes - sample_bytes // 4}, {}
+        for hashed, label, n_bytes in sorted(drawn.select(draw, "toxic", size).collect()):
+            left[label] -= n_bytes
+            if left[label] >= 0:
+                last_draws[label] = hashed
+        last_draw = F.when(F.col("toxic"), last_draws.get(True)).otherwise(last_draws.get(False))
+        sample = drawn.where(draw <= last_draw).toArrow().sort_by("doc_id")
     return fit_sample(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool))
 
 
