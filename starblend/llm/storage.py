@@ -1,17 +1,16 @@
 """Binary files that tasks write and read themselves, on any shared file system that Arrow reaches.
 
-A file is written under a hidden name and then renamed after its content. A repeated task therefore either writes
-the same file again or leaves the earlier one alone, and nobody sees half a file. Which files count is recorded in a
-table that Spark commits.
+Every attempt of a task writes hidden files under names of its own, and reports them in its rows. Once Spark has
+committed those rows, just the files that they name are made visible. What a lost attempt wrote stays hidden.
 """
 
 import uuid
 
 import pyarrow as pa
-import xxhash
-from pyarrow.fs import FileSystem
-from pyspark.sql import SparkSession
+from pyarrow.fs import FileSystem, FileType
+from pyspark.sql import DataFrame, SparkSession
 
+from starblend.llm.workers import Batches, map_batches
 from starblend.sources import files
 
 
@@ -30,24 +29,37 @@ def open_file(folder_uri: str, name: str) -> pa.NativeFile:
 
 
 class PendingFile:
-    """A file in the making. `size` is the number of bytes written so far."""
+    """A hidden file that will be published as `name`. `size` is the number of bytes written so far."""
 
-    def __init__(self, folder_uri: str):
-        self._file_system, self._folder = FileSystem.from_uri(folder_uri)
-        self._hidden = f"{self._folder}/.pending-{uuid.uuid4().hex}"
-        self._stream = self._file_system.open_output_stream(self._hidden, compression=None, buffer_size=1 << 20)
-        self._digest = xxhash.xxh3_64()
-        self.size = 0
+    def __init__(self, folder_uri: str, stem: str, suffix: str):
+        file_system, folder = FileSystem.from_uri(folder_uri)
+        self.name, self.size = f"{stem}-{uuid.uuid4().hex}{suffix}", 0
+        self._stream = file_system.open_output_stream(_hidden(folder, self.name), compression=None, buffer_size=1 << 20)
 
     def write(self, data: bytes) -> None:
         """Append bytes."""
-        self._stream.write(data)
-        self._digest.update(data)
-        self.size += len(data)
+        self.size += self._stream.write(data)
 
-    def publish(self, stem: str, suffix: str) -> str:
-        """Close the file, make it visible and return its name."""
+    def __enter__(self) -> "PendingFile":
+        return self
+
+    def __exit__(self, *exception) -> None:
         self._stream.close()
-        name = f"{stem}-{self._digest.hexdigest()}{suffix}"
-        self._file_system.move(self._hidden, f"{self._folder}/{name}")
-        return name
+
+
+def _hidden(folder: str, name: str) -> str:
+    return f"{folder}/.{name}.pending"
+
+
+def publish(written: DataFrame, folder_uri: str) -> None:
+    """Make the files in the column `file` of a stored table visible. Doing it twice does no harm."""
+
+    def reveal(batches: Batches) -> Batches:
+        file_system, folder = FileSystem.from_uri(folder_uri)
+        for batch in batches:
+            for name in batch["file"].to_pylist():
+                if file_system.get_file_info(f"{folder}/{name}").type == FileType.NotFound:
+                    file_system.move(_hidden(folder, name), f"{folder}/{name}")
+            yield batch
+
+    map_batches(written.select("file").distinct(), reveal, "file string").write.format("noop").mode("append").save()

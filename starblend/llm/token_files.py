@@ -16,7 +16,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 from functools import partial
-from itertools import count
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starblend.llm.documents import clean_text
-from starblend.llm.storage import PendingFile, new_folder, open_file
+from starblend.llm.storage import PendingFile, new_folder, open_file, publish
 from starblend.llm.texts import offsets_of
 from starblend.llm.tokenizing import Encoder, load_vocabulary, share_tokenizer
 from starblend.llm.workers import Batches, map_batches
@@ -103,17 +103,15 @@ def _write_partition(
     folder_uri: str, rank_of: np.ndarray, id_type: np.dtype, file_bytes: int, batches: Batches
 ) -> Batches:
     frames, part = (_frame(batch, rank_of, id_type) for batch in batches), TaskContext.get().partitionId()
-    for number in count():
-        file, n_tokens = None, 0
-        for frame, n_frame_tokens in frames:
-            file, n_tokens = file or PendingFile(folder_uri), n_tokens + n_frame_tokens
-            file.write(frame)
-            if file.size >= file_bytes:
-                break
-        if file is None:
-            return
-        name = file.publish(f"tokens-{part:06d}-{number:04d}", ".svb")
-        yield pa.record_batch({"part": [part], "number": [number], "file": [name], "n_tokens": [n_tokens]})
+    for number, first in enumerate(frames):
+        with PendingFile(folder_uri, f"tokens-{part:06d}-{number:04d}", ".svb") as file:
+            n_tokens = 0
+            for frame, n_frame_tokens in chain([first], frames):
+                file.write(frame)
+                n_tokens += n_frame_tokens
+                if file.size >= file_bytes:
+                    break
+        yield pa.record_batch({"part": [part], "number": [number], "file": [file.name], "n_tokens": [n_tokens]})
 
 
 def write_token_files(
@@ -147,6 +145,7 @@ def write_token_files(
         order = F.col("doc_id"), F.xxhash64("ids")
         ordered = tokenized.repartitionByRange(*order).sortWithinPartitions(*order)
         written = store(map_batches(ordered, write, "part long, number long, file string, n_tokens long"))
+        publish(written, folder_uri)
         summed = running_totals(written, [], ["part", "number"], [F.shiftright("part", 8)], {"end": F.col("n_tokens")})
         manifest = summed.select("file", (F.col("end") - F.col("n_tokens")).alias("start"), "n_tokens")
         manifest.write.parquet(f"{folder}/manifest")

@@ -15,6 +15,7 @@ import zlib
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
 from functools import partial
+from itertools import chain, islice
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -23,18 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from starblend.llm.storage import PendingFile, new_folder, open_file
+from starblend.llm.storage import PendingFile, new_folder, open_file, publish
 from starblend.llm.workers import Batches, map_batches
 from starblend.operators.joins import look_up
 from starblend.session import shuffle_partitions
 from starblend.sources import files
-from starblend.sources.scratch import materialize, temporary_tables
+from starblend.sources.scratch import materialize, temporary_tables, write_and_read
 
 NO_URL = "about:invalid"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 GZIP_LEVEL = 3
-# A file's index rows wait in memory until it has its name.
-MAX_RECORDS_PER_FILE = 200_000
+INDEX_BATCH_ROWS = 10_000
 # The selected records of this much of a file are read by one task.
 SPAN_BYTES = 64 << 20
 
@@ -129,24 +129,24 @@ def _parse_record(member: bytes) -> dict:
     }
 
 
-def _write_partition(batches: Batches, folder_uri: str, date: str, file_bytes: int) -> Batches:
-    file, entries = None, []
+def _write_records(batches: Batches, folder_uri: str, date: str, file_bytes: int) -> Iterator[tuple]:
+    """Fill one file after the other, and yield each record's index row."""
+    pages = (page for batch in batches for page in batch.to_pylist())
+    for first in pages:
+        with PendingFile(folder_uri, f"pages-{TaskContext.get().partitionId():06d}", ".warc.gz") as file:
+            for page in chain([first], pages):
+                digest, offset = base64.b32encode(bytes.fromhex(page["sha1"])).decode(), file.size
+                file.write(_format_record(page, digest, date))
+                record_type = "revisit" if page["original"] else "response"
+                yield file.name, offset, file.size - offset, page["page_id"], page["url"], record_type, digest
+                if file.size >= file_bytes:
+                    break
 
-    def finish() -> pa.RecordBatch:
-        name = file.publish(f"pages-{TaskContext.get().partitionId():06d}", ".warc.gz")
-        return pa.record_batch([[name] * len(entries), *map(list, zip(*entries))], schema=INDEX)
 
-    for page in (page for batch in batches for page in batch.to_pylist()):
-        digest = base64.b32encode(bytes.fromhex(page["sha1"])).decode()
-        file, record = file or PendingFile(folder_uri), _format_record(page, digest, date)
-        record_type = "revisit" if page["original"] else "response"
-        entries.append((file.size, len(record), page["page_id"], page["url"], record_type, digest))
-        file.write(record)
-        if file.size >= file_bytes or len(entries) >= MAX_RECORDS_PER_FILE:
-            yield finish()
-            file, entries = None, []
-    if file:
-        yield finish()
+def _write_partition(batches: Batches, **settings) -> Batches:
+    entries = _write_records(batches, **settings)
+    while rows := list(islice(entries, INDEX_BATCH_ROWS)):
+        yield pa.record_batch(list(zip(*rows)), schema=INDEX)
 
 
 def write_warc(
@@ -165,8 +165,9 @@ def write_warc(
     broadcast their digests, and then a very frequent one is salted.
     """
     spark = pages.sparkSession
+    folder_uri = new_folder(spark, folder)
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    write = partial(_write_partition, folder_uri=new_folder(spark, folder), date=date, file_bytes=file_bytes)
+    write = partial(_write_partition, folder_uri=folder_uri, date=date, file_bytes=file_bytes)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
     digested = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload).withColumns(
         # SHA-1 collisions can be made on purpose, so equal payloads must agree in a second hash too.
@@ -179,7 +180,9 @@ def write_warc(
         linked = look_up(digested, repeated, ["sha1", "check"])
         revisits = F.col("original").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
         kept = {"original": F.when(revisits, F.col("original")), "payload": F.when(~revisits, F.col("payload"))}
-        map_batches(linked.withColumns(kept), write, from_arrow_schema(INDEX)).write.parquet(f"{folder}/index")
+        entries = map_batches(linked.withColumns(kept), write, from_arrow_schema(INDEX))
+        publish(write_and_read(entries, f"{folder}/pending-index", "error"), folder_uri)
+    files.rename(spark, f"{folder}/pending-index", f"{folder}/index")
     return read_index(spark, folder)
 
 

@@ -17,12 +17,12 @@ from tokenizers import Tokenizer
 
 from starblend.llm import queries
 from starblend.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
-from starblend.llm.storage import PendingFile
+from starblend.llm.storage import PendingFile, publish
 from starblend.llm.token_counts import count_tokens, spliced_count
 from starblend.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
 from starblend.llm.tokenizing import Encoder, load_vocabulary
 from tests.llm.corpus import documents_of, prose, rows_of, tricky_texts
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, frame, tuples
 
 many_examples = settings(max_examples=250, deadline=None, derandomize=True, database=None)
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -147,11 +147,11 @@ def test_a_damaged_file_fails_the_read(spark, written, damage):
         read_token_files(spark, str(written[0])).collect()
 
 
-def test_a_repeated_task_never_changes_a_published_file(tmp_path):
-    def attempt(content):
-        file = PendingFile(tmp_path.as_uri())
-        file.write(content)
-        return file.publish("part", ".bin")
-
-    assert attempt(b"same") == attempt(b"same") != attempt(b"other")
-    assert sorted(path.read_bytes() for path in tmp_path.iterdir()) == [b"other", b"same"]
+def test_only_the_committed_attempt_of_a_task_is_published(spark, tmp_path):
+    for content in (b"lost", b"committed"):
+        with PendingFile(tmp_path.as_uri(), "part", ".bin") as file:
+            file.write(content)
+    assert not list(tmp_path.glob("*.bin"))
+    for _ in range(2):
+        publish(frame(spark, [(file.name,)] * 2, "file string"), tmp_path.as_uri())
+    assert [path.read_bytes() for path in tmp_path.glob("*.bin")] == [b"committed"]
