@@ -17,16 +17,16 @@ def archive_with_dying_tasks(folder):
     settings = {"spark.master": "local[2,2]", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
     spark = build_session(settings={**settings, "spark.sql.shuffle.partitions": "2"})
 
-    def die_once_files_exist(batches):
-        for batch in batches:
-            if TaskContext.get().attemptNumber() == 0 and any(name.endswith(".gz") for name in os.listdir(folder)):
+    def die_halfway_once(batches):
+        for number, batch in enumerate(batches):
+            if TaskContext.get().attemptNumber() == 0 and number == 20:
                 os.makedirs(f"{folder}-died", exist_ok=True)
                 raise RuntimeError("this task fails on purpose")
             yield batch
 
     columns = "id AS page_id", "'http://example.org/' AS url", "repeat(md5(string(id)), 500) AS html"
     pages = spark.range(0, N_PAGES, 1, 2).selectExpr(*columns)
-    index = write_warc(pages.mapInArrow(die_once_files_exist, pages.schema), folder, file_bytes=20_000)
+    index = write_warc(pages.mapInArrow(die_halfway_once, pages.schema), folder, file_bytes=20_000)
     found = sorted(row.page_id for row in read_records(index, folder).select("page_id").collect())
     return found, {row.file for row in index.collect()}
 
