@@ -17,6 +17,7 @@ from starblend.sources.scratch import materialize
 from starblend.sources.tables import Feeds
 
 BYTE_ORDER_MARK = "\ufeff"
+QUARANTINE_MARKER = "_QUARANTINE"
 
 # `monotonically_increasing_id` starts each task's rows at a multiple of this.
 _IDS_PER_TASK = 1 << 33
@@ -64,8 +65,9 @@ class Delivery:
         parsed = side_by_side(spark, (partial(_read_feed, spark, feed, path) for feed, path in paths.items()))
         delivery = cls({feed.name: lines for feed, lines in zip(paths, parsed)})
         if quarantine:
-            files.check_replaceable(spark, quarantine)
+            files.check_replaceable(spark, quarantine, QUARANTINE_MARKER)
             delivery.rejected().write.mode("overwrite").parquet(quarantine)
+            files.write_text(spark, f"{quarantine}/{QUARANTINE_MARKER}", "")
         if strict and (first := delivery.rejected().orderBy("feed", "line_no").first()):
             raise RejectedLineError(first.feed, first.line_no, first.reason)
         return delivery

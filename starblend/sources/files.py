@@ -61,10 +61,15 @@ def mark_finished(spark: SparkSession, folder: str) -> None:
         write_text(spark, f"{folder}/{SUCCESS_MARKER}", "")
 
 
-def check_replaceable(spark: SparkSession, folder: str, own_names: Sequence[str] = ()) -> None:
-    """Raise unless the path is free or holds only an earlier output, so that a mistyped path wipes nothing."""
-    for name in list_names(spark, folder):
-        if not name.startswith(("part-", "_")) and name not in own_names:
+def check_replaceable(spark: SparkSession, folder: str, own_file: str) -> None:
+    """Raise unless the path holds no data or only an earlier output, so that a mistyped path wipes nothing.
+
+    Any Spark table consists of part files, so they count as an earlier output only beside its `own_file`.
+    """
+    names = list_names(spark, folder)
+    expected = (SUCCESS_MARKER, "_temporary", *(("part-", own_file) if own_file in names else ()))
+    for name in names:
+        if not name.startswith(expected):
             raise FileExistsError(f"{folder} holds {name}, so it isn't an earlier output that may be replaced")
 
 
@@ -101,11 +106,16 @@ def write_json(spark: SparkSession, path: str, content: dict) -> None:
     write_text(spark, path, json.dumps(content, indent=1))
 
 
-def read_json(spark: SparkSession, path: str) -> dict:
-    """Read a document written by `write_json`."""
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """Read a small file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+        return bytes(stream.readAllBytes())
+
+
+def read_json(spark: SparkSession, path: str) -> dict:
+    """Read a document written by `write_json`."""
+    return json.loads(read_bytes(spark, path))
 
 
 class Workspace:

@@ -57,7 +57,7 @@ def write_predictions(
         with files.Workspace.beside(spark, path) as workspace:
             files.replace_file(spark, _write_whole(lines, f"{workspace.path}/parts"), path)
     else:
-        files.check_replaceable(spark, path, [_HEADER_FILE])
+        files.check_replaceable(spark, path, _HEADER_FILE)
         _write_parts(lines, path)
 
 

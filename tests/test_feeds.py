@@ -113,6 +113,13 @@ def test_a_rerun_replaces_the_quarantine(spark, tmp_path):
     assert tuples(spark.read.parquet(quarantine)) == [("ratings", 2, "malformed", "second")]
 
 
+def test_a_feed_of_part_files_is_not_taken_for_an_earlier_quarantine(spark, tmp_path):
+    (tmp_path / "part-00000.csv").write_text("user_id,business_id,stars\nu,b,4\n")
+    with pytest.raises(FileExistsError):
+        Delivery.read(spark, {RATINGS: str(tmp_path)}, quarantine=str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["part-00000.csv"]
+
+
 def test_fields_can_have_other_names_in_the_file(spark, tmp_path):
     path = tmp_path / "people.json"
     path.write_text('{"user_id": "u", "average_stars": 4, "review_count": 2, "joined": "2020-1-2"}\n')

@@ -63,6 +63,9 @@ def test_parts_replace_an_earlier_output_but_no_other_folder(spark, tmp_path):
     assert tuples(read_predictions(spark, str(tmp_path / "out")).select("line_no", "user_id")) == [(2, "later")]
     with pytest.raises(FileExistsError):
         write_predictions(rows, str(tmp_path), single_file=False)
+    rows.write.parquet(str(tmp_path / "table"))
+    with pytest.raises(FileExistsError):
+        write_predictions(rows, str(tmp_path / "table"), single_file=False)
 
 
 def test_parts_are_joined_by_the_file_system_where_it_can(spark, tmp_path):
