@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
@@ -131,20 +131,30 @@ class NeighborIndex:
         are used whole, which makes their values exact. Only similarities to the sampled businesses are computed.
         """
         n, place = F.col("n_history"), F.col("place")
-        lengths = materialize(self.history.groupBy(*self._user_key).agg(F.count("*").alias("n_history")), "lengths")
-        history = look_up(self.history, lengths, self._user_key, "inner")
-        order = ["stars", "other_mean", "neighbor_id"]
-        placed = balanced_totals(history.where(n > sample_size), self._user_key, order, {"place": F.lit(1)})
-        sample = placed.where((place * sample_size + F.floor(n / 2)) % n < sample_size).drop("place")
-        bounded = materialize(history.where(n <= sample_size).unionByName(sample).drop("n_history"), "sampled-history")
-        scored = replace(self, history=bounded, short_history=self.longest_history, sampled=True).predict(pairs)
-        return look_up(scored, lengths, self._user_key, skewed_like=pairs).select(
+        in_sample = (place * sample_size + F.floor(n / 2)) % n < sample_size
+        sample = self._sorted_histories(pairs).where(in_sample).drop("n_history", "place")
+        scored = replace(self, history=sample, short_history=self.longest_history, sampled=True).predict(pairs)
+        return look_up(scored, self._lengths(self.history), self._user_key, skewed_like=pairs).select(
             *pairs.columns,
             F.coalesce(n, F.lit(0)).alias("n_history"),
             "cf_prediction",
             F.round(F.col("n_neighbors") * F.greatest(F.lit(1.0), n / sample_size)).cast("bigint").alias("n_neighbors"),
         )
 
+    def _lengths(self, history: DataFrame) -> DataFrame:
+        return history.groupBy(*self._user_key).agg(F.count("*").alias("n_history"))
+
+    def _sorted_histories(self, pairs: DataFrame) -> DataFrame:
+        """Add `n_history` and each rating's `place` by stars and business mean. Only short histories share a window."""
+        user, order = Window.partitionBy(*self._user_key), ["stars", "other_mean", "neighbor_id"]
+        numbers = {"place": F.row_number().over(user.orderBy(*order)), "n_history": F.count("*").over(user)}
+        short = self._histories(pairs).withColumns(numbers)
+        if self.longest_history <= self.short_history:
+            return short
+        long = balanced_totals(self._histories(pairs, long=True), self._user_key, order, {"place": F.lit(1)})
+        lengths = self._lengths(self._histories(pairs, long=True))
+        return short.unionByName(look_up(long, lengths, self._user_key, "inner", self.history))
+
     @property
     def _request_key(self) -> list[str]:
         return [*self.scope, *PAIR]

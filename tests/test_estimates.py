@@ -37,11 +37,12 @@ def test_sampled_predictions_are_exact_for_light_users_and_close_for_heavy_ones(
     assert miscounted < 0.25 * sum(exact[row.seq][1] for row in heavy)
 
 
-def test_sample_mirrors_the_history_and_ignores_odd_rows(spark):
+@pytest.mark.parametrize("block", [50, 1_000])
+def test_sample_mirrors_the_history_and_ignores_odd_rows(spark, block):
     history = [("u", f"b{number}", 2.0 if number % 4 else 5.0) for number in range(400)]
     odd = [("u", "b0", 5.0), ("u", "unrated", None), ("u", "b1", float("nan")), ("U", "b2", 2.0)]
     pairs = pairs_of(spark, [("u", "b0"), ("u", "b1"), ("u", "b1"), ("u", "unrated"), ("", "b0")])
-    estimates = NeighborIndex.build(ratings_of(spark, history + odd)).estimate(pairs, sample_size=20)
+    estimates = NeighborIndex.build(ratings_of(spark, history + odd), block=block).estimate(pairs, sample_size=20)
     expected = [(400, 5.0, 100), (400, 2.0, 300), (400, 2.0, 300), (400, 1105 / 401, 0), (0, 2.75, 0)]
     assert_same_rows(estimates.drop(*pairs.columns), expected)
 
