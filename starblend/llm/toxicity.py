@@ -2,8 +2,9 @@
 
 Only a few words of a toxic text are toxic, so dictionaries of whatever is frequent in each class differ mostly by
 chance. Two things remove that noise. Each dictionary is trained to hold only what is typical of its class and rare in
-the other. And before compression each word is respelled as an eight-byte code, so that a match is a whole word and
-never a common syllable.
+the other. And before compression each word is respelled as eight-byte codes, one for itself and one for each of its
+stems, so that a match is a word or the start of one and never a syllable within. The stems let a dictionary match
+inflections and compounds that the labelled texts never showed.
 
 Every window of a text is compressed with both dictionaries, and the difference in length is its gain. Two
 thresholds are calibrated on texts that the dictionaries haven't seen: the gain per word that separates toxic from
@@ -27,11 +28,16 @@ from starblend.llm.texts import ODD_MULTIPLIER, SpanHasher, Words, blocks
 from starblend.llm.workers import map_column
 from starblend.sources.scratch import temporary_tables
 
-WINDOW_WORDS = 256
+# A code counts once in a window, so short windows tell a passage full of insults from a stray word.
+WINDOW_WORDS = 64
+# A word's stems are its first so many characters, which needs no knowledge of its language.
+STEM_LENGTHS = (4, 6)
 CALIBRATION_FOLDS = 5
-# A code enters a dictionary if it is this many times as frequent in its class, at this G statistic (p = 0.0001).
+# A code enters a dictionary if it is this many times as frequent in its class, at this G statistic (p = 0.0001), and
+# occurs in this many of its texts.
 MIN_LIFT = 4
 MIN_G_STATISTIC = 15
+MIN_TEXTS = 2
 MAX_DICTIONARY_CODES = 16_384
 
 # Zstandard stores a block as it is unless it shrinks by a margin. This padding always provides the margin.
@@ -82,19 +88,22 @@ class _Comparison:
 
     def __call__(self, codes: np.ndarray) -> list[tuple[int, int]]:
         """The gain in bytes and the number of words of each of a text's equally long windows."""
-        windows = np.array_split(codes, ceil(len(codes) / WINDOW_WORDS)) if len(codes) else []
-        # A word's repeats refer to its first use under either dictionary, so they would add nothing but noise.
-        return [(self._gain(pd.unique(window).tobytes() + _PADDING), len(window)) for window in windows]
+        count = ceil(len(codes) / WINDOW_WORDS)
+        windows = (codes[len(codes) * at // count : len(codes) * (at + 1) // count] for at in range(count))
+        return [(self._gain(window), len(window)) for window in windows]
 
-    def _gain(self, window: bytes) -> int:
-        return len(self._ordinary.compress(window)) - len(self._toxic.compress(window))
+    def _gain(self, window: np.ndarray) -> int:
+        # A code's repeats refer to its first use under either dictionary, so they would add nothing but noise.
+        spelled = b"".join(dict.fromkeys(window.ravel().view("V8").tolist())) + _PADDING
+        return len(self._ordinary.compress(spelled)) - len(self._toxic.compress(spelled))
 
 
 def _respelled(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text's row with the codes of its words. A long text comes in several parts."""
+    """Each text's row with a line of codes per word: its own, then its stems'. A long text comes in several parts."""
     for rows, parts in blocks(texts):
         words = Words.of(parts)
-        codes = SpanHasher(words.folded)(words.starts, words.ends)
+        ends = np.column_stack([words.ends, *(np.minimum(words.starts + n, words.ends) for n in STEM_LENGTHS)])
+        codes = SpanHasher(words.folded)(words.starts[:, None], ends)
         yield from zip(rows, np.split(codes, words.offsets[1:-1]))
 
 
@@ -112,28 +121,36 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _original_codes(texts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per text, its distinct codes outside passages of earlier texts, and whether most of it is new.
+    """Per text, the codes of its distinct words outside passages of earlier texts, and whether most of it is new.
 
     Without this, every word of a text that was copied a few times would look typical of its class.
     """
-    contexts = np.concatenate([codes * ODD_MULTIPLIER + np.pad(codes[:-1], (1, 0)) for codes in texts])
+    contexts = np.concatenate([codes[:, 0] * ODD_MULTIPLIER + np.pad(codes[:-1, 0], (1, 0)) for codes in texts])
     is_new = np.split(~pd.Index(contexts).duplicated(), np.cumsum([len(codes) for codes in texts])[:-1])
-    distinct = [pd.unique(codes[new]) for codes, new in zip(texts, is_new)]
+    distinct = [_codes_of_distinct_words(codes[new]) for codes, new in zip(texts, is_new)]
     return distinct, np.array([new.mean() > 0.25 for new in is_new])
 
 
-def _train_dictionaries(codes: np.ndarray, in_toxic: np.ndarray, in_ordinary: np.ndarray) -> Dictionaries:
-    """From the number of texts of each class that hold each code."""
+def _codes_of_distinct_words(codes: np.ndarray) -> np.ndarray:
+    """Each word's code once, and each stem's once for every word that has it."""
+    words = codes[np.unique(codes[:, 0], return_index=True)[1]]
+    stems = words[:, 1:]
+    return np.concatenate([words[:, 0], stems[stems != words[:, :1]]])
 
-    def typical(own: np.ndarray, other: np.ndarray) -> bytes:
-        lifted = np.flatnonzero(own * other.sum() > MIN_LIFT * other * own.sum())
+
+def _train_dictionaries(codes: np.ndarray, n_words: np.ndarray, n_texts: np.ndarray) -> Dictionaries:
+    """From the numbers of distinct words and of texts with each code: a row for ordinary texts and one for toxic."""
+
+    def typical(label: int) -> bytes:
+        own, other = n_words[label], n_words[1 - label]
+        lifted = np.flatnonzero((own * other.sum() > MIN_LIFT * other * own.sum()) & (n_texts[label] >= MIN_TEXTS))
         share, own, other = own.sum() / max(own.sum() + other.sum(), 1), own[lifted], other[lifted]
         expected = (own + other) * share, (own + other) * (1 - share)
         statistic = 2 * (own * np.log(own / expected[0]) + other * np.log(other.clip(1) / expected[1]))
         best = np.argsort(statistic, kind="stable")[-MAX_DICTIONARY_CODES:]
         return codes[lifted[best[statistic[best] >= MIN_G_STATISTIC]]].tobytes()
 
-    return Dictionaries(typical(in_toxic, in_ordinary), typical(in_ordinary, in_toxic))
+    return Dictionaries(toxic=typical(1), ordinary=typical(0))
 
 
 def _calibrate(windows: Sequence[list], toxic: np.ndarray) -> tuple[float, float, float]:
@@ -158,9 +175,13 @@ def fit_sample(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         return ToxicityModel()
     distinct, is_original = _original_codes(respelled)
     folds = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % CALIBRATION_FOLDS
-    places, codes = pd.factorize(np.concatenate(distinct))
-    places += np.repeat((2 * folds + ~toxic) * len(codes), [len(own) for own in distinct])
-    counts = np.bincount(places, minlength=2 * CALIBRATION_FOLDS * len(codes)).reshape(CALIBRATION_FOLDS, 2, -1)
+    codes = np.sort(pd.unique(np.concatenate(distinct)))
+    counts = np.zeros((CALIBRATION_FOLDS, 2, 2, len(codes)), np.int32)
+    for fold, label, own in zip(folds, toxic.astype(int), distinct):
+        found, n_words = np.unique(own, return_counts=True)
+        places = np.searchsorted(codes, found)
+        counts[fold, 0, label, places] += n_words
+        counts[fold, 1, label, places] += 1
     totals = counts.sum(axis=0)
     unseen = [_Comparison(_train_dictionaries(codes, *(totals - own))) for own in counts]
     windows = [unseen[folds[text]](respelled[text]) for text in np.flatnonzero(is_original)]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from starblend.llm import queries, toxicity
 from starblend.llm.language import identify_language, keep_languages, train_language_model
+from starblend.llm.texts import SpanHasher, Words
 from starblend.llm.toxicity import fit_sample, train_toxicity
 from tests.llm.corpus import INSULTS, LONG_TEXT, documents_of, insulting, odd_tables, prose, rows_of, write_corpus
 from tests.support import assert_same_rows, frame, tuples
@@ -38,12 +39,32 @@ def test_toxicity_of_odd_rows(spark, request, folder):
     assert_same_rows(scored.select("doc_id", "held_out", "predicted", F.col("score").between(0, 1)), expected)
 
 
+def codes_in(dictionary):
+    return sorted(np.frombuffer(dictionary, np.uint64))
+
+
+def word_codes(*spelled):
+    words = Words.of([word.encode() for word in spelled])
+    return sorted(SpanHasher(words.folded)(words.starts, words.ends))
+
+
+def test_unseen_inflections_of_an_insult_are_found_but_not_its_letters_inside_other_words():
+    texts = [*(insulting(n, 60) for n in range(40)), *(prose(n, 60) for n in range(100, 300))]
+    model = fit_sample(pa.array(texts), np.arange(len(texts)) < 40)
+    # These insults are made up for the test.
+    inflected = f"numbskulls {prose(1, 25)} dimwitted {prose(2, 25)} numbskullery dimwits"
+    inside = f"benumbskulled {prose(1, 25)} undimwitted {prose(2, 25)} loaf"
+    scores = model.scores(pa.array([inflected, inside])).to_pylist()
+    assert scores[0] > 0.5 > scores[1]
+
+
 def test_a_toxic_passage_counts_in_a_long_text_and_copies_teach_nothing():
     copied = prose("copied", 80, "de")
     texts = [*(insulting(n, 60) for n in range(30)), *(f"{copied} oaf {n}" for n in range(30))]
     texts += [f"{prose(n, 60)} kindly" for n in range(100, 300)]
     model = fit_sample(pa.array(texts), np.arange(len(texts)) < 60)
-    assert len(model.dictionaries.toxic) == 8 * len(INSULTS) and len(model.dictionaries.ordinary) == 8
+    assert codes_in(model.dictionaries.toxic) == word_codes(*INSULTS, "numb", "numbsk", "dimw")
+    assert codes_in(model.dictionaries.ordinary) == word_codes("kindly", "kind")
     asked = [f"{LONG_TEXT} {insulting(7, 200)}", "OAF! Dimwit, numbskull.", LONG_TEXT, copied, None, "", "?!"]
     scores = model.scores(pa.array(asked)).to_pylist()
     assert min(scores[:2]) > 0.5 > max(scores[2:]) and scores[-3:] == [0, 0, 0]
