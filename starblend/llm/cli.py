@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from starblend.llm import queries
+from starblend.llm.neighbors import VectorIndex
 from starblend.llm.sharding import write_shards
 from starblend.llm.token_files import write_token_files
 from starblend.llm.warc import read_index, read_pages, write_warc
@@ -47,6 +48,18 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> None:
     read_pages(read_index(spark, args.archive).where(args.where), args.archive).write.parquet(args.output)
 
 
+def index(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Index embeddings for any number of later searches."""
+    VectorIndex.build(spark.read.parquet(args.embeddings)).save(args.output)
+
+
+def search(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Find each query's nearest embeddings in a stored index."""
+    found = VectorIndex.load(spark, args.index).search(spark.read.parquet(args.queries), args.count, args.recall)
+    found.neighbors.write.parquet(args.output)
+    print(f"measured recall {found.recall:.3f} with {found.n_probes} probes")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="python -m starblend.llm", description=__doc__)
     commands = parser.add_subparsers(required=True)
@@ -67,6 +80,11 @@ def _parser() -> argparse.ArgumentParser:
     sharding.add_argument("--seed", type=int, default=0)
     command(archive, "pages")
     command(extract, "archive").add_argument("--where", default="true", help="SQL over the index's columns")
+    command(index, "embeddings")
+    searching = command(search, "queries")
+    searching.add_argument("--index", required=True, help="the output of the index command")
+    searching.add_argument("--count", type=int, default=queries.N_NEIGHBORS, help="the neighbors per query")
+    searching.add_argument("--recall", type=float, default=0.95, help="the share of the true neighbors to find")
     return parser
 
 

@@ -8,22 +8,26 @@ vectors need few, and vectors without structure many.
 A partition's rows and its queries are both cut into tiles of bounded size, so a crowded partition is many tasks.
 """
 
+import io
 from dataclasses import dataclass
 from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.llm.routing import BLOCK_CELLS, Router, fit_router, places_in_group
-from starblend.llm.texts import offsets_of
+from starblend.llm.routing import BLOCK_CELLS, Router, fit_classifiers, places_in_group, undivided
+from starblend.llm.storage import new_folder
 from starblend.llm.workers import Batches, map_batches, map_column
 from starblend.operators.ordering import top_k
 from starblend.session import shuffle_partitions
+from starblend.sources import files
 from starblend.sources.scratch import materialize, temporary_tables
 
 MIN_SAMPLE_ROWS_PER_PARTITION = 32
+# The bound on the broadcast router: about 128 MB, such as 21,800 partitions of vectors with 768 components.
+MAX_ROUTER_CELLS = 1 << 24
 TILE_BYTES = 16 << 20
 
 _FOUND = "query_id long, vec_id long, partition int, score double"
@@ -84,15 +88,68 @@ def _best(found: DataFrame, k: int) -> DataFrame:
     return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
 
+def _lot(purpose: str, seed: int) -> list[Column]:
+    """A seeded order of the vectors, whose start is a sample."""
+    return [F.xxhash64(F.lit(purpose), F.lit(seed), "vec_id"), F.col("vec_id")]
+
+
 def _draw(vectors: DataFrame, n_rows: int, purpose: str, seed: int) -> pa.Table:
     """A seeded sample of at most `n_rows` stored vectors. Only ids are sorted."""
-    ids = vectors.select("vec_id").orderBy(F.xxhash64(F.lit(purpose), F.lit(seed), "vec_id"), "vec_id").limit(n_rows)
+    ids = vectors.select("vec_id").orderBy(*_lot(purpose, seed)).limit(n_rows)
     return vectors.join(F.broadcast(ids), "vec_id").select("vec_id", "embedding").toArrow().sort_by("vec_id")
 
 
 def _count_by_partition(rows: DataFrame, n_partitions: int) -> np.ndarray:
-    counts = dict(rows.groupBy("partition").count().collect())
-    return np.array([counts.get(partition, 0) for partition in range(n_partitions)])
+    counted, counts = rows.groupBy("partition").count().toArrow(), np.zeros(n_partitions, np.int64)
+    counts[counted["partition"].to_numpy()] = counted["count"].to_numpy()
+    return counts
+
+
+def _placed(vectors: DataFrame, router: Router) -> DataFrame:
+    """Add each vector's `partition`."""
+    shared = vectors.sparkSession.sparkContext.broadcast(router)
+
+    def place(batch: pa.Array) -> pa.Array:
+        return pa.array(shared.value.place(_matrix(batch, shared.value.width)), pa.int32())
+
+    return vectors.withColumn("partition", map_column(F.col("embedding"), place, "int"))
+
+
+def _fit_regions(
+    vectors: DataFrame, placed_ids: DataFrame, n_parts: np.ndarray, width: int, sample_rows: int, seed: int
+) -> list[np.ndarray]:
+    """Each region's classifiers into its `n_parts`, fitted by a task on at most `sample_rows` of its vectors."""
+    classifiers, divided = [undivided(width)] * len(n_parts), np.flatnonzero(n_parts > 1).tolist()
+
+    def fit(sample: pa.Table) -> pa.Table:
+        region = sample["partition"][0].as_py()
+        fitted = fit_classifiers(_matrix(sample.sort_by("vec_id")["embedding"], width), n_parts[region], seed)
+        return pa.table({"region": [region], "weights": [fitted.tobytes()]})
+
+    if divided:
+        members = placed_ids.where(F.col("partition").isin(divided))
+        samples = vectors.join(top_k(members, ["partition"], _lot("divide", seed), sample_rows), "vec_id")
+        for region, weights in samples.groupBy("partition").applyInArrow(fit, "region long, weights binary").collect():
+            classifiers[region] = np.frombuffer(weights, np.float32).reshape(2, width + 1, -1)
+    return classifiers
+
+
+def _fit_router(vectors: DataFrame, sample_rows: int, seed: int) -> Router:
+    """Learn regions from one sample, and cut each into as many partitions as its share of all rows is worth."""
+    n_rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
+    wanted = min(ceil(sqrt(n_rows) / 2), MAX_ROUTER_CELLS // (width + 1))
+    sample = _matrix(_draw(vectors, sample_rows, "fit", seed)["embedding"], width)
+    n_regions = max(1, min(wanted, len(sample) // MIN_SAMPLE_ROWS_PER_PARTITION))
+    regions = fit_classifiers(sample, n_regions, seed)
+    with temporary_tables(vectors.sparkSession) as store:
+        placed_ids = store(_placed(vectors, Router.of(regions, [undivided(width)] * n_regions)).drop("embedding"))
+        sizes = _count_by_partition(placed_ids, n_regions)
+        supported = np.minimum(sizes, sample_rows) // MIN_SAMPLE_ROWS_PER_PARTITION
+        n_parts = np.minimum(np.rint(sizes / max(n_rows, 1) * wanted).astype(int), supported)
+        # Thinning a region to about twice its sample keeps it from being sorted whole by one task.
+        share = F.lit(2 * sample_rows / sizes.clip(1))[F.col("partition")]
+        thinned = placed_ids.where(_lot("divide", seed)[0] / 2.0**64 + 0.5 <= share)
+        return Router.of(regions, _fit_regions(vectors, thinned, n_parts, width, sample_rows, seed))
 
 
 @dataclass(frozen=True)
@@ -114,27 +171,35 @@ class VectorIndex:
 
     @classmethod
     def build(cls, embeddings: DataFrame, sample_rows: int = 16_384, seed: int = 0) -> "VectorIndex":
-        """Index all `usable_vectors`, with a router fitted on at most `sample_rows` of them.
+        """Index all `usable_vectors`. Each of the router's classifiers is fitted on at most `sample_rows` of them.
 
-        The number of partitions grows with the root of the number of rows, as far as the sample supports it. Shorter
-        vectors count as padded with zeros.
+        The number of partitions grows with the root of the number of rows, up to the square of what one sample supports
+        and within `MAX_ROUTER_CELLS`. Shorter vectors count as padded with zeros.
         """
         with temporary_tables(embeddings.sparkSession) as store:
             vectors = store(usable_vectors(embeddings))
-            n_rows, width = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("embedding")), F.lit(1))).first()
-            sample = _matrix(_draw(vectors, sample_rows, "fit", seed)["embedding"], width)
-            n_partitions = max(1, min(ceil(sqrt(n_rows) / 2), len(sample) // MIN_SAMPLE_ROWS_PER_PARTITION))
-            router = fit_router(sample, n_partitions, seed)
+            router = _fit_router(vectors, sample_rows, seed)
+            rows = materialize(_placed(vectors, router), "vectors")
+        return cls(rows, router, _count_by_partition(rows, router.n_partitions))
+
+    def save(self, folder: str) -> None:
+        """Store the index in a new folder. The router is written last, so a half-written index can't be loaded."""
+        spark, arrays = self.rows.sparkSession, io.BytesIO()
+        new_folder(spark, folder)
+        self.rows.write.parquet(f"{folder}/rows")
+        np.savez(arrays, sizes=self.sizes, **vars(self.router))
+        files.write_bytes(spark, f"{folder}/router.npz", arrays.getvalue())
 
-            def place(batch: pa.Array) -> pa.Array:
-                return pa.array(router.logits(_matrix(batch, width)).argmax(axis=1), pa.int32())
-
-            rows = materialize(vectors.withColumn("partition", map_column(F.col("embedding"), place, "int")), "vectors")
-        return cls(rows, router, _count_by_partition(rows, n_partitions))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        """Read an index stored by `save`."""
+        arrays = dict(np.load(io.BytesIO(files.read_bytes(spark, f"{folder}/router.npz"))))
+        sizes = arrays.pop("sizes")
+        return cls(spark.read.parquet(f"{folder}/rows"), Router(**arrays), sizes)
 
     def exact_search(self, queries: pa.Table, k: int) -> DataFrame:
         """The true neighbors of a few queries, from one scan of all rows."""
-        shared, width = self.rows.sparkSession.sparkContext.broadcast(queries), len(self.router.weights)
+        shared, width = self.rows.sparkSession.sparkContext.broadcast(queries), self.router.width
 
         def scan(batches: Batches) -> Batches:
             for batch in batches:
@@ -143,13 +208,16 @@ class VectorIndex:
         return _best(map_batches(self.rows, scan, _FOUND), k)
 
     def recall_by_probes(self, queries: pa.Table, k: int) -> np.ndarray:
-        """For a few queries sorted by id: the share of their true neighbors in their first 1, 2, ... partitions."""
+        """For a few queries: the share of their true neighbors in their first 1, 2, ... partitions."""
         truth = self.exact_search(queries, k).select("query_id", "partition").toArrow()
         if not len(truth):
             return np.ones(len(self.sizes))
-        turns = np.argsort(self.router.ranking(_matrix(queries["embedding"], len(self.router.weights))), axis=1)
-        askers = np.searchsorted(queries["vec_id"].to_numpy(), truth["query_id"].to_numpy())
-        found_by_turn = np.bincount(turns[askers, truth["partition"].to_numpy()], minlength=len(self.sizes))
+        askers, homes = truth["query_id"].to_numpy(), truth["partition"].to_numpy()
+        rankings = self.router.rankings(_matrix(queries["embedding"], self.router.width))
+        found_by_turn = sum(
+            np.bincount(homes[askers == query_id], minlength=len(self.sizes))[ranking]
+            for query_id, ranking in zip(queries["vec_id"].to_numpy(), rankings)
+        )
         return found_by_turn.cumsum() / len(truth)
 
     def search(
@@ -172,29 +240,31 @@ class VectorIndex:
 
     def _route(self, n_probes: int, k: int) -> Column:
         """A query's first `n_probes` partitions, and further ones until they hold `k` rows besides its own."""
-        router, sizes = self.router, self.sizes
+        shared = self.rows.sparkSession.sparkContext.broadcast((self.router, self.sizes))
 
         def route(batch: pa.Array) -> pa.Array:
-            ranking = router.ranking(_matrix(batch, len(router.weights)))
-            held = sizes[ranking]
-            probed = ((np.arange(len(sizes)) < n_probes) | (held.cumsum(axis=1) - held <= k)) & (held > 0)
-            return pa.ListArray.from_arrays(offsets_of(probed.sum(axis=1)), ranking[probed].astype(np.int32))
+            (router, sizes), probed = shared.value, []
+            for ranking in router.rankings(_matrix(batch, router.width)):
+                first = ranking[: max(n_probes, np.searchsorted(sizes[ranking].cumsum(), k, side="right") + 1)]
+                probed.append(first[sizes[first] > 0].astype(np.int32))
+            return pa.array(probed, pa.list_(pa.int32()))
 
         return map_column(F.col("embedding"), route, "array<int>")
 
     def _compare(self, probes: DataFrame, k: int) -> DataFrame:
-        """Within each partition, meet every tile of queries with every tile of rows."""
-        width, tasks = len(self.router.weights), shuffle_partitions(probes.sparkSession)
+        """Within each probed partition, meet every tile of queries with every tile of rows. Other rows stay put."""
+        spark, width = probes.sparkSession, self.router.width
         tile_rows = max(1, TILE_BYTES // (8 * max(width, 4 * k)))
         counts = {"query_tile": _count_by_partition(probes, len(self.sizes)), "row_tile": self.sizes}
-        n_tiles = {
-            tile: F.lit((sizes // tile_rows + 1).astype(np.int32))[F.col("partition")] for tile, sizes in counts.items()
-        }
+        probed = np.flatnonzero(counts["query_tile"]).astype(np.int32)
+        n_tiles = {tile: sizes[probed] // tile_rows + 1 for tile, sizes in counts.items()}
+        # One short row per partition, of which the router has a bounded number.
+        plan = F.broadcast(spark.createDataFrame(pa.table({"partition": probed, **n_tiles})))
 
         def tiled(side: DataFrame, own: str, other: str):
-            side = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), n_tiles[own]).cast("int"))
-            side = side.withColumn(other, F.explode(F.sequence(F.lit(0), n_tiles[other] - 1)))
-            return side.repartition(tasks, "partition", *counts).groupBy("partition", *counts)
+            side = side.join(plan, "partition").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
+            side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            return side.repartition(shuffle_partitions(spark), "partition", *counts).groupBy("partition", *counts)
 
         met = tiled(probes, "query_tile", "row_tile").cogroup(tiled(self.rows, "row_tile", "query_tile"))
         return met.applyInArrow(lambda queries, rows: _nearest(queries, rows, width, k), _FOUND)

@@ -1,14 +1,21 @@
 """Learned partitions of a vector space (Dong, Indyk, Razenshteyn and Wagner, ICLR 2020).
 
-The neighbor graph of a bounded sample is cut into balanced parts with few edges between them. A softmax classifier then
-learns, for any vector, how likely each part is to hold its neighbors.
+The neighbor graph of a bounded sample is cut into balanced parts with few edges between them. One softmax classifier
+learns these parts, and *places* rows. A second learns which parts then hold a vector's largest inner products, and
+*routes* queries. The two differ where lengths do, since long vectors answer queries far from their own direction.
+
+One sample supports only a few hundred parts. So these are *regions*, each of which can be cut again in the same way
+from a sample of its own. A partition's probability is that of its region times its own within the region.
 """
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from math import ceil, floor
 
 import numpy as np
 
+from starblend.llm.texts import offsets_of
+
 GRAPH_NEIGHBORS = 10
 # A part may be this much larger or smaller than the average.
 IMBALANCE = 0.1
@@ -17,6 +24,8 @@ TRAINING_STEPS = 150
 # The most inner products that are held at once.
 BLOCK_CELLS = 1 << 21
 
+_PLACING, _ROUTING = 0, 1
+
 
 def directions(vectors: np.ndarray) -> np.ndarray:
     """Non-zero vectors scaled to length 1."""
@@ -24,20 +33,55 @@ def directions(vectors: np.ndarray) -> np.ndarray:
     return (scaled / np.linalg.norm(scaled, axis=1, keepdims=True)).astype(np.float32)
 
 
-@dataclass(frozen=True)
-class Router:
-    """A linear classifier of directions into partitions."""
-
-    weights: np.ndarray
-    biases: np.ndarray
+def _with_bias(points: np.ndarray) -> np.ndarray:
+    return np.column_stack([points, np.ones(len(points), np.float32)])
 
-    def logits(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, a score per partition that rises with its probability."""
-        return directions(vectors) @ self.weights + self.biases
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
+@dataclass(frozen=True)
+class Router:
+    """Linear classifiers of directions: into regions, and per region into its partitions.
+
+    Each array stacks the weights for placing and for routing, with a column per class that ends in its bias. `offsets`
+    divide the columns of `partitions` among the regions.
+    """
+
+    regions: np.ndarray
+    partitions: np.ndarray
+    offsets: np.ndarray
+
+    @classmethod
+    def of(cls, regions: np.ndarray, within: Sequence[np.ndarray]) -> "Router":
+        """From the classifiers into regions and those within each."""
+        return cls(regions, np.dstack(within), offsets_of([weights.shape[2] for weights in within]))
+
+    @property
+    def width(self) -> int:
+        """The number of components of a vector."""
+        return self.regions.shape[1] - 1
+
+    @property
+    def n_partitions(self) -> int:
+        """The number of partitions in all regions."""
+        return int(self.offsets[-1])
+
+    def place(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, the most probable partition of its most probable region."""
+        points = _with_bias(directions(vectors))
+        regions = (points @ self.regions[_PLACING]).argmax(axis=1)
+        placed = self.offsets[regions]
+        for region in np.unique(regions):
+            members, (first, end) = regions == region, self.offsets[region : region + 2]
+            placed[members] += (points[members] @ self.partitions[_PLACING, :, first:end]).argmax(axis=1)
+        return placed
+
+    def rankings(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
         """For each vector, all partitions from the most to the least probable."""
-        return np.argsort(-self.logits(vectors), axis=1, kind="stable")
+        firsts, counts, step = self.offsets[:-1], np.diff(self.offsets), max(1, BLOCK_CELLS // self.n_partitions)
+        for start in range(0, len(vectors), step):
+            points = _with_bias(directions(vectors[start : start + step]))
+            within = points @ self.partitions[_ROUTING]
+            by_region = points @ self.regions[_ROUTING] - np.logaddexp.reduceat(within, firsts, axis=1)
+            yield from np.argsort(-(within + np.repeat(by_region, counts, axis=1)), axis=1, kind="stable")
 
 
 def neighbor_graph(points: np.ndarray, k: int) -> np.ndarray:
@@ -95,9 +139,11 @@ def partition_graph(points: np.ndarray, graph: np.ndarray, n_parts: int, seed: i
     return parts
 
 
-def _fit_softmax(points: np.ndarray, targets: np.ndarray) -> Router:
-    """Minimize the cross-entropy by gradient descent with momentum, preconditioned by the points' second moments."""
-    design = np.column_stack([points, np.ones(len(points), np.float32)])
+def _fit_softmax(points: np.ndarray, labels: np.ndarray, n_parts: int) -> np.ndarray:
+    """Learn each point's row of labels by gradient descent with momentum, preconditioned by the second moments."""
+    votes = _votes(np.repeat(np.arange(len(points)), labels.shape[1]), labels.ravel(), len(points), n_parts)
+    targets = (votes / labels.shape[1]).astype(np.float32)
+    design = _with_bias(points)
     moments = design.T @ design + np.eye(design.shape[1], dtype=np.float32) * len(design) * 1e-4
     whitened = np.linalg.solve(moments, design.T)
     weights = np.zeros((design.shape[1], targets.shape[1]), np.float32)
@@ -107,16 +153,22 @@ def _fit_softmax(points: np.ndarray, targets: np.ndarray) -> Router:
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         velocity = 0.9 * velocity + 2 * (whitened @ (targets - odds / odds.sum(axis=1, keepdims=True)))
         weights += velocity
-    return Router(weights[:-1], weights[-1])
+    return weights
+
+
+def undivided(width: int) -> np.ndarray:
+    """The classifiers with a single class."""
+    return np.zeros((2, width + 1, 1), np.float32)
 
 
-def fit_router(sample: np.ndarray, n_parts: int, seed: int) -> Router:
-    """Partition the sample's graph, and learn from each point the parts of itself and its neighbors."""
+def fit_classifiers(sample: np.ndarray, n_parts: int, seed: int) -> np.ndarray:
+    """Partition the graph of the sample's directions, and learn the weights for placing and for routing."""
     if n_parts == 1:
-        return Router(np.zeros((sample.shape[1], 1), np.float32), np.zeros(1, np.float32))
-    points = directions(sample)
-    graph = neighbor_graph(points, min(GRAPH_NEIGHBORS, len(points) - 1))
+        return undivided(sample.shape[1])
+    points, k = directions(sample), min(GRAPH_NEIGHBORS, len(sample) - 1)
+    graph = neighbor_graph(points, k)
     parts = partition_graph(points, graph, n_parts, seed)
-    around = np.column_stack([parts, parts[graph]])
-    votes = _votes(np.repeat(np.arange(len(points)), around.shape[1]), around.ravel(), len(points), n_parts)
-    return _fit_softmax(points, (votes / around.shape[1]).astype(np.float32))
+    placing = _fit_softmax(points, np.column_stack([parts, parts[graph]]), n_parts)
+    placed = (_with_bias(points) @ placing).argmax(axis=1)
+    answers = neighbor_graph((sample / np.abs(sample).max()).astype(np.float32), k)
+    return np.stack([placing, _fit_softmax(points, placed[answers], n_parts)])

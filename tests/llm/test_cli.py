@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from starblend.llm.cli import main
-from starblend.llm.queries import BYTE_TOKENIZER, tokenizer_file
+from starblend.llm.queries import BYTE_TOKENIZER, nearest_neighbors, tokenizer_file
 from starblend.llm.token_files import read_token_files
 from tests.llm.corpus import rows_of
 from tests.support import assert_same_rows
@@ -34,6 +34,17 @@ def test_shards_replace_no_earlier_output(spark, tiny_dir, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/shards").groupBy("shard").count(), [(n, 50) for n in range(4)])
 
 
+def test_a_stored_index_answers_like_a_fresh_one_and_is_never_replaced(spark, sample_dir, tmp_path):
+    embeddings = f"{sample_dir}/embeddings.parquet"
+    spark.read.parquet(embeddings).where("vec_id % 20 = 0").write.parquet(f"{tmp_path}/queries")
+    main(["index", embeddings, f"{tmp_path}/index"])
+    with pytest.raises(FileExistsError):
+        main(["index", embeddings, f"{tmp_path}/index"])
+    main(["search", f"{tmp_path}/queries", f"{tmp_path}/found", "--index", f"{tmp_path}/index"])
+    expected = nearest_neighbors(spark, sample_dir).drop("measured_recall")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/found"), expected)
+
+
 def test_the_pipeline_keeps_most_of_the_sample(spark, tiny_dir, tmp_path):
     corpus_pipeline.main([tiny_dir, f"{tmp_path}/ids"])
     assert 140 < spark.read.parquet(f"{tmp_path}/ids").where("lossless").count() < 190

@@ -10,7 +10,7 @@ import pytest
 
 from starblend.llm import neighbors, queries
 from starblend.llm.neighbors import VectorIndex
-from starblend.llm.routing import directions, neighbor_graph, partition_graph
+from starblend.llm.routing import Router, directions, neighbor_graph, partition_graph, undivided
 from tests.llm.corpus import SCHEMAS, rows_of
 from tests.support import frame, tuples
 
@@ -67,6 +67,35 @@ def test_a_third_are_one_vector_and_lengths_differ(spark, monkeypatch):
     assert recall_of(search(spark, vectors, recall=1.0)[1].neighbors, vectors) == 1
 
 
+def test_regions_are_cut_again_where_one_sample_supports_too_few_partitions(spark):
+    vectors = dict(enumerate(clustered(3_000).tolist()))
+    rows = frame(spark, list(vectors.items()), SCHEMAS["embeddings"])
+    index = VectorIndex.build(rows, sample_rows=256)
+    assert index.router.regions.shape[2] == 8 and len(index.sizes) >= 24
+    assert index.sizes.sum() == 3_000 and index.sizes.max() < 3_000 / 12
+    assert VectorIndex.build(rows.repartition(5), sample_rows=256).sizes.tolist() == index.sizes.tolist()
+    found = index.search(rows.where("vec_id % 20 = 0"), 20)
+    assert found.n_probes <= len(index.sizes) / 5
+    assert 0.95 <= recall_of(found.neighbors, vectors) == pytest.approx(found.recall)
+
+
+def test_queries_are_routed_to_the_long_vectors_that_answer_them(spark):
+    points = clustered(3_000)
+    points[points[:, 0] > 1] *= 5
+    vectors = dict(enumerate(points.tolist()))
+    index, found = search(spark, vectors)
+    assert found.n_probes <= len(index.sizes) / 7 and recall_of(found.neighbors, vectors) >= 0.95
+
+
+def test_a_partition_ranks_by_its_region_times_its_share_of_it():
+    def classifier(*probabilities):
+        return np.array([[np.zeros(len(probabilities)), np.log(probabilities)]] * 2, "f4")
+
+    router = Router.of(classifier(0.7, 0.3), [classifier(0.1, 0.4, 0.5) + [[0], [9]], undivided(1)])
+    assert [ranking.tolist() for ranking in router.rankings(np.ones((1, 1)))] == [[2, 3, 1, 0]]
+    assert router.place(np.ones((1, 1))).tolist() == [2]
+
+
 def test_a_lone_vector_has_no_neighbor(spark):
     assert search(spark, {0: [1.0]})[1].neighbors.isEmpty()
 
