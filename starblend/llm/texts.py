@@ -23,10 +23,10 @@ _ALL_BITS = (1 << 64) - 1
 Splitter = Callable[[bytes], Iterable[bytes]]
 
 
-def cut_before(text: bytes, pattern: re.Pattern = WORD_END) -> Iterator[bytes]:
-    """Cut a text where the pattern matches. All parts but the last fill a block."""
+def cut_before(text: bytes, pattern: re.Pattern = WORD_END, part_bytes: int | None = None) -> Iterator[bytes]:
+    """Cut a text where the pattern matches. All parts but the last have `part_bytes` or more, by default a block."""
     start = 0
-    while found := pattern.search(text, start + BLOCK_BYTES):
+    while found := pattern.search(text, start + (part_bytes or BLOCK_BYTES)):
         yield text[start : found.start()]
         start = found.start()
     yield text[start:]

@@ -11,19 +11,30 @@ neighbors are spliced at a position in their overlap that is provably stable:
 * Both chunks have the same ids and offsets from there to the last boundary that the left one can vouch for.
 
 Where there is no such position, as inside a very long word, the overlap is doubled until there is.
+
+A document of many megabytes would hold up its task. It is first cut into sections, between characters that the
+pre-tokenizer never joins, and the sections are dealt over all tasks, spliced there and summed.
 """
 
 from bisect import bisect_left
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starblend.llm.documents import clean_text
-from starblend.llm.tokenizing import Encoder, Vocabulary, load_vocabulary, share_tokenizer
+from starblend.llm.texts import cut_before
+from starblend.llm.tokenizing import STABLE_CUT, Encoder, Vocabulary, load_vocabulary, share_tokenizer
 from starblend.llm.workers import Batches, map_batches
+from starblend.session import shuffle_partitions
+from starblend.sources.scratch import materialize
+
+_OWNER = ("row", "doc_id", "n_bytes")
+_COUNTS = ("n_tokens", "n_chunks", "n_widenings")
 
 
 class _Chunk:
@@ -74,32 +85,64 @@ def spliced_count(vocabulary: Vocabulary, text: str, chunk_chars: int, overlap_c
     return n_tokens + len(left.ids) - first_token, n_chunks, n_widenings
 
 
+def _count_or_cut(shared: Broadcast, splicing: tuple[int, int], section_bytes: int, batches: Batches) -> Batches:
+    """A row with the counts of each text, or for one longer than a section a row per `section` that is yet to count."""
+    vocabulary = load_vocabulary(shared.value)
+    encoder = Encoder(vocabulary)
+    for batch in batches:
+        is_huge = (batch["n_bytes"].to_numpy() > section_bytes) & vocabulary.restartable
+        for row in np.flatnonzero(is_huge):
+            owner = batch.drop_columns("text").slice(row, 1)
+            for section in cut_before(batch["text"][row].as_buffer().to_pybytes(), STABLE_CUT, section_bytes):
+                yield _with_counts(owner, np.zeros((3, 1), np.int64)).append_column("section", pa.array([section]))
+        whole = batch.filter(~is_huge)
+        texts, counts = whole["text"], np.zeros((3, len(whole)), np.int64)
+        is_long = (pc.utf8_length(texts).to_numpy() > splicing[0]) & vocabulary.restartable
+        packed = encoder.packed_ids(texts.filter(~is_long))
+        counts[0, ~is_long], counts[1] = [len(ids) // vocabulary.id_type.itemsize for ids in packed], 1
+        for row in np.flatnonzero(is_long):
+            counts[:, row] = spliced_count(vocabulary, texts[row].as_py(), *splicing)
+        counted = _with_counts(whole.drop_columns("text"), counts)
+        yield counted.append_column("section", pa.nulls(len(whole), pa.binary()))
+
+
+def _count_sections(shared: Broadcast, splicing: tuple[int, int], batches: Batches) -> Batches:
+    for batch in batches:
+        vocabulary = load_vocabulary(shared.value)
+        counts = [spliced_count(vocabulary, section.as_py().decode(), *splicing) for section in batch["section"]]
+        yield _with_counts(batch.drop_columns("section"), np.array(counts).T)
+
+
+def _with_counts(owners: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*owners.columns, *counts], names=[*owners.column_names, *_COUNTS])
+
+
 def count_tokens(
-    docs: DataFrame, tokenizer_path: str, chunk_chars: int = 16_384, overlap_chars: int = 128
+    docs: DataFrame,
+    tokenizer_path: str,
+    chunk_chars: int = 16_384,
+    overlap_chars: int = 128,
+    section_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, `n_tokens`, and the `n_chunks` and `n_widenings` that counting took.
 
     The count is the library's for the whole text, without added special tokens; their strings in a text count as
     one token each. A null text counts as empty, and a repeated row is returned each time. A text that fits one chunk
-    has no seam and is encoded without offsets, as are all if the tokenizer allows no proof. Nothing is shuffled.
+    has no seam and is encoded without offsets, as are all if the tokenizer allows no proof. The documents are read
+    once, and only those of over `section_bytes` are shuffled.
     """
-    if not 0 < overlap_chars < chunk_chars:
-        raise ValueError("the overlap must be positive and shorter than a chunk")
-    shared = share_tokenizer(docs.sparkSession, tokenizer_path)
-
-    def count(batches: Batches) -> Batches:
-        vocabulary = load_vocabulary(shared.value)
-        encoder = Encoder(vocabulary)
-        for batch in batches:
-            texts, counts = batch["text"], np.zeros((3, len(batch)), np.int64)
-            is_long = (pc.utf8_length(texts).to_numpy() > chunk_chars) & vocabulary.restartable
-            packed = encoder.packed_ids(texts.filter(~is_long))
-            counts[0, ~is_long], counts[1] = [len(ids) // vocabulary.id_type.itemsize for ids in packed], 1
-            for row in np.flatnonzero(is_long):
-                counts[:, row] = spliced_count(vocabulary, texts[row].as_py(), chunk_chars, overlap_chars)
-            columns = dict(zip(("n_tokens", "n_chunks", "n_widenings"), counts))
-            yield pa.record_batch({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], **columns})
-
+    if not 0 < overlap_chars < chunk_chars or section_bytes < 1:
+        raise ValueError("the overlap must be positive and shorter than a chunk, and a section must not be empty")
+    spark, splicing = docs.sparkSession, (chunk_chars, overlap_chars)
+    shared, schema = share_tokenizer(spark, tokenizer_path), ", ".join(f"{name} long" for name in _OWNER + _COUNTS)
     texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
-    sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
-    return map_batches(sized, count, "doc_id long, n_bytes long, n_tokens long, n_chunks long, n_widenings long")
+    # The number tells repeated rows apart. It can't change later, because all of a row's sections are stored with it.
+    number, size = F.monotonically_increasing_id().alias("row"), F.octet_length("text").cast("long").alias("n_bytes")
+    scan = partial(_count_or_cut, shared, splicing, section_bytes)
+    scanned = map_batches(texts.select(number, "doc_id", size, "text"), scan, f"{schema}, section binary")
+    scanned = materialize(scanned, "token-counts")
+    sections = scanned.where(F.col("section").isNotNull()).select(*_OWNER, "section")
+    dealt = sections.repartition(shuffle_partitions(spark))
+    counted = map_batches(dealt, partial(_count_sections, shared, splicing), schema)
+    summed = counted.groupBy(*_OWNER).agg(*(F.sum(name).alias(name) for name in _COUNTS))
+    return scanned.where(F.col("n_chunks") > 0).drop("section").unionByName(summed).drop("row")

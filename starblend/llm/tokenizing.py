@@ -42,7 +42,7 @@ _LOCAL_NORMALIZERS = (
 )
 # Where a very long text is cut into parts: before a gap next to a visible character, and before the comma or full stop
 # after a Latin letter or an ideograph.
-_CUT = re.compile(
+STABLE_CUT = re.compile(
     rb"(?<=[!-~])[ \n]|[ \n](?=[!-~\xc3-\xe0\xe4-\xf4])|(?<=[A-Za-z])[.,]|(?<=[\xe5-\xe9]..)(%s)" % "，|。".encode()
 )
 # Punctuation that ends a word, short of the signs that special tokens are usually made of.
@@ -146,7 +146,7 @@ class Encoder:
     def packed_ids(self, texts: pa.Array) -> list[bytes]:
         """Each text's ids as an array of the vocabulary's `id_type`. Null counts as empty."""
         restartable, found = self._vocabulary.restartable, [[] for _ in range(len(texts))]
-        cutting = (partial(cut_before, pattern=_CUT), LOOKUP_BYTES) if restartable else (lambda text: [text],)
+        cutting = (partial(cut_before, pattern=STABLE_CUT), LOOKUP_BYTES) if restartable else (lambda text: [text],)
         for rows, parts in blocks(texts, *cutting):
             for row, ids in zip(rows, self._by_pieces(parts) if restartable else map(self._by_library, parts)):
                 found[row].append(ids)

@@ -13,16 +13,18 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from starblend.llm import queries
 from starblend.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from starblend.llm.storage import PendingFile, publish
+from starblend.llm.texts import cut_before
 from starblend.llm.token_counts import count_tokens, spliced_count
 from starblend.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
-from starblend.llm.tokenizing import Encoder, load_vocabulary
-from tests.llm.corpus import documents_of, prose, rows_of, tricky_texts
-from tests.support import assert_same_rows, frame, tuples
+from starblend.llm.tokenizing import STABLE_CUT, Encoder, load_vocabulary
+from tests.llm.corpus import ODD_TEXTS, documents_of, prose, rows_of, tricky_texts
+from tests.support import assert_same_rows, frame, stored_sizes, tuples
 
 many_examples = settings(max_examples=250, deadline=None, derandomize=True, database=None)
 both_tokenizers = pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
@@ -74,12 +76,31 @@ def test_the_overlap_widens_only_where_a_word_spans_it(spark):
     assert plain.n_chunks > 10 and plain.n_widenings == 0 < with_long_word.n_widenings
 
 
+@both_tokenizers
+@many_examples
+@given(text=tricky_texts, size=st.integers(1, 20))
+def test_sections_encode_as_the_whole_text(name, text, size):
+    sections = cut_before(text.encode(), STABLE_CUT, size)
+    assert [token for section in sections for token in ids_of(name, section.decode())] == ids_of(name, text)
+
+
+def test_huge_documents_are_counted_in_sections_and_repeated_rows_kept_apart(spark):
+    huge = prose(3, 6_000)
+    rows = [(1, huge), (1, huge), (None, huge), (1, "short"), *enumerate(ODD_TEXTS, 2)]
+    docs = frame(spark, rows, "doc_id bigint, text string").withColumn("row", F.lit(0))
+    with stored_sizes() as stored:
+        counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER), 60, 16, section_bytes=100)
+    assert sum(dict(stored)["token-counts"]) > 3 * len(huge) / 120
+    expected = [(doc, len((text or "").encode()), len(ids_of(BYTE_TOKENIZER, text))) for doc, text in rows]
+    assert_same_rows(counted.drop("n_chunks", "n_widenings"), expected)
+
+
 def test_a_tokenizer_that_allows_no_proof_gets_whole_texts(spark, tmp_path):
     description = json.loads(library(BYTE_TOKENIZER).to_str())
     description["pre_tokenizer"]["add_prefix_space"] = True
     path, text = tmp_path / "prefixed.json", prose(1, 500).replace(" ", ",")
     path.write_text(json.dumps(description))
-    counted = count_tokens(documents_of(spark, [text]), str(path), chunk_chars=200)
+    counted = count_tokens(documents_of(spark, [text]), str(path), chunk_chars=200, section_bytes=400)
     assert tuples(counted.select("n_tokens", "n_chunks")) == [(len(Tokenizer.from_file(str(path)).encode(text)), 1)]
 
 
