@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starblend.operators.components import connected_components
+from starblend.operators.correlations import Correlations
 from starblend.operators.joins import look_up
 from starblend.operators.ratings import ITEM
-from starblend.operators.similarity import correlated_pairs
 from starblend.sources.scratch import materialize
 
 
 def similar_item_clusters(matrix: DataFrame, min_common: int = 5) -> DataFrame:
     """Each rated business's `cluster_id` (its cluster's first id), `cluster_size` and own `n_links`."""
-    links = materialize(correlated_pairs(matrix, ITEM, min_common).select(ITEM, "neighbor_id"), "links")
+    links = materialize(Correlations.of(matrix, ITEM, min_common).pairs().select(ITEM, "neighbor_id"), "links")
     roots = connected_components(links.where(F.col(ITEM) > F.col("neighbor_id")).toDF("high", "low"))
     labelled = (
         matrix.select(ITEM)

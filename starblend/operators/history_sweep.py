@@ -72,10 +72,14 @@ def sweep_means(requests: DataFrame, history: DataFrame, owner: Sequence[str]) -
     return with_shares(totals.where(is_probe), F.col("box") * F.col("n"), weighted("n"), weighted("stars"))
 
 
-def correct_links(linked: DataFrame, similarity: Column) -> DataFrame:
-    """For ratings whose business is linked to the target: their true share, less what the sweep assumed."""
+def correct_links(linked: DataFrame) -> DataFrame:
+    """For ratings with a `similarity` from common raters: their true share, less what was presumed for them.
+
+    That is the share of their `class_similarity` or, where it is null, what the sweep gave them.
+    """
     mean, (low, center, high) = F.col("other_mean"), _range()
-    actual = (similarity > F.col("threshold")).cast("int")
-    assumed = ((mean > low) & (mean <= high)).cast("int")
-    weight = actual * similarity - assumed * (1 - F.abs(mean - center) / STAR_SPAN)
-    return with_shares(linked.where(similarity.isNotNull()), actual - assumed, weight)
+    similarity, by_class, threshold = F.col("similarity"), F.col("class_similarity"), F.col("threshold")
+    actual = (similarity > threshold).cast("int")
+    presumed = F.coalesce(by_class > threshold, (mean > low) & (mean <= high)).cast("int")
+    weight = actual * similarity - presumed * F.coalesce(by_class, 1 - F.abs(mean - center) / STAR_SPAN)
+    return with_shares(linked, actual - presumed, weight)

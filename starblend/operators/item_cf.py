@@ -7,7 +7,7 @@ Only *links*, pairs of businesses with two or more common raters, need those rat
 other similarity follows from the two means alone and is computed on the fly.
 
 A request of a user with a short history is compared with all of it. For a long history that would pair each of
-the user's requests with each of their ratings, so `history_sweep` takes over. Both ways are exact.
+the user's requests with each of their ratings, so `long_histories` takes over. Both ways are exact.
 """
 
 from collections.abc import Sequence
@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
-from starblend.functions.similarity import NEIGHBOR_THRESHOLD, SIMILARITY_DECIMALS, STAR_SPAN, gap_similarity
-from starblend.operators.history_sweep import NEIGHBOR_SUMS, correct_links, sweep_means, with_shares
-from starblend.operators.joins import fan_out, intersect_lists, look_up, narrow, spread, stack, worth_narrowing
+from starblend.functions.similarity import NEIGHBOR_THRESHOLD, gap_similarity
+from starblend.operators.history_sweep import NEIGHBOR_SUMS, with_shares
+from starblend.operators.joins import look_up, narrow, spread, stack, worth_narrowing
 from starblend.operators.links import MIN_COMMON, Links
+from starblend.operators.long_histories import ClassedHistories, LongHistories
 from starblend.operators.ordering import balanced_totals, rank_within
 from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
 from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, standing_ratings
@@ -87,7 +88,7 @@ class NeighborIndex:
         compared = self._compare_short(short, pairs).withColumn("threshold", each_threshold)
         parts = [with_shares(compared.where(similarity > F.col("threshold")), F.lit(1), similarity)]
         if long is not None:
-            parts += self._sweep(long.withColumn("threshold", each_threshold), pairs)
+            parts += self._long_histories(long, pairs).shares(each_threshold)
         shares = (part.select(*key, *NEIGHBOR_SUMS) for part in parts)
         totals = (
             stack(*shares, requests.withColumn("threshold", each_threshold))
@@ -119,7 +120,7 @@ class NeighborIndex:
         ranked = rank_within(similar(self._compare_short(short, pairs)), key, order)
         if long is None:
             return ranked
-        many = stack(*map(similar, self._compare_long(long, pairs, threshold)))
+        many = stack(*map(similar, self._long_histories(long, pairs).neighbors(threshold)))
         counted = balanced_totals(many, key, order, {"rank": F.lit(1)})
         return ranked.unionByName(counted.withColumn("rank", F.col("rank").cast("int")))
 
@@ -186,10 +187,6 @@ class NeighborIndex:
         marks = materialize(owners.select(*self._user_key, F.lit(True).alias("is_long")), "heavy-users")
         return materialize(look_up(self.history, marks, self._user_key), "marked-history")
 
-    @cached_property
-    def _link_counts(self) -> DataFrame:
-        return _count_links(self.links.stored)
-
     def _histories(self, pairs: DataFrame, long: bool = False) -> DataFrame:
         """The short or the long histories, of the requesting users at least."""
         history = self.history
@@ -221,40 +218,12 @@ class NeighborIndex:
         similarity = F.coalesce(self.links.similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
         return ordered.join(links, ["a", "b"], "left").withColumn("similarity", similarity)
 
-    def _compare_long(self, requests: DataFrame, pairs: DataFrame, threshold: float) -> list[DataFrame]:
-        """The `similarity` of those businesses in a long history that are linked to the target or near its mean."""
-        reach = max(STAR_SPAN * (1 - threshold), 10**-SIMILARITY_DECIMALS)
-        bands = F.array_distinct(F.array(*(F.rint(F.col("target_mean") / reach) + step for step in (-1, 0, 1))))
-        # Adding 0 turns -0.0 into 0.0.
-        history = self._histories(pairs, long=True).withColumn("band", F.rint(F.col("other_mean") / reach) + 0)
-        banded = materialize(requests.withColumn("band", F.explode(bands)), "banded-requests")
-        linked = self._linked(requests, pairs).withColumn("similarity", self.links.similarity)
-        linked = materialize(linked.where(F.col("similarity").isNotNull()), "linked")
-        near = fan_out(banded, history, [*self._user_key, "band"]).join(linked, [*self._request_key, "other"], "anti")
-        return [linked, near.withColumn("similarity", gap_similarity(F.col("target_mean") - F.col("other_mean")))]
-
-    def _linked(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Each request beside the ratings in its long history whose business is linked to the target."""
-        links = self._stored_links(pairs) if self.links.are_sparse else self.links.of(requests)
-        counts = self._link_counts if self.links.are_sparse else _count_links(links)
-        sized = look_up(requests, counts, ["target"], "inner")
-        sized = sized.withColumnsRenamed({"n_ratings": "left_size", "n_links": "right_size"})
-        return intersect_lists(sized, self._histories(pairs, long=True), _both_ways(links))
-
-    def _sweep(self, requests: DataFrame, pairs: DataFrame) -> list[DataFrame]:
-        """The shares of the sums of requests with a long history."""
-        swept = sweep_means(requests, self._histories(pairs, long=True), self._user_key)
-        return [swept, correct_links(self._linked(requests, pairs), self.links.similarity)]
-
-
-def _count_links(links: DataFrame) -> DataFrame:
-    return materialize(_both_ways(links).groupBy("target").agg(F.count("*").alias("n_links")), "link-counts")
-
-
-def _both_ways(links: DataFrame) -> DataFrame:
-    """Each link from either end, `target`, to the `other`."""
-    backward = links.where(F.col("a") != F.col("b")).withColumnsRenamed({"b": "target", "a": "other"})
-    return links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
+    def _long_histories(self, requests: DataFrame, pairs: DataFrame) -> LongHistories:
+        history = self._histories(pairs, long=True)
+        if not self.links.are_sparse:
+            return ClassedHistories(requests, history, self._user_key, self.links)
+        links = replace(self.links.counted, rows=self._stored_links(pairs))
+        return LongHistories(requests, history, self._user_key, links)
 
 
 def _coded_ratings(ratings: DataFrame, targets: DataFrame | None) -> tuple[DataFrame, DataFrame, float | None]:

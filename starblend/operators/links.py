@@ -1,21 +1,50 @@
 """Links: the pairs of businesses with two or more common raters, whose similarity comes from those raters' stars.
 
-While at most one user has a very long history, links are sparse. They are then found once and stored. Two such users
-link every two businesses that both have rated, so from then on only the links that requests need are computed.
+While very long histories hardly overlap, links are sparse: a rating takes part in at most one block of them. They are
+then found once and stored. But two users link every two businesses that both have rated, so where long histories do
+overlap, only the links that requests need are computed, and those that long histories alone make are kept by class.
 """
 
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.similarity import co_rating_similarity
+from starblend.operators.classes import Classes
 from starblend.operators.overlaps import Overlaps, sum_up
+from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
 
 MIN_COMMON = 2
 
 
+@dataclass(frozen=True)
+class LinkTable:
+    """Stored links `a <= b`, the expression of their `similarity`, and each `target`'s number of them, `n_links`."""
+
+    rows: DataFrame
+    similarity: Column
+    counts: DataFrame
+
+    @classmethod
+    def of(cls, rows: DataFrame, similarity: Column) -> "LinkTable":
+        """Count stored links."""
+        counts = _both_ways(rows).groupBy("target").agg(F.count("*").alias("n_links"))
+        return cls(rows, similarity, materialize(counts, "link-counts"))
+
+    @property
+    def both_ways(self) -> DataFrame:
+        """Each link from either end, `target`, to the `other`."""
+        return _both_ways(self.rows)
+
+
+def _both_ways(links: DataFrame) -> DataFrame:
+    backward = links.where(F.col("a") != F.col("b")).withColumnsRenamed({"b": "target", "a": "other"})
+    return links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
+
+
 class Links:
     """Gives tables of `a <= b` with the columns that `similarity` reads."""
 
@@ -24,7 +53,7 @@ class Links:
 
     @property
     def are_sparse(self) -> bool:
-        """Whether all links can be listed at a cost in proportion to the ratings."""
+        """Whether all links can be listed by pairing each rating with at most one block of others."""
         return not self._overlaps.needs_tiles
 
     @property
@@ -37,17 +66,38 @@ class Links:
         """All links, computed on first use."""
         return materialize(self._every_link(self._overlaps), "links")
 
+    @cached_property
+    def counted(self) -> LinkTable:
+        """All links with their number per business."""
+        return LinkTable.of(self.stored, self.similarity)
+
+    @cached_property
+    def classes(self) -> Classes:
+        """The businesses sorted by the stars that the users with the longest histories gave them."""
+        return Classes.of(self._overlaps, self._presence)
+
     def among(self, pairs: DataFrame) -> DataFrame:
         """Those of the stored pairs `a <= b` that are links."""
         return self._summarize(self._overlaps.shared_values_of(pairs.select("a", "b").distinct()))
 
-    def of(self, targets: DataFrame) -> DataFrame:
-        """All links of the businesses in the column `target`."""
+    def of(self, targets: DataFrame) -> list[LinkTable]:
+        """For the businesses in the column `target`: their individual links, and the links of their classes."""
         members = materialize(targets.select(F.col("target").alias("member")).distinct(), "targets")
-        return materialize(self._every_link(self._overlaps.wanting(members)), "links")
+        classes = self.classes.wanting(members)
+
+        def table(pairs: Overlaps | Classes, label: str) -> LinkTable:
+            return LinkTable.of(materialize(self._every_link(pairs), label), self.similarity)
+
+        both = [lambda: table(classes, "links"), lambda: table(classes.between, "class-links")]
+        return side_by_side(targets.sparkSession, both)
+
+    @staticmethod
+    def _presence(value: Column) -> Column:
+        """What decides, apart from who gave it, whether a rating makes a common rater."""
+        return F.lit(True)
 
-    def _every_link(self, overlaps: Overlaps) -> DataFrame:
-        return self._from_sums(overlaps.sums())
+    def _every_link(self, pairs: Overlaps | Classes) -> DataFrame:
+        return self._from_sums(pairs.sums())
 
     def _summarize(self, shared: DataFrame) -> DataFrame:
         return self._from_sums(sum_up(shared).where(F.col("n_common") >= MIN_COMMON))

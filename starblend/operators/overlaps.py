@@ -12,11 +12,12 @@ dealt with exactly, in two ways:
 * What remains of a crowd is cut into tiles of `block` by `block` members, which are spread over all tasks.
 
 Tiles are balanced but quadratic. A caller who knows which pairs it needs asks for just those, and crowds are then only
-probed, however many there are.
+probed, however many there are. One who needs all pairs of many members in several crowds compares `classes` instead.
 """
 
 from collections.abc import Mapping
 from copy import copy
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -63,6 +64,8 @@ class Overlaps:
     `rows` is scanned several times, so it should be a stored table. If it has a boolean `wanted`, the same for
     all rows of a member, only pairs with a wanted member are formed. `with_self` pairs each member with itself
     too. A caller who knows the size of the `largest_group` saves the search for crowds.
+
+    The rows are kept as `uncrowded` and `crowded`, which has each crowd's `size` and is None without any.
     """
 
     def __init__(
@@ -74,9 +77,9 @@ class Overlaps:
         block: int = BLOCK,
         largest_group: int | None = None,
     ):
-        self._min_common, self._with_self, self._block = min_common, with_self, block
-        self._uncrowded = rows = rows if "wanted" in rows.columns else rows.withColumn("wanted", F.lit(True))
-        self._crowded = None
+        self.min_common, self.with_self, self.block = min_common, with_self, block
+        self.uncrowded = rows = rows if "wanted" in rows.columns else rows.withColumn("wanted", F.lit(True))
+        self.crowded = None
         crowds = rows.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > block)
         n_crowds = 0 if largest_group is not None and largest_group <= block else crowds.count()
         self._most_held = min(min_common - 1, n_crowds)
@@ -85,20 +88,23 @@ class Overlaps:
             sized = look_up(rows, materialize(crowds, "crowds"), ["group"])
             largest_first = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
             crowded = sized.where(F.col("size").isNotNull()).withColumn("held", largest_first < min_common)
-            self._crowded = materialize(crowded.drop("size"), "crowded")
-            self._uncrowded = materialize(sized.where(F.col("size").isNull()).drop("size"), "uncrowded")
+            self.crowded = materialize(crowded, "crowded")
+            self.uncrowded = materialize(sized.where(F.col("size").isNull()).drop("size"), "uncrowded")
 
-    @property
+    @cached_property
     def needs_tiles(self) -> bool:
-        """Whether there are too many crowds to hold them all back, so that listing all pairs may be quadratic."""
-        return not self._all_held
+        """Whether more than a block remains of some crowd, so that listing all pairs is quadratic."""
+        if self._all_held:
+            return False
+        remaining = self.crowded.where(~F.col("held")).groupBy("group").count()
+        return not remaining.where(F.col("count") > self.block).isEmpty()
 
     def wanting(self, members: DataFrame) -> "Overlaps":
         """The same rows, of which only those in the stored table of `member` are wanted."""
         narrowed = copy(self)
-        narrowed._uncrowded = mark_wanted(self._uncrowded.drop("wanted"), "member", members)
-        if self._crowded is not None:
-            narrowed._crowded = mark_wanted(self._crowded.drop("wanted"), "member", members)
+        narrowed.uncrowded = mark_wanted(self.uncrowded.drop("wanted"), "member", members)
+        if self.crowded is not None:
+            narrowed.crowded = mark_wanted(self.crowded.drop("wanted"), "member", members)
         return narrowed
 
     def sums(self, terms: Mapping[str, Column] | None = None, only: Column | None = None) -> DataFrame:
@@ -109,10 +115,10 @@ class Overlaps:
         """
         sums = sum_up(self._paired_up() if only is None else self._paired_up().where(only), terms)
         if self._most_held:
-            hopeful = materialize(sums.where(F.col("n_common") + self._most_held >= self._min_common), "overlaps")
+            hopeful = materialize(sums.where(F.col("n_common") + self._most_held >= self.min_common), "overlaps")
             parts = hopeful.unionByName(sum_up(self._held_back(hopeful.select("a", "b")), terms))
             sums = parts.groupBy("a", "b").agg(*(F.sum(name).alias(name) for name in parts.columns[2:]))
-        return sums.where(F.col("n_common") >= self._min_common)
+        return sums.where(F.col("n_common") >= self.min_common)
 
     def shared_values(self) -> DataFrame:
         """A row per shared group, complete for every pair that appears. Pairs below `min_common` may appear."""
@@ -125,24 +131,24 @@ class Overlaps:
         """A row per shared group of just the stored, distinct pairs `a <= b`. Crowds are probed and never paired up."""
         left, right = (
             look_up(rows, pairs.select(end).distinct(), [end], "inner")
-            for end, rows in (("a", _side(self._uncrowded, "a", "x")), ("b", _side(self._uncrowded, "b", "y")))
+            for end, rows in (("a", _side(self.uncrowded, "a", "x")), ("b", _side(self.uncrowded, "b", "y")))
         )
-        met = spread(left, ["group"], like=self._uncrowded).join(right, "group").where(F.col("a") <= F.col("b"))
+        met = spread(left, ["group"], like=self.uncrowded).join(right, "group").where(F.col("a") <= F.col("b"))
         shared = met.join(pairs, ["a", "b"], "left_semi").select(*_SHARED)
-        if self._crowded is None:
+        if self.crowded is None:
             return shared
-        counts = self._crowded.groupBy("member").count()
+        counts = self.crowded.groupBy("member").count()
         sized = pairs.join(counts.toDF("a", "left_size"), "a").join(counts.toDF("b", "right_size"), "b")
-        probed = intersect_lists(sized, _side(self._crowded, "a", "x"), _side(self._crowded, "b", "y"))
+        probed = intersect_lists(sized, _side(self.crowded, "a", "x"), _side(self.crowded, "b", "y"))
         return shared.unionByName(probed.select(*_SHARED))
 
     def _paired_up(self) -> DataFrame:
         """The shared groups that neither member holds back."""
-        shared = self._pair_up(self._uncrowded, self._uncrowded)
+        shared = self._pair_up(self.uncrowded, self.uncrowded)
         if self._all_held:
             return shared
-        rest = self._crowded.where(~F.col("held"))
-        blocks = rest.groupBy("group").agg(F.ceil(F.count("*") / self._block).alias("blocks"))
+        rest = self.crowded.where(~F.col("held"))
+        blocks = rest.groupBy("group").agg(F.ceil(F.count("*") / self.block).alias("blocks"))
         rest = look_up(rest, blocks, ["group"], "inner")
         own, every = F.pmod(F.xxhash64("member"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         tile, tasks = ("tile_row", "tile_column"), shuffle_partitions(rest.sparkSession)
@@ -152,7 +158,7 @@ class Overlaps:
 
     def _pair_up(self, left: DataFrame, right: DataFrame, *tile: str) -> DataFrame:
         a, b, x, y = (F.col(name) for name in _SHARED)
-        in_order = a <= b if self._with_self else a < b
+        in_order = a <= b if self.with_self else a < b
         joined = _side(left.where("wanted"), "a", "x", *tile).join(
             _side(right, "b", "y", "wanted", *tile), ["group", *tile]
         )
@@ -165,9 +171,9 @@ class Overlaps:
 
     def _held_back(self, pairs: DataFrame) -> DataFrame:
         """The shared groups of distinct `pairs` that one member or both held back, each once."""
-        held, rest = self._crowded.where("held"), self._crowded.where(~F.col("held"))
+        held, rest = self.crowded.where("held"), self.crowded.where(~F.col("held"))
         of_a = look_up(pairs, _side(held, "a", "x"), ["a"], "inner")
-        by_a = of_a.join(_side(self._crowded, "b", "y"), ["b", "group"]).select(*_SHARED)
+        by_a = of_a.join(_side(self.crowded, "b", "y"), ["b", "group"]).select(*_SHARED)
         if self._all_held:
             return by_a
         of_b = look_up(pairs, _side(held, "b", "y"), ["b"], "inner")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.similarity import co_rating_similarity, co_rating_terms
+from starblend.operators.classes import Classes
 from starblend.operators.item_cf import NeighborIndex
 from starblend.operators.joins import look_up
 from starblend.operators.links import MIN_COMMON, Links
@@ -34,8 +35,12 @@ class DailyLinks(Links):
     def similarity(self) -> Column:
         return F.array_max(F.filter("changes", lambda change: change["since"] <= F.col(DAY)))["similarity"]
 
-    def _every_link(self, overlaps: Overlaps) -> DataFrame:
-        return self._summarize(overlaps.shared_values())
+    @staticmethod
+    def _presence(value: Column) -> Column:
+        return F.array_min(value["since"])
+
+    def _every_link(self, pairs: Overlaps | Classes) -> DataFrame:
+        return self._summarize(pairs.shared_values())
 
     def _summarize(self, shared: DataFrame) -> DataFrame:
         return _link_changes(shared, self._last_day)
@@ -102,7 +107,7 @@ def _spans(arrivals: DataFrame, last: date) -> DataFrame:
     return (
         winners.withColumn("until", until)
         .groupBy(*PAIR)
-        .agg(F.collect_list(F.struct("since", "until", "stars")).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("since", "until", "stars"))).alias("spans"))
     )
 
 

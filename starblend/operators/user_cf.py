@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starblend.functions.numeric import clamp, weighted_mean
+from starblend.functions.numeric import clamp
 from starblend.functions.similarity import NEIGHBOR_THRESHOLD
-from starblend.operators.joins import intersect_lists, look_up
+from starblend.operators.correlations import Correlations
+from starblend.operators.joins import look_up
 from starblend.operators.overlaps import BLOCK
-from starblend.operators.ratings import ITEM, PAIR, USER, cold_start_fallback, rating_matrix
-from starblend.operators.similarity import correlated_pairs
-from starblend.sources.scratch import materialize
+from starblend.operators.ratings import PAIR, USER, cold_start_fallback, rating_matrix
 
 
 def user_cf_predict(
@@ -21,18 +20,10 @@ def user_cf_predict(
     the cold-start fallback stands in.
     """
     matrix = rating_matrix(ratings)
-    peers = correlated_pairs(matrix, USER, threshold=threshold, wanted=pairs, block=block)
-    peers = materialize(peers.drop("n_common"), "peers")
-    raters = matrix.withColumnRenamed(USER, "neighbor_id")
-    requests = pairs.select(*PAIR).distinct()
-    for lists, key, size in ((peers, USER, "left_size"), (raters, ITEM, "right_size")):
-        requests = look_up(requests, lists.groupBy(key).agg(F.count("*").alias(size)), [key], "inner", pairs)
-    votes = (
-        intersect_lists(requests, peers, raters)
-        .groupBy(*PAIR)
-        .agg(weighted_mean("stars", "similarity").alias("vote"), F.count("*").alias("n_neighbors"))
-    )
-    return look_up(cold_start_fallback(ratings, pairs), votes, PAIR, skewed_like=pairs).select(
+    votes = Correlations.of(matrix, USER, threshold=threshold, wanted=pairs, block=block).votes(pairs, matrix)
+    vote = F.when(F.col("n_neighbors") > 0, F.try_divide("weighted_stars", "weight"))
+    tallied = votes.select(*PAIR, vote.alias("vote"), "n_neighbors")
+    return look_up(cold_start_fallback(ratings, pairs), tallied, PAIR, skewed_like=pairs).select(
         *pairs.columns,
         clamp(F.coalesce("vote", "fallback")).alias("cf_prediction"),
         F.coalesce("n_neighbors", F.lit(0)).alias("n_neighbors"),
