@@ -17,6 +17,8 @@ ITEM = "business_id"
 PAIR = (USER, ITEM)
 # How reports that cover users and businesses alike name the two id columns.
 SIDES = {"user": USER, "business": ITEM}
+# A Spark row holds just under 2 GB.
+MAX_BASKET_BYTES = 2_000_000_000
 
 
 def with_stars(rows: DataFrame) -> DataFrame:
@@ -70,13 +72,34 @@ def default_stars(ratings: DataFrame) -> Column:
     return F.lit(default_rating(ratings).first().default_rating).cast("double")
 
 
-def baskets(ratings: DataFrame, key: str, member: str) -> DataFrame:
+def _oversized(members: DataFrame, key: str, member: str, max_bytes: int) -> DataFrame:
+    """The keys whose members would take more bytes as one array: each padded to eight, and eight for its place."""
+    size = F.ceil(F.octet_length(F.col(member).cast("string")) / 8) * 8 + 8
+    return members.groupBy(key).agg(F.sum(size).alias("n_bytes")).where(F.col("n_bytes") > max_bytes)
+
+
+def _check_baskets_fit(members: DataFrame, key: str, member: str, max_bytes: int) -> None:
+    """Repeats are counted at first, which shuffles no member. They are removed only if some basket then looks too large."""
+    if _oversized(members, key, member, max_bytes).isEmpty():
+        return
+    if largest := _oversized(members.distinct(), key, member, max_bytes).orderBy(F.desc("n_bytes"), key).first():
+        paged = "item_basket_pages" if key == ITEM else "user_basket_pages"
+        raise ValueError(
+            f"the basket of {key} {largest[key]!r} takes {largest.n_bytes:,} bytes, but a row holds {max_bytes:,}; "
+            f"{paged} lists baskets of any size"
+        )
+
+
+def baskets(ratings: DataFrame, key: str, member: str, max_bytes: int = MAX_BASKET_BYTES) -> DataFrame:
     """Per `key`, the sorted distinct `members` and their number, `size`.
 
     Members are made distinct and sorted in slices of about equal size, so the task that emits a basket only
-    strings sorted slices together. A basket is still one value; `basket_pages` has no such bound on its size.
+    strings sorted slices together. A basket is still one value and is never cut. If one would exceed `max_bytes`, this
+    raises before any is built; `basket_pages` has no such bound.
     """
-    ranged = in_ranges(with_stars(ratings).select(key, member), [key, member])
+    members = with_stars(ratings).select(key, member)
+    _check_baskets_fit(members, key, member, max_bytes)
+    ranged = in_ranges(members, [key, member])
     slices = ranged.groupBy(key, "range").agg(F.sort_array(F.collect_set(member)).alias("slice"))
     whole = slices.groupBy(key).agg(F.flatten(F.sort_array(F.collect_list("slice"))).alias("members"))
     return whole.withColumn("size", F.size("members").cast("bigint"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starblend.operators import content, joins, similarity
 from starblend.operators.item_cf import NeighborIndex, item_cf_predict
 from starblend.operators.overlaps import BLOCK, Overlaps
-from starblend.operators.ratings import ITEM, USER, basket_pages, rating_matrix
+from starblend.operators.ratings import ITEM, USER, basket_pages, baskets, rating_matrix
 from starblend.operators.user_cf import user_cf_predict
 from starblend.plans.backfill import DailyBackfill
 from starblend.plans.refresh import SimilarityStore
@@ -113,6 +113,15 @@ def test_pages_of_ids_with_a_common_prefix_come_from_balanced_tasks(spark, no_co
     assert_same_rows(pages, [(page + 1, f"user_{100_000 + 1_000 * page}", 1_000) for page in range(40)])
 
 
+@pytest.mark.parametrize(("key", "member", "paged"), [(ITEM, USER, "item_basket_pages"), (USER, ITEM, "user_basket_pages")])
+def test_a_basket_too_large_for_a_row_is_refused_before_any_is_built(spark, key, member, paged):
+    ratings = spark.range(300).selectExpr(f"if(id < 200, 'hot', 'cold') {key}", f"'m' || id % 150 {member}", "4d stars")
+    with stored_sizes() as tables, pytest.raises(ValueError, match=f"'hot' takes 2,400 bytes.*{paged}"):
+        baskets(ratings, key, member, max_bytes=2_399)
+    assert not tables
+    assert_same_rows(baskets(ratings, key, member, max_bytes=2_400).drop("members"), [("hot", 150), ("cold", 100)])
+
+
 @pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
 def test_a_dominant_city_is_matched_in_balanced_tasks(spark, no_coalescing, monkeypatch, broadcast_limit):
     """The city holds a fiftieth of the users, so its key isn't frequent, but it makes nearly all matches."""
