@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from queue import LifoQueue
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -12,6 +13,7 @@ T = TypeVar("T")
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.scheduler.mode": "FAIR",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -21,6 +23,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+_POOL = "spark.scheduler.pool"
+
 
 def build_session(app_name: str = "starblend", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; master and sizing come from `spark-submit`."""
@@ -34,7 +38,25 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def side_by_side(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = 8) -> list[T]:
-    """Submit independent actions together, so that executors don't idle between their short jobs."""
-    with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    """Submit independent actions together, so that executors don't idle between their short jobs.
+
+    Each runs in a scheduler pool of its own. Under fair scheduling, a chain of short jobs such as training then gets
+    the next free cores, instead of waiting at every step until another action's long stage has started all its tasks.
+    """
+    context, lanes = spark.sparkContext, LifoQueue()
+    parent = context.getLocalProperty(_POOL) or "starblend"
+    # Spark never forgets a pool, so their names are used again.
+    for lane in reversed(range(at_once)):
+        lanes.put(lane)
+
+    def in_own_pool(action: Callable[[], T]) -> T:
+        lane = lanes.get()
+        context.setLocalProperty(_POOL, f"{parent}/{lane}")
+        try:
+            return action()
+        finally:
+            lanes.put(lane)
+
+    with ThreadPoolExecutor(at_once) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(in_own_pool), action) for action in actions]
         return [future.result() for future in running]
