@@ -42,12 +42,24 @@ def finished_names(spark: SparkSession, folder: str) -> list[str]:
     return [name for name in list_names(spark, folder) if is_finished(spark, f"{folder}/{name}")]
 
 
-def part_files(spark: SparkSession, folder: str) -> list[str]:
-    """The non-empty data files that Spark wrote to a folder, in the order of their partitions."""
+def part_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The non-empty data files that Spark wrote to a folder, in the order of their partitions, with their bytes."""
     file_system, location = _locate(spark, folder)
-    names = [status.getPath().getName() for status in file_system.listStatus(location) if status.getLen()]
-    parts = sorted((int(name.split("-")[1]), name) for name in names if name.startswith("part-"))
-    return [f"{folder}/{name}" for _, name in parts]
+    sizes = {status.getPath().getName(): status.getLen() for status in file_system.listStatus(location)}
+    parts = sorted((int(name.split("-")[1]), name) for name, size in sizes.items() if size and name.startswith("part-"))
+    return {f"{folder}/{name}": sizes[name] for _, name in parts}
+
+
+def part_files(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of `part_sizes`."""
+    return list(part_sizes(spark, folder))
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path by which any process opens the file, if it lies on a local disk or shared mount."""
+    file_system, location = _locate(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -136,6 +148,12 @@ class Workspace:
         """Remove the folder with everything in it."""
         self._file_system.delete(self._location, True)
 
+    def discard_file(self, name: str) -> None:
+        """Remove one file that was written under the folder, given by its path from there."""
+        if ".." in name.split("/"):
+            raise ValueError(f"{name} lies outside {self.path}")
+        self._file_system.delete(self._location.suffix(f"/{name}"), False)
+
     def __enter__(self) -> "Workspace":
         return self
 
@@ -169,6 +187,13 @@ def replace_file(spark: SparkSession, source: str, target: str) -> None:
         rename(spark, source, target)
         return
     hadoop_fs = spark._jvm.org.apache.hadoop.fs
+    if mounted_path(spark, target):
+        # Only this class's rename keeps the old file's checksum from being held against a new file that has none.
+        mount = hadoop_fs.LocalFileSystem()
+        mount.initialize(file_system.getUri(), file_system.getConf())
+        if not mount.rename(hadoop_fs.Path(source), location):
+            raise OSError(f"could not rename {source} to {target}")
+        return
     options = spark.sparkContext._gateway.new_array(hadoop_fs.Options.Rename, 1)
     options[0] = hadoop_fs.Options.Rename.OVERWRITE
     context = hadoop_fs.FileContext.getFileContext(file_system.getUri(), file_system.getConf())

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from starblend.functions.text import has_line_break
 from starblend.operators.joins import stack
 from starblend.sources import files
+from starblend.sources.byte_ranges import join_by_ranges
 from starblend.sources.lines import read_lines
 
 # The header has a space after each comma; the rows have none, and nothing is quoted.
@@ -21,22 +22,30 @@ def _lines(predictions: DataFrame, column: str, order: str) -> DataFrame:
     return fitting.select(F.col(order).alias("place"), line.alias("value"))
 
 
+def _write_text(ordered: DataFrame, folder: str) -> None:
+    ordered.select("value").write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder, compression="none")
+
+
 def _write_parts(lines: DataFrame, folder: str) -> None:
-    lines.orderBy("place").select("value").write.mode("overwrite").text(folder, compression="none")
+    _write_text(lines.orderBy("place"), folder)
     files.write_text(lines.sparkSession, f"{folder}/{_HEADER_FILE}", HEADER_LINE + "\n")
 
 
 def _write_whole(lines: DataFrame, folder: str) -> str:
     """Write the header and all lines as one file in a new folder, and return its path."""
-    spark = lines.sparkSession
-    if files.can_concat(spark, folder):
-        _write_parts(lines, folder)
-        files.join_files(spark, [f"{folder}/{_HEADER_FILE}", *files.part_files(spark, folder)], f"{folder}/whole.txt")
-        return f"{folder}/whole.txt"
+    spark, order, whole = lines.sparkSession, [F.desc("is_header"), "place"], f"{folder}/whole.txt"
     header = spark.range(1, numPartitions=1).select(F.lit(True).alias("is_header"), F.lit(HEADER_LINE).alias("value"))
-    ordered = stack(header, lines).repartition(1).sortWithinPartitions(F.desc("is_header"), "place")
-    ordered.select("value").write.option("maxRecordsPerFile", 0).text(folder, compression="none")
-    return files.part_files(spark, folder)[0]
+    text, is_mounted = stack(header, lines), files.mounted_path(spark, folder)
+    can_join = is_mounted or files.can_concat(spark, folder)
+    _write_text(text.orderBy(*order) if can_join else text.repartition(1).sortWithinPartitions(*order), folder)
+    parts = files.part_sizes(spark, folder)
+    if len(parts) == 1:
+        return next(iter(parts))
+    if is_mounted:
+        join_by_ranges(spark, parts, whole)
+    else:
+        files.join_files(spark, list(parts), whole)
+    return whole
 
 
 def write_predictions(
@@ -48,9 +57,9 @@ def write_predictions(
     twice, so a costly plan should be materialized first.
 
     All tasks sort, format and write their own range of the rows. With `single_file=False`, `path` is a folder whose
-    files, in the order of their names, make up the text. For a single file, a file system such as HDFS joins the
-    parts without moving data. Any other leaves no choice but to have one task write the file, so use parts there
-    for very large outputs. The finished file is renamed into place.
+    files, in the order of their names, make up the text. For a single file, HDFS joins the parts without moving data,
+    and on a shared mount tasks copy them to their own byte ranges. The finished file is renamed into place. An object
+    store offers neither, so there one task has to write the file; use parts for very large outputs.
     """
     spark, lines = predictions.sparkSession, _lines(predictions, column, order)
     if single_file:

@@ -1,15 +1,20 @@
 """The predictions file, stored tables and the scratch folder."""
 
+from concurrent.futures import ProcessPoolExecutor
+from multiprocessing import get_context
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from starblend.operators.baseline import BiasBaseline
 from starblend.operators.components import connected_components
 from starblend.plans.refresh import merge_records
-from starblend.sources import files
+from starblend.session import build_session
+from starblend.sources import byte_ranges, files
 from starblend.sources.predictions import read_predictions, write_predictions
 from starblend.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_root, temporary_tables
 from starblend.sources.stored import AppendTable, KeyedTable
@@ -49,6 +54,47 @@ def test_parts_and_single_file_hold_the_same_ordered_text(spark, tmp_path, no_co
     assert len(parts) > 2 and "".join(map(Path.read_text, parts)) == (tmp_path / "one.csv").read_text() == expected
 
 
+def test_a_file_joined_from_byte_ranges_replaces_a_smaller_output(spark, tmp_path, no_coalescing, monkeypatch):
+    monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 5_001)
+    path = str(tmp_path / "my folder" / "out.csv")
+    write_predictions(frame(spark, [], PREDICTIONS), path)
+    rows = spark.range(5000).selectExpr("id AS seq", "'é' || id AS user_id", "'b' AS business_id", "id / 7 AS prediction")
+    write_predictions(rows, path)
+    expected = [(n + 2, f"é{n}", "b", n / 7) for n in range(5000)]
+    assert_same_rows(read_predictions(spark, path).drop("header"), expected)
+
+
+def write_with_dying_tasks(folder):
+    """Needs a process of its own, since the shared session doesn't repeat tasks."""
+    settings = {"spark.master": "local[4,2]", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+    spark = build_session(settings=settings)
+
+    def spoil_once(target, batches):
+        from starblend.sources.byte_ranges import _copy_all
+
+        task = TaskContext.get()
+        Path(f"{folder}/attempt-{task.partitionId()}-{task.attemptNumber()}").touch()
+        if task.attemptNumber():
+            return _copy_all(target, batches)
+        (own,) = next(batches).to_pylist()
+        with open(target, "r+b") as whole:
+            whole.seek(own["offset"])
+            whole.write(b"?" * (own["length"] // 2))
+        raise RuntimeError("this task fails on purpose")
+
+    rows = spark.range(5000).selectExpr("id AS seq", "string(id) AS user_id", "'b' AS business_id", "3d AS prediction")
+    with patch.object(byte_ranges, "_copy_all", spoil_once):
+        write_predictions(rows, f"{folder}/out.csv")
+
+
+def test_several_tasks_write_one_file_even_if_each_dies_once(tmp_path):
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        pool.submit(write_with_dying_tasks, str(tmp_path)).result()
+    assert len(list(tmp_path.glob("attempt-*-0"))) == len(list(tmp_path.glob("attempt-*-1"))) == 4
+    expected = "user_id, business_id, prediction\n" + "".join(f"{n},b,3.0\n" for n in range(5000))
+    assert (tmp_path / "out.csv").read_text() == expected
+
+
 def test_a_folder_is_never_replaced_by_the_single_file(spark, tmp_path):
     (tmp_path / "precious").mkdir()
     with pytest.raises(IsADirectoryError):
