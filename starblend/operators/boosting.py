@@ -1,18 +1,19 @@
 """Gradient-boosted regression trees on MLlib's distributed learner.
 
-Every tree is fitted to what all the trees before it left unexplained. As MLlib has it, the first tree is the starting
-estimate and counts in full, and each later one is shrunk by the learning rate.
+Boosting starts from the mean stars. Every tree is fitted to what the start and all trees before it left unexplained,
+and is shrunk by the learning rate.
 
 The bins and the layout of the training rows follow from the rows alone, so a seed gives the same model on any cluster.
 """
 
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
-from math import ceil, inf, sqrt
+from math import ceil, inf
 
-from pyspark.ml.feature import Bucketizer, VectorAssembler
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, GBTRegressionModel, GBTRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp_present, is_finite
@@ -21,15 +22,20 @@ from starblend.sources.scratch import materialize
 
 # Bins are cut between the cells of a logarithmic histogram, in which values that differ by under 0.4% may share a cell.
 CELLS_PER_LOG_UNIT = 256
-# The training tasks number the root of the row count over this: 10 for a million rows, 1,000 for ten billion.
-ROOT_ROWS_PER_TASK = 100
 # Until a checkpoint, every task carries the trees since the last one, which soon costs more than writing the scores.
 TREES_PER_CHECKPOINT = 3
+# A slot of the learner's vector that holds no input.
+BLANK = -1
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """How the rating model is trained."""
+    """How the rating model is trained.
+
+    `start` is `mean`, or `tree` to let the first tree count in full instead, which suits a model of very few trees and is
+    the only choice without feature sampling. `rows_per_task` bounds what one task caches, about 400 bytes a row. Each
+    task sends its own histogram of every open node, so raise it for billions of rows.
+    """
 
     n_trees: int = 300
     max_depth: int = 12
@@ -38,13 +44,17 @@ class BoostingSettings:
     row_fraction: float = 0.7
     feature_fraction: float = 0.5
     seed: int = 901
-    n_bins: int = 32
+    n_bins: int = 128
+    start: str = "mean"
+    rows_per_task: int = 75_000
 
     def __post_init__(self):
-        if min(self.n_trees, self.max_depth, self.min_leaf_rows) < 1 or self.n_bins < 2:
+        if min(self.n_trees, self.max_depth, self.min_leaf_rows, self.rows_per_task) < 1 or self.n_bins < 2:
             raise ValueError(f"counts must be positive, with at least two bins: {self}")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_fraction, self.feature_fraction)):
             raise ValueError(f"the learning rate and the fractions must lie in (0, 1]: {self}")
+        if self.start not in (("mean", "tree") if self.feature_fraction < 1 else ("tree",)):
+            raise ValueError(f"the start must be 'tree', or 'mean' with a feature fraction below 1: {self}")
 
 
 def _cut_points(rows: DataFrame, features: Sequence[str], n_bins: int) -> dict[str, list[float]]:
@@ -81,8 +91,13 @@ class TrainingSummary:
         """The features that some training rows lack."""
         return [name for name, count in self.n_missing.items() if count]
 
+    @property
+    def inputs(self) -> list[str]:
+        """The feature behind each of a row's `bins`."""
+        return [*self.cut_points, *self.incomplete]
+
     def encode(self, rows: DataFrame) -> DataFrame:
-        """Add `binned`, the vector of each feature's quantile bin, with missing values above all others.
+        """Add `bins`, the array of each feature's quantile bin, with missing values above all others.
 
         The `incomplete` features follow once more with missing values below, so a split can send them either way.
         """
@@ -93,31 +108,63 @@ class TrainingSummary:
             outputCols=[f"{name}_bin" for name in self.cut_points],
             handleInvalid="keep",
         )
-        bins = {name: F.col(name) for name in bucketizer.getOutputCols()}
-        for name in self.incomplete:
-            bins[f"{name}_rotated"] = (F.col(f"{name}_bin") + 1) % (len(self.cut_points[name]) + 2)
-        # Bucketizer marks its output as unordered categories; the trees must see ordered values.
-        ordered = (column.alias(name, metadata={"ordered": True}) for name, column in bins.items())
-        binned = bucketizer.transform(rows.withColumns(filled)).select(*rows.columns, *ordered)
-        return VectorAssembler(inputCols=list(bins), outputCol="binned").transform(binned).drop(*bins)
+        rotated = ((F.col(f"{name}_bin") + 1) % (len(self.cut_points[name]) + 2) for name in self.incomplete)
+        bins = F.array(*bucketizer.getOutputCols(), *rotated).alias("bins")
+        return bucketizer.transform(rows.withColumns(filled)).select(*rows.columns, bins)
+
+
+def _slots(spark: SparkSession, n_inputs: int, settings: BoostingSettings) -> tuple[list[int], int]:
+    """The input in each slot of the learner's vector, and how many slots a node draws to split on.
+
+    MLlib has no starting score, and counts its first tree in full. That tree is just the mean if its root finds nothing
+    to split on. So the inputs are put around blank slots, which lie exactly where the seed's first draw falls. Every
+    later draw then holds each input with the probability `feature_fraction`.
+    """
+    fraction = settings.feature_fraction
+    if settings.start == "tree":
+        return list(range(n_inputs)), ceil(fraction * n_inputs)
+    n_drawn, jvm = ceil(round(n_inputs * fraction / (1 - fraction), 6)), spark._jvm
+    places, inputs = list(range(n_inputs + n_drawn)), iter(range(n_inputs))
+    first_draw = jvm.org.apache.spark.util.random.SamplingUtils.reservoirSampleAndCount(
+        jvm.PythonUtils.toSeq(places).iterator(),
+        n_drawn,
+        jvm.java.util.Random(settings.seed).nextLong(),
+        jvm.scala.reflect.ClassTag.Int(),
+    )
+    blanks = set(first_draw._1())
+    return [BLANK if place in blanks else next(inputs) for place in places], n_drawn
+
+
+def _vector(slots: Sequence[int]) -> Column:
+    values = ", ".join("0d" if place == BLANK else f"bins[{place}]" for place in slots)
+    return array_to_vector(F.expr(f"array({values})")).alias("binned")
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """A fitted model that scores rows holding its features."""
+    """A fitted model that scores rows holding its features. A start from the mean is the ensemble's first member."""
 
     settings: BoostingSettings
     summary: TrainingSummary
     ensemble: GBTRegressionModel
+    slots: list[int]
 
     @property
     def features(self) -> tuple[str, ...]:
         """The feature columns, in the order in which the trees index them."""
         return tuple(self.summary.cut_points)
 
+    @property
+    def first_tree(self) -> int:
+        """The place of the first tree in the ensemble."""
+        return self.ensemble.getNumTrees - self.settings.n_trees
+
+    def _vectors(self, rows: DataFrame) -> DataFrame:
+        return self.summary.encode(rows).select(*rows.columns, _vector(self.slots))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add `model_prediction`, clamped to the star scale and never null."""
-        scored = self.ensemble.transform(self.summary.encode(rows))
+        scored = self.ensemble.transform(self._vectors(rows))
         return scored.select(*rows.columns, clamp_present("boost").alias("model_prediction"))
 
     def predict_in_steps(self, rows: DataFrame, step: int) -> DataFrame:
@@ -125,47 +172,45 @@ class RatingModel:
 
         Every tree is evaluated once per row, whatever the step.
         """
-        trees, weights = self.ensemble.trees, self.ensemble.treeWeights
-        scored = self.summary.encode(rows).withColumn("score_0", F.lit(0.0))
-        steps = []
-        for start in range(0, len(trees), step):
-            end = min(start + step, len(trees))
+        trees, weights, first = self.ensemble.trees, self.ensemble.treeWeights, self.first_tree
+        scored, steps = self._vectors(rows).withColumn("score_0", F.lit(0.0)), []
+        ends = [*range(first + step, len(trees), step), len(trees)]
+        for start, end in zip([0, *ends], ends):
             part = _ensemble(rows.sparkSession, trees[start:end], weights[start:end])
             score = F.col(f"score_{start}") + F.col("boost")
             scored = part.transform(scored).withColumn(f"score_{end}", score).drop("boost")
             prediction = clamp_present(f"score_{end}")
-            steps.append(F.struct(F.lit(end).alias("n_trees"), prediction.alias("model_prediction")))
+            steps.append(F.struct(F.lit(end - first).alias("n_trees"), prediction.alias("model_prediction")))
         return scored.select(*rows.columns, F.inline(F.array(*steps)))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error reduction over all splits; all 0 if no tree splits."""
         shares = dict.fromkeys(self.features, 0.0)
         if self.ensemble.totalNumNodes > self.ensemble.getNumTrees:
-            for name, share in zip([*self.features, *self.summary.incomplete], self.ensemble.featureImportances):
-                shares[name] += float(share)
+            for place, share in zip(self.slots, self.ensemble.featureImportances):
+                if place != BLANK:
+                    shares[self.summary.inputs[place]] += float(share)
         return shares
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the trees with their feature order and settings, replacing an earlier model."""
         self.ensemble.write().overwrite().save(f"{path}/trees")
-        files.write_json(
-            spark, f"{path}/model.json", {"settings": asdict(self.settings), "summary": asdict(self.summary)}
-        )
+        described = {"settings": asdict(self.settings), "summary": asdict(self.summary), "slots": self.slots}
+        files.write_json(spark, f"{path}/model.json", described)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "RatingModel":
         """Read a model stored by `save`."""
         stored = files.read_json(spark, f"{path}/model.json")
-        return cls(
-            BoostingSettings(**stored["settings"]),
-            TrainingSummary(**stored["summary"]),
-            GBTRegressionModel.load(f"{path}/trees"),
-        )
+        # A model stored without a start or slots began with a full tree, and has no blank slot.
+        settings, summary = BoostingSettings(**{"start": "tree"} | stored["settings"]), TrainingSummary(**stored["summary"])
+        slots = stored.get("slots", list(range(len(summary.inputs))))
+        return cls(settings, summary, GBTRegressionModel.load(f"{path}/trees"), slots)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled rows, binned and laid out once for any number of fits."""
+    """Labelled rows, binned once for any number of fits."""
 
     n_bins: int
     summary: TrainingSummary
@@ -177,32 +222,38 @@ class TrainingSet:
         summary = TrainingSummary.of(rows, features, n_bins)
         if not summary.n_rows:
             raise ValueError("there is no rating to train on")
-        binned = materialize(summary.encode(rows).select("seq", "binned", "stars"), "binned")
-        # The seeded row samples follow the layout. Rows that are alike take the same branches, so putting them next to
-        # each other also makes the passes quicker.
-        tasks = ceil(sqrt(summary.n_rows) / ROOT_ROWS_PER_TASK)
-        return cls(n_bins, summary, binned.repartition(tasks, "seq").sortWithinPartitions("binned", "seq"))
+        return cls(n_bins, summary, materialize(summary.encode(rows).select("seq", "bins", "stars"), "binned"))
+
+    def laid_out(self, rows_per_task: int) -> DataFrame:
+        """The rows in as many tasks as their number asks for. The seeded row samples follow this layout."""
+        # Rows that are alike take the same branches, so putting them next to each other makes the passes quicker.
+        return self.rows.repartition(ceil(self.summary.n_rows / rows_per_task), "seq").sortWithinPartitions("bins", "seq")
 
     def fit(self, settings: BoostingSettings) -> RatingModel:
         """Fit boosted trees by squared error."""
         if settings.n_bins != self.n_bins:
             raise ValueError(f"the rows were put in {self.n_bins} bins, not {settings.n_bins}")
+        slots, n_drawn = _slots(self.rows.sparkSession, len(self.summary.inputs), settings)
+        from_mean = settings.start == "mean"
         learner = GBTRegressor(
             featuresCol="binned",
             labelCol="stars",
             predictionCol="boost",
-            maxIter=settings.n_trees,
+            maxIter=settings.n_trees + from_mean,
             maxDepth=settings.max_depth,
             # MLlib's trees are fitted to twice the residual.
             stepSize=settings.learning_rate / 2,
             minInstancesPerNode=settings.min_leaf_rows,
             subsamplingRate=settings.row_fraction,
-            featureSubsetStrategy=str(float(settings.feature_fraction)),
+            featureSubsetStrategy=str(n_drawn),
             maxBins=settings.n_bins + 2,
             checkpointInterval=TREES_PER_CHECKPOINT,
             seed=settings.seed,
         )
-        return RatingModel(settings, self.summary, learner.fit(self.rows))
+        ensemble = learner.fit(self.laid_out(settings.rows_per_task).select(_vector(slots), "stars"))
+        if from_mean and ensemble._java_obj.trees()[0].depth():
+            raise RuntimeError("this version of MLlib draws features in another way; train with start='tree'")
+        return RatingModel(settings, self.summary, ensemble, slots)
 
 
 def train_rating_model(
