@@ -15,10 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from starblend import queries
 from starblend.functions.similarity import NEIGHBOR_THRESHOLD
 from starblend.operators.boosting import BoostingSettings
+from starblend.operators.explanations import effect_curves, score_contributions
 from starblend.operators.features import FeatureTables
+from starblend.operators.forest import Forest
 from starblend.operators.item_cf import NeighborIndex
 from starblend.plans import file_jobs, refresh
 from starblend.plans.backfill import DailyBackfill
+from starblend.plans.erasure import ACTIVITY, ActivityStore
 from starblend.plans.file_jobs import FileOptions
 from starblend.plans.hybrid import HybridSettings, labelled_rows
 from starblend.plans.resumable import ResumableHybridJob, trained_model
@@ -26,7 +29,8 @@ from starblend.plans.retraining import ModelVersions
 from starblend.queries import inputs
 from starblend.session import build_session
 from starblend.sources.feeds import FEEDS, JSON_FEEDS
-from starblend.sources.tables import Feeds, read_table, stream_table
+from starblend.sources.scratch import materialize
+from starblend.sources.tables import Feeds, read_table, read_whole_table, stream_table
 from starblend.streaming.features import ItemFeatures, MonthlyTips, UserTips
 from starblend.streaming.ingest import FeedIngest
 from starblend.streaming.job import LARGE_STATE_SETTINGS, StreamingJob, run_stream
@@ -118,6 +122,25 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
     versions.challenge(versions.live() or version, version, test_rows).show()
 
 
+def _explain(spark: SparkSession, args: Namespace) -> None:
+    """Write what each feature of a stored model adds to each pair's score, and the features' effect curves."""
+    forest, tables = Forest.load(spark, args.model), FeatureTables.build(Feeds.read(spark, args.tables), args.as_of, True)
+    training = labelled_rows(inputs.ratings(spark, args.tables), tables)
+    pairs = materialize(tables.attach(inputs.requests(spark, args.tables)), "pair-features")
+    for name, report in (("contributions", score_contributions), ("curves", effect_curves)):
+        report(forest, training, pairs, forest.features).write.parquet(f"{args.output}/{name}")
+
+
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase the users without a profile from a store of activity, which the first run fills from the tables."""
+    store = ActivityStore(spark, args.store)
+    if not store.exists():
+        store.create({name: read_whole_table(spark, args.tables, name) for name in ACTIVITY})
+    store.erase(store.users_without_account(read_table(spark, args.tables, "user_profiles")))
+    for path in store.superseded_files():
+        print("still to be deleted:", path)
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Score each day's requests from the ratings known that morning, skipping finished days."""
     job = DailyBackfill(inputs.ratings(spark, args.tables), read_table(spark, args.tables, "score_pairs"), args.output)
@@ -220,11 +243,13 @@ def _parser() -> ArgumentParser:
     command(_evaluate, "predictions", "pairs")
     _add_model_options(hybrid, cf, features, command(_staged, "tables", "output"))
     retrain = command(_retrain, "tables", "models")
-    retrain.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", required=True, help="day counts run to it")
+    for job in (retrain, command(_explain, "tables", "model", "output")):
+        job.add_argument("--as-of", type=date.fromisoformat, metavar="DATE", required=True, help="day counts run to it")
     _add_boosting_options(retrain)
     backfill = command(_backfill, "tables", "output")
     backfill.add_argument("--day", type=date.fromisoformat, action="append", help="score this day again, and no other")
     command(_refresh, "tables", "store")
+    command(_erase, "tables", "store")
     stream = command(_stream, "landing", "output", names=list(_TABLE_STREAMS))
     score = command(_score, "tables", "landing", "output")
     score.add_argument("--trained", metavar="FOLDER", help="the output of a staged run, for its model and features")

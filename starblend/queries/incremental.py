@@ -12,12 +12,13 @@ from starblend.operators.audits import profiles_by_side
 from starblend.operators.item_cf import NeighborIndex
 from starblend.plans import refresh
 from starblend.plans.backfill import DailyBackfill
+from starblend.plans.erasure import ACTIVITY, FIGURES, ActivityStore
 from starblend.queries import inputs
 from starblend.queries.inputs import INCREMENT_START
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize, scratch_path
 from starblend.sources.stored import KeyedTable
-from starblend.sources.tables import read_table
+from starblend.sources.tables import read_table, read_whole_table
 
 
 def _earlier_and_increment(records: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -72,6 +73,15 @@ def prediction_table_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.prediction_moves(before, table.read())
 
 
+def user_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's stored figures after all rows of users without an account were erased, with how many went."""
+    store = ActivityStore(spark, scratch_path(spark, "activity"))
+    store.create({name: read_whole_table(spark, data_dir, name) for name in ACTIVITY})
+    for _ in range(2):
+        store.erase(store.users_without_account(read_table(spark, data_dir, "user_profiles")))
+    return store.read(FIGURES)
+
+
 def daily_cf_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's requests as they would have been scored that morning, by a run that stops halfway and resumes."""
     output = scratch_path(spark, "backfill")

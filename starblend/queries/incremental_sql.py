@@ -78,3 +78,19 @@ SELECT seq, request_date, user_id, business_id,
        CASE WHEN score IS NOT NULL THEN greatest(1, least(5, score)) END AS cf_prediction, n_neighbors, source,
        coalesce(n_neighbors / nullif(max(n_neighbors) OVER (PARTITION BY request_date), 0), 0) AS alpha
 FROM scored"""
+
+_KEPT = "(user_id IS NULL OR user_id IN (SELECT user_id FROM user_profiles))"
+
+FIGURES_AFTER_ERASURE = f"""
+WITH activity AS (
+    SELECT user_id, business_id FROM ratings UNION ALL SELECT user_id, business_id FROM score_pairs
+    UNION ALL SELECT user_id, business_id FROM reviews UNION ALL SELECT user_id, business_id FROM tips)
+SELECT *
+FROM (SELECT business_id, count(*) FILTER (NOT kept) AS n_erased, count(*) FILTER (kept) AS n_kept
+      FROM (SELECT business_id, {_KEPT} AS kept FROM activity) GROUP BY ALL)
+LEFT JOIN (SELECT business_id, avg(stars) AS mean_rating FROM ratings WHERE {_KEPT} AND isfinite(stars) GROUP BY ALL)
+    USING (business_id)
+LEFT JOIN (SELECT business_id, avg(useful) AS useful_avg, avg(funny) AS funny_avg, avg(cool) AS cool_avg
+           FROM reviews WHERE {_KEPT} GROUP BY ALL) USING (business_id)
+LEFT JOIN (SELECT business_id, count(*) AS tip_volume, count(DISTINCT user_id) AS tip_users
+           FROM tips WHERE {_KEPT} GROUP BY ALL) USING (business_id)"""

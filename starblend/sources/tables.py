@@ -40,6 +40,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_whole_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, with the columns that no job reads too."""
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+
+
 def stream_table(spark: SparkSession, landing: str, name: str) -> DataFrame:
     """Follow the files that land in the folder `<landing>/<name>.parquet`."""
     return spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing}/{name}.parquet")
