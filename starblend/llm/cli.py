@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from starblend.llm import queries
+from starblend.llm.byte_bpe import encode_bytes
+from starblend.llm.conversations import repair_conversations
 from starblend.llm.neighbors import VectorIndex
 from starblend.llm.sharding import write_shards
 from starblend.llm.token_files import write_token_files
@@ -20,6 +22,7 @@ REPORTS = {
     "duplicates": queries.near_duplicate_components,
     "neighbors": queries.nearest_neighbors,
     "token-counts": queries.document_token_counts,
+    "phrases": queries.phrase_collocations,
 }
 
 
@@ -33,6 +36,16 @@ def tokens(spark: SparkSession, args: argparse.Namespace) -> None:
     write_token_files(spark.read.parquet(args.documents), args.tokenizer, args.output, args.end_id)
 
 
+def encode(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store each document's byte-level BPE ids as Parquet."""
+    encode_bytes(spark.read.parquet(args.documents), args.ranks).write.parquet(args.output)
+
+
+def repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store conversations as repaired so that user and assistant take turns, with the edits that it took."""
+    repair_conversations(spark.read.parquet(args.conversations)).write.parquet(args.output)
+
+
 def shards(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write documents as shuffled shards that each match the mixture of sources."""
     write_shards(spark.read.parquet(args.documents), args.output, args.count, seed=args.seed)
@@ -75,6 +88,8 @@ def _parser() -> argparse.ArgumentParser:
     tokenizing = command(tokens, "documents")
     tokenizing.add_argument("--tokenizer", required=True, help="a JSON file of the tokenizers library")
     tokenizing.add_argument("--end-id", required=True, type=int, help="the id that closes each document")
+    command(encode, "documents").add_argument("--ranks", required=True, help="a rank file of tiktoken")
+    command(repair, "conversations")
     sharding = command(shards, "documents")
     sharding.add_argument("--count", required=True, type=int, help="the number of shards")
     sharding.add_argument("--seed", type=int, default=0)

@@ -10,6 +10,8 @@ PROBES = 4
 BITS_PER_KEY = 64
 # Between 128 KB and 32 MB. More keys than fit only let more strangers through.
 MIN_BITS, MAX_BITS = 1 << 20, 1 << 28
+# The size of Spark's built-in bitmaps.
+_BITMAP_BITS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -21,14 +23,26 @@ class KeyFilter:
     @classmethod
     def of(cls, keys: DataFrame, n_keys: int) -> "KeyFilter":
         """Build from the column `key`, which has about `n_keys` rows."""
-        n_bits = min(max(1 << (n_keys * BITS_PER_KEY).bit_length(), MIN_BITS), MAX_BITS)
+        return cls.with_bits(keys, min(max(1 << (n_keys * BITS_PER_KEY).bit_length(), MIN_BITS), MAX_BITS))
+
+    @classmethod
+    def with_bits(cls, keys: DataFrame, n_bits: int) -> "KeyFilter":
+        """Build from the column `key`, however long. The driver receives no more than the `n_bits`, a power of two."""
+        if n_bits < _BITMAP_BITS or n_bits.bit_count() != 1:
+            raise ValueError(f"a filter's size must be a power of two from {_BITMAP_BITS} up")
         places = (F.expr(f"(shiftrightunsigned(key, 32) + {probe} * (key & 4294967295))") for probe in range(PROBES))
         marked = keys.select(F.explode(F.array(*(place % n_bits for place in places))).alias("place"))
-        mask = F.bit_or(F.expr("shiftleft(1L, int(place % 64))")).alias("mask")
-        words = marked.groupBy(F.shiftright("place", 6).alias("word")).agg(mask).toArrow()
-        bits = np.zeros(n_bits // 64, "<i8")
-        bits[words["word"].to_numpy()] = words["mask"].to_numpy()
-        return cls(bits.view(np.uint8))
+        bitmap = F.bitmap_construct_agg(F.col("place") % _BITMAP_BITS)
+        bits = np.zeros((n_bits // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+        for number, content in marked.groupBy(F.expr(f"place div {_BITMAP_BITS}")).agg(bitmap).collect():
+            bits[number] = np.frombuffer(content, np.uint8)
+        return cls(bits.ravel())
+
+    def passes(self, keys: np.ndarray) -> np.ndarray:
+        """Whether each of the unsigned keys passes."""
+        passed = np.zeros(len(keys), bool)
+        passed[self.passing(keys)] = True
+        return passed
 
     def passing(self, keys: np.ndarray) -> np.ndarray:
         """The indexes of the unsigned keys that pass."""

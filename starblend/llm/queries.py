@@ -5,7 +5,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starblend.llm import decontamination, language, pieces, sharding, simhash, token_files, toxicity, warc
+from starblend.llm import decontamination, language, phrases, pieces, sharding, simhash, token_files, toxicity, warc
+from starblend.llm.byte_bpe import encode_bytes
 from starblend.llm.documents import held_out
 from starblend.llm.neighbors import VectorIndex
 from starblend.llm.token_counts import count_tokens
@@ -15,6 +16,7 @@ from starblend.sources.scratch import scratch_path
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+BYTE_RANKS = "byte_bpe_50k.tiktoken"
 END_ID = 1
 CONTEXT_TOKENS = 1024
 QUERY_EVERY = 20
@@ -121,3 +123,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.assign_shards(slim, N_SHARDS, keys=["doc_id", "size", "text_crc32"])
     law, grown = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown, "source")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that hold together best, among those seen ten times or more."""
+    return phrases.collocations(phrases.frequent_phrases(_documents(spark, data_dir)))
+
+
+def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's number of byte-level BPE tokens, and the SHA-256 of its ids and of the bytes that they decode to."""
+    encoded = encode_bytes(_documents(spark, data_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
