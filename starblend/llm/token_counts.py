@@ -12,11 +12,14 @@ neighbors are spliced at a position in their overlap that is provably stable:
 
 Where there is no such position, as inside a very long word, the overlap is doubled until there is.
 
-A document of many megabytes would hold up its task. It is first cut into sections, between characters that the
-pre-tokenizer never joins, and the sections are dealt over all tasks, spliced there and summed.
+A document of many megabytes would hold up its task, so it is dealt over all tasks in overlapping sections. Their seams
+are proposed by the same splice, of two small chunks. These lack the text before them, so the proof comes from the sections:
+the first starts at a true boundary, and each that does shows that the seam at its end is one too. If one can't, the document
+is cut again with twice the overlap.
 """
 
 from bisect import bisect_left
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -27,9 +30,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starblend.llm.documents import clean_text
-from starblend.llm.texts import cut_before
-from starblend.llm.tokenizing import STABLE_CUT, Encoder, Vocabulary, load_vocabulary, share_tokenizer
+from starblend.llm.tokenizing import Encoder, Vocabulary, load_vocabulary, share_tokenizer
 from starblend.llm.workers import Batches, map_batches
+from starblend.operators.joins import stack
 from starblend.session import shuffle_partitions
 from starblend.sources.scratch import materialize
 
@@ -70,11 +73,17 @@ def _find_splice(left: _Chunk, right: _Chunk, trusted_from: int, lookahead: int)
     return None
 
 
-def spliced_count(vocabulary: Vocabulary, text: str, chunk_chars: int, overlap_chars: int) -> tuple[int, int, int]:
-    """A text's number of tokens, of chunks, and of times that an overlap had to be widened."""
+def spliced_count(
+    vocabulary: Vocabulary, text: str, chunk_chars: int, overlap_chars: int, seam: int | None = None
+) -> tuple[int | None, int, int]:
+    """A text's number of tokens, of chunks, and of times that an overlap had to be widened.
+
+    With a `seam`, only the tokens before that position count. Their number is None unless it is a proven boundary.
+    """
     left, first_token, trusted_from = _Chunk(vocabulary, text, 0, chunk_chars), 0, 0
     n_tokens, n_chunks, n_widenings, overlap = 0, 1, 0, overlap_chars
-    while left.end < len(text):
+    needed = len(text) if seam is None else min(seam + vocabulary.lookahead + 1, len(text))
+    while left.end < needed:
         right = _Chunk(vocabulary, text, left.end - overlap, left.end + chunk_chars)
         if splice := _find_splice(left, right, trusted_from, vocabulary.lookahead):
             n_tokens, n_chunks = n_tokens + splice[0] - first_token, n_chunks + 1
@@ -82,38 +91,62 @@ def spliced_count(vocabulary: Vocabulary, text: str, chunk_chars: int, overlap_c
         else:
             left = _Chunk(vocabulary, text, left.start, left.end + overlap)
             overlap, n_widenings = 2 * overlap, n_widenings + 1
-    return n_tokens + len(left.ids) - first_token, n_chunks, n_widenings
+    end = len(left.ids) if seam is None else left.boundaries(seam, left.end - vocabulary.lookahead).get(seam)
+    return None if end is None else n_tokens + end - first_token, n_chunks, n_widenings
+
+
+def _propose_seam(vocabulary: Vocabulary, text: str, position: int, overlap: int) -> int | None:
+    """The first boundary from the position on that two chunks with different starts agree on."""
+    while position + overlap < len(text):
+        left = _Chunk(vocabulary, text, max(position - overlap, 0), position + overlap)
+        right = _Chunk(vocabulary, text, position, position + 2 * overlap)
+        if splice := _find_splice(left, right, position, vocabulary.lookahead):
+            return right.position(splice[1])
+        overlap *= 2
+    return None
+
+
+def sections(vocabulary: Vocabulary, text: str, section_chars: int, overlap: int) -> Iterator[tuple[str, int | None]]:
+    """Overlapping sections of a text, each but the last with the position in it at which the next one starts."""
+    start = 0
+    while seam := _propose_seam(vocabulary, text, start + section_chars, overlap):
+        yield text[start : seam + vocabulary.lookahead + overlap], seam - start
+        start = seam
+    yield text[start:], None
 
 
-def _count_or_cut(shared: Broadcast, splicing: tuple[int, int], section_bytes: int, batches: Batches) -> Batches:
-    """A row with the counts of each text, or for one longer than a section a row per `section` that is yet to count."""
+def _count_or_keep(shared: Broadcast, splicing: tuple[int, int], section_chars: int, batches: Batches) -> Batches:
+    """The counts of each text, or for one longer than a section, the `text` that is yet to count."""
     vocabulary = load_vocabulary(shared.value)
     encoder = Encoder(vocabulary)
     for batch in batches:
-        is_huge = (batch["n_bytes"].to_numpy() > section_bytes) & vocabulary.restartable
-        for row in np.flatnonzero(is_huge):
-            owner = batch.drop_columns("text").slice(row, 1)
-            for section in cut_before(batch["text"][row].as_buffer().to_pybytes(), STABLE_CUT, section_bytes):
-                yield _with_counts(owner, np.zeros((3, 1), np.int64)).append_column("section", pa.array([section]))
-        whole = batch.filter(~is_huge)
-        texts, counts = whole["text"], np.zeros((3, len(whole)), np.int64)
-        is_long = (pc.utf8_length(texts).to_numpy() > splicing[0]) & vocabulary.restartable
-        packed = encoder.packed_ids(texts.filter(~is_long))
-        counts[0, ~is_long], counts[1] = [len(ids) // vocabulary.id_type.itemsize for ids in packed], 1
-        for row in np.flatnonzero(is_long):
+        texts, counts = batch["text"], np.zeros((3, len(batch)), np.int64)
+        cuttable_chars = pc.utf8_length(texts).to_numpy() * vocabulary.restartable
+        is_huge = cuttable_chars > section_chars
+        is_short = (cuttable_chars <= splicing[0]) & ~is_huge
+        packed = encoder.packed_ids(texts.filter(is_short))
+        counts[0, is_short], counts[1, is_short] = [len(ids) // vocabulary.id_type.itemsize for ids in packed], 1
+        for row in np.flatnonzero(~is_short & ~is_huge):
             counts[:, row] = spliced_count(vocabulary, texts[row].as_py(), *splicing)
-        counted = _with_counts(whole.drop_columns("text"), counts)
-        yield counted.append_column("section", pa.nulls(len(whole), pa.binary()))
+        yield _with_counts(batch.drop_columns("text"), counts).append_column("text", pc.if_else(is_huge, texts, None))
+
+
+def _cut_texts(shared: Broadcast, section_chars: int, overlap: int, batches: Batches) -> Batches:
+    for batch in batches:
+        for row, text in enumerate(batch["text"]):
+            owner = batch.drop_columns("text").slice(row, 1)
+            for section, seam in sections(load_vocabulary(shared.value), text.as_py(), section_chars, overlap):
+                yield owner.append_column("text", [section]).append_column("seam", pa.array([seam], pa.int64()))
 
 
 def _count_sections(shared: Broadcast, splicing: tuple[int, int], batches: Batches) -> Batches:
     for batch in batches:
-        vocabulary = load_vocabulary(shared.value)
-        counts = [spliced_count(vocabulary, section.as_py().decode(), *splicing) for section in batch["section"]]
-        yield _with_counts(batch.drop_columns("section"), np.array(counts).T)
+        vocabulary, own = load_vocabulary(shared.value), zip(batch["text"].to_pylist(), batch["seam"].to_pylist())
+        counts = zip(*(spliced_count(vocabulary, section, *splicing, seam) for section, seam in own))
+        yield _with_counts(batch.select(_OWNER), [pa.array(column, pa.int64()) for column in counts])
 
 
-def _with_counts(owners: pa.RecordBatch, counts: np.ndarray) -> pa.RecordBatch:
+def _with_counts(owners: pa.RecordBatch, counts: np.ndarray | list[pa.Array]) -> pa.RecordBatch:
     return pa.record_batch([*owners.columns, *counts], names=[*owners.column_names, *_COUNTS])
 
 
@@ -122,27 +155,33 @@ def count_tokens(
     tokenizer_path: str,
     chunk_chars: int = 16_384,
     overlap_chars: int = 128,
-    section_bytes: int = 1 << 20,
+    section_chars: int = 1 << 20,
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, `n_tokens`, and the `n_chunks` and `n_widenings` that counting took.
 
     The count is the library's for the whole text, without added special tokens; their strings in a text count as
-    one token each. A null text counts as empty, and a repeated row is returned each time. A text that fits one chunk
-    has no seam and is encoded without offsets, as are all if the tokenizer allows no proof. The documents are read
-    once, and only those of over `section_bytes` are shuffled.
+    one token each. A null text counts as empty, a repeated row is returned each time, and an empty table gives an empty
+    one. A text that fits one chunk has no seam and is encoded without offsets, as are all if the tokenizer allows no proof.
+    One unbroken word is never cut, and takes about 150 times its size in memory. The documents are read once, and only
+    those of over `section_chars` are shuffled.
     """
-    if not 0 < overlap_chars < chunk_chars or section_bytes < 1:
+    if not 0 < overlap_chars < chunk_chars or section_chars < 1:
         raise ValueError("the overlap must be positive and shorter than a chunk, and a section must not be empty")
     spark, splicing = docs.sparkSession, (chunk_chars, overlap_chars)
     shared, schema = share_tokenizer(spark, tokenizer_path), ", ".join(f"{name} long" for name in _OWNER + _COUNTS)
     texts = docs.select(F.col("doc_id").cast("long"), clean_text().alias("text"))
-    # The number tells repeated rows apart. It can't change later, because all of a row's sections are stored with it.
+    # The number tells repeated rows apart. It can't change later, because a huge text is stored with it.
     number, size = F.monotonically_increasing_id().alias("row"), F.octet_length("text").cast("long").alias("n_bytes")
-    scan = partial(_count_or_cut, shared, splicing, section_bytes)
-    scanned = map_batches(texts.select(number, "doc_id", size, "text"), scan, f"{schema}, section binary")
+    scan = partial(_count_or_keep, shared, splicing, section_chars)
+    scanned = map_batches(texts.select(number, "doc_id", size, "text"), scan, f"{schema}, text string")
     scanned = materialize(scanned, "token-counts")
-    sections = scanned.where(F.col("section").isNotNull()).select(*_OWNER, "section")
-    dealt = sections.repartition(shuffle_partitions(spark))
-    counted = map_batches(dealt, partial(_count_sections, shared, splicing), schema)
-    summed = counted.groupBy(*_OWNER).agg(*(F.sum(name).alias(name) for name in _COUNTS))
-    return scanned.where(F.col("n_chunks") > 0).drop("section").unionByName(summed).drop("row")
+    finished, pending = [scanned.where("n_chunks > 0").drop("text")], scanned.where("n_chunks = 0")
+    while not pending.isEmpty():
+        cut, huge = partial(_cut_texts, shared, section_chars, overlap_chars), pending.select(*_OWNER, "text")
+        dealt = map_batches(huge, cut, f"{huge.schema.toDDL()}, seam long").repartition(shuffle_partitions(spark))
+        counted = materialize(map_batches(dealt, partial(_count_sections, shared, splicing), schema), "section-counts")
+        unproven = counted.where(F.col("n_tokens").isNull()).select("row")
+        proven = counted.join(unproven, "row", "left_anti")
+        finished.append(proven.groupBy(*_OWNER).agg(*(F.sum(name).alias(name) for name in _COUNTS)))
+        pending, overlap_chars = pending.join(unproven, "row", "left_semi"), 2 * overlap_chars
+    return stack(*finished).drop("row")

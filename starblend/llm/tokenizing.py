@@ -40,13 +40,17 @@ _LOCAL_NORMALIZERS = (
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 )
-# Where a very long text is cut into parts: before a gap next to a visible character, and before the comma or full stop
-# after a Latin letter or an ideograph.
+# Where a very long text is cut into parts: before a gap that follows a visible character or precedes a letter or digit,
+# and before the comma or full stop after a Latin letter or an ideograph.
 STABLE_CUT = re.compile(
-    rb"(?<=[!-~])[ \n]|[ \n](?=[!-~\xc3-\xe0\xe4-\xf4])|(?<=[A-Za-z])[.,]|(?<=[\xe5-\xe9]..)(%s)" % "，|。".encode()
+    rb"(?<=[!-~])[ \n]|[ \n](?=[0-9A-Za-z\xc3-\xe0\xe4-\xf4])|(?<=[A-Za-z])[.,]|(?<=[\xe5-\xe9]..)(%s)"
+    % "，|。".encode()
 )
 # Punctuation that ends a word, short of the signs that special tokens are usually made of.
 _CLOSERS = "!\"#$%&()*+,.:;=?@"
+# An added token ends the text before it, and takes part in no split. So it must not begin with a character that a cut
+# looks ahead to, nor hold one at which a cut is made.
+_UNCUT_TOKEN = re.compile(rf"(?![0-9A-Za-z])(?=[!-~])[^\s{_CLOSERS}]+")
 _IS_CLOSER = np.isin(np.arange(256), list(_CLOSERS.encode()))
 # Up to here lie the Latin, Greek and Cyrillic letters, none of which is normalized together with the one before it.
 _LAST_PLAIN_LETTER = 0x52F
@@ -105,7 +109,7 @@ def load_vocabulary(description: str) -> Vocabulary:
         and all(step.items() >= _BYTE_LEVEL.items() for step in others)
         and all(step in _LOCAL_NORMALIZERS for step in _steps(settings.get("normalizer"), "normalizers"))
         and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
-        and not any(token["content"].isalpha() or re.search(rf"[\s{_CLOSERS}]", token["content"]) for token in added)
+        and all(_UNCUT_TOKEN.fullmatch(token["content"]) for token in added)
         and not settings["model"].get("dropout")
     )
     # Post-processors only add special tokens, which aren't wanted, or trim offsets, which must stay whole.
@@ -122,16 +126,19 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
     return spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
 
-def _cuts(data: np.ndarray) -> np.ndarray:
-    """For each byte of UTF-8 and the end, whether a piece starts there."""
+def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """For each byte of adjacent UTF-8 texts, which start at the offsets, and for the end: whether a piece starts there."""
     is_cut, line_feed = np.zeros(len(data) + 1, bool), data == ord("\n")
+    is_cut[offsets] = True
     gap, visible = line_feed | (data == ord(" ")), (data >= ord("!")) & (data <= ord("~"))
-    # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
-    solid = visible | (data >= 0xC3) & (data <= 0xE0) | (data >= 0xE4)
     ends_letter = (data | 32 >= ord("a")) & (data | 32 <= ord("z"))
+    # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+    solid = ends_letter | (data >= ord("0")) & (data <= ord("9")) | (data >= 0xC3) & (data <= 0xE0) | (data >= 0xE4)
+    # How white space is split depends on what follows it in the same text only.
+    solid &= ~is_cut[:-1]
     # All characters that start with C3 are letters, but for the signs of multiplication and division.
     ends_letter[1:] |= (data[:-1] == 0xC3) & (data[1:] | 32 != 0xB7)
-    is_cut[1:-1] = visible[:-1] & gap[1:] | line_feed[:-1] & solid[1:] | ends_letter[:-1] & _IS_CLOSER[data[1:]]
+    is_cut[1:-1] |= visible[:-1] & gap[1:] | line_feed[:-1] & solid[1:] | ends_letter[:-1] & _IS_CLOSER[data[1:]]
     is_cut[:-2] |= gap[:-1] & solid[1:]
     return is_cut
 
@@ -162,9 +169,7 @@ class Encoder:
 
     def _by_pieces(self, parts: Sequence[bytes]) -> list[bytes]:
         data, offsets = b"".join(parts), offsets_of([len(part) for part in parts])
-        is_cut = _cuts(np.frombuffer(data, np.uint8))
-        is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
+        cuts = np.flatnonzero(_cuts(np.frombuffer(data, np.uint8), offsets))
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
         ids = pa.array(self._remembered(pieces.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())

@@ -1,6 +1,7 @@
 """Token counts and token files, against the library's encoding of whole texts."""
 
 import json
+import random
 import zlib
 from collections import Counter
 from functools import cache
@@ -16,14 +17,14 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from starblend.llm import queries
+from starblend.llm import queries, token_counts
 from starblend.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER, tokenizer_file
 from starblend.llm.storage import PendingFile, publish
 from starblend.llm.texts import cut_before
-from starblend.llm.token_counts import count_tokens, spliced_count
+from starblend.llm.token_counts import count_tokens, sections, spliced_count
 from starblend.llm.token_files import decode_values, encode_values, read_token_files, write_token_files
 from starblend.llm.tokenizing import STABLE_CUT, Encoder, load_vocabulary
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, rows_of, tricky_texts
+from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents_of, prose, rows_of, tricky_texts
 from tests.support import assert_same_rows, frame, stored_sizes, tuples
 
 many_examples = settings(max_examples=250, deadline=None, derandomize=True, database=None)
@@ -79,9 +80,54 @@ def test_the_overlap_widens_only_where_a_word_spans_it(spark):
 @both_tokenizers
 @many_examples
 @given(text=tricky_texts, size=st.integers(1, 20))
-def test_sections_encode_as_the_whole_text(name, text, size):
-    sections = cut_before(text.encode(), STABLE_CUT, size)
-    assert [token for section in sections for token in ids_of(name, section.decode())] == ids_of(name, text)
+def test_parts_encode_as_the_whole_text(name, text, size):
+    parts = cut_before(text.encode(), STABLE_CUT, size)
+    assert [token for part in parts for token in ids_of(name, part.decode())] == ids_of(name, text)
+
+
+@both_tokenizers
+def test_no_text_of_a_large_batch_is_affected_by_the_next_or_by_special_tokens(name):
+    draw = random.Random(0)
+    texts = ["".join(draw.choices([*FRAGMENTS, "\n\n", "<|endoftext|>"], k=draw.randrange(9))) for _ in range(12_000)]
+    expected = [ids_of(name, text) for text in texts]
+    packed = Encoder(vocabulary(name)).packed_ids(pa.array(texts))
+    assert [np.frombuffer(ids, np.uint16).tolist() for ids in packed] == expected
+    by_parts = ([ids_of(name, part.decode()) for part in cut_before(text.encode(), STABLE_CUT, 1)] for text in texts)
+    assert [sum(parts, []) for parts in by_parts] == expected
+
+
+def test_blank_lines_before_an_end_count_as_in_the_library_at_every_size(spark):
+    ending = "The end.\n\n<|endoftext|>"
+    texts = ["Hello world.\n\n"] * 40 + [ending * repeats for repeats in (1, 700, 720, 4_000)]
+    counted = count_tokens(documents_of(spark, texts).coalesce(1), tokenizer_file(BYTE_TOKENIZER), section_chars=20_000)
+    assert [row.n_tokens for row in sorted(counted.collect())] == [4] * 40 + [5, 3_500, 3_600, 20_000]
+
+
+@both_tokenizers
+@many_examples
+@given(text=tricky_texts, size=st.integers(1, 90), overlap=st.integers(1, 9))
+def test_proven_sections_count_as_the_whole_text(name, text, size, overlap):
+    cut = sections(vocabulary(name), text * 3, size, overlap)
+    counts = [spliced_count(vocabulary(name), section, 30, overlap, seam)[0] for section, seam in cut]
+    assert None in counts or sum(counts) == len(ids_of(name, text * 3))
+
+
+def test_a_document_with_a_false_seam_is_cut_again_with_a_wider_overlap(spark, monkeypatch):
+    def cut_wrongly_at_first(shared, section_chars, overlap, batches):
+        from starblend.llm.token_counts import _cut_texts
+
+        for batch in _cut_texts(shared, section_chars, overlap, batches):
+            (row,) = batch.to_pylist()
+            shift = 2 if overlap == 128 and row["doc_id"] == 0 else 0
+            yield pa.RecordBatch.from_pylist([row | {"seam": row["seam"] and row["seam"] + shift}], batch.schema)
+
+    monkeypatch.setattr(token_counts, "_cut_texts", cut_wrongly_at_first)
+    texts = [prose(number, 1_000) for number in range(2)]
+    with stored_sizes() as stored:
+        counted = count_tokens(documents_of(spark, texts), tokenizer_file(BYTE_TOKENIZER), section_chars=1_000)
+    first, second = (sum(sizes) for label, sizes in stored if label == "section-counts")
+    assert 0 < second < first
+    assert [row.n_tokens for row in sorted(counted.collect())] == [len(ids_of(BYTE_TOKENIZER, text)) for text in texts]
 
 
 def test_huge_documents_are_counted_in_sections_and_repeated_rows_kept_apart(spark):
@@ -89,8 +135,8 @@ def test_huge_documents_are_counted_in_sections_and_repeated_rows_kept_apart(spa
     rows = [(1, huge), (1, huge), (None, huge), (1, "short"), *enumerate(ODD_TEXTS, 2)]
     docs = frame(spark, rows, "doc_id bigint, text string").withColumn("row", F.lit(0))
     with stored_sizes() as stored:
-        counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER), 60, 16, section_bytes=100)
-    assert sum(dict(stored)["token-counts"]) > 3 * len(huge) / 120
+        counted = count_tokens(docs, tokenizer_file(BYTE_TOKENIZER), 60, 16, section_chars=100)
+    assert sum(dict(stored)["section-counts"]) > 3 * len(huge) / 120
     expected = [(doc, len((text or "").encode()), len(ids_of(BYTE_TOKENIZER, text))) for doc, text in rows]
     assert_same_rows(counted.drop("n_chunks", "n_widenings"), expected)
 
@@ -100,7 +146,7 @@ def test_a_tokenizer_that_allows_no_proof_gets_whole_texts(spark, tmp_path):
     description["pre_tokenizer"]["add_prefix_space"] = True
     path, text = tmp_path / "prefixed.json", prose(1, 500).replace(" ", ",")
     path.write_text(json.dumps(description))
-    counted = count_tokens(documents_of(spark, [text]), str(path), chunk_chars=200, section_bytes=400)
+    counted = count_tokens(documents_of(spark, [text]), str(path), chunk_chars=200, section_chars=400)
     assert tuples(counted.select("n_tokens", "n_chunks")) == [(len(Tokenizer.from_file(str(path)).encode(text)), 1)]
 
 
