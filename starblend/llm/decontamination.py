@@ -6,6 +6,9 @@ of that many shingles. If a document holds `s` of an item's `q` shingles, wherev
 item equals that of some window of `w` shingles with probability at least `s / (q + w - 1)`. That is about a quarter
 at any length, which tells how many equal values a pair must show to be a candidate.
 
+An item with fewer words than a shingle is a single, shorter shingle. Each such length is a partition of its own, whose
+windows hold one shingle, so that its hash is its whole sketch.
+
 The corpus is read once, and no text is shuffled. Bloom filters of bounded size hold back the values and shingles
 that no item has. Spark joins the rest with the benchmark, which may be of any size, and verifies every candidate by
 counting the shingles that it really shares.
@@ -14,7 +17,7 @@ counting the shingles that it really shares.
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, partial
-from itertools import accumulate
+from itertools import accumulate, chain
 from math import ceil, comb
 
 import numpy as np
@@ -35,7 +38,10 @@ SMALLEST_WINDOW = 4
 MISS_PROBABILITY = 1e-6
 
 _PERMUTATIONS = scramble(np.arange(1, N_HASHES + 1, dtype=np.uint64)).astype(np.uint32) | 1
-_ITEMS = "item struct<item_id:long,text_hash:long>, window int, needed int, keys array<long>, shingles array<string>"
+_ITEMS = (
+    "item struct<item_id:long,text_hash:long>, length int, window int, needed int, keys array<long>, "
+    "shingles array<string>"
+)
 _PROBES = "document struct<doc_id:long,text_hash:long>, keys array<long>, shingles array<string>"
 
 
@@ -50,8 +56,7 @@ class _Shingles:
     offsets: np.ndarray
 
     @classmethod
-    def of(cls, parts: Sequence[bytes], length: int) -> "_Shingles":
-        words = Words.of(parts)
+    def of(cls, words: Words, length: int) -> "_Shingles":
         n_words = np.diff(words.offsets)
         counts = np.maximum(n_words - length + 1, np.minimum(n_words, 1))
         offsets = offsets_of(counts)
@@ -99,16 +104,21 @@ def _sketch_items(batches: Batches, shingle_words: int, threshold: float) -> Bat
     for batch in batches:
         found = []
         for rows, parts in blocks(batch["text"], lambda text: [text]):
-            shingles = _Shingles.of(parts, shingle_words)
+            shingles = _Shingles.of(Words.of(parts), shingle_words)
             permuted = shingles.permuted()
             for row, start, end in zip(rows, shingles.offsets, shingles.offsets[1:]):
-                if spelled := shingles.spelled(slice(start, end)):
+                if not (spelled := shingles.spelled(slice(start, end))):
+                    continue
+                if (length := shingles.ends[start] - shingles.firsts[start]) < shingle_words:
+                    window, needed, keys = 1, 1, shingles.hashes[start:end]
+                else:
                     window = max(SMALLEST_WINDOW, 1 << (len(spelled) - 1).bit_length())
-                    keys = _keys(permuted[start:end].min(axis=0), window).view(np.int64)
-                    found.append((row, window, collisions_needed(len(spelled), window, threshold), keys, spelled))
+                    needed = collisions_needed(len(spelled), window, threshold)
+                    keys = _keys(permuted[start:end].min(axis=0), window)
+                found.append((row, keys.view(np.int64), spelled, length, window, needed))
         if found:
-            rows, windows, needed, keys, spelled = map(list, zip(*found))
-            sizes = {"window": pa.array(windows, pa.int32()), "needed": pa.array(needed, pa.int32())}
+            rows, keys, spelled, *numbers = map(list, zip(*found))
+            sizes = {name: pa.array(own, pa.int32()) for name, own in zip(("length", "window", "needed"), numbers)}
             yield pa.record_batch({"item": batch["item"].take(rows), **sizes, "keys": keys, "shingles": spelled})
 
 
@@ -118,32 +128,44 @@ class _Screen:
 
     shingle_words: int
     windows: tuple[int, ...]
+    short_lengths: tuple[int, ...]
     keys: KeyFilter
     shingles: KeyFilter
 
     def _split(self, text: bytes) -> Iterator[bytes]:
-        runs = shingle_runs(text, self.shingle_words, lambda part: as_text(Words.of([part]).folded).encode())
+        runs = shingle_runs(text, self.shingle_words, lambda part: as_text(Words.of([part]).folded[1:-1]).encode())
         return map(b" ".join, runs)
 
+    def _sketches(self, full: _Shingles, short: Sequence[_Shingles]) -> tuple[np.ndarray, np.ndarray]:
+        """The keys of all partitions that an item may have, and the part that each comes from."""
+        keys, owners = [], []
+        for own, offsets in chain(_window_keys(full, self.windows), ((own.hashes, own.offsets) for own in short)):
+            passed = self.keys.passing(own)
+            keys.append(own[passed].view(np.int64))
+            owners.append(np.searchsorted(offsets, passed, side="right") - 1)
+        return np.concatenate(keys), np.concatenate(owners)
+
+    def _known(self, shingles: _Shingles, parts: np.ndarray) -> Iterator[list[str]]:
+        """For each of some parts, the shingles that an item may have."""
+        known = self.shingles.passing(shingles.hashes)
+        bounds = np.searchsorted(known, shingles.offsets)
+        return (shingles.spelled(known[bounds[part] : bounds[part + 1]]) for part in parts)
+
     def probe(self, batches: Batches) -> Batches:
         """Per document, or part of a long one, the keys and shingles that an item may have, if there are both."""
         for batch in batches:
             for rows, parts in blocks(batch["text"], self._split):
-                shingles = _Shingles.of(parts, self.shingle_words)
-                keys, owners = [], []
-                for window_keys, offsets in _window_keys(shingles, self.windows):
-                    passed = self.keys.passing(window_keys)
-                    keys.append(window_keys[passed].view(np.int64))
-                    owners.append(np.searchsorted(offsets, passed, side="right") - 1)
-                keys, owners = np.concatenate(keys), np.concatenate(owners)
-                known = self.shingles.passing(shingles.hashes)
-                bounds = np.searchsorted(known, shingles.offsets)
-                if len(hit := np.intersect1d(owners, np.flatnonzero(np.diff(bounds)))):
+                words = Words.of(parts)
+                full, *short = every = [_Shingles.of(words, n) for n in (self.shingle_words, *self.short_lengths)]
+                keys, owners = self._sketches(full, short)
+                keyed = np.unique(owners)
+                by_part = zip(keyed, *(self._known(shingles, keyed) for shingles in every))
+                if hits := {part: list(chain(*known)) for part, *known in by_part if any(known)}:
                     yield pa.record_batch(
                         {
-                            "document": batch["document"].take(rows[hit]),
-                            "keys": [np.unique(keys[owners == part]) for part in hit],
-                            "shingles": [shingles.spelled(known[bounds[part] : bounds[part + 1]]) for part in hit],
+                            "document": batch["document"].take(rows[list(hits)]),
+                            "keys": [np.unique(keys[owners == part]) for part in hits],
+                            "shingles": list(hits.values()),
                         }
                     )
 
@@ -151,7 +173,7 @@ class _Screen:
 def _hash_shingles(batches: Batches, shingle_words: int) -> Batches:
     for batch in batches:
         for _, parts in blocks(batch["text"], lambda text: [text]):
-            yield pa.record_batch({"key": _Shingles.of(parts, shingle_words).hashes.view(np.int64)})
+            yield pa.record_batch({"key": _Shingles.of(Words.of(parts), shingle_words).hashes.view(np.int64)})
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
@@ -164,14 +186,15 @@ def _matches(docs: DataFrame, benchmark: DataFrame, shingle_words: int, threshol
     with temporary_tables(spark) as store:
         sketch = partial(_sketch_items, shingle_words=shingle_words, threshold=threshold)
         items = store(map_batches(texts, sketch, _ITEMS))
-        sizes = dict(items.groupBy("window").count().collect())
+        partitions = items.groupBy("length", "window").count().collect()
         item_keys = items.select("item", "needed", F.explode("keys").alias("key"))
         hashes = map_batches(texts, partial(_hash_shingles, shingle_words=shingle_words), "key long")
         screen = _Screen(
             shingle_words,
-            tuple(sizes) or (SMALLEST_WINDOW,),
-            KeyFilter.of(item_keys, N_HASHES * sum(sizes.values())),
-            KeyFilter.of(hashes, sum(window * count for window, count in sizes.items())),
+            tuple(window for length, window, _ in partitions if length == shingle_words) or (SMALLEST_WINDOW,),
+            tuple(length for length, _, _ in partitions if length < shingle_words),
+            KeyFilter.of(item_keys, N_HASHES * sum(count for _, _, count in partitions)),
+            KeyFilter.of(hashes, sum(window * count for _, window, count in partitions)),
         )
         shared = spark.sparkContext.broadcast(screen)
         corpus = docs.select(identity(docs), clean_text().alias("text"))
@@ -197,9 +220,10 @@ def find_contamination(
 ) -> DataFrame:
     """`doc_id`, `item_id` and `containment` wherever a document holds at least that share of an item's shingles.
 
-    `benchmark` has `item_id` and `text`. Words are runs of letters and digits, whatever their case. A text of too few
-    words is one shingle, so such an item is found only in a document of just those words. Null and wordless texts
-    match nothing. A repeated document or item is reported once, and a null id like any other.
+    `benchmark` has `item_id` and `text`. Words are runs of letters and digits, whatever their case, and single
+    characters in scripts without spaces. An item of fewer words than a shingle is found wherever they all stand in a row.
+    Null and wordless texts match nothing, so either table may be empty. Very long texts are searched in overlapping parts.
+    A repeated document or item is reported once, and a null id like any other.
     """
     return _matches(docs, benchmark, shingle_words, threshold).select("document.doc_id", "item.item_id", "containment")
 

@@ -9,6 +9,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 
 BLOCK_BYTES = 1 << 18
 # Every part counts as this much longer, so a block has at most 4,096 parts.
@@ -18,6 +19,9 @@ ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 WORD_END = re.compile(rb"(?<=\S)\s")
 CHARACTER_START = re.compile(rb"[^\x80-\xbf]")
+# The scripts that are written without spaces between words, and the first code point of any of them.
+_UNSPACED_SCRIPTS = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Tibetan", "Myanmar", "Khmer")
+_FIRST_UNSPACED = 0xE00
 _ALL_BITS = (1 << 64) - 1
 
 Splitter = Callable[[bytes], Iterable[bytes]]
@@ -107,6 +111,25 @@ def folding(kept_categories: str) -> np.ndarray:
     return table
 
 
+@cache
+def _unspaced() -> np.ndarray:
+    """By code point: whether its script is written without spaces."""
+    table, scripts = np.zeros(sys.maxunicode + 1, bool), "".join(rf"\p{{{name}}}" for name in _UNSPACED_SCRIPTS)
+    for run in regex.finditer(f"[{scripts}]+", "".join(map(chr, range(len(table))))):
+        table[run.start() : run.end()] = True
+    return table
+
+
+def _space_out(code_points: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Put a space on either side of each character of an unspaced script, and move the offsets along."""
+    if code_points.max(initial=0) < _FIRST_UNSPACED or not (alone := _unspaced()[code_points]).any():
+        return code_points, offsets
+    places = offsets_of(1 + 2 * alone)
+    spaced = np.full(places[-1], SPACE, np.uint32)
+    spaced[places[:-1] + alone] = code_points
+    return spaced, places[offsets]
+
+
 def scramble(values):
     """The SplitMix64 finalizer, in which every bit moves every other. Takes an integer or an unsigned 64-bit array."""
     values = values & _ALL_BITS
@@ -133,7 +156,10 @@ class SpanHasher:
 
 @dataclass(frozen=True)
 class Words:
-    """The lower-cased runs of letters, marks and digits in some parts. `offsets` divide the words among the parts."""
+    """The lower-cased runs of letters, marks and digits in some parts. `offsets` divide the words among the parts.
+
+    In a script that is written without spaces, every character is a word.
+    """
 
     folded: np.ndarray
     starts: np.ndarray
@@ -144,7 +170,7 @@ class Words:
     def of(cls, parts: Sequence[bytes]) -> "Words":
         """Find the words of UTF-8 parts."""
         code_points, offsets = characters(parts, " ", " ")
-        folded = folding("LMN")[code_points]
+        folded, offsets = _space_out(folding("LMN")[code_points], offsets)
         inside = folded != SPACE
         edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
         return cls(folded, edges[::2], edges[1::2], np.searchsorted(edges[::2], offsets))
