@@ -3,11 +3,16 @@
 Training counts the n-grams of all labelled texts: each task sums its own, and Spark sums the tasks'. The matrix of
 log-probabilities has one row per hash bucket and one column per language, so its size doesn't depend on the
 corpus. It is broadcast, and a block of texts is scored as a sparse matrix of counts times that matrix.
+
+The posterior only says which learned language is likeliest, and is near 1 even for text in none of them. So a text also
+gets a `fit`: its mean log-probability per n-gram in that language, on a scale on which the language's own training text
+has 1 and n-grams in random buckets have 0.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starblend.llm.documents import clean_text
-from starblend.llm.texts import SPACE, blocks, characters, folding
+from starblend.llm.texts import CHARACTER_START, SPACE, blocks, characters, cut_before, folding
 from starblend.llm.workers import Batches, map_batches, map_column
 
 UNDETERMINED = "und"
@@ -26,10 +31,31 @@ MAX_BUCKET_BITS = 20
 MAX_LANGUAGES = 1 << 12
 # The bound on the broadcast matrix: 128 MB, such as 256 languages at the default number of buckets.
 MAX_MATRIX_CELLS = 1 << 25
+MIN_FIT = 0.7
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
+def _overlapping_parts(text: bytes) -> Iterator[bytes]:
+    for part, following in pairwise([*cut_before(text + b" " * LONGEST_NGRAM, CHARACTER_START), b""]):
+        overlap = following[: 4 * LONGEST_NGRAM].decode(errors="ignore")[: LONGEST_NGRAM - 1].encode()
+        yield from (part + overlap, overlap)
+
+
+def signed_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
+    """Like `blocks`, with the sign by which each part's n-grams count toward those of its whole text.
+
+    A part of a long text runs on into the next, and that overlap is then taken away again. This also takes away the word
+    edges that the cut made, so it may fall inside a word.
+    """
+    signs = np.full(len(texts), -1)
+    for rows, parts in blocks(texts, _overlapping_parts):
+        own = np.empty(len(rows), int)
+        for at, row in enumerate(rows):
+            own[at] = signs[row] = -signs[row]
+        yield rows, parts, own
+
+
 def ngram_counts(parts: Sequence[bytes], owners: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, ...]:
     """The sparse counts of the parts' n-grams as sorted arrays of owner, bucket and count.
 
@@ -52,21 +78,29 @@ def ngram_counts(parts: Sequence[bytes], owners: np.ndarray, bucket_bits: int) -
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The sorted languages, their log-priors, and the log-probability of each bucket in each."""
+    """The sorted languages, their log-priors, and the log-probability of each bucket in each.
+
+    That is 0 for a bucket that no language has shown, which is evidence for none. `levels` has three more log-probabilities
+    per language: of such a bucket, and the means over random buckets and over the language's own n-grams.
+    """
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
     log_probabilities: np.ndarray
+    levels: np.ndarray
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's likeliest language `lang` and its posterior probability `score`."""
+        """Each text's likeliest language `lang`, its posterior probability `score`, and the text's `fit` to it."""
         evidence, has_letter = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts), bool)
-        bucket_bits = len(self.log_probabilities).bit_length() - 1
-        for rows, parts in blocks(texts) if self.languages else []:
+        bucket_bits, (n_grams, n_unseen, fits) = len(self.log_probabilities).bit_length() - 1, np.zeros((3, len(texts)))
+        for rows, parts, signs in signed_blocks(texts) if self.languages else []:
             owners, buckets, counts = ngram_counts(parts, np.arange(len(parts)), bucket_bits)
             bounds, counts = np.searchsorted(owners, np.arange(len(parts) + 1)), counts.astype(np.float32)
-            for row, part, start, end in zip(rows, parts, bounds, bounds[1:]):
-                evidence[row] += counts[start:end] @ self.log_probabilities.take(buckets[start:end], axis=0)
+            for row, part, sign, start, end in zip(rows, parts, signs, bounds, bounds[1:]):
+                own, known = counts[start:end], self.log_probabilities.take(buckets[start:end], axis=0)
+                evidence[row] += sign * (own @ known)
+                n_grams[row] += sign * own.sum()
+                n_unseen[row] += sign * (own @ (known[:, 0] == 0))
                 has_letter[row] |= end > start and any(map(str.isalpha, part.decode()))
         chosen, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         if has_letter.any():
@@ -74,8 +108,11 @@ class LanguageModel:
             joint = evidence[has_letter] / LONGEST_NGRAM + self.log_priors
             chosen[has_letter] = joint.argmax(axis=1)
             scores[has_letter] = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
+            unseen, random, typical = self.levels[:, chosen[has_letter]]
+            total = evidence[has_letter, chosen[has_letter]] + n_unseen[has_letter] * unseen
+            fits[has_letter] = (total / n_grams[has_letter] - random) / np.maximum(typical - random, 1e-9)
         names = pa.array([*self.languages, UNDETERMINED]).take(chosen)
-        return pa.StructArray.from_arrays([names, pa.array(scores)], ["lang", "score"])
+        return pa.StructArray.from_arrays([names, pa.array(scores), pa.array(fits)], ["lang", "score", "fit"])
 
 
 def train_language_model(docs: DataFrame, bucket_bits: int = 17, smoothing: float = 0.1) -> LanguageModel:
@@ -93,11 +130,12 @@ def train_language_model(docs: DataFrame, bucket_bits: int = 17, smoothing: floa
         totals = defaultdict(lambda: np.zeros(1 << bucket_bits, np.int64))
         for batch in batches:
             numbers = pc.index_in(batch["lang"], pa.array(languages, batch["lang"].type)).to_numpy()
-            for rows, parts in blocks(batch["text"]):
-                owners, buckets, counts = ngram_counts(parts, numbers[rows], bucket_bits)
-                for language in set(numbers[rows].tolist()):
-                    own = slice(*np.searchsorted(owners, [language, language + 1]))
-                    totals[language][buckets[own]] += counts[own]
+            for rows, parts, signs in signed_blocks(batch["text"]):
+                signed = 2 * numbers[rows] + (signs < 0)
+                owners, buckets, counts = ngram_counts(parts, signed, bucket_bits)
+                for owner in set(signed.tolist()):
+                    own = slice(*np.searchsorted(owners, [owner, owner + 1]))
+                    totals[owner // 2][buckets[own]] += -counts[own] if owner % 2 else counts[own]
         for language, counts in totals.items():
             buckets = np.flatnonzero(counts)
             yield pa.record_batch({"cell": buckets * len(languages) + language, "n": counts[buckets]})
@@ -105,26 +143,33 @@ def train_language_model(docs: DataFrame, bucket_bits: int = 17, smoothing: floa
     summed = map_batches(labelled, count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros((1 << bucket_bits, len(languages)), np.float32)
     counts.flat[summed["cell"].to_numpy()] = summed["n"].to_numpy()
-    # A bucket that no language has shown is evidence for none of them.
     seen = counts.any(axis=1)
     smoothed = counts[seen] + smoothing
-    counts[seen] = np.log(smoothed / smoothed.sum(axis=0, dtype=np.float64))
-    return LanguageModel(languages, np.log([n / sum(n_docs.values()) for n in n_docs.values()]), counts)
+    totals = smoothed.sum(axis=0, dtype=np.float64).clip(smoothing)
+    counts[seen], unseen = np.log(smoothed / totals), np.log(smoothing / totals)
+    random = counts.mean(axis=0, dtype=np.float64) + (1 - seen.mean()) * unseen
+    levels = np.array([unseen, random, (smoothed / totals * counts[seen]).sum(axis=0)])
+    return LanguageModel(languages, np.log([n / sum(n_docs.values()) for n in n_docs.values()]), counts, levels)
 
 
 def identify_language(model: LanguageModel, text: Column | str = "text") -> Column:
-    """A struct of the whole text's `lang` and `score`, from 0 to 1. Ties go to the first language by name.
+    """A struct of the whole text's `lang`, its `score` from 0 to 1, and its `fit`. Ties go to the first language by name.
 
     A text that is null or has no letter gets `und` and 0, as all do if the model had nothing to learn from.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
-    return map_column(clean_text(text), lambda texts: shared.value.predict(texts), "lang string, score double")
+    found = "lang string, score double, fit double"
+    return map_column(clean_text(text), lambda texts: shared.value.predict(texts), found)
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None, min_score: float = 0.65
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: Collection[str] | None = None,
+    min_score: float = 0.65,
+    min_fit: float = MIN_FIT,
 ) -> DataFrame:
-    """The rows that are identified with at least `min_score` as one of the languages, by default any learned one."""
+    """The rows that reach `min_score` and `min_fit` in one of the languages, by default any learned one."""
     wanted = set(model.languages) - {UNDETERMINED} if languages is None else languages
     found = identify_language(model)
-    return docs.where(found["lang"].isin(sorted(wanted)) & (found["score"] >= min_score))
+    return docs.where(found["lang"].isin(sorted(wanted)) & (found["score"] >= min_score) & (found["fit"] >= min_fit))

@@ -1,52 +1,57 @@
 """Toxicity by compression distance: does a text compress better with a toxic or an ordinary zstandard dictionary?
 
-Only a few words of a toxic text are toxic, so dictionaries of whatever is frequent in each class differ mostly by
-chance. Two things remove that noise. Each dictionary is trained to hold only what is typical of its class and rare in
-the other. And before compression each word is respelled as eight-byte codes, one for itself and one for each of its
-stems, so that a match is a word or the start of one and never a syllable within. The stems let a dictionary match
-inflections and compounds that the labelled texts never showed.
+Toxic text is ordinary text with a few toxic passages, so dictionaries trained on all of each class would differ mostly by
+chance. Zstandard's trainer is therefore given the passages that stand out in each class. Both dictionaries also hold a
+background, trained on the ordinary words that merely begin like toxic ones, which thus cost the same with either. And all
+text is `anchored`, a reversible spelling in which a match must start where a word does and not at a syllable within.
 
 Every window of a text is compressed with both dictionaries, and the difference in length is its gain. Two
-thresholds are calibrated on texts that the dictionaries haven't seen: the gain per word that separates toxic from
-ordinary windows, and how far a text's best run of windows must exceed it. A toxic passage thus counts in full
-however long the text around it is.
+thresholds are calibrated on texts that the dictionaries haven't seen: the gain per byte that separates toxic from
+ordinary windows, and how far a text's best run of windows must exceed it. The best run of an ordinary text grows with
+the logarithm of its length, and so does that margin. A toxic passage is thus never averaged away by the text around it.
 """
 
-from collections.abc import Iterator, Sequence
+import re
+import struct
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from math import ceil, log
+from itertools import groupby
+from math import log
+from operator import itemgetter
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.llm.documents import clean_text
-from starblend.llm.texts import ODD_MULTIPLIER, SpanHasher, Words, blocks
+from starblend.llm.texts import BLOCK_BYTES, SPACE, as_text, blocks, characters, folding, offsets_of
 from starblend.llm.workers import map_column
 from starblend.sources.scratch import temporary_tables
 
-# A code counts once in a window, so short windows tell a passage full of insults from a stray word.
-WINDOW_WORDS = 64
-# A word's stems are its first so many characters, which needs no knowledge of its language.
-STEM_LENGTHS = (4, 6)
+WINDOW_BYTES = 64
+MIN_MATCH = 6
+DICTIONARY_BYTES = 32 << 10
 CALIBRATION_FOLDS = 5
-# A code enters a dictionary if it is this many times as frequent in its class, at this G statistic (p = 0.0001), and
-# occurs in this many of its texts.
+# A word stands out if it, or its first so many characters, is this many times as frequent in its class, at this G
+# statistic (p = 0.0001), and occurs in this many of its texts.
+STEM_LENGTHS = (4, 6)
 MIN_LIFT = 4
 MIN_G_STATISTIC = 15
 MIN_TEXTS = 2
-MAX_DICTIONARY_CODES = 16_384
 
+_WINDOW = re.compile(rb".{1,%d}(?= )|.{1,%d}(?=.)" % (WINDOW_BYTES, WINDOW_BYTES), re.DOTALL)
 # Zstandard stores a block as it is unless it shrinks by a margin. This padding always provides the margin.
-_PADDING = b" " * 256
+_PADDING = b" " + bytes(63)
+# A trained dictionary's coding tables end with these three offsets, and its text follows.
+_HEADER_END = struct.pack("<3I", 1, 4, 8)
 
 
 @dataclass(frozen=True)
 class Dictionaries:
-    """The content of the two zstandard dictionaries."""
+    """The text of the two zstandard dictionaries."""
 
     toxic: bytes = b""
     ordinary: bytes = b""
@@ -54,148 +59,201 @@ class Dictionaries:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Dictionaries of at most 128 KB each with their calibration. The default one finds nothing toxic."""
+    """Two dictionaries, the windows' threshold, and the `weights` of a text's evidence. The default finds nothing."""
 
     dictionaries: Dictionaries = Dictionaries()
-    gain_per_word: float = 0.0
-    intercept: float = -np.inf
-    slope: float = 0.0
+    gain_per_byte: float = 0.0
+    weights: tuple[float, ...] = (0.0, 0.0, 0.0)
 
     def scores(self, texts: pa.Array) -> pa.Array:
-        """The probability that each text is toxic; 0 for one without words."""
-        compare, windows = _Comparison(self.dictionaries), [[] for _ in range(len(texts))]
-        for row, codes in _respelled(texts):
-            windows[row] += compare(codes)
-        evidence = np.array([_evidence(own, self.gain_per_word) for own in windows])
-        has_words = [bool(own) for own in windows]
-        return pa.array(_logistic(self.intercept + self.slope * evidence) * has_words, pa.float64())
+        """The probability that each text is toxic; 0 if none of its windows is above the threshold."""
+        compare = _Comparison(self.dictionaries)
+        evidence = np.reshape([_evidence(compare(text), self.gain_per_byte) for text in normalized(texts)], (-1, 3))
+        return pa.array(_logistic(evidence @ self.weights) * (evidence[:, 1] > 0), pa.float64())
+
+
+def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+    """A compressor that finds the longest match. Only the optimal parsers try every position and every candidate."""
+    settings = zstandard.ZstdCompressionParameters(
+        strategy=zstandard.STRATEGY_BTOPT, search_log=6, min_match=MIN_MATCH, target_length=48
+    )
+    loaded = zstandard.ZstdCompressionDict(bytes(8) + dictionary + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
+    return zstandard.ZstdCompressor(dict_data=loaded, compression_params=settings)
 
 
 class _Comparison:
     """Compresses with both dictionaries."""
 
     def __init__(self, dictionaries: Dictionaries):
-        self._toxic, self._ordinary = map(self._compressor, (dictionaries.toxic, dictionaries.ordinary))
-
-    @staticmethod
-    def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-        # Only the optimal parsers try every position of input that looks incompressible.
-        settings = zstandard.ZstdCompressionParameters(
-            strategy=zstandard.STRATEGY_BTOPT, window_log=18, hash_log=16, chain_log=18, search_log=3, min_match=6
-        )
-        dictionary = zstandard.ZstdCompressionDict(bytes(8) + content + bytes(8), zstandard.DICT_TYPE_RAWCONTENT)
-        return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
-
-    def __call__(self, codes: np.ndarray) -> list[tuple[int, int]]:
-        """The gain in bytes and the number of words of each of a text's equally long windows."""
-        count = ceil(len(codes) / WINDOW_WORDS)
-        windows = (codes[len(codes) * at // count : len(codes) * (at + 1) // count] for at in range(count))
-        return [(self._gain(window), len(window)) for window in windows]
-
-    def _gain(self, window: np.ndarray) -> int:
-        # A code's repeats refer to its first use under either dictionary, so they would add nothing but noise.
-        spelled = b"".join(dict.fromkeys(window.ravel().view("V8").tolist())) + _PADDING
-        return len(self._ordinary.compress(spelled)) - len(self._toxic.compress(spelled))
-
-
-def _respelled(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
-    """Each text's row with a line of codes per word: its own, then its stems'. A long text comes in several parts."""
-    for rows, parts in blocks(texts):
-        words = Words.of(parts)
-        ends = np.column_stack([words.ends, *(np.minimum(words.starts + n, words.ends) for n in STEM_LENGTHS)])
-        codes = SpanHasher(words.folded)(words.starts[:, None], ends)
-        yield from zip(rows, np.split(codes, words.offsets[1:-1]))
-
-
-def _evidence(windows: Sequence[tuple[int, int]], gain_per_word: float) -> float:
-    """The root of the most bytes by which adjacent windows exceed the threshold together."""
-    best = current = 0.0
-    for gain, n_words in windows:
-        current = max(0.0, current + gain - gain_per_word * n_words)
+        self._toxic, self._ordinary = compressor(dictionaries.toxic).compress, compressor(dictionaries.ordinary).compress
+
+    def __call__(self, text: bytes) -> Iterator[tuple[int, int]]:
+        """The gain and the length, in bytes, of each window of a normalized text."""
+        for window in _WINDOW.findall(anchored(text)):
+            padded = window + _PADDING
+            yield len(self._ordinary(padded)) - len(self._toxic(padded)), len(window)
+
+
+def normalized(texts: pa.Array) -> Iterator[bytes]:
+    """Each whole text as its lower-cased words between single spaces; empty if it has none."""
+
+    def folded_parts() -> Iterator[tuple[int, bytes]]:
+        for rows, parts in blocks(texts):
+            code_points, offsets = characters(parts)
+            folded = as_text(folding("LMN")[code_points])
+            yield from zip(rows, (folded[start:end].encode() for start, end in zip(offsets, offsets[1:])))
+
+    for _, own in groupby(folded_parts(), itemgetter(0)):
+        text = b"".join([b" ", *map(itemgetter(1), own), b" "])
+        while b"  " in text:
+            text = text.replace(b"  ", b" ")
+        yield text if len(text) > 1 else b""
+
+
+def anchored(text: bytes) -> bytes:
+    """Words between spaces, with each byte as the running sum of its word's, so that only equal beginnings look equal."""
+    spelled, carried = bytearray(), 0
+    for start in range(0, len(text), BLOCK_BYTES):
+        data = np.frombuffer(text, np.uint8)[start : start + BLOCK_BYTES]
+        sums, is_space = data.cumsum(dtype=np.int64) + carried, data == SPACE
+        within_word = (sums - np.maximum.accumulate(sums * is_space)) % 255
+        spelled += (within_word + SPACE + ~is_space).astype(np.uint8).tobytes()
+        carried = within_word[-1]
+    return bytes(spelled)
+
+
+def _evidence(windows: Iterable[tuple[int, int]], gain_per_byte: float) -> tuple[float, float, float]:
+    """A constant, the root of the most bytes by which a run of windows exceeds the threshold, and their log count."""
+    best = current = n_windows = 0
+    for gain, n_bytes in windows:
+        current, n_windows = max(0, current + gain - gain_per_byte * n_bytes), n_windows + 1
         best = max(best, current)
-    return best**0.5
+    return 1.0, best**0.5, log(n_windows or 1)
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _original_codes(texts: Sequence[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per text, the codes of its distinct words outside passages of earlier texts, and whether most of it is new.
-
-    Without this, every word of a text that was copied a few times would look typical of its class.
-    """
-    contexts = np.concatenate([codes[:, 0] * ODD_MULTIPLIER + np.pad(codes[:-1, 0], (1, 0)) for codes in texts])
-    is_new = np.split(~pd.Index(contexts).duplicated(), np.cumsum([len(codes) for codes in texts])[:-1])
-    distinct = [_codes_of_distinct_words(codes[new]) for codes, new in zip(texts, is_new)]
-    return distinct, np.array([new.mean() > 0.25 for new in is_new])
-
+def _firsts(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value first occurs."""
+    order = np.argsort(values, kind="stable")
+    return np.sort(order[np.diff(values[order], prepend=-1) != 0])
 
-def _codes_of_distinct_words(codes: np.ndarray) -> np.ndarray:
-    """Each word's code once, and each stem's once for every word that has it."""
-    words = codes[np.unique(codes[:, 0], return_index=True)[1]]
-    stems = words[:, 1:]
-    return np.concatenate([words[:, 0], stems[stems != words[:, :1]]])
 
+class _Sample:
+    """The distinct words of each labelled text, outside passages of earlier texts.
 
-def _train_dictionaries(codes: np.ndarray, n_words: np.ndarray, n_texts: np.ndarray) -> Dictionaries:
-    """From the numbers of distinct words and of texts with each code: a row for ordinary texts and one for toxic."""
-
-    def typical(label: int) -> bytes:
-        own, other = n_words[label], n_words[1 - label]
-        lifted = np.flatnonzero((own * other.sum() > MIN_LIFT * other * own.sum()) & (n_texts[label] >= MIN_TEXTS))
-        share, own, other = own.sum() / max(own.sum() + other.sum(), 1), own[lifted], other[lifted]
-        expected = (own + other) * share, (own + other) * (1 - share)
-        statistic = 2 * (own * np.log(own / expected[0]) + other * np.log(other.clip(1) / expected[1]))
-        best = np.argsort(statistic, kind="stable")[-MAX_DICTIONARY_CODES:]
-        return codes[lifted[best[statistic[best] >= MIN_G_STATISTIC]]].tobytes()
-
-    return Dictionaries(toxic=typical(1), ordinary=typical(0))
+    Without that exception, every word of a text that was copied a few times would stand out in its class.
+    """
 
+    def __init__(self, texts: Sequence[bytes], toxic: np.ndarray):
+        words = pc.split_pattern(pa.array((text[1:-1] for text in texts), pa.string()), " ")
+        lengths, words = words.value_lengths().to_numpy(), words.flatten().dictionary_encode()
+        ids, n_words = words.indices.to_numpy(), np.int64(len(words.dictionary))
+        before = np.roll(ids, 1) + 1
+        before[offsets_of(lengths)[:-1]] = 0
+        new = _firsts(before * n_words + ids)
+        owners, ids = np.repeat(np.arange(len(texts), dtype=np.int32), lengths)[new], ids[new]
+        self.is_original = np.bincount(owners, minlength=len(texts)) > lengths / 4
+        distinct = _firsts(owners * n_words + ids)
+        self._owners, self._ids, self._words, self._toxic = owners[distinct], ids[distinct], words.dictionary, toxic
+        stems = (pc.utf8_slice_codeunits(self._words, 0, length) for length in STEM_LENGTHS)
+        # With the space before them, words that begin alike this far are a match.
+        beginnings = pc.binary_slice(self._words.cast(pa.binary()), 0, MIN_MATCH - 1)
+        self._beginnings, *self._groupings = (
+            own.dictionary_encode().indices.to_numpy() for own in (beginnings, self._words, *stems)
+        )
 
-def _calibrate(windows: Sequence[list], toxic: np.ndarray) -> tuple[float, float, float]:
-    """The threshold per word at which both classes are equally likely, and Platt's scaling of the evidence."""
-    gains, n_words = np.array([np.sum(own, axis=0) for own in windows]).T
-    low, high = (max(gains[side].sum(), 1) / max(n_words[side].sum(), 1) for side in (~toxic, toxic))
-    gain_per_word = (high - low) / log(high / low) if high > low else low
-    design = np.array([(1.0, _evidence(own, gain_per_word)) for own in windows])
+    def dictionaries(self, included: np.ndarray, n_bytes: int) -> Dictionaries:
+        """Train on the included texts."""
+        toxic, ordinary = ((included & (self._toxic == label))[self._owners] for label in (True, False))
+        offensive, benign = self._standing_out(toxic, ordinary), self._standing_out(ordinary, toxic)
+        look_alike = np.isin(self._beginnings, self._beginnings[offensive]) & ~offensive
+        chosen = (toxic, offensive), (ordinary, benign), (ordinary, look_alike)
+        *own, background = (_train(self._passages(uses & words[self._ids]), n_bytes // 2) for uses, words in chosen)
+        return Dictionaries(*(passages + background for passages in own))
+
+    def _standing_out(self, ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+        """For each word, whether it or one of its stems is typical of our uses as against theirs."""
+        owners, ids, other_ids = self._owners[ours], self._ids[ours], self._ids[theirs]
+        share, chosen = (len(ids) + 1) / (len(ids) + len(other_ids) + 2), np.zeros(len(self._words), bool)
+        for groups in self._groupings:
+            own, other = (np.bincount(groups[side], minlength=len(groups)) for side in (ids, other_ids))
+            expected = (own + other).clip(1) * share, (own + other).clip(1) * (1 - share)
+            statistic = 2 * (own * np.log(own.clip(1) / expected[0]) + other * np.log(other.clip(1) / expected[1]))
+            is_typical = (own * (1 - share) > MIN_LIFT * other * share) & (statistic >= MIN_G_STATISTIC)
+            found = is_typical[groups[ids]]
+            _, once_per_text = np.unique([owners[found], groups[ids[found]]], axis=1)
+            chosen |= np.bincount(once_per_text, minlength=len(groups))[groups] >= MIN_TEXTS
+        return chosen
+
+    def _passages(self, uses: np.ndarray) -> list[bytes]:
+        """What is left of each text if only some uses of its words are kept."""
+        by_text = groupby(zip(self._owners[uses], self._words.take(self._ids[uses]).to_pylist()), itemgetter(0))
+        return [anchored(" ".join(["", *map(itemgetter(1), own), ""]).encode()) for _, own in by_text]
+
+
+def _train(samples: list[bytes], n_bytes: int) -> bytes:
+    """The segments that zstandard's trainer finds most useful. It refuses a handful of samples, which stay whole."""
+    samples = list(dict.fromkeys(samples))
+    try:
+        trained = zstandard.train_dictionary(n_bytes, samples, k=48, d=6, f=18, steps=1, split_point=1.0)
+    except zstandard.ZstdError:
+        return b"".join(samples)[:n_bytes]
+    return trained.as_bytes().partition(_HEADER_END)[2]
+
+
+def _fit_logistic(design: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+    """Platt's scaling, in steps by the upper bound of the curvature (Böhning, 1992), which can't overshoot."""
     targets = np.where(toxic, 1 - 1 / (toxic.sum() + 2), 1 / ((~toxic).sum() + 2))
-    # Steps by the upper bound of the curvature (Böhning, 1992) can't overshoot on separable classes.
-    step, weights = np.linalg.pinv(design.T @ design / 4) @ design.T, np.zeros(2)
+    step, weights = np.linalg.pinv(design.T @ design / 4) @ design.T, np.zeros(design.shape[1])
     for _ in range(2_000):
         weights += step @ (targets - _logistic(design @ weights))
-    return float(gain_per_word), *weights.tolist()
+    return weights
 
 
-def fit_sample(texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
-    """Train and calibrate on labelled texts that fit in memory."""
-    parts = [(row, codes) for row, codes in _respelled(texts) if len(codes)]
-    toxic, respelled = is_toxic[[row for row, _ in parts]], [codes for _, codes in parts]
+def _calibrate(windows: Sequence[np.ndarray], toxic: np.ndarray) -> tuple[float, tuple[float, ...]]:
+    """The threshold per byte at which both classes are equally likely, and the weights of the evidence."""
+    gains, n_bytes = np.array([own.clip(0).sum(axis=0) for own in windows]).T
+    low, high = (max(gains[side].sum(), 1) / n_bytes[side].sum() for side in (~toxic, toxic))
+    gain_per_byte = float((high - low) / log(high / low) if high > low else low)
+    design = np.array([_evidence(own.tolist(), gain_per_byte) for own in windows])
+    weights = _fit_logistic(design, toxic)
+    # Length may excuse a run of windows, but is never evidence itself.
+    return gain_per_byte, tuple((weights if weights[2] < 0 else _fit_logistic(design * [1, 1, 0], toxic)).tolist())
+
+
+def fit_sample(texts: pa.Array, is_toxic: np.ndarray, dictionary_bytes: int = DICTIONARY_BYTES) -> ToxicityModel:
+    """Train and calibrate on labelled texts that fit in memory. Each counts once, however long it is.
+
+    Texts that mostly repeat themselves or earlier ones aren't calibrated on, unless their class has no other.
+    """
+    texts = list(normalized(texts))
+    toxic, texts = is_toxic[[bool(text) for text in texts]], list(filter(None, texts))
     if toxic.all() or not toxic.any():
         return ToxicityModel()
-    distinct, is_original = _original_codes(respelled)
-    folds = np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % CALIBRATION_FOLDS
-    codes = np.sort(pd.unique(np.concatenate(distinct)))
-    counts = np.zeros((CALIBRATION_FOLDS, 2, 2, len(codes)), np.int32)
-    for fold, label, own in zip(folds, toxic.astype(int), distinct):
-        found, n_words = np.unique(own, return_counts=True)
-        places = np.searchsorted(codes, found)
-        counts[fold, 0, label, places] += n_words
-        counts[fold, 1, label, places] += 1
-    totals = counts.sum(axis=0)
-    unseen = [_Comparison(_train_dictionaries(codes, *(totals - own))) for own in counts]
-    windows = [unseen[folds[text]](respelled[text]) for text in np.flatnonzero(is_original)]
-    return ToxicityModel(_train_dictionaries(codes, *totals), *_calibrate(windows, toxic[is_original]))
+    sample, folds = _Sample(texts, toxic), np.where(toxic, toxic.cumsum(), (~toxic).cumsum()) % CALIBRATION_FOLDS
+    unseen = [_Comparison(sample.dictionaries(folds != fold, dictionary_bytes)) for fold in range(CALIBRATION_FOLDS)]
+    tested = np.flatnonzero(sample.is_original | ~np.isin(toxic, toxic[sample.is_original]))
+    windows = [np.array([*unseen[folds[at]](texts[at])]) for at in tested]
+    return ToxicityModel(sample.dictionaries(folds >= 0, dictionary_bytes), *_calibrate(windows, toxic[tested]))
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, sample_rows: int = 8_000, sample_bytes: int = 24 << 20, seed: int = 0
+    docs: DataFrame,
+    labels: DataFrame,
+    sample_rows: int = 8_000,
+    sample_bytes: int = 24 << 20,
+    seed: int = 0,
+    dictionary_bytes: int = DICTIONARY_BYTES,
 ) -> ToxicityModel:
     """Fit on a seeded sample of the documents that `labels` (`doc_id`, `toxic` as 0 or 1) covers.
 
     The sample has at most `sample_rows` whole texts and `sample_bytes` bytes, a quarter of each for toxic texts, and
     no text of over a 16th of the bytes. Null ids and labels are ignored, and an id with both labels is toxic.
-    Without texts of both classes the model scores everything 0.
+    Without texts of both classes, as from empty tables, the model scores everything 0. Each dictionary has at most
+    `dictionary_bytes`, half for its own passages and half for the background.
     """
     labelled = labels.where(F.col("toxic").isNotNull()).join(docs.select("doc_id"), "doc_id", "left_semi")
     verdicts = labelled.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
@@ -214,7 +272,7 @@ def train_toxicity(
                 last_draws[label] = hashed
         last_draw = F.when(F.col("toxic"), last_draws.get(True)).otherwise(last_draws.get(False))
         sample = drawn.where(draw <= last_draw).toArrow().sort_by("doc_id")
-    return fit_sample(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool))
+    return fit_sample(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(bool), dictionary_bytes)
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:

@@ -1,7 +1,11 @@
 """Toxicity and language identification, by held-out accuracy and on odd rows."""
 
+import re
+import textwrap
 import zlib
 from collections import Counter
+from dataclasses import replace
+from itertools import accumulate
 from math import exp, log
 from statistics import fmean
 
@@ -10,10 +14,9 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starblend.llm import queries, toxicity
+from starblend.llm import queries, texts, toxicity
 from starblend.llm.language import identify_language, keep_languages, train_language_model
-from starblend.llm.texts import SpanHasher, Words
-from starblend.llm.toxicity import fit_sample, train_toxicity
+from starblend.llm.toxicity import anchored, compressor, fit_sample, train_toxicity
 from tests.llm.corpus import INSULTS, LONG_TEXT, documents_of, insulting, odd_tables, prose, rows_of, write_corpus
 from tests.support import assert_same_rows, frame, tuples
 
@@ -39,18 +42,9 @@ def test_toxicity_of_odd_rows(spark, request, folder):
     assert_same_rows(scored.select("doc_id", "held_out", "predicted", F.col("score").between(0, 1)), expected)
 
 
-def codes_in(dictionary):
-    return sorted(np.frombuffer(dictionary, np.uint64))
-
-
-def word_codes(*spelled):
-    words = Words.of([word.encode() for word in spelled])
-    return sorted(SpanHasher(words.folded)(words.starts, words.ends))
-
-
 def test_unseen_inflections_of_an_insult_are_found_but_not_its_letters_inside_other_words():
-    texts = [*(insulting(n, 60) for n in range(40)), *(prose(n, 60) for n in range(100, 300))]
-    model = fit_sample(pa.array(texts), np.arange(len(texts)) < 40)
+    labelled = [*(insulting(n, 60) for n in range(40)), *(prose(n, 60) for n in range(100, 300))]
+    model = fit_sample(pa.array(labelled), np.arange(len(labelled)) < 40)
     # These insults are made up for the test.
     inflected = f"numbskulls {prose(1, 25)} dimwitted {prose(2, 25)} numbskullery dimwits"
     inside = f"benumbskulled {prose(1, 25)} undimwitted {prose(2, 25)} loaf"
@@ -58,18 +52,67 @@ def test_unseen_inflections_of_an_insult_are_found_but_not_its_letters_inside_ot
     assert scores[0] > 0.5 > scores[1]
 
 
-def test_a_toxic_passage_counts_in_a_long_text_and_copies_teach_nothing():
-    copied = prose("copied", 80, "de")
-    texts = [*(insulting(n, 60) for n in range(30)), *(f"{copied} oaf {n}" for n in range(30))]
-    texts += [f"{prose(n, 60)} kindly" for n in range(100, 300)]
-    model = fit_sample(pa.array(texts), np.arange(len(texts)) < 60)
-    assert codes_in(model.dictionaries.toxic) == word_codes(*INSULTS, "numb", "numbsk", "dimw")
-    assert codes_in(model.dictionaries.ordinary) == word_codes("kindly", "kind")
-    asked = [f"{LONG_TEXT} {insulting(7, 200)}", "OAF! Dimwit, numbskull.", LONG_TEXT, copied, None, "", "?!"]
+COPIED = prose("copied", 80, "de")
+
+
+@pytest.fixture(scope="module")
+def model():
+    labelled = [*(insulting(n, 60) for n in range(30)), *(f"{COPIED} oaf {n}" for n in range(30))]
+    labelled += [f"{prose(n, 60)} kindly" for n in range(100, 300)]
+    return fit_sample(pa.array(labelled), np.arange(len(labelled)) < 60)
+
+
+def test_a_toxic_passage_counts_in_a_long_text_and_copies_teach_nothing(model):
+    def held_by(dictionary):
+        words = {*INSULTS, "kindly", *COPIED.split(), *prose(0, 500).split()}
+        return {word for word in words if anchored(f" {word} ".encode()) in dictionary}
+
+    assert (held_by(model.dictionaries.toxic), held_by(model.dictionaries.ordinary)) == (set(INSULTS), {"kindly"})
+    asked = [f"{LONG_TEXT} {insulting(7, 200)}", "OAF! Dimwit, numbskull.", LONG_TEXT, COPIED, None, "", "?!"]
     scores = model.scores(pa.array(asked)).to_pylist()
     assert min(scores[:2]) > 0.5 > max(scores[2:]) and scores[-3:] == [0, 0, 0]
 
 
+def test_both_dictionaries_move_the_score(model):
+    def score(**emptied):
+        changed = replace(model, dictionaries=replace(model.dictionaries, **emptied))
+        return changed.scores(pa.array(["kindly go away, numbskull"]))[0].as_py()
+
+    assert score(ordinary=b"") > score() > score(toxic=b"") == 0
+
+
+def plain_score(model, text):
+    words = [word.encode() for word in re.findall(r"[^\W_]+", text.lower())]
+    spelled = b"".join(b" " + bytes((total % 255 + 33) % 256 for total in accumulate(word)) for word in words)
+    lines = textwrap.wrap(" ".join("x" * len(word) for word in words), toxicity.WINDOW_BYTES - 1)
+    cuts, excesses = [0, *accumulate(len(line) + 1 for line in lines)], []
+    for window in (spelled[start:end] for start, end in zip(cuts, cuts[1:])):
+        padded = window + b" " + bytes(63)
+        toxic, ordinary = (len(compressor(own).compress(padded)) for own in vars(model.dictionaries).values())
+        excesses.append(ordinary - toxic - model.gain_per_byte * len(window))
+    best = max(sum(excesses[start:end]) for end in range(len(cuts)) for start in range(end + 1))
+    return best and 1 / (1 + exp(-np.dot(model.weights, [1, best**0.5, log(len(excesses))])))
+
+
+@pytest.mark.parametrize("block_bytes", [5, texts.BLOCK_BYTES])
+def test_scores_equal_a_plain_version_wherever_texts_are_cut(model, monkeypatch, block_bytes):
+    for module in (texts, toxicity):
+        monkeypatch.setattr(module, "BLOCK_BYTES", block_bytes)
+    asked = [f"{insulting(n, 9 * n, 'de')}. Kindly, {prose(n, 30)} DIMWITS" for n in range(9)] + ["", prose(1, 50)]
+    assert model.scores(pa.array(asked)).to_pylist() == pytest.approx([plain_score(model, text) for text in asked])
+
+
+def test_texts_that_repeat_themselves_still_train():
+    labelled = pa.array(["you oaf " * 20] * 10 + ["nice day " * 20] * 10)
+    assert all(0 <= score <= 1 for score in fit_sample(labelled, np.arange(20) < 10).scores(labelled).to_pylist())
+
+
+@pytest.mark.parametrize("n_words", [2_000, 50_000])
+def test_one_text_counts_once_however_long_it_is(n_words):
+    labelled = pa.array([" ".join(f"numbskull{n}" for n in range(n_words)), *(prose(n, 3_000) for n in range(30))])
+    assert anchored(b"numbskull") not in fit_sample(labelled, np.arange(31) < 1).dictionaries.toxic
+
+
 @pytest.mark.parametrize("label", [True, False])
 def test_one_class_teaches_nothing(label):
     assert fit_sample(pa.array(["you oaf"]), np.array([label])).scores(pa.array(["you oaf"])).to_pylist() == [0]
@@ -77,7 +120,7 @@ def test_one_class_teaches_nothing(label):
 
 @pytest.mark.parametrize(("sample_rows", "sample_bytes", "n_drawn"), [(20, 10**6, 20), (1_000, 4_000, 40)])
 def test_the_training_sample_is_bounded(spark, monkeypatch, sample_rows, sample_bytes, n_drawn):
-    monkeypatch.setattr(toxicity, "fit_sample", lambda texts, is_toxic: (len(texts), is_toxic.sum()))
+    monkeypatch.setattr(toxicity, "fit_sample", lambda sample, is_toxic, _: (len(sample), is_toxic.sum()))
     docs = documents_of(spark, [f"{number:0100d}" for number in range(200)])
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS toxic")
     assert train_toxicity(docs, labels, sample_rows, sample_bytes) == (n_drawn, n_drawn // 4)
@@ -123,12 +166,41 @@ def test_posteriors_are_those_of_plain_naive_bayes(spark):
             odds[lang] = prior * exp(sum(map(log, chances)) / 4)
         expected.append((max(odds, key=odds.get), pytest.approx(max(odds.values()) / sum(odds.values()), rel=1e-5)))
     docs = documents_of(spark, asked)
-    assert tuples(docs.select(identify_language(model).alias("found")).select("found.*")) == expected
+    found = docs.select(identify_language(model).alias("found"))
+    assert tuples(found.select("found.lang", "found.score")) == expected
     assert tuples(keep_languages(docs, model, ["bb"], min_score=0.9)) == [(1, "ÉB b")]
 
 
 def test_a_tie_goes_to_the_first_language_and_too_many_are_refused(spark):
     model = train_language_model(frame(spark, [("b", "same"), ("a", "same")], "lang string, text string"))
-    assert model.predict(pa.array(["same"])).to_pylist() == [{"lang": "a", "score": 0.5}]
+    assert model.predict(pa.array(["same"])).to_pylist() == [{"lang": "a", "score": 0.5, "fit": pytest.approx(1)}]
     with pytest.raises(ValueError, match="more than 256 languages"):
         train_language_model(spark.range(300).selectExpr("id AS lang", "'x' AS text"))
+
+
+# Made-up sentences in Russian, Arabic, Finnish, Greek and Korean, and keyboard noise.
+UNLEARNED = [
+    "Вчера мы долго гуляли по старому городу и говорили о том, как быстро меняется погода весной.",
+    "ذهبنا أمس إلى السوق القديم واشترينا الخبز والفاكهة ثم عدنا إلى البيت قبل المساء.",
+    "Kävelimme eilen pitkään vanhassa kaupungissa ja puhuimme siitä, kuinka nopeasti sää keväällä vaihtuu.",
+    "Χθες περπατήσαμε πολύ στην παλιά πόλη και μιλήσαμε για τον καιρό της άνοιξης.",
+    "어제 우리는 오래된 도시를 오랫동안 걸으며 봄 날씨에 대해 이야기했습니다.",
+    "asdfgh jklqw zxcvbnm qwpoeiru alskdjfh mznxbcv lkjhgf poiuyt",
+]
+
+
+def test_the_filter_drops_unlearned_languages_and_keeps_held_out_documents(spark, sample_dir):
+    model = queries.language_model(spark, sample_dir)
+    assert keep_languages(documents_of(spark, UNLEARNED), model).isEmpty()
+    held_out = queries.read_table(spark, sample_dir, "documents").where("crc32(string(doc_id)) % 5 = 0")
+    assert keep_languages(held_out, model).count() >= 0.99 * held_out.count()
+
+
+def test_cuts_inside_words_change_no_ngram(spark, monkeypatch):
+    training = [(lang, prose(0, 300, lang)) for lang in ("de", "en")]
+    model = train_language_model(frame(spark, training, "lang string, text string"))
+    asked = pa.array([prose(1, 9, "de").replace(" ", ""), "", f"{prose(2, 4)} 漢字 {prose(3, 4, 'de')}"])
+    whole = model.predict(asked).to_pylist()
+    for block_bytes in (16, 17, 21):
+        monkeypatch.setattr(texts, "BLOCK_BYTES", block_bytes)
+        assert model.predict(asked).to_pylist() == [pytest.approx(row, abs=1e-4) for row in whole]

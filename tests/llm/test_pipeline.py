@@ -5,7 +5,7 @@ import pytest
 import corpus_pipeline
 from starblend.llm.queries import read_table
 from starblend.sources.scratch import materialize
-from tests.llm.corpus import LEAKED, insulting, odd_tables, prose, write_corpus
+from tests.llm.corpus import INSULTS, LEAKED, insulting, odd_tables, prose, write_corpus
 from tests.support import assert_same_rows, physical_plan, tuples
 
 
@@ -13,7 +13,7 @@ def test_each_stage_drops_its_own_planted_documents(spark, tmp_path):
     tables, original = odd_tables(), prose("original", 4_000)
     planted = {
         "toxicity": [insulting(500, 300)],
-        "language_id": [None, "", "123 456"],
+        "language_id": [None, "", "123 456", "Это выдуманный текст.", "qwpoi zxcvb mjkl"],
         "simhash_near_dedup": [original, original.upper(), f"{original} thing"],
         "benchmark_decontamination": [f"{prose('host', 500)} {LEAKED}"],
     }
@@ -32,8 +32,42 @@ def test_each_stage_drops_its_own_planted_documents(spark, tmp_path):
     assert_same_rows(encoded.select("doc_id", "lossless"), docs.selectExpr("doc_id", "true"))
 
 
+@pytest.fixture
+def apply_to_odd_rows(spark, odd_corpus_dir):
+    docs = read_table(spark, odd_corpus_dir, "documents")
+    return lambda stage: (tuples(stage(spark, docs, odd_corpus_dir)), tuples(docs))
+
+
+def test_of_the_odd_rows_only_the_insulting_ones_are_toxic(apply_to_odd_rows):
+    kept, rows = apply_to_odd_rows(corpus_pipeline.drop_toxic)
+    assert_same_rows(kept, [row for row in rows if INSULTS[0] not in (row[1] or "")])
+
+
+def test_odd_rows_in_prose_keep_their_repeats_and_those_without_letters_go(apply_to_odd_rows):
+    kept, rows = apply_to_odd_rows(corpus_pipeline.drop_unidentified_languages)
+    in_prose = [row for row in rows if len((row[1] or "").split()) >= 30]
+    assert_same_rows([row for row in kept if row in in_prose], in_prose)
+    assert {row[1] for row in kept if row not in in_prose} <= {"one"}
+
+
+def test_of_repeated_odd_rows_the_smallest_id_stays_once(apply_to_odd_rows):
+    kept, rows = apply_to_odd_rows(corpus_pipeline.drop_near_duplicates)
+    last_to_first = sorted(rows, key=lambda row: (row[0] is None, row[0] or 0), reverse=True)
+    firsts = {tuple((text or "").encode().lower().split()): (doc, text) for doc, text, *_ in last_to_first}
+    assert_same_rows([row[:2] for row in kept], list(firsts.values()))
+
+
+def test_of_the_odd_rows_only_those_with_an_item_leak(apply_to_odd_rows):
+    kept, rows = apply_to_odd_rows(corpus_pipeline.drop_benchmark_leaks)
+    assert_same_rows(kept, [row for row in rows if LEAKED not in (row[1] or "") and row[1] != "Two  WORDS"])
+
+
+def test_every_odd_row_is_encoded_without_loss(apply_to_odd_rows):
+    encoded, rows = apply_to_odd_rows(corpus_pipeline.encode_pieces)
+    assert_same_rows([(row[0], row[2] > 0, row[3]) for row in encoded], [(row[0], bool(row[1]), True) for row in rows])
+
+
 @pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_a_stage_takes_odd_rows_and_empty_tables(spark, odd_corpus_dir, empty_corpus_dir, name):
-    stage, docs = dict(corpus_pipeline.STAGES)[name], read_table(spark, odd_corpus_dir, "documents")
-    assert 100 < len(tuples(stage(spark, docs, odd_corpus_dir))) <= docs.count()
+def test_a_stage_takes_empty_tables(spark, empty_corpus_dir, name):
+    stage = dict(corpus_pipeline.STAGES)[name]
     assert not tuples(stage(spark, read_table(spark, empty_corpus_dir, "documents"), empty_corpus_dir))
