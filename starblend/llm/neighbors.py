@@ -5,7 +5,9 @@ partitions and is compared exactly with their rows. How many is measured, not gu
 answered by brute force, and the search probes as many partitions as these need to reach the wanted recall. Clustered
 vectors need few, and vectors without structure many.
 
-A partition's rows and its queries are both cut into tiles of bounded size, so a crowded partition is many tasks.
+Adjacent partitions are put together in *packs* of about a tile of rows. A query travels once to each pack that it probes,
+with the list of those partitions, and comes back with one list of neighbors. A crowded pack is cut into several tiles, as
+are its queries. Queries go in waves, so that their copies in one shuffle never outnumber the rows by much.
 """
 
 import io
@@ -19,7 +21,9 @@ from pyspark.sql import functions as F
 
 from starblend.llm.routing import BLOCK_CELLS, Router, fit_classifiers, places_in_group, undivided
 from starblend.llm.storage import new_folder
+from starblend.llm.texts import offsets_of
 from starblend.llm.workers import Batches, map_batches, map_column
+from starblend.operators.joins import stack
 from starblend.operators.ordering import top_k
 from starblend.session import shuffle_partitions
 from starblend.sources import files
@@ -29,8 +33,11 @@ MIN_SAMPLE_ROWS_PER_PARTITION = 32
 # The bound on the broadcast router: about 128 MB, such as 21,800 partitions of vectors with 768 components.
 MAX_ROUTER_CELLS = 1 << 24
 TILE_BYTES = 16 << 20
+# A wave has this many copies of queries per row of the index, or a tile of them if that is more.
+WAVE_COPIES_PER_ROW = 1
 
 _FOUND = "query_id long, vec_id long, partition int, score double"
+_PROBES = pa.list_(pa.struct({"pack": pa.int32(), "partitions": pa.list_(pa.int32())}))
 
 
 def usable_vectors(embeddings: DataFrame) -> DataFrame:
@@ -84,6 +91,24 @@ def _nearest(queries: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
     return pa.table({"query_id": query_ids[query], **neighbors, "score": scores})
 
 
+def _nearest_probed(queries: pa.Table, rows: pa.Table, width: int, k: int) -> pa.Table:
+    """Like `_nearest`, among the rows of each query's own `partitions`."""
+
+    def merged(tables: list[pa.Table]) -> pa.Table:
+        ordered = pa.concat_tables(tables).sort_by([("score", "descending"), ("vec_id", "ascending")])
+        return ordered.filter(places_in_group(ordered["query_id"].to_numpy()) < k)
+
+    probed, homes = queries["partitions"].combine_chunks(), rows["partition"].to_numpy()
+    askers, asked = probed.value_parent_indices().to_numpy(), probed.flatten().to_numpy()
+    queries, rows = queries.drop_columns("partitions").combine_chunks(), rows.combine_chunks()
+    found = [_nearest(queries[:0], rows[:0], width, k)]
+    for partition in np.intersect1d(asked, homes):
+        found.append(_nearest(queries.take(askers[asked == partition]), rows.filter(homes == partition), width, k))
+        if sum(map(len, found)) > BLOCK_CELLS:
+            found = [merged(found)]
+    return merged(found)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k)
 
@@ -99,9 +124,9 @@ def _draw(vectors: DataFrame, n_rows: int, purpose: str, seed: int) -> pa.Table:
     return vectors.join(F.broadcast(ids), "vec_id").select("vec_id", "embedding").toArrow().sort_by("vec_id")
 
 
-def _count_by_partition(rows: DataFrame, n_partitions: int) -> np.ndarray:
-    counted, counts = rows.groupBy("partition").count().toArrow(), np.zeros(n_partitions, np.int64)
-    counts[counted["partition"].to_numpy()] = counted["count"].to_numpy()
+def _count_by(rows: DataFrame, number: str, n_numbers: int) -> np.ndarray:
+    counted, counts = rows.groupBy(number).count().toArrow(), np.zeros(n_numbers, np.int64)
+    counts[counted[number].to_numpy()] = counted["count"].to_numpy()
     return counts
 
 
@@ -143,7 +168,7 @@ def _fit_router(vectors: DataFrame, sample_rows: int, seed: int) -> Router:
     regions = fit_classifiers(sample, n_regions, seed)
     with temporary_tables(vectors.sparkSession) as store:
         placed_ids = store(_placed(vectors, Router.of(regions, [undivided(width)] * n_regions)).drop("embedding"))
-        sizes = _count_by_partition(placed_ids, n_regions)
+        sizes = _count_by(placed_ids, "partition", n_regions)
         supported = np.minimum(sizes, sample_rows) // MIN_SAMPLE_ROWS_PER_PARTITION
         n_parts = np.minimum(np.rint(sizes / max(n_rows, 1) * wanted).astype(int), supported)
         # Thinning a region to about twice its sample keeps it from being sorted whole by one task.
@@ -154,7 +179,10 @@ def _fit_router(vectors: DataFrame, sample_rows: int, seed: int) -> Router:
 
 @dataclass(frozen=True)
 class SearchResult:
-    """`neighbors` has `query_id`, `rank`, `vec_id` and `score`. `recall` was measured on a sample of the queries."""
+    """`neighbors` has `query_id`, `rank`, `vec_id` and `score`.
+
+    `recall` is exact for the queries that chose `n_probes`. For all others it is measured on a second sample of them.
+    """
 
     neighbors: DataFrame
     n_probes: int
@@ -180,7 +208,7 @@ class VectorIndex:
             vectors = store(usable_vectors(embeddings))
             router = _fit_router(vectors, sample_rows, seed)
             rows = materialize(_placed(vectors, router), "vectors")
-        return cls(rows, router, _count_by_partition(rows, router.n_partitions))
+        return cls(rows, router, _count_by(rows, "partition", router.n_partitions))
 
     def save(self, folder: str) -> None:
         """Store the index in a new folder. The router is written last, so a half-written index can't be loaded."""
@@ -225,46 +253,61 @@ class VectorIndex:
     ) -> SearchResult:
         """Each usable query's `k` nearest rows found, or all if there are fewer, never the row of its own id.
 
-        The score is the inner product in double precision, and ties go to the smaller `vec_id`.
+        The score is the inner product in double precision, and ties go to the smaller `vec_id`. Only `vec_id` and
+        `embedding` are read. Without usable queries or rows there are no neighbors.
         """
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive, and the recall must lie in (0, 1]")
         with temporary_tables(queries.sparkSession) as store:
             asked = store(usable_vectors(queries))
-            recalls = self.recall_by_probes(_draw(asked, sample_queries, "measure", seed), k)
+            choosing, n_asked = _draw(asked, sample_queries, "choose", seed), asked.count()
+            recalls = self.recall_by_probes(choosing, k)
             n_probes = int(np.searchsorted(recalls, recall)) + 1
-            routed = materialize(asked.withColumn("partitions", self._route(n_probes, k)), "queries")
-        probes = routed.select("vec_id", "embedding", F.explode("partitions").alias("partition"))
-        neighbors = _best(self._compare(probes, k), k).select("query_id", "rank", "vec_id", "score")
+            if n_asked > len(choosing):
+                others = asked.where(~F.col("vec_id").isin(choosing["vec_id"].to_pylist()))
+                measured = self.recall_by_probes(_draw(others, sample_queries, "measure", seed), k)
+                recalls = np.average([recalls, measured], axis=0, weights=[len(choosing), n_asked - len(choosing)])
+            tile_rows = max(1, TILE_BYTES // (8 * max(self.router.width, 4 * k)))
+            packs = np.unique(offsets_of(self.sizes)[:-1] // tile_rows, return_inverse=True)[1].astype(np.int32)
+            routed = materialize(asked.withColumn("probes", self._route(packs, n_probes, k)), "queries")
+        n_copies = routed.agg(F.sum(F.size("probes"))).first()[0] or 1
+        n_waves = ceil(n_copies / max(WAVE_COPIES_PER_ROW * self.sizes.sum(), tile_rows))
+        wave, found = F.pmod(F.xxhash64(F.lit("wave"), "vec_id"), F.lit(n_waves)), []
+        for number in range(n_waves):
+            probes = routed.where(wave == number).select("vec_id", "embedding", F.inline("probes"))
+            found.append(materialize(_best(self._compare(probes, packs, tile_rows, k), k), "neighbors"))
+        neighbors = stack(*found).select("query_id", "rank", "vec_id", "score")
         return SearchResult(neighbors, n_probes, float(recalls[n_probes - 1]))
 
-    def _route(self, n_probes: int, k: int) -> Column:
-        """A query's first `n_probes` partitions, and further ones until they hold `k` rows besides its own."""
-        shared = self.rows.sparkSession.sparkContext.broadcast((self.router, self.sizes))
+    def _route(self, packs: np.ndarray, n_probes: int, k: int) -> Column:
+        """By `pack`: a query's first `n_probes` partitions, and further ones until they hold `k` rows besides its own."""
+        shared = self.rows.sparkSession.sparkContext.broadcast((self.router, self.sizes, packs))
 
         def route(batch: pa.Array) -> pa.Array:
-            (router, sizes), probed = shared.value, []
+            (router, sizes, pack_of), probed = shared.value, []
             for ranking in router.rankings(_matrix(batch, router.width)):
                 first = ranking[: max(n_probes, np.searchsorted(sizes[ranking].cumsum(), k, side="right") + 1)]
-                probed.append(first[sizes[first] > 0].astype(np.int32))
-            return pa.array(probed, pa.list_(pa.int32()))
-
-        return map_column(F.col("embedding"), route, "array<int>")
-
-    def _compare(self, probes: DataFrame, k: int) -> DataFrame:
-        """Within each probed partition, meet every tile of queries with every tile of rows. Other rows stay put."""
-        spark, width = probes.sparkSession, self.router.width
-        tile_rows = max(1, TILE_BYTES // (8 * max(width, 4 * k)))
-        counts = {"query_tile": _count_by_partition(probes, len(self.sizes)), "row_tile": self.sizes}
-        probed = np.flatnonzero(counts["query_tile"]).astype(np.int32)
-        n_tiles = {tile: sizes[probed] // tile_rows + 1 for tile, sizes in counts.items()}
+                first = np.sort(first[sizes[first] > 0]).astype(np.int32)
+                own, starts = np.unique(pack_of[first], return_index=True)
+                probed.append(list(zip(own, np.split(first, starts[1:]))))
+            return pa.array(probed, _PROBES)
+
+        return map_column(F.col("embedding"), route, "array<struct<pack:int,partitions:array<int>>>")
+
+    def _compare(self, probes: DataFrame, packs: np.ndarray, tile_rows: int, k: int) -> DataFrame:
+        """Within each probed pack, meet every tile of queries with every tile of rows. Other rows stay put."""
+        spark, width, sizes = probes.sparkSession, self.router.width, np.bincount(packs, self.sizes).astype(np.int64)
+        n_asking = _count_by(probes, "pack", len(sizes))[packs]
+        n_tiles = {"query_tile": n_asking // tile_rows + 1, "row_tile": np.maximum(sizes[packs] // tile_rows, 1)}
         # One short row per partition, of which the router has a bounded number.
-        plan = F.broadcast(spark.createDataFrame(pa.table({"partition": probed, **n_tiles})))
+        plan = pa.table({"partition": np.arange(len(packs), dtype=np.int32), "pack": packs, **n_tiles})
+        plan = spark.createDataFrame(plan.filter(n_asking > 0))
 
         def tiled(side: DataFrame, own: str, other: str):
-            side = side.join(plan, "partition").withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
+            side = side.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.col(own)))
             side = side.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            return side.repartition(shuffle_partitions(spark), "partition", *counts).groupBy("partition", *counts)
+            return side.repartition(shuffle_partitions(spark), "pack", *n_tiles).groupBy("pack", *n_tiles)
 
-        met = tiled(probes, "query_tile", "row_tile").cogroup(tiled(self.rows, "row_tile", "query_tile"))
-        return met.applyInArrow(lambda queries, rows: _nearest(queries, rows, width, k), _FOUND)
+        asking = tiled(probes.join(F.broadcast(plan.drop("partition").distinct()), "pack"), "query_tile", "row_tile")
+        met = asking.cogroup(tiled(self.rows.join(F.broadcast(plan), "partition"), "row_tile", "query_tile"))
+        return met.applyInArrow(lambda queries, rows: _nearest_probed(queries, rows, width, k), _FOUND)

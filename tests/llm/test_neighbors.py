@@ -12,7 +12,7 @@ from starblend.llm import neighbors, queries
 from starblend.llm.neighbors import VectorIndex
 from starblend.llm.routing import Router, directions, neighbor_graph, partition_graph, undivided
 from tests.llm.corpus import SCHEMAS, rows_of
-from tests.support import frame, tuples
+from tests.support import frame, stored_sizes, tuples
 
 
 def usable(rows):
@@ -96,6 +96,30 @@ def test_a_partition_ranks_by_its_region_times_its_share_of_it():
     assert router.place(np.ones((1, 1))).tolist() == [2]
 
 
+def test_queries_travel_once_per_pack_in_waves_that_change_no_result(spark, monkeypatch):
+    points = np.random.default_rng(1).normal(size=(2_000, 12)).astype("f4")
+    rows = frame(spark, list(enumerate(points.tolist())), SCHEMAS["embeddings"])
+    index, compare, copies = VectorIndex.build(rows), VectorIndex._compare, []
+
+    def counting(own, probes, *others):
+        copies.append(probes.count())
+        return compare(own, probes, *others)
+
+    monkeypatch.setattr(VectorIndex, "_compare", counting)
+    at_once = index.search(rows, 5, sample_queries=100)
+    assert copies == [2_000] and at_once.n_probes > 4
+    monkeypatch.setattr(neighbors, "TILE_BYTES", 700 * 8 * 20)
+    with stored_sizes() as stored:
+        in_waves = index.search(rows, 5, sample_queries=100)
+    assert [label for label, _ in stored].count("neighbors") == 3 and max(copies) < 2_200
+    assert sorted(tuples(in_waves.neighbors)) == sorted(tuples(at_once.neighbors))
+
+
+def test_of_several_vectors_under_one_id_the_greatest_stands(spark):
+    rows = frame(spark, [(1, [1.0, 5.0]), (1, [2.0, 0.0]), (1, [9.0, None])], SCHEMAS["embeddings"])
+    assert tuples(neighbors.usable_vectors(rows)) == [(1, [2.0, 0.0])]
+
+
 def test_a_lone_vector_has_no_neighbor(spark):
     assert search(spark, {0: [1.0]})[1].neighbors.isEmpty()
 
