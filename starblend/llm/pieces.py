@@ -236,7 +236,8 @@ def encode_pieces(docs: DataFrame, model_path: str, dropout: float = 0.1, seed:
 
     A null or empty text has no pieces. Rows of one `doc_id`, null included, share their key, so a repeated row is
     encoded alike while copies under other ids are not. A literal U+2581, which the library would turn into a space,
-    is spelled as bytes. Nothing is shuffled.
+    is spelled as bytes. An empty table gives an empty one. A very long text is encoded in parts, but one unbroken word
+    takes about 130 times its size in memory. Nothing is shuffled.
     """
     if not 0 <= dropout <= 1:
         raise ValueError(f"dropout must lie in [0, 1], not {dropout}")

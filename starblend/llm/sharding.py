@@ -73,6 +73,6 @@ def write_shards(rows: DataFrame, folder: str, n_shards: int, source: str = "sou
     digest = F.md5(F.to_json(F.struct("*"))).alias("digest")
     plan = assign_shards(rows.select(digest, F.col(source).alias("source")), n_shards, keys=["digest"], seed=seed)
     contents = rows.select(digest, F.struct("*").alias("row")).dropDuplicates(["digest"])
-    placed = plan.join(contents, "digest").select("row.*", "shard", "slot")
+    placed = look_up(materialize(plan, "shard-plan"), contents, ["digest"], "inner").select("row.*", "shard", "slot")
     ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(folder)

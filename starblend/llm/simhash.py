@@ -98,7 +98,8 @@ def simhash_components(docs: DataFrame, shingle_words: int = 3, max_distance: in
     """Per row: `doc_id`, `fingerprint` and `component_id`, the smallest `doc_id` that chains of links reach.
 
     Fingerprints link at `max_distance` or fewer differing bits, those of blank texts like any other. A repeated row
-    is returned each time. A row without an id gets its group's id, which is null only if no member has one.
+    is returned each time. A row without an id gets its group's id, which is null only if no member has one. Very long
+    texts are hashed in overlapping parts, and an empty table gives an empty one.
     """
     component = F.coalesce("keeper.doc_id", "doc_id").alias("component_id")
     return _with_keepers(docs, shingle_words, max_distance).select("doc_id", "fingerprint", component)

@@ -120,7 +120,8 @@ def write_token_files(
     """Tokenize every whole text, append `end_id`, and write the ids to a new folder in ascending `doc_id` order.
 
     A null text counts as empty. Rows without an id come first, and rows that share one are all written, in the order
-    of their content. A file is closed once it has `file_bytes`. Texts are tokenized once and never shuffled.
+    of their content. A file is closed once it has `file_bytes`. Texts are tokenized once, very long ones in parts, and
+    never shuffled. An empty table gives a folder that reads back as empty.
     """
     spark = docs.sparkSession
     shared = share_tokenizer(spark, tokenizer_path)

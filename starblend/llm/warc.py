@@ -162,7 +162,8 @@ def write_warc(
     smallest `page_id` is the response and the others revisit it. Rows that tie on that id are all responses, and a
     null id counts as the largest. A record has `about:invalid` for a missing URL and escapes its spaces and control
     characters; the index has the URL as given. Payloads are shuffled only if the repeated ones are too many to
-    broadcast their digests, and then a very frequent one is salted.
+    broadcast their digests, and then a very frequent one is salted. A very long page is one record all the same,
+    other columns aren't read, and an empty table gives an empty index.
     """
     spark = pages.sparkSession
     folder_uri = new_folder(spark, folder)

@@ -50,6 +50,20 @@ def test_every_shard_and_every_stretch_matches_the_mixture(mixed):
     assert min(first_of_web) < 100 and max(first_of_web) > 5_900
 
 
+def test_places_equal_those_of_a_plain_sort(mixed):
+    hashes = tuples(mixed.selectExpr("xxhash64(0, doc_id)", "doc_id", "source", "xxhash64(0, source)"))
+    by_source, spaced = defaultdict(list), []
+    for draw, doc, source, phase in hashes:
+        by_source[source, (phase % 2**64 >> 11) / 2**53].append((draw % 2**64, doc))
+    for (_, phase), own in by_source.items():
+        spaced += [((rank + phase) / len(own), doc) for rank, (_, doc) in enumerate(sorted(own))]
+    shards = defaultdict(list)
+    for position, (_, doc) in enumerate(sorted(spaced)):
+        shards[position * 7 // len(spaced)].append(doc)
+    expected = [(doc, shard, slot) for shard, own in shards.items() for slot, doc in enumerate(own)]
+    assert_same_rows(assign_shards(mixed, 7).drop("source"), expected)
+
+
 def test_only_the_seed_changes_the_result(spark, mixed):
     first = sorted(tuples(assign_shards(mixed, 7)))
     with session_setting(spark, "spark.sql.shuffle.partitions", "3"):

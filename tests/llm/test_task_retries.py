@@ -1,38 +1,72 @@
-"""Archives stay whole when tasks die halfway and are run again."""
+"""Archives and token files stay whole when tasks die halfway and are run again."""
 
 import os
 from concurrent.futures import ProcessPoolExecutor
 from multiprocessing import get_context
+from unittest.mock import patch
 
+import pytest
 from pyspark import TaskContext
 
+from starblend.llm import token_files
+from starblend.llm.queries import WORD_TOKENIZER, tokenizer_file
 from starblend.llm.warc import read_records, write_warc
 from starblend.session import build_session
 
 N_PAGES = 4_000
 
 
-def archive_with_dying_tasks(folder):
-    """Needs a process of its own, since the shared session doesn't repeat tasks."""
+@pytest.fixture(scope="module")
+def own_process():
+    """The shared session doesn't repeat tasks."""
+    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
+        yield pool
+
+
+def repeating_session():
     settings = {"spark.master": "local[2,2]", "spark.sql.execution.arrow.maxRecordsPerBatch": "50"}
-    spark = build_session(settings={**settings, "spark.sql.shuffle.partitions": "2"})
+    return build_session(settings={**settings, "spark.sql.shuffle.partitions": "2"})
 
-    def die_halfway_once(batches):
+
+def dying_halfway_once(folder):
+    def pass_on(batches):
         for number, batch in enumerate(batches):
             if TaskContext.get().attemptNumber() == 0 and number == 20:
                 os.makedirs(f"{folder}-died", exist_ok=True)
                 raise RuntimeError("this task fails on purpose")
             yield batch
 
+    return pass_on
+
+
+def archive_with_dying_tasks(folder):
     columns = "id AS page_id", "'http://example.org/' AS url", "repeat(md5(string(id)), 500) AS html"
-    pages = spark.range(0, N_PAGES, 1, 2).selectExpr(*columns)
-    index = write_warc(pages.mapInArrow(die_halfway_once, pages.schema), folder, file_bytes=20_000)
+    pages = repeating_session().range(0, N_PAGES, 1, 2).selectExpr(*columns)
+    index = write_warc(pages.mapInArrow(dying_halfway_once(folder), pages.schema), folder, file_bytes=20_000)
     found = sorted(row.page_id for row in read_records(index, folder).select("page_id").collect())
     return found, {row.file for row in index.collect()}
 
 
-def test_every_page_is_archived_once(tmp_path):
-    with ProcessPoolExecutor(1, get_context("spawn")) as pool:
-        page_ids, indexed_files = pool.submit(archive_with_dying_tasks, f"{tmp_path}/warc").result()
+def tokenize_with_dying_tasks(folder):
+    spark, dying = repeating_session(), dying_halfway_once(folder)
+
+    def write(*arguments):
+        from starblend.llm.token_files import _write_partition
+
+        return _write_partition(*arguments[:-1], dying(arguments[-1]))
+
+    docs = spark.range(N_PAGES).selectExpr("id AS doc_id", "'one two' AS text")
+    with patch.object(token_files, "_write_partition", write):
+        token_files.write_token_files(docs, tokenizer_file(WORD_TOKENIZER), folder, end_id=1, file_bytes=2_000)
+    return sorted(map(tuple, token_files.read_token_files(spark, folder).select("doc_id", "start").collect()))
+
+
+def test_every_document_is_in_the_token_files_once(own_process, tmp_path):
+    starts = own_process.submit(tokenize_with_dying_tasks, f"{tmp_path}/tokens").result()
+    assert list(tmp_path.glob("tokens/.*.pending")) and starts == [(n, 3 * n) for n in range(N_PAGES)]
+
+
+def test_every_page_is_archived_once(own_process, tmp_path):
+    page_ids, indexed_files = own_process.submit(archive_with_dying_tasks, f"{tmp_path}/warc").result()
     assert (tmp_path / "warc-died").exists() and page_ids == list(range(N_PAGES))
     assert {path.name for path in tmp_path.glob("warc/*.warc.gz")} == indexed_files
