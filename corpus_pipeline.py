@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables, from
 which the two classifiers learn. The filters return the rows that stay with their columns untouched, and an empty table
-gives an empty one.
+gives an empty one. Every stage judges very long texts whole, a bounded part at a time.
 """
 
 import argparse
@@ -23,7 +23,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unidentified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or aren't clearly in one of the learned languages.
+    """Drop texts that are null, have no letter, fit no learned language, or aren't clearly in just one.
 
     A row's own `lang` doesn't decide and may be null. If no language could be learned, all rows stay.
     """
@@ -37,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that hold 80% of the 5-word shingles of an item in the table `benchmark`. Null and empty ones stay."""
+    """Drop texts that hold 80% of a `benchmark` item's 5-word shingles, or a shorter item whole. Null texts stay."""
     return decontamination.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
