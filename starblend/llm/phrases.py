@@ -12,7 +12,11 @@ A phrase's *parts* are the two phrases that lack its first or its last word. It
 
 Tasks know the proposed and the frequent phrases by Bloom filters of a fixed size. A stranger that passes one only has
 its extensions counted too, so neither the sample nor the filters change the result. They decide how many phrases that
-occur once are shuffled. Counts are summed within each task first, so a phrase that is everywhere is one row per task.
+occur once are shuffled.
+
+Such phrases still far outnumber the frequent ones, and as rows of their own they would cost more than all the counting.
+So a task sums a block of text, and sends one row per bucket of hashes with all its phrases and counts. Buckets grow in
+number with the corpus, and each is summed as it streams in.
 """
 
 import re
@@ -34,15 +38,18 @@ from starblend.llm.key_filter import KeyFilter
 from starblend.llm.language import UNDETERMINED
 from starblend.llm.texts import ODD_MULTIPLIER, SpanHasher, blocks, cut_before, offsets_of, scramble
 from starblend.llm.workers import Batches, map_batches
-from starblend.operators.joins import look_up, stack
-from starblend.operators.ordering import top_k
+from starblend.operators.joins import estimated_bytes, look_up, stack
+from starblend.operators.ordering import balanced_totals
+from starblend.session import shuffle_partitions
 from starblend.sources.scratch import materialize, temporary_tables
 
 # The sample's threshold is this share of the proportional one, which trades a larger first pass for fewer failures.
 LOWERING = 0.8
 COUNTING_BYTES = 2 << 20
-# A language's best phrases are first picked within this many random groups.
-RANKING_GROUPS = 256
+# There is a bucket for this much stored input, which holds a few hundred thousand distinct phrases, and several per task.
+BUCKET_BYTES, MIN_BUCKETS_PER_TASK, MAX_BUCKETS = 2 << 20, 4, 1 << 31
+# A bucket's counts are summed whenever this many have come in.
+SUMMING_ROWS = 1 << 20
 
 # The characters that end a piece, which no phrase crosses, and those that only end a word.
 _PIECE_ENDS, _BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
@@ -51,6 +58,7 @@ _ENDS_PIECE = bytes(byte in _PIECE_ENDS for byte in range(256))
 _WORD_END = re.compile(b"[%s]" % (_PIECE_ENDS + _BLANKS))
 # No UTF-8 holds this byte. As a word, it follows what a part of a long text repeats of the part before.
 _REPEATED = b"\xff"
+_PACKED = "lang string, bucket long, phrases string, counts array<int>"
 _COUNTS = "lang string, phrase string, n long"
 
 
@@ -96,13 +104,13 @@ class _Words:
         return scramble(keys * ODD_MULTIPLIER + self.keys[self.ids[by]])
 
     def count(self, max_words: int, admitting: KeyFilter | None, earlier: Sequence[KeyFilter]) -> Iterator[tuple]:
-        """Phrases with their counts: those whose parts both pass `admitting`, unless both passed an earlier filter.
+        """The phrases whose parts both pass `admitting` but no earlier filter, with their counts and hashes.
 
         Single words have no parts, so the first pass counts them all, and their total as the empty phrase.
         """
         if not earlier:
-            yield self.spellings, np.bincount(self.ids[self.is_new], minlength=len(self.spellings))
-            yield pa.array([""]), np.array([self.is_new.sum()])
+            yield self.spellings, np.bincount(self.ids[self.is_new], minlength=len(self.spellings)), self.keys
+            yield pa.array([""]), np.array([self.is_new.sum()]), np.zeros(1, np.uint64)
         starts, keys = np.arange(len(self.ids)), self.keys[self.ids]
         for length in range(2, max_words + 1):
             # `starts` are those of all phrases one word shorter, so the two parts of a longer one are adjacent there.
@@ -124,7 +132,7 @@ class _Words:
             passes[passes] = known.passes(keys[passes])
         return passes[chosen] & passes[chosen + 1]
 
-    def _tally(self, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
+    def _tally(self, starts: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         numbers = self.ids[starts]
         for step in range(1, length):
             numbers = pa.array(numbers * len(self.spellings) + self.ids[starts + step]).dictionary_encode().indices
@@ -132,8 +140,39 @@ class _Words:
         counts = np.bincount(numbers)
         examples = np.empty(len(counts), np.int64)
         examples[numbers] = starts
-        words = (self.spellings.take(self.ids[examples + step]) for step in range(length))
-        return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())), counts
+        words = [self.ids[examples + step] for step in range(length)]
+        phrases = pc.binary_join_element_wise(*map(self.spellings.take, words), pa.scalar(" ", pa.large_string()))
+        return phrases, counts, sum(self.keys[ids] for ids in words)
+
+
+def _packed(lang: str, phrases: pa.Array, counts: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """One row per bucket, with its phrases as lines."""
+    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+    order = np.argsort(buckets, kind="stable")
+    runs = pc.run_end_encode(buckets[order].astype(np.int64))
+    offsets = np.append(np.int32(0), runs.run_ends)
+    lines = pc.binary_join(pa.ListArray.from_arrays(offsets, phrases.cast(pa.string()).take(order)), "\n")
+    counts = pa.ListArray.from_arrays(offsets, counts[order].astype(np.int32))
+    return pa.record_batch({"lang": pa.repeat(lang, len(lines)), "bucket": runs.values, "phrases": lines, "counts": counts})
+
+
+def _sum_buckets(packed: DataFrame, at_least: int) -> DataFrame:
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        totals = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
+        return totals.rename_columns({"n_sum": "n"})
+
+    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tables = []
+        for batch in batches:
+            phrases, counts = pc.split_pattern(batch["phrases"], "\n").flatten(), batch["counts"].flatten()
+            tables.append(pa.table({"phrase": phrases, "n": counts.cast(pa.int64())}))
+            if sum(map(len, tables[1:])) > SUMMING_ROWS:
+                tables = [summed(tables)]
+        totals = summed(tables)
+        frequent = totals.filter(pc.greater_equal(totals["n"], at_least))
+        yield from frequent.add_column(0, "lang", pa.repeat(key[0], len(frequent))).to_batches()
+
+    return packed.groupBy("lang", "bucket").applyInArrow(add_up, _COUNTS)
 
 
 def _by_language(batches: Batches, column: str) -> Iterator[tuple[str, pa.Array]]:
@@ -142,13 +181,12 @@ def _by_language(batches: Batches, column: str) -> Iterator[tuple[str, pa.Array]
             yield lang.as_py(), batch[column].filter(pc.equal(batch["lang"], lang))
 
 
-def _count_texts(max_words: int, filters: Sequence[Broadcast], batches: Batches) -> Batches:
+def _count_texts(max_words: int, n_buckets: int, filters: Sequence[Broadcast], batches: Batches) -> Batches:
     *earlier, admitting = [shared.value for shared in filters] or [None]
     for lang, texts in _by_language(batches, "text"):
         for _, parts in blocks(texts, partial(_overlapping_parts, max_words=max_words), COUNTING_BYTES):
-            for phrases, counts in _Words(parts, lang).count(max_words, admitting, earlier):
-                found = {"lang": pa.repeat(lang, len(counts)), "phrase": phrases.cast(pa.string()), "n": counts}
-                yield pa.record_batch(found)
+            for tally in _Words(parts, lang).count(max_words, admitting, earlier):
+                yield _packed(lang, *tally, n_buckets)
 
 
 def _key_phrases(filters: Sequence[Broadcast], batches: Batches) -> Batches:
@@ -194,10 +232,10 @@ def frequent_phrases(
         raise ValueError("the count must be positive, phrases need two words, and the fraction must lie in [0, 1]")
     spark, lang = docs.sparkSession, F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
     texts, filters, found = docs.select(lang.alias("lang"), clean_text().alias("text")), [], []
+    n_buckets = min(estimated_bytes(docs) // BUCKET_BYTES + MIN_BUCKETS_PER_TASK * shuffle_partitions(spark), MAX_BUCKETS)
 
     def count(rows: DataFrame, longest: int, at_least: int) -> DataFrame:
-        counted = map_batches(rows, partial(_count_texts, longest, tuple(filters)), _COUNTS)
-        return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= at_least)
+        return _sum_buckets(map_batches(rows, partial(_count_texts, longest, n_buckets, tuple(filters)), _PACKED), at_least)
 
     # The longest phrases are parts of nothing, so being proposed or on the border is the same to them.
     lowered = floor(LOWERING * sample_fraction * min_count)
@@ -240,8 +278,7 @@ def collocations(frequent: FrequentPhrases, per_language: int = 2_000, covered_p
     judged = stack(scored, covers).groupBy(*key).agg(F.min("cut").alias("cut"), F.max("cover").alias("cover"))
     kept = judged.where(100 * F.coalesce("cover", F.lit(0)) < covered_percent * F.col("cut.a")).select(*key, "cut.*")
 
-    order, group = [F.desc("score"), F.desc("a"), "phrase"], F.pmod(F.xxhash64("phrase"), F.lit(RANKING_GROUPS))
-    shortlist = top_k(kept.withColumn("group", group), ["lang", "group"], order, per_language)
-    totals = counts.where(F.col("phrase") == "").select("lang", "n")
-    ranked = top_k(shortlist, ["lang"], order, per_language).join(totals, "lang")
+    ranked = balanced_totals(kept, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], {"rank": F.lit(1)})
+    totals = materialize(counts.where(F.col("phrase") == "").select("lang", "n"), "word-totals")
+    ranked = ranked.where(F.col("rank") <= per_language).join(totals, "lang")
     return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
