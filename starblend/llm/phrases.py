@@ -39,17 +39,17 @@ from starblend.llm.language import UNDETERMINED
 from starblend.llm.texts import ODD_MULTIPLIER, SpanHasher, blocks, cut_before, offsets_of, scramble
 from starblend.llm.workers import Batches, map_batches
 from starblend.operators.joins import estimated_bytes, look_up, stack
-from starblend.operators.ordering import balanced_totals
+from starblend.operators.ordering import balanced_totals, rank_within
 from starblend.session import shuffle_partitions
 from starblend.sources.scratch import materialize, temporary_tables
 
 # The sample's threshold is this share of the proportional one, which trades a larger first pass for fewer failures.
 LOWERING = 0.8
-COUNTING_BYTES = 2 << 20
+COUNTING_BYTES = 1 << 19
 # There is a bucket for this much stored input, which holds a few hundred thousand distinct phrases, and several per task.
 BUCKET_BYTES, MIN_BUCKETS_PER_TASK, MAX_BUCKETS = 2 << 20, 4, 1 << 31
 # A bucket's counts are summed whenever this many have come in.
-SUMMING_ROWS = 1 << 20
+SUMMING_ROWS = 1 << 19
 
 # The characters that end a piece, which no phrase crosses, and those that only end a word.
 _PIECE_ENDS, _BLANKS = b".,;:!?\n\x0b\x0c\r", b" \t"
@@ -171,6 +171,7 @@ def _sum_buckets(packed: DataFrame, at_least: int) -> DataFrame:
         totals = summed(tables)
         frequent = totals.filter(pc.greater_equal(totals["n"], at_least))
         yield from frequent.add_column(0, "lang", pa.repeat(key[0], len(frequent))).to_batches()
+        pa.default_memory_pool().release_unused()
 
     return packed.groupBy("lang", "bucket").applyInArrow(add_up, _COUNTS)
 
@@ -187,6 +188,8 @@ def _count_texts(max_words: int, n_buckets: int, filters: Sequence[Broadcast], b
         for _, parts in blocks(texts, partial(_overlapping_parts, max_words=max_words), COUNTING_BYTES):
             for tally in _Words(parts, lang).count(max_words, admitting, earlier):
                 yield _packed(lang, *tally, n_buckets)
+    # The worker outlives the task, and Arrow would keep its peak of memory while the JVM goes on to score.
+    pa.default_memory_pool().release_unused()
 
 
 def _key_phrases(filters: Sequence[Broadcast], batches: Batches) -> Batches:
@@ -202,8 +205,8 @@ def _key_phrases(filters: Sequence[Broadcast], batches: Batches) -> Batches:
         yield pa.record_batch({"key": keys.view(np.int64), "missed": missed})
 
 
-def _words() -> Column:
-    return F.split("phrase", " ")
+def _n_words() -> Column:
+    return F.octet_length("phrase") - F.octet_length(F.replace("phrase", F.lit(" "))) + 1
 
 
 @dataclass(frozen=True)
@@ -241,7 +244,7 @@ def frequent_phrases(
     lowered = floor(LOWERING * sample_fraction * min_count)
     known = count(texts.sample(float(sample_fraction), seed), max_words - 1, lowered)
     while len(found) < max_words:
-        extensible = known.where((F.col("phrase") != "") & (F.size(_words()) < max_words)).drop("n")
+        extensible = known.where((F.col("phrase") != "") & (_n_words() < max_words)).drop("n")
         with temporary_tables(spark) as store:
             keys = store(map_batches(extensible, partial(_key_phrases, tuple(filters)), "key long, missed boolean"))
             if found and keys.where("missed").isEmpty():
@@ -249,6 +252,8 @@ def frequent_phrases(
             filters.append(spark.sparkContext.broadcast(KeyFilter.with_bits(keys, filter_bits)))
         found.append(materialize(count(texts, max_words, min_count), "frequent-phrases"))
         known = stack(*found)
+    for shared in filters:
+        shared.destroy()
     return FrequentPhrases(known, len(found))
 
 
@@ -260,25 +265,25 @@ def collocations(frequent: FrequentPhrases, per_language: int = 2_000, covered_p
     a longer frequent one around it has `covered_percent` of its occurrences. Ties in rank go to the larger `a`, then to
     the phrase's UTF-8 bytes. Without frequent phrases, as for an empty table, there is no row.
     """
-    counts, words, key = frequent.counts, _words(), ["lang", "phrase"]
-    candidates, size = counts.where(F.size(words) > 1).withColumnRenamed("n", "a"), F.size(words)
-
-    def span(first: Column | int, length: Column) -> Column:
-        return F.array_join(F.slice(words, first, length), " ")
-
-    cuts, k = candidates.withColumn("k", F.explode(F.sequence(F.lit(1), size - 1))), F.col("k")
-    sided = cuts = cuts.withColumns({"l_side": span(1, k), "r_side": span(k + 1, size)})
+    counts, key = frequent.counts, ["lang", "phrase"]
+    candidates = counts.select(*key, F.col("n").alias("a"), _n_words().alias("size")).where("size > 1")
+    cuts = candidates.selectExpr("*", "explode(sequence(1, size - 1)) AS k")
+    sided = cuts = cuts.selectExpr(
+        *key, "a", "k", "substring_index(phrase, ' ', k) AS l_side", "substring_index(phrase, ' ', k - size) AS r_side"
+    )
     for side in "lr":
         sided = look_up(sided, counts.toDF("lang", f"{side}_side", side), ["lang", f"{side}_side"], "inner", cuts)
-    score = F.expr("cast(a AS decimal(19)) * a * 1000000 div (cast(l AS decimal(19)) * r)").alias("score")
-    scored = sided.select(*key, F.struct(score, "k", "a", "l", "r").alias("cut"))
-    inner = candidates.where(size > 2).withColumn("length", F.explode(F.sequence(F.lit(2), size - 1)))
-    inner = inner.withColumn("first", F.explode(F.sequence(F.lit(1), size - F.col("length") + 1)))
-    covers = inner.select("lang", span(F.col("first"), F.col("length")).alias("phrase"), F.col("a").alias("cover"))
-    judged = stack(scored, covers).groupBy(*key).agg(F.min("cut").alias("cut"), F.max("cover").alias("cover"))
-    kept = judged.where(100 * F.coalesce("cover", F.lit(0)) < covered_percent * F.col("cut.a")).select(*key, "cut.*")
-
+    score = "cast(a AS decimal(19)) * a * 1000000 div (cast(l AS decimal(19)) * r) AS score"
+    weakest = rank_within(sided.selectExpr(*key, "a", "k", "l", "r", score), key, ["score", "k"]).where("rank = 1")
+    inner = (
+        candidates.where("size > 2")
+        .selectExpr("*", "explode(sequence(2, size - 1)) AS length")
+        .selectExpr("*", "explode(sequence(length, size)) AS last")
+        .selectExpr("lang", "substring_index(substring_index(phrase, ' ', last), ' ', -length) AS phrase", "a")
+    )
+    judged = weakest.join(inner.groupBy(*key).agg(F.max("a").alias("cover")), key, "left")
+    kept = materialize(judged.where(100 * F.coalesce("cover", F.lit(0)) < covered_percent * F.col("a")), "candidates")
     ranked = balanced_totals(kept, ["lang"], [F.desc("score"), F.desc("a"), "phrase"], {"rank": F.lit(1)})
     totals = materialize(counts.where(F.col("phrase") == "").select("lang", "n"), "word-totals")
-    ranked = ranked.where(F.col("rank") <= per_language).join(totals, "lang")
-    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
+    best = ranked.where(F.col("rank") <= per_language).join(totals, "lang")
+    return best.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
