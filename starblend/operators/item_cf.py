@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
@@ -46,7 +46,7 @@ class NeighborIndex:
     longest_history: int
     short_history: int = BLOCK
     scope: tuple[str, ...] = ()
-    sampled: bool = False  # whether `history` is only a sample, which needs few of the links
+    sampled: bool = False  # whether every requester's `history` is only a sample, which needs few of the links
 
     @classmethod
     def build(cls, ratings: DataFrame, targets: DataFrame | None = None, block: int = BLOCK) -> "NeighborIndex":
@@ -129,32 +129,34 @@ class NeighborIndex:
 
         The sample takes `sample_size` ratings at even steps through the history sorted by stars and business
         mean. It thus mirrors both things that decide a prediction, and is the same on every run. Shorter histories
-        are used whole, which makes their values exact. Only similarities to the sampled businesses are computed.
+        aren't sorted and take the exact path. The samples share the links that this needs; where no short history is
+        asked about, only similarities to the sampled businesses are computed.
         """
-        n, place = F.col("n_history"), F.col("place")
+        n, place, key = F.col("n_history"), F.col("place"), self._user_key
+        history = narrow(self.history, pairs, key)
+        lengths = history.groupBy(*key).agg(F.count("*").alias("n_history")).join(pairs, key, "left_semi")
+        spans = Observation()
+        lengths = materialize(lengths.observe(spans, F.min(n).alias("least"), F.max(n).alias("most")), "lengths")
+        least, most = (length or 0 for length in spans.get.values())
+        sized = look_up(history, lengths, key, "inner", self.history)
         in_sample = (place * sample_size + F.floor(n / 2)) % n < sample_size
-        sample = self._sorted_histories(pairs).where(in_sample).drop("n_history", "place")
-        scored = replace(self, history=sample, short_history=self.longest_history, sampled=True).predict(pairs)
-        return look_up(scored, self._lengths(self.history), self._user_key, skewed_like=pairs).select(
+        sample = self._sorted_histories(sized.where(n > sample_size), most).where(in_sample)
+        used = stack(sized.where(n <= sample_size), sample).select(*history.columns)
+        index = replace(self, history=used, short_history=self.longest_history, sampled=least > sample_size)
+        return look_up(index.predict(pairs), lengths, key, skewed_like=pairs).select(
             *pairs.columns,
             F.coalesce(n, F.lit(0)).alias("n_history"),
             "cf_prediction",
             F.round(F.col("n_neighbors") * F.greatest(F.lit(1.0), n / sample_size)).cast("bigint").alias("n_neighbors"),
         )
 
-    def _lengths(self, history: DataFrame) -> DataFrame:
-        return history.groupBy(*self._user_key).agg(F.count("*").alias("n_history"))
-
-    def _sorted_histories(self, pairs: DataFrame) -> DataFrame:
-        """Add `n_history` and each rating's `place` by stars and business mean. Only short histories share a window."""
-        user, order = Window.partitionBy(*self._user_key), ["stars", "other_mean", "neighbor_id"]
-        numbers = {"place": F.row_number().over(user.orderBy(*order)), "n_history": F.count("*").over(user)}
-        short = self._histories(pairs).withColumns(numbers)
-        if self.longest_history <= self.short_history:
+    def _sorted_histories(self, sized: DataFrame, longest: int) -> DataFrame:
+        """Add each rating's `place` by stars and business mean. Only short histories share a window."""
+        order, is_short = ["stars", "other_mean", "neighbor_id"], F.col("n_history") <= self.short_history
+        short = rank_within(sized.where(is_short), self._user_key, order).withColumnRenamed("rank", "place")
+        if longest <= self.short_history:
             return short
-        long = balanced_totals(self._histories(pairs, long=True), self._user_key, order, {"place": F.lit(1)})
-        lengths = self._lengths(self._histories(pairs, long=True))
-        return short.unionByName(look_up(long, lengths, self._user_key, "inner", self.history))
+        return short.unionByName(balanced_totals(sized.where(~is_short), self._user_key, order, {"place": F.lit(1)}))
 
     @property
     def _request_key(self) -> list[str]:
