@@ -77,7 +77,9 @@ class BytePairCodec:
             raise ValueError("every byte needs a rank, and no two tokens may share one")
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
         self._pattern, self._size = regex.compile(pattern), max(ranks.values()) + 1
-        self._tokens, self._shorter, self._automaton = [""] * self._size, [_NO_TOKEN] * self._size, ahocorasick.Automaton()
+        self._tokens, self._shorter, self._automaton = [""] * self._size, [
+            _NO_TOKEN
+        ] * self._size, ahocorasick.Automaton()
         for token, rank in self._ranks.items():
             prefixes = (token[:end] for end in range(len(token) - 1, 0, -1))
             self._tokens[rank] = token
@@ -154,7 +156,7 @@ class BytePairCodec:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
     def _are_compatible(self, pair: int) -> bool:
-        """Replay both tokens' merges by rank, leftmost first on a tie. No merge across their boundary may come first."""
+        """Replay both tokens' merges by rank, leftmost first on a tie. None across their boundary may come first."""
         left, right = self._histories[pair // self._size], self._histories[pair % self._size]
         if not left or not right:
             return False
@@ -194,12 +196,15 @@ def _encode_rows(shared: Broadcast, pattern: str, unknown: str, with_decoded: bo
         yield encoded.append_column("decoded", codec.decode(encoded["ids"])) if with_decoded else encoded
 
 
-def encode_bytes(docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, with_decoded: bool = False) -> DataFrame:
+def encode_bytes(
+    docs: DataFrame, ranks_path: str, pattern: str = SPLIT_PATTERN, with_decoded: bool = False
+) -> DataFrame:
     """Per row: `doc_id` and the `ids` of its whole text, and on request the bytes that they are `decoded` to.
 
-    Each match of the pattern, which must have no capturing group, is encoded alone. Strings of special tokens are ordinary
-    text. Of equal merges the leftmost goes first. A null or empty text has no ids, a repeated row is returned each time and
-    an empty table gives an empty one. A very long text or word needs time and memory in proportion. Nothing is shuffled.
+    Each match of the pattern, which must have no capturing group, is encoded alone. Strings of special tokens are
+    ordinary text. Of equal merges the leftmost goes first. A null or empty text has no ids, a repeated row is returned
+    each time and an empty table gives an empty one. A very long text or word needs time and memory in proportion.
+    Nothing is shuffled.
     """
     shared = _share_ranks(docs.sparkSession, ranks_path)
     encode = partial(_encode_rows, shared, pattern, recent_characters(), with_decoded)

@@ -1,12 +1,13 @@
 """Repair conversations by the cheapest edits after which a user and the assistant take turns.
 
 A sound conversation is empty, or has an optional system turn and then pairs of a user's turn and the assistant's. Roles
-are known by their initials. A turn is **K**ept, **R**eroled or **D**eleted, and empty turns may be **I**nserted. The *audit*
-spells the edits in order. Of equally cheap repairs, that with the least audit is made; see `edit_paths`.
+are known by their initials. A turn is **K**ept, **R**eroled or **D**eleted, and empty turns may be **I**nserted. The
+*audit* spells the edits in order. Of equally cheap repairs, that with the least audit is made; see `edit_paths`.
 
-Conversations are worked on in *segments* of bounded size, and nearly all are a single one. A longer one is never gathered
-in a task. Each of its segments is reduced to the best way between any two states, groups of these are reduced again until
-one is left, and the states chosen there are handed back down. Python sees only each turn's initial and fault.
+Conversations are worked on in *segments* of bounded size, and nearly all are a single one. A longer one is never
+gathered in a task. Each of its segments is reduced to the best way between any two states, groups of these are reduced
+again until one is left, and the states chosen there are handed back down. Python sees only each turn's initial and
+fault.
 """
 
 import hashlib
@@ -45,7 +46,8 @@ _DUE = {
     _AFTER_USER: ("assistant", _AFTER_ASSISTANT),
     _AFTER_ASSISTANT: ("user", _AFTER_USER),
 }
-# A segment's shape has two characters per turn: its role's initial and its fault's. This mark ends a conversation's last.
+# A segment's shape has two characters per turn: its role's initial and its fault's. This mark ends a
+# conversation's last.
 _SOUND, _CLOSING = "-", "$"
 
 _MOVES = "array<struct<entry:int,exit:int,cost:long,letters:string>>"
@@ -91,7 +93,9 @@ def _steps(shape: str, costs: EditCosts) -> list[tuple[Move, ...]]:
 
 
 @lru_cache(maxsize=256)
-def plan_edits(costs: EditCosts, shape: str, entry: int = _START, exit_state: int = _END) -> tuple[int, str, list[tuple]]:
+def plan_edits(
+    costs: EditCosts, shape: str, entry: int = _START, exit_state: int = _END
+) -> tuple[int, str, list[tuple]]:
     """A segment's cost and audit, and per repaired turn the place of its source and its new role, where it has them."""
     moves, kept = chosen_moves(_steps(shape, costs), entry, exit_state), []
     for place, move in enumerate(moves):
@@ -128,7 +132,9 @@ def _route(steps: DataFrame, n_steps: int, width: int) -> DataFrame:
         groups = groups.join(above.withColumnRenamed("segment", "group"), ["key", "group"])
     chosen = _per_row(lambda own, *ends: chosen_moves(_as_steps(own), *ends), _MOVES, "members", "entry", "exit")
     routed = groups.select("key", "members.segment", chosen.alias("move"))
-    return routed.select("key", F.inline(F.arrays_zip("segment", "move"))).select("key", "segment", "move.entry", "move.exit")
+    return routed.select(
+        "key", F.inline(F.arrays_zip("segment", "move"))
+    ).select("key", "segment", "move.entry", "move.exit")
 
 
 def _initial(role: Column | str) -> Column:
@@ -136,7 +142,7 @@ def _initial(role: Column | str) -> Column:
 
 
 def _segments(turns: DataFrame) -> DataFrame:
-    """Gather turns that have their `segment`, `place`, `previous` turn and whether each `is_repeat`, and count faults."""
+    """Gather turns with their `segment`, `place`, `previous` turn and whether each `is_repeat`, and count faults."""
     visible = F.rtrim("text", F.lit(_WHITE_SPACE))
     is_truncated = ~F.right(visible, F.lit(1)).isin(*_SENTENCE_ENDS)
     fault = F.when(visible == "", "b").when(F.col("is_repeat"), "d").when(is_truncated, "t").otherwise(_SOUND)
@@ -169,7 +175,9 @@ def _whole_conversations(turns: DataFrame) -> DataFrame:
         F.lag(F.struct("turn", "role")).over(in_order).alias("previous"),
     )
     is_repeat = F.lag(content).over(conversation.orderBy("role", "text", "place")) == content
-    return _segments(placed.withColumn("is_repeat", is_repeat)).withColumns({"entry": F.lit(_START), "exit": F.lit(_END)})
+    return _segments(placed.withColumn("is_repeat", is_repeat)).withColumns(
+        {"entry": F.lit(_START), "exit": F.lit(_END)}
+    )
 
 
 def _cut_conversations(turns: DataFrame, largest: int, width: int, costs: EditCosts) -> DataFrame:
@@ -183,20 +191,25 @@ def _cut_conversations(turns: DataFrame, largest: int, width: int, costs: EditCo
     numbered = {"is_repeat": F.col("is_first").isNull(), "segment": F.expr(f"(through - size) div {width}")}
     segments = materialize(_segments(marked.withColumns(numbered)), "segments")
     moves = _per_row(lambda shape: as_one_step(_steps(shape, costs)), _MOVES, "shape").alias("moves")
-    return segments.join(_route(segments.select("key", "segment", moves), ceil(largest / width), width), ["key", "segment"])
+    return segments.join(
+        _route(segments.select("key", "segment", moves), ceil(largest / width), width), ["key", "segment"]
+    )
 
 
-def repair_conversations(turns: DataFrame, costs: EditCosts = EditCosts(), segment_turns: int = SEGMENT_TURNS) -> DataFrame:
+def repair_conversations(
+    turns: DataFrame, costs: EditCosts = EditCosts(), segment_turns: int = SEGMENT_TURNS
+) -> DataFrame:
     """A stored row per `conv_id` and `segment`: the `COUNTS`, the `audit`, the repaired `turns` and if it `is_whole`.
 
-    `turns` has `conv_id`, `turn`, `role` and `text`; other columns aren't read. They are taken by `turn`, null first, and
-    on a tie by role and text. A null role or text is empty, and a null `conv_id` is a conversation like any other. A turn's
-    first fault counts: `blank` if it is all white space, `duplicate` if the same role said the same before, as in a repeated
-    row, and `truncated` if it doesn't end in `.`, `!` or `?`. The first two must be deleted. `gaps` counts skipped turn
-    numbers and `illegal` the adjacent roles that may not follow each other. An inserted turn has a null number.
+    `turns` has `conv_id`, `turn`, `role` and `text`; other columns aren't read. They are taken by `turn`, null first,
+    and on a tie by role and text. A null role or text is empty, and a null `conv_id` is a conversation like any other.
+    A turn's first fault counts: `blank` if it is all white space, `duplicate` if the same role said the same before, as
+    in a repeated row, and `truncated` if it doesn't end in `.`, `!` or `?`. The first two must be deleted. `gaps`
+    counts skipped turn numbers and `illegal` the adjacent roles that may not follow each other. An inserted turn has a
+    null number.
 
-    A conversation's segments follow each other in the order of their numbers. One holds up to `segment_turns` turns, and
-    fewer if their texts are very long. An empty table gives an empty one.
+    A conversation's segments follow each other in the order of their numbers. One holds up to `segment_turns` turns,
+    and fewer if their texts are very long. An empty table gives an empty one.
     """
     if segment_turns < 2:
         raise ValueError("a segment needs room for two turns")
@@ -241,11 +254,15 @@ def repair_report(repaired: DataFrame) -> DataFrame:
     """
     lines = F.transform("turns", lambda turn: F.concat_ws(":", turn["role"], turn["text"]))
     written = repaired.withColumn("transcript", F.array_join(lines, "\n"))
-    report = written.where("is_whole").select("conv_id", *COUNTS, "audit", F.sha2("transcript", 256).alias("repaired_sha256"))
+    report = written.where("is_whole").select(
+        "conv_id", *COUNTS, "audit", F.sha2("transcript", 256).alias("repaired_sha256")
+    )
     if not (cut := written.where("NOT is_whole")).isEmpty():
         audit = F.array_join(F.sort_array(F.collect_list(F.struct("segment", "audit")))["audit"], "").alias("audit")
         totals = cut.groupBy("conv_id").agg(*(F.sum(name).alias(name) for name in COUNTS), audit)
-        ordered = cut.select("conv_id", "segment", "transcript").repartition("conv_id").sortWithinPartitions("conv_id", "segment")
+        ordered = cut.select(
+            "conv_id", "segment", "transcript"
+        ).repartition("conv_id").sortWithinPartitions("conv_id", "segment")
         digests = map_batches(ordered, _digest_in_order, report.select("conv_id", "repaired_sha256").schema)
         both = totals.join(digests.withColumnRenamed("conv_id", "hashed"), F.col("conv_id").eqNullSafe(F.col("hashed")))
         report = report.unionByName(both.drop("hashed"))

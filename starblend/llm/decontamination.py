@@ -221,9 +221,9 @@ def find_contamination(
     """`doc_id`, `item_id` and `containment` wherever a document holds at least that share of an item's shingles.
 
     `benchmark` has `item_id` and `text`. Words are runs of letters and digits, whatever their case, and single
-    characters in scripts without spaces. An item of fewer words than a shingle is found wherever they all stand in a row.
-    Null and wordless texts match nothing, so either table may be empty. Very long texts are searched in overlapping parts.
-    A repeated document or item is reported once, and a null id like any other.
+    characters in scripts without spaces. An item of fewer words than a shingle is found wherever they all stand in a
+    row. Null and wordless texts match nothing, so either table may be empty. Very long texts are searched in
+    overlapping parts. A repeated document or item is reported once, and a null id like any other.
     """
     return _matches(docs, benchmark, shingle_words, threshold).select("document.doc_id", "item.item_id", "containment")
 

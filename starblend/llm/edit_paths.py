@@ -1,9 +1,9 @@
 """The cheapest path through a sequence of steps, and among equally cheap ones that whose letters sort first.
 
-A dynamic program keeps the best path to each state. Copying the letters at every step would be quadratic, so a path is a
-persistent list: a node with its last letter and a link to the prefix that it shares with other paths. A node also has its
-ancestors at every power of two and a rolling hash of its letters. To break a tie, a binary search over the ancestors finds
-the longest prefix on which the hashes agree, and that prefix is verified before it is trusted.
+A dynamic program keeps the best path to each state. Copying the letters at every step would be quadratic, so a path is
+a persistent list: a node with its last letter and a link to the prefix that it shares with other paths. A node also has
+its ancestors at every power of two and a rolling hash of its letters. To break a tie, a binary search over the
+ancestors finds the longest prefix on which the hashes agree, and that prefix is verified before it is trusted.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -99,7 +99,7 @@ def as_one_step(steps: Sequence[Sequence[Move]]) -> list[Move]:
 
 
 def chosen_moves(steps: Sequence[Sequence[Move]], entry: int, exit_state: int) -> list[Move]:
-    """The move of each step on the best path between two states. From one state, no move's letters may begin another's."""
+    """Each step's move on the best path between two states. From one state, no move's letters may begin another's."""
     letters, at, moves = str(cheapest_paths(steps, entry)[exit_state][1]), 0, []
     for step in steps:
         moves.append(next(move for move in step if move.entry == entry and letters.startswith(move.letters, at)))

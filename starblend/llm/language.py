@@ -45,8 +45,8 @@ def _overlapping_parts(text: bytes) -> Iterator[bytes]:
 def signed_blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, list[bytes], np.ndarray]]:
     """Like `blocks`, with the sign by which each part's n-grams count toward those of its whole text.
 
-    A part of a long text runs on into the next, and that overlap is then taken away again. This also takes away the word
-    edges that the cut made, so it may fall inside a word.
+    A part of a long text runs on into the next, and that overlap is then taken away again. This also takes away the
+    word edges that the cut made, so it may fall inside a word.
     """
     signs = np.full(len(texts), -1)
     for rows, parts in blocks(texts, _overlapping_parts):
@@ -80,8 +80,9 @@ def ngram_counts(parts: Sequence[bytes], owners: np.ndarray, bucket_bits: int) -
 class LanguageModel:
     """The sorted languages, their log-priors, and the log-probability of each bucket in each.
 
-    That is 0 for a bucket that no language has shown, which is evidence for none. `levels` has three more log-probabilities
-    per language: of such a bucket, and the means over random buckets and over the language's own n-grams.
+    That is 0 for a bucket that no language has shown, which is evidence for none. `levels` has three more
+    log-probabilities per language: of such a bucket, and the means over random buckets and over the language's own
+    n-grams.
     """
 
     languages: tuple[str, ...]
@@ -153,7 +154,7 @@ def train_language_model(docs: DataFrame, bucket_bits: int = 17, smoothing: floa
 
 
 def identify_language(model: LanguageModel, text: Column | str = "text") -> Column:
-    """A struct of the whole text's `lang`, its `score` from 0 to 1, and its `fit`. Ties go to the first language by name.
+    """A struct of the whole text's `lang`, `score` from 0 to 1, and `fit`. Ties go to the first language by name.
 
     A text that is null or has no letter gets `und` and 0, as all do if the model had nothing to learn from.
     """

@@ -5,9 +5,9 @@ partitions and is compared exactly with their rows. How many is measured, not gu
 answered by brute force, and the search probes as many partitions as these need to reach the wanted recall. Clustered
 vectors need few, and vectors without structure many.
 
-Adjacent partitions are put together in *packs* of about a tile of rows. A query travels once to each pack that it probes,
-with the list of those partitions, and comes back with one list of neighbors. A crowded pack is cut into several tiles, as
-are its queries. Queries go in waves, so that their copies in one shuffle never outnumber the rows by much.
+Adjacent partitions are put together in *packs* of about a tile of rows. A query travels once to each pack that it
+probes, with the list of those partitions, and comes back with one list of neighbors. A crowded pack is cut into several
+tiles, as are its queries. Queries go in waves, so that their copies in one shuffle never outnumber the rows by much.
 """
 
 import io
@@ -280,7 +280,7 @@ class VectorIndex:
         return SearchResult(neighbors, n_probes, float(recalls[n_probes - 1]))
 
     def _route(self, packs: np.ndarray, n_probes: int, k: int) -> Column:
-        """By `pack`: a query's first `n_probes` partitions, and further ones until they hold `k` rows besides its own."""
+        """By `pack`: a query's first `n_probes` partitions, and more until they hold `k` rows besides its own."""
         shared = self.rows.sparkSession.sparkContext.broadcast((self.router, self.sizes, packs))
 
         def route(batch: pa.Array) -> pa.Array:

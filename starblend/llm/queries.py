@@ -126,12 +126,12 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each language's 2,000 phrases of two or three words that hold together best, among those seen ten times or more."""
+    """Each language's 2,000 phrases of two or three words that hold together best, of those seen ten times."""
     return phrases.collocations(phrases.frequent_phrases(_documents(spark, data_dir)))
 
 
 def byte_pair_digests(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Every document's number of byte-level BPE tokens, and the SHA-256 of its ids and of the bytes that they decode to."""
+    """Every document's number of byte-level BPE tokens, and the SHA-256 of its ids and of their decoding."""
     encoded = encode_bytes(_documents(spark, data_dir), tokenizer_file(BYTE_RANKS, tokenizer_dir), with_decoded=True)
     return encoded.select(
         "doc_id",

@@ -13,9 +13,9 @@ neighbors are spliced at a position in their overlap that is provably stable:
 Where there is no such position, as inside a very long word, the overlap is doubled until there is.
 
 A document of many megabytes would hold up its task, so it is dealt over all tasks in overlapping sections. Their seams
-are proposed by the same splice, of two small chunks. These lack the text before them, so the proof comes from the sections:
-the first starts at a true boundary, and each that does shows that the seam at its end is one too. If one can't, the document
-is cut again with twice the overlap.
+are proposed by the same splice, of two small chunks. These lack the text before them, so the proof comes from the
+sections: the first starts at a true boundary, and each that does shows that the seam at its end is one too. If one
+can't, the document is cut again with twice the overlap.
 """
 
 from bisect import bisect_left
@@ -159,11 +159,11 @@ def count_tokens(
 ) -> DataFrame:
     """Per row: `doc_id`, `n_bytes`, `n_tokens`, and the `n_chunks` and `n_widenings` that counting took.
 
-    The count is the library's for the whole text, without added special tokens; their strings in a text count as
-    one token each. A null text counts as empty, a repeated row is returned each time, and an empty table gives an empty
-    one. A text that fits one chunk has no seam and is encoded without offsets, as are all if the tokenizer allows no proof.
-    One unbroken word is never cut, and takes about 150 times its size in memory. The documents are read once, and only
-    those of over `section_chars` are shuffled.
+    The count is the library's for the whole text, without added special tokens; their strings in a text count as one
+    token each. A null text counts as empty, a repeated row is returned each time, and an empty table gives an empty
+    one. A text that fits one chunk has no seam and is encoded without offsets, as are all if the tokenizer allows no
+    proof. One unbroken word is never cut, and takes about 150 times its size in memory. The documents are read once,
+    and only those of over `section_chars` are shuffled.
     """
     if not 0 < overlap_chars < chunk_chars or section_chars < 1:
         raise ValueError("the overlap must be positive and shorter than a chunk, and a section must not be empty")

@@ -127,7 +127,7 @@ def share_tokenizer(spark: SparkSession, path: str) -> Broadcast:
 
 
 def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """For each byte of adjacent UTF-8 texts, which start at the offsets, and for the end: whether a piece starts there."""
+    """For each byte of adjacent UTF-8 texts at these offsets, and for the end: whether a piece starts there."""
     is_cut, line_feed = np.zeros(len(data) + 1, bool), data == ord("\n")
     is_cut[offsets] = True
     gap, visible = line_feed | (data == ord(" ")), (data >= ord("!")) & (data <= ord("~"))

@@ -1,9 +1,10 @@
 """Toxicity by compression distance: does a text compress better with a toxic or an ordinary zstandard dictionary?
 
-Toxic text is ordinary text with a few toxic passages, so dictionaries trained on all of each class would differ mostly by
-chance. Zstandard's trainer is therefore given the passages that stand out in each class. Both dictionaries also hold a
-background, trained on the ordinary words that merely begin like toxic ones, which thus cost the same with either. And all
-text is `anchored`, a reversible spelling in which a match must start where a word does and not at a syllable within.
+Toxic text is ordinary text with a few toxic passages, so dictionaries trained on all of each class would differ mostly
+by chance. Zstandard's trainer is therefore given the passages that stand out in each class. Both dictionaries also hold
+a background, trained on the ordinary words that merely begin like toxic ones, which thus cost the same with either. And
+all text is `anchored`, a reversible spelling in which a match must start where a word does and not at a syllable
+within.
 
 Every window of a text is compressed with both dictionaries, and the difference in length is its gain. Two
 thresholds are calibrated on texts that the dictionaries haven't seen: the gain per byte that separates toxic from
@@ -85,7 +86,9 @@ class _Comparison:
     """Compresses with both dictionaries."""
 
     def __init__(self, dictionaries: Dictionaries):
-        self._toxic, self._ordinary = compressor(dictionaries.toxic).compress, compressor(dictionaries.ordinary).compress
+        self._toxic, self._ordinary = compressor(dictionaries.toxic).compress, compressor(
+            dictionaries.ordinary
+        ).compress
 
     def __call__(self, text: bytes) -> Iterator[tuple[int, int]]:
         """The gain and the length, in bytes, of each window of a normalized text."""
@@ -111,7 +114,7 @@ def normalized(texts: pa.Array) -> Iterator[bytes]:
 
 
 def anchored(text: bytes) -> bytes:
-    """Words between spaces, with each byte as the running sum of its word's, so that only equal beginnings look equal."""
+    """Words with each byte as the running sum within its word, so that only equal beginnings look equal."""
     spelled, carried = bytearray(), 0
     for start in range(0, len(text), BLOCK_BYTES):
         data = np.frombuffer(text, np.uint8)[start : start + BLOCK_BYTES]

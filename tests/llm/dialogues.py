@@ -45,5 +45,7 @@ def expected_report(rows):
         illegal = sum(f"{a[0]:1.1}{b[0]:1.1}" not in ("su", "ua", "au") for a, b in zip(turns, turns[1:]))
         cost, audit, repaired = cheapest_repair(turns)
         digest = hashlib.sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
-        report.append((conv_id, gaps if gaps < 2**63 else None, *map(faults.count, "bdt"), illegal, cost, audit, digest))
+        report.append(
+            (conv_id, gaps if gaps < 2**63 else None, *map(faults.count, "bdt"), illegal, cost, audit, digest)
+        )
     return report

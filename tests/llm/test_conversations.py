@@ -27,7 +27,9 @@ def test_paths_sort_as_their_letters_however_often_hashes_collide(monkeypatch, m
 
 
 def test_every_short_conversation_gets_the_cheapest_and_then_least_audit():
-    kinds = [(role, end) for role in ("system", "user", "assistant") for end in (".", "")] + [("tool", "."), ("user", None)]
+    kinds = [
+        (role, end) for role in ("system", "user", "assistant") for end in (".", "")
+    ] + [("tool", "."), ("user", None)]
     for own in (own for size in range(5) for own in product(kinds, repeat=size)):
         turns = [(role, "" if end is None else f"{at}{end}") for at, (role, end) in enumerate(own)]
         shape = "".join(role[0] + fault for (role, _), fault in zip(turns, faults_of(turns)))
@@ -38,16 +40,22 @@ def unruly_rows():
     draw, rows = random.Random(3), []
     for conv_id, n_turns in [(None, 9), (-1, 130), (-2, 40), *((n, draw.randint(1, 12)) for n in range(80))]:
         for at in range(n_turns):
-            text = draw.choice([f"Turn {at}{end}" for end in (".", "?", "! \n", ".", "", ".\xa0")] + ["Again.", " \x0b", "", None])
+            text = draw.choice(
+                [f"Turn {at}{end}" for end in (".", "?", "! \n", ".", "", ".\xa0")] + ["Again.", " \x0b", "", None]
+            )
             rows.append((conv_id, draw.choice([at] * 8 + [at + 5, None]), draw.choice(ROLES), text))
     extremes = [(100, -(2**63), "user", "First."), (100, 2**63 - 1, "assistant", "Last."), (101, None, "user", None)]
-    return [*rows, *rows[::17], *extremes, *[(102, 1, "user", "é" * 3 * TURN_BYTES)] * 2, (103, 0, "user", "x" * 99_000)]
+    return [
+        *rows, *rows[::17], *extremes, *[(102, 1, "user", "é" * 3 * TURN_BYTES)] * 2, (103, 0, "user", "x" * 99_000)
+    ]
 
 
 @pytest.mark.parametrize("segment_turns", [6, 1_024])
 def test_the_report_does_not_depend_on_how_conversations_are_cut(spark, segment_turns):
     clashing = dict.fromkeys(["key", "segment", "size", "place", "cost", "audit"], F.lit("x"))
-    repaired = repair_conversations(frame(spark, unruly_rows(), TURNS).withColumns(clashing), segment_turns=segment_turns)
+    repaired = repair_conversations(
+        frame(spark, unruly_rows(), TURNS).withColumns(clashing), segment_turns=segment_turns
+    )
     assert repaired.where("NOT is_whole").isEmpty() == (segment_turns == 1_024)
     assert_same_rows(repair_report(repaired), expected_report(unruly_rows()))
 
@@ -68,4 +76,6 @@ def test_a_conversation_with_a_third_of_all_turns_is_spread_over_the_tasks(spark
     with stored_sizes() as tables:
         repaired = repair_conversations(turns)
     assert max(dict(tables)["ranges"]) < 20_000 / 4 and repaired.agg(F.max(F.size("turns"))).first()[0] == 1_024
-    assert tuples(repair_report(repaired).where("cost > 0").select("cost", "audit")) == [(3, f"{'K' * 9_001}R{'K' * 10_998}")]
+    assert tuples(
+        repair_report(repaired).where("cost > 0").select("cost", "audit")
+    ) == [(3, f"{'K' * 9_001}R{'K' * 10_998}")]
