@@ -124,7 +124,9 @@ def _retrain(spark: SparkSession, args: Namespace) -> None:
 
 def _explain(spark: SparkSession, args: Namespace) -> None:
     """Write what each feature of a stored model adds to each pair's score, and the features' effect curves."""
-    forest, tables = Forest.load(spark, args.model), FeatureTables.build(Feeds.read(spark, args.tables), args.as_of, True)
+    forest, tables = Forest.load(spark, args.model), FeatureTables.build(
+        Feeds.read(spark, args.tables), args.as_of, True
+    )
     training = labelled_rows(inputs.ratings(spark, args.tables), tables)
     pairs = materialize(tables.attach(inputs.requests(spark, args.tables)), "pair-features")
     for name, report in (("contributions", score_contributions), ("curves", effect_curves)):

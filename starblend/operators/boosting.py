@@ -32,9 +32,9 @@ BLANK = -1
 class BoostingSettings:
     """How the rating model is trained.
 
-    `start` is `mean`, or `tree` to let the first tree count in full instead, which suits a model of very few trees and is
-    the only choice without feature sampling. `rows_per_task` bounds what one task caches, about 400 bytes a row. Each
-    task sends its own histogram of every open node, so raise it for billions of rows.
+    `start` is `mean`, or `tree` to let the first tree count in full instead, which suits a model of very few trees and
+    is the only choice without feature sampling. `rows_per_task` bounds what one task caches, about 400 bytes a row.
+    Each task sends its own histogram of every open node, so raise it for billions of rows.
     """
 
     n_trees: int = 300
@@ -203,7 +203,9 @@ class RatingModel:
         """Read a model stored by `save`."""
         stored = files.read_json(spark, f"{path}/model.json")
         # A model stored without a start or slots began with a full tree, and has no blank slot.
-        settings, summary = BoostingSettings(**{"start": "tree"} | stored["settings"]), TrainingSummary(**stored["summary"])
+        settings, summary = BoostingSettings(
+            **{"start": "tree"} | stored["settings"]
+        ), TrainingSummary(**stored["summary"])
         slots = stored.get("slots", list(range(len(summary.inputs))))
         return cls(settings, summary, GBTRegressionModel.load(f"{path}/trees"), slots)
 
@@ -227,7 +229,9 @@ class TrainingSet:
     def laid_out(self, rows_per_task: int) -> DataFrame:
         """The rows in as many tasks as their number asks for. The seeded row samples follow this layout."""
         # Rows that are alike take the same branches, so putting them next to each other makes the passes quicker.
-        return self.rows.repartition(ceil(self.summary.n_rows / rows_per_task), "seq").sortWithinPartitions("bins", "seq")
+        return self.rows.repartition(
+            ceil(self.summary.n_rows / rows_per_task), "seq"
+        ).sortWithinPartitions("bins", "seq")
 
     def fit(self, settings: BoostingSettings) -> RatingModel:
         """Fit boosted trees by squared error."""

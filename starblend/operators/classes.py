@@ -95,8 +95,8 @@ class Classes:
     def expand(self, class_pairs: DataFrame, individual: DataFrame) -> DataFrame:
         """Repeat each row of the classes `a <= b` for every two of their members, but for the stored `individual` ones.
 
-        `a` and `b` become a member of either class, in no particular order. The pairs are made from two pages of members
-        by the task that hands them on, so they are neither shuffled nor stored.
+        `a` and `b` become a member of either class, in no particular order. The pairs are made from two pages of
+        members by the task that hands them on, so they are neither shuffled nor stored.
         """
         carried, n_pages = class_pairs.drop("a", "b").columns, F.ceil(F.col("size") / PAGE_MEMBERS)
         paged = self.members.select("member", "class", F.pmod(F.xxhash64("member"), n_pages).alias("page"))
@@ -132,7 +132,7 @@ class Classes:
 
 
 def _cheapest_level(crowded: DataFrame) -> int:
-    """The `level` of size from which crowds should define classes, so that all crowds together form the fewest pairs."""
+    """The `level` of size from which crowds should define classes, so that the fewest pairs are formed."""
     levels, counts = zip(*sorted(crowded.groupBy("level").agg(F.count_distinct("group")).collect(), reverse=True))
     allowed = [level for level, n_crowds in zip(levels, accumulate(counts)) if n_crowds <= MAX_DEFINING_CROWDS]
     if len(allowed) < 2:
@@ -144,7 +144,9 @@ def _cheapest_level(crowded: DataFrame) -> int:
     }
     n_classes = (F.approx_count_distinct(name).alias(name) for name in sketches)
     crowds = crowded.withColumns(sketches).groupBy("group", "level", "size").agg(*n_classes)
-    paired_up = (F.when(included, F.col(f"from_{level}")).otherwise(F.col("size")) for level, included in defines.items())
+    paired_up = (
+        F.when(included, F.col(f"from_{level}")).otherwise(F.col("size")) for level, included in defines.items()
+    )
     costs = crowds.agg(*(F.sum(F.pow(n, 2)) for n in paired_up)).first()
     return allowed[costs.index(min(costs))]
 

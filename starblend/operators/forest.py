@@ -1,7 +1,8 @@
 """A stored model's trees as flat arrays, for the jobs that need the paths which rows take and not just their scores.
 
-The settings bound a forest's size whatever the number of rows: 37 bytes for each of at most `n_trees * 2 ** (max_depth +
-1)` nodes, which is 91 MB by default and usually a tenth of that. It is broadcast, and tasks walk blocks of their rows.
+The settings bound a forest's size whatever the number of rows: 37 bytes for each of at most `n_trees * 2 ** (max_depth
++ 1)` nodes, which is 91 MB by default and usually a tenth of that. It is broadcast, and tasks walk blocks of their
+rows.
 """
 
 import sys
@@ -90,7 +91,7 @@ class Forest:
         return goes_right.view(np.uint8)
 
     def steps(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Walk rows down all trees at once. Each level gives the paths (`row * n_trees + tree`), parents and children."""
+        """Walk rows down all trees. Each level gives the paths (`row * n_trees + tree`), parents and children."""
         paths, nodes = np.arange(len(values) * len(self.roots)), np.tile(self.roots, len(values))
         while (splits := self.feature[nodes] != LEAF).any():
             paths, parents = paths[splits], nodes[splits]
@@ -118,7 +119,9 @@ class Forest:
 
     def _blocks(self, batches: Iterator[pa.RecordBatch], step: int) -> Blocks:
         for batch in batches:
-            values = np.column_stack([batch[name].to_numpy(zero_copy_only=False) for name in self.features]).astype(float)
+            values = np.column_stack(
+                [batch[name].to_numpy(zero_copy_only=False) for name in self.features]
+            ).astype(float)
             for start in range(0, len(batch), step):
                 yield batch.slice(start, step), values[start : start + step]
 

@@ -88,7 +88,8 @@ class ClassedHistories(LongHistories):
         super().__init__(requests, history, owner, individual)
         self._asker = [*owner, "target_class"]
         self._met = materialize(self._meet_classes(by_class), "met-classes")
-        # Whether two businesses are linked depends on who rated them and not on the stars, so patterns are linked whole.
+        # Whether two businesses are linked depends on who rated them and not on the stars, so patterns are
+        # linked whole.
         self._linked_patterns = self._met.select(*self._asker, "pattern").distinct()
 
     def shares(self, each_threshold: Column) -> list[DataFrame]:

@@ -79,7 +79,7 @@ def _oversized(members: DataFrame, key: str, member: str, max_bytes: int) -> Dat
 
 
 def _check_baskets_fit(members: DataFrame, key: str, member: str, max_bytes: int) -> None:
-    """Repeats are counted at first, which shuffles no member. They are removed only if some basket then looks too large."""
+    """Repeats are counted at first, which shuffles no member. They go only if a basket then looks too large."""
     if _oversized(members, key, member, max_bytes).isEmpty():
         return
     if largest := _oversized(members.distinct(), key, member, max_bytes).orderBy(F.desc("n_bytes"), key).first():

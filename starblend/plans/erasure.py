@@ -26,7 +26,7 @@ _MARK = "is_listed"
 
 
 def business_figures(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each business's `n_kept` rows in all four tables, its mean rating and votes, and its numbers of tips and tippers."""
+    """Each business's `n_kept` rows in all four tables, its mean rating and votes, and its tips and tippers."""
     parts = stack(
         stack(*(tables[name].select(ITEM) for name in ACTIVITY)).groupBy(ITEM).agg(F.count("*").alias("n_kept")),
         mean_ratings(tables["ratings"], ITEM).drop("n_ratings"),

@@ -39,7 +39,9 @@ def crowded_tables():
     """Four users rate most businesses and most users four businesses, in few kinds of stars, amid sparse ratings."""
     draw = random.Random(5)
     users, items = [f"u{n}" for n in range(110)], [f"b{n}" for n in range(110)]
-    dense = [(user, item) for user in users[:4] for item in items] + [(user, item) for item in items[:4] for user in users]
+    dense = [
+        (user, item) for user in users[:4] for item in items
+    ] + [(user, item) for item in items[:4] for user in users]
     cells = [(*pair, draw.choice([1.0, 4.0, 4.5])) for pair in dense if draw.random() < 0.8]
     cells += [(users[4], item, draw.choice([2.0, 5.0])) for item in draw.sample(items, 15)]
     cells += [(draw.choice(users), draw.choice(items), float(draw.randint(1, 5))) for _ in range(330)]
@@ -118,7 +120,7 @@ def test_smaller_crowds_that_would_shatter_the_classes_define_none(spark):
 
 
 def two_users_rate_everything(spark, n):
-    """Their stars make 25 classes. Businesses 25 apart share a third rater, who gives the first 1 star, the second 5."""
+    """Their stars make 25 classes. Businesses 25 apart share a third rater, who gives them 1 star and 5."""
     heavy = spark.range(2 * n).selectExpr("'heavy-' || id % 2", "id div 2", "1d + id div if(id % 2 = 0, 2, 10) % 5")
     light = spark.range(n).selectExpr("id div 50 || '/' || id % 25", "id", "1d + 4 * (id div 25 % 2)")
     return materialize(heavy.union(light).toDF(USER, ITEM, "stars").withColumn("seq", F.lit(1)), "ratings")
@@ -129,14 +131,16 @@ def largest_table(tables):
 
 
 def test_a_heavy_user_asks_for_every_business_that_another_rated_too(spark):
-    """There are 1.8 billion links. A business's neighbors are its class, but for the one that the third rater splits off."""
+    """There are 1.8 billion links. A business's neighbors are its class, less the one with its third rater."""
     n = 60_000
     ratings = two_users_rate_everything(spark, n)
     with stored_sizes() as tables:
         scored = item_cf_predict(ratings, ratings.where("user_id = 'heavy-0'"))
     # All three raters of these agree, so they don't even correlate with themselves.
     unanimous = (F.col(ITEM) % 50).isin(0, 49).cast("int")
-    outcomes = scored.groupBy(F.round(F.col("cf_prediction") - F.col("stars"), 8) == 0, F.col("n_neighbors") + unanimous)
+    outcomes = scored.groupBy(
+        F.round(F.col("cf_prediction") - F.col("stars"), 8) == 0, F.col("n_neighbors") + unanimous
+    )
     assert tuples(outcomes.count()) == [(True, n // 25 - 1, n)]
     assert largest_table(tables) <= 4 * n
 
@@ -168,7 +172,9 @@ def test_the_pairs_of_long_histories_are_neither_shuffled_nor_stored(spark, no_b
 def three_famous(spark):
     """60,000 users rate the same three businesses: even ones in rising order and odd ones in falling, in two widths."""
     stars = "3d + (id % 3 - 1) * if(id div 3 % 2 = 0, 1, -1) * (1 + id div 6 % 2) AS stars"
-    return materialize(spark.range(180_000).selectExpr("id seq", "id div 3 user_id", "id % 3 business_id", stars), "all")
+    return materialize(
+        spark.range(180_000).selectExpr("id seq", "id div 3 user_id", "id % 3 business_id", stars), "all"
+    )
 
 
 def test_top_lists_open_only_the_first_members_of_the_best_classes(three_famous):

@@ -113,7 +113,9 @@ def test_pages_of_ids_with_a_common_prefix_come_from_balanced_tasks(spark, no_co
     assert_same_rows(pages, [(page + 1, f"user_{100_000 + 1_000 * page}", 1_000) for page in range(40)])
 
 
-@pytest.mark.parametrize(("key", "member", "paged"), [(ITEM, USER, "item_basket_pages"), (USER, ITEM, "user_basket_pages")])
+@pytest.mark.parametrize(
+    ("key", "member", "paged"), [(ITEM, USER, "item_basket_pages"), (USER, ITEM, "user_basket_pages")]
+)
 def test_a_basket_too_large_for_a_row_is_refused_before_any_is_built(spark, key, member, paged):
     ratings = spark.range(300).selectExpr(f"if(id < 200, 'hot', 'cold') {key}", f"'m' || id % 150 {member}", "4d stars")
     with stored_sizes() as tables, pytest.raises(ValueError, match=f"'hot' takes 2,400 bytes.*{paged}"):

@@ -58,7 +58,9 @@ def test_a_file_joined_from_byte_ranges_replaces_a_smaller_output(spark, tmp_pat
     monkeypatch.setattr(byte_ranges, "RANGE_BYTES", 5_001)
     path = str(tmp_path / "my folder" / "out.csv")
     write_predictions(frame(spark, [], PREDICTIONS), path)
-    rows = spark.range(5000).selectExpr("id AS seq", "'é' || id AS user_id", "'b' AS business_id", "id / 7 AS prediction")
+    rows = spark.range(5000).selectExpr(
+        "id AS seq", "'é' || id AS user_id", "'b' AS business_id", "id / 7 AS prediction"
+    )
     write_predictions(rows, path)
     expected = [(n + 2, f"é{n}", "b", n / 7) for n in range(5000)]
     assert_same_rows(read_predictions(spark, path).drop("header"), expected)
@@ -66,7 +68,9 @@ def test_a_file_joined_from_byte_ranges_replaces_a_smaller_output(spark, tmp_pat
 
 def write_with_dying_tasks(folder):
     """Needs a process of its own, since the shared session doesn't repeat tasks."""
-    settings = {"spark.master": "local[4,2]", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+    settings = {
+        "spark.master": "local[4,2]", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"
+    }
     spark = build_session(settings=settings)
 
     def spoil_once(target, batches):
