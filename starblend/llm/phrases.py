@@ -2,10 +2,10 @@
 
 A phrase's *parts* are the two phrases that lack its first or its last word. It can only be frequent if both are.
 
-1. A sample of the documents is mined at a lowered threshold. What is frequent there is *proposed*. The *negative border*
-   holds the phrases that aren't proposed though both their parts are, and all other single words.
-2. One pass over all documents counts the proposed phrases and their border exactly. The border is never listed, since it
-   is quadratic in the words. Together the two are simply the phrases whose parts are proposed, which tasks test as
+1. A sample of the documents is mined at a lowered threshold. What is frequent there is *proposed*. The *negative
+   border* holds the phrases that aren't proposed though both their parts are, and all other single words.
+2. One pass over all documents counts the proposed phrases and their border exactly. The border is never listed, since
+   it is quadratic in the words. Together the two are simply the phrases whose parts are proposed, which tasks test as
    they read.
 3. A border phrase that turns out frequent is a *failure*, for longer phrases around it may have gone uncounted. Another
    pass then counts just those whose parts are now known to be frequent. This goes on until a pass has no failure.
@@ -15,15 +15,18 @@ its extensions counted too, so neither the sample nor the filters change the res
 occur once are shuffled.
 
 Such phrases still far outnumber the frequent ones, and as rows of their own they would cost more than all the counting.
-So a task sums a block of text, and sends one row per bucket of hashes with all its phrases and counts. Buckets grow in
-number with the corpus, and each is summed as it streams in.
+So a task sums a block of text, and sends one row for each of 256 buckets of hashes, with all its phrases and counts.
+Where the corpus is so large that a bucket wouldn't fit in memory, many tasks each sum a share of it and pass that on in
+256 smaller buckets, as often as it takes. Rows thus stay well filled at any size.
 """
 
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
-from math import floor
+from functools import partial, reduce
+from itertools import groupby
+from math import ceil, floor, log
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -46,8 +49,9 @@ from starblend.sources.scratch import materialize, temporary_tables
 # The sample's threshold is this share of the proportional one, which trades a larger first pass for fewer failures.
 LOWERING = 0.8
 COUNTING_BYTES = 1 << 19
-# There is a bucket for this much stored input, which holds a few hundred thousand distinct phrases, and several per task.
-BUCKET_BYTES, MIN_BUCKETS_PER_TASK, MAX_BUCKETS = 2 << 20, 4, 1 << 31
+FAN_OUT, MAX_LEVELS = 256, 4
+# A last bucket stands for at most this much stored input, which holds about a million distinct phrases.
+BUCKET_BYTES = 8 << 20
 # A bucket's counts are summed whenever this many have come in.
 SUMMING_ROWS = 1 << 19
 
@@ -58,7 +62,7 @@ _ENDS_PIECE = bytes(byte in _PIECE_ENDS for byte in range(256))
 _WORD_END = re.compile(b"[%s]" % (_PIECE_ENDS + _BLANKS))
 # No UTF-8 holds this byte. As a word, it follows what a part of a long text repeats of the part before.
 _REPEATED = b"\xff"
-_PACKED = "lang string, bucket long, phrases string, counts array<int>"
+_PACKED = "lang string, bucket long, phrases string, counts array<long>"
 _COUNTS = "lang string, phrase string, n long"
 
 
@@ -72,6 +76,15 @@ def _overlapping_parts(text: bytes, max_words: int) -> Iterator[bytes]:
         open_words = words[max(len(words) - max_words + 1, 0) :]
 
 
+def _hashes(strings: pa.LargeStringArray) -> np.ndarray:
+    """A 64-bit hash of each string of an array that isn't a slice of another."""
+    if not len(strings):
+        return np.empty(0, np.uint64)
+    _, offsets, letters = strings.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(strings) + 1)
+    return SpanHasher(np.pad(np.frombuffer(letters, np.uint8, offsets[-1]), (0, 1)))(offsets[:-1], offsets[1:])
+
+
 class _Words:
     """The lower-cased words of some texts in one language, as `ids` into the distinct `spellings`."""
 
@@ -87,17 +100,12 @@ class _Words:
         self.firsts = np.searchsorted(starts, offsets_of([len(part) + 1 for part in parts]))
         # Whether a word is in the same piece as the one before, and whether no earlier part has counted it.
         self.continues, self.is_new = np.ones(len(starts) + 1, bool), np.ones(len(starts), bool)
-        self.continues[np.searchsorted(starts, np.flatnonzero(np.frombuffer(text.translate(_ENDS_PIECE), bool)))] = False
+        self.continues[
+            np.searchsorted(starts, np.flatnonzero(np.frombuffer(text.translate(_ENDS_PIECE), bool)))
+        ] = False
         for mark in marks:
             self.is_new[slice(*np.searchsorted(starts, [text.rfind(b"\n", 0, mark), mark]))] = False
-        self.keys = self._hash_spellings() ^ np.uint64(xxhash.xxh64_intdigest(lang.encode()))
-
-    def _hash_spellings(self) -> np.ndarray:
-        if not len(self.spellings):
-            return np.empty(0, np.uint64)
-        _, offsets, letters = self.spellings.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(self.spellings) + 1)
-        return SpanHasher(np.frombuffer(letters, np.uint8, offsets[-1]))(offsets[:-1], offsets[1:])
+        self.keys = _hashes(self.spellings) ^ np.uint64(xxhash.xxh64_intdigest(lang.encode()))
 
     def extended(self, keys: np.ndarray, by: np.ndarray) -> np.ndarray:
         """The filter keys of phrases after the words at these places are added."""
@@ -145,35 +153,68 @@ class _Words:
         return phrases, counts, sum(self.keys[ids] for ids in words)
 
 
-def _packed(lang: str, phrases: pa.Array, counts: np.ndarray, hashes: np.ndarray, n_buckets: int) -> pa.RecordBatch:
-    """One row per bucket, with its phrases as lines."""
-    buckets = ((hashes >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
+def _packed(lang: str, parent: int, phrases: pa.Array, counts: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
+    """One row per bucket within the parent one, with its phrases as lines."""
+    buckets = (scramble(hashes + np.uint64(parent)) % FAN_OUT).astype(np.uint16)
     order = np.argsort(buckets, kind="stable")
-    runs = pc.run_end_encode(buckets[order].astype(np.int64))
+    runs = pc.run_end_encode(buckets[order].astype(np.int64) + parent * FAN_OUT)
     offsets = np.append(np.int32(0), runs.run_ends)
     lines = pc.binary_join(pa.ListArray.from_arrays(offsets, phrases.cast(pa.string()).take(order)), "\n")
-    counts = pa.ListArray.from_arrays(offsets, counts[order].astype(np.int32))
-    return pa.record_batch({"lang": pa.repeat(lang, len(lines)), "bucket": runs.values, "phrases": lines, "counts": counts})
+    content = {"phrases": lines, "counts": pa.ListArray.from_arrays(offsets, counts[order])}
+    return pa.record_batch({"lang": pa.repeat(lang, len(lines)), "bucket": runs.values, **content})
 
 
-def _sum_buckets(packed: DataFrame, at_least: int) -> DataFrame:
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        totals = pa.concat_tables(tables).group_by("phrase", use_threads=False).aggregate([("n", "sum")])
-        return totals.rename_columns({"n_sum": "n"})
+def _unpacked(batches: Batches) -> Iterator[tuple[tuple[str, int], pa.Array, np.ndarray]]:
+    """The language and bucket, the phrases and the counts of each run of sorted rows."""
+    for batch in batches:
+        for key, rows in groupby(enumerate(zip(batch["lang"].to_pylist(), batch["bucket"].to_pylist())), itemgetter(1)):
+            first, *others = rows
+            run = batch.slice(first[0], 1 + len(others))
+            phrases = pc.split_pattern(run["phrases"], "\n").flatten().cast(pa.large_string())
+            yield key, phrases, run["counts"].flatten().to_numpy()
+
+
+def _summed(runs: Sequence[tuple[pa.Array, np.ndarray]]) -> tuple[pa.Array, np.ndarray]:
+    phrases, counts = zip(*runs)
+    coded = pa.concat_arrays(phrases).dictionary_encode()
+    totals = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(totals, coded.indices.to_numpy(), np.concatenate(counts))
+    return coded.dictionary, totals
+
+
+def _partial_sums(batches: Batches) -> Iterator[tuple[tuple[str, int], tuple[pa.Array, np.ndarray]]]:
+    """Each bucket's counts, summed a bounded share at a time."""
+    for key, runs in groupby(_unpacked(batches), itemgetter(0)):
+        share, size = [], 0
+        for _, phrases, counts in runs:
+            if size > SUMMING_ROWS:
+                yield key, _summed(share)
+                share, size = [], 0
+            share.append((phrases, counts))
+            size += len(counts)
+        yield key, _summed(share)
+
+
+def _split_buckets(batches: Batches) -> Batches:
+    for (lang, bucket), (phrases, counts) in _partial_sums(batches):
+        yield _packed(lang, bucket, phrases, counts, _hashes(phrases))
+
+
+def _finish_buckets(at_least: int, batches: Batches) -> Batches:
+    for (lang, _), shares in groupby(_partial_sums(batches), itemgetter(0)):
+        phrases, counts = reduce(lambda *two: _summed(two), map(itemgetter(1), shares))
+        if len(frequent := np.flatnonzero(counts >= at_least)):
+            found = {"phrase": phrases.take(frequent).cast(pa.string()), "n": counts[frequent]}
+            yield pa.record_batch({"lang": pa.repeat(lang, len(frequent)), **found})
+    pa.default_memory_pool().release_unused()
 
-    def add_up(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = []
-        for batch in batches:
-            phrases, counts = pc.split_pattern(batch["phrases"], "\n").flatten(), batch["counts"].flatten()
-            tables.append(pa.table({"phrase": phrases, "n": counts.cast(pa.int64())}))
-            if sum(map(len, tables[1:])) > SUMMING_ROWS:
-                tables = [summed(tables)]
-        totals = summed(tables)
-        frequent = totals.filter(pc.greater_equal(totals["n"], at_least))
-        yield from frequent.add_column(0, "lang", pa.repeat(key[0], len(frequent))).to_batches()
-        pa.default_memory_pool().release_unused()
 
-    return packed.groupBy("lang", "bucket").applyInArrow(add_up, _COUNTS)
+def _sum_buckets(packed: DataFrame, n_levels: int, at_least: int) -> DataFrame:
+    key = ["lang", "bucket"]
+    for level in range(1, n_levels):
+        share = F.pmod(F.hash("phrases"), F.lit(ceil(shuffle_partitions(packed.sparkSession) / FAN_OUT**level)))
+        packed = map_batches(packed.repartition(*key, share).sortWithinPartitions(*key), _split_buckets, _PACKED)
+    return map_batches(packed.repartition(*key).sortWithinPartitions(*key), partial(_finish_buckets, at_least), _COUNTS)
 
 
 def _by_language(batches: Batches, column: str) -> Iterator[tuple[str, pa.Array]]:
@@ -182,12 +223,12 @@ def _by_language(batches: Batches, column: str) -> Iterator[tuple[str, pa.Array]
             yield lang.as_py(), batch[column].filter(pc.equal(batch["lang"], lang))
 
 
-def _count_texts(max_words: int, n_buckets: int, filters: Sequence[Broadcast], batches: Batches) -> Batches:
+def _count_texts(max_words: int, filters: Sequence[Broadcast], batches: Batches) -> Batches:
     *earlier, admitting = [shared.value for shared in filters] or [None]
     for lang, texts in _by_language(batches, "text"):
         for _, parts in blocks(texts, partial(_overlapping_parts, max_words=max_words), COUNTING_BYTES):
             for tally in _Words(parts, lang).count(max_words, admitting, earlier):
-                yield _packed(lang, *tally, n_buckets)
+                yield _packed(lang, 1, *tally)
     # The worker outlives the task, and Arrow would keep its peak of memory while the JVM goes on to score.
     pa.default_memory_pool().release_unused()
 
@@ -211,7 +252,7 @@ def _n_words() -> Column:
 
 @dataclass(frozen=True)
 class FrequentPhrases:
-    """`counts` has `lang`, `phrase` and `n`, where the empty phrase counts all words. `n_passes` read the whole corpus."""
+    """`counts` has `lang`, `phrase` and `n`, where the empty phrase counts all words. `n_passes` read all texts."""
 
     counts: DataFrame
     n_passes: int
@@ -225,20 +266,22 @@ def frequent_phrases(
     filter_bits: int = 1 << 27,
     seed: int = 0,
 ) -> FrequentPhrases:
-    """Every phrase of up to `max_words` words that occurs at least `min_count` times in a language, with its exact count.
+    """Every phrase of up to `max_words` words that occurs at least `min_count` times in a language, with its count.
 
-    A to Z are lower-cased. Texts are cut into pieces at `.,;:!?` and line breaks, and those into words at spaces and tabs.
-    A null `lang` is `und`, null and empty texts add nothing, and a repeated row counts each time. Very long texts are
-    counted in parts that overlap. Only `text` and `lang` are read. Up to `max_words` filters of `filter_bits` are broadcast.
+    A to Z are lower-cased. Texts are cut into pieces at `.,;:!?` and line breaks, and those into words at spaces and
+    tabs. A null `lang` is `und`, null and empty texts add nothing, and a repeated row counts each time. Very long texts
+    are counted in parts that overlap. Only `text` and `lang` are read. Up to `max_words` filters of `filter_bits` are
+    broadcast.
     """
     if min_count < 1 or max_words < 2 or not 0 <= sample_fraction <= 1:
         raise ValueError("the count must be positive, phrases need two words, and the fraction must lie in [0, 1]")
     spark, lang = docs.sparkSession, F.make_valid_utf8(F.coalesce(F.col("lang").cast("string"), F.lit(UNDETERMINED)))
     texts, filters, found = docs.select(lang.alias("lang"), clean_text().alias("text")), [], []
-    n_buckets = min(estimated_bytes(docs) // BUCKET_BYTES + MIN_BUCKETS_PER_TASK * shuffle_partitions(spark), MAX_BUCKETS)
+    n_levels = min(ceil(log(estimated_bytes(docs) // BUCKET_BYTES + 2, FAN_OUT)), MAX_LEVELS)
 
     def count(rows: DataFrame, longest: int, at_least: int) -> DataFrame:
-        return _sum_buckets(map_batches(rows, partial(_count_texts, longest, n_buckets, tuple(filters)), _PACKED), at_least)
+        packed = map_batches(rows, partial(_count_texts, longest, tuple(filters)), _PACKED)
+        return _sum_buckets(packed, n_levels, at_least)
 
     # The longest phrases are parts of nothing, so being proposed or on the border is the same to them.
     lowered = floor(LOWERING * sample_fraction * min_count)
@@ -260,10 +303,10 @@ def frequent_phrases(
 def collocations(frequent: FrequentPhrases, per_language: int = 2_000, covered_percent: int = 50) -> DataFrame:
     """Each language's phrases whose words hold together best: `lang`, `rank`, `phrase`, `a`, `l`, `r`, `n` and `score`.
 
-    A phrase that occurs `a` times is cut in two where the `score`, a million times a² / (l r) rounded down, is lowest; `l`
-    and `r` count the two sides, and a tie goes to the earlier cut. `n` counts the language's words. A phrase is left out if
-    a longer frequent one around it has `covered_percent` of its occurrences. Ties in rank go to the larger `a`, then to
-    the phrase's UTF-8 bytes. Without frequent phrases, as for an empty table, there is no row.
+    A phrase that occurs `a` times is cut in two where the `score`, a million times a² / (l r) rounded down, is lowest;
+    `l` and `r` count the two sides, and a tie goes to the earlier cut. `n` counts the language's words. A phrase is
+    left out if a longer frequent one around it has `covered_percent` of its occurrences. Ties in rank go to the larger
+    `a`, then to the phrase's UTF-8 bytes. Without frequent phrases, as for an empty table, there is no row.
     """
     counts, key = frequent.counts, ["lang", "phrase"]
     candidates = counts.select(*key, F.col("n").alias("a"), _n_words().alias("size")).where("size > 1")
