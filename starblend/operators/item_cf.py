@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
@@ -135,9 +135,8 @@ class NeighborIndex:
         n, place, key = F.col("n_history"), F.col("place"), self._user_key
         history = narrow(self.history, pairs, key)
         lengths = history.groupBy(*key).agg(F.count("*").alias("n_history")).join(pairs, key, "left_semi")
-        spans = Observation()
-        lengths = materialize(lengths.observe(spans, F.min(n).alias("least"), F.max(n).alias("most")), "lengths")
-        least, most = (length or 0 for length in spans.get.values())
+        lengths = materialize(lengths, "lengths")
+        least, most = (length or 0 for length in lengths.agg(F.min(n), F.max(n)).first())
         sized = look_up(history, lengths, key, "inner", self.history)
         in_sample = (place * sample_size + F.floor(n / 2)) % n < sample_size
         sample = self._sorted_histories(sized.where(n > sample_size), most).where(in_sample)
