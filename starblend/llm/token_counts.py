@@ -128,7 +128,8 @@ def _count_or_keep(shared: Broadcast, splicing: tuple[int, int], section_chars:
         counts[0, is_short], counts[1, is_short] = [len(ids) // vocabulary.id_type.itemsize for ids in packed], 1
         for row in np.flatnonzero(~is_short & ~is_huge):
             counts[:, row] = spliced_count(vocabulary, texts[row].as_py(), *splicing)
-        yield _with_counts(batch.drop_columns("text"), counts).append_column("text", pc.if_else(is_huge, texts, None))
+        huge_texts = texts.take(pa.array(np.arange(len(batch)), mask=~is_huge))
+        yield _with_counts(batch.drop_columns("text"), counts).append_column("text", huge_texts)
 
 
 def _cut_texts(shared: Broadcast, section_chars: int, overlap: int, batches: Batches) -> Batches:
