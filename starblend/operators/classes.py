@@ -15,7 +15,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starblend.operators.joins import intersect_lists, look_up
+from starblend.operators.joins import fan_out, intersect_lists, look_up
 from starblend.operators.overlaps import Overlaps, sum_up
 from starblend.session import shuffle_partitions, side_by_side
 from starblend.sources.scratch import materialize
@@ -27,6 +27,7 @@ PAGE_MEMBERS = 256
 
 _CLASS_PAIR = ["class_a", "class_b"]
 _TILE = ["class_a", "page_a", "class_b", "page_b"]
+_PART_PAIR = ["class_a", "part_a", "class_b", "part_b"]
 
 
 @dataclass(frozen=True)
@@ -118,6 +119,40 @@ class Classes:
         pairs = filled.withColumn("a", F.explode("members_a")).withColumn("b", F.explode(partners))
         return pairs.where(~(same_class & same_page) | (F.col("a") < F.col("b"))).select("a", "b", *carried)
 
+    def connect(self, class_pairs: DataFrame, broken: DataFrame) -> DataFrame:
+        """Few pairs `a`, `b` whose chains join the same members as those of `expand(class_pairs, broken)`.
+
+        Both tables are stored. Each class is cut into parts that are known to hang together. Two parts of paired
+        classes are joined unless every pair between them is broken, which is decided by counting the broken ones.
+        """
+        broken = _both_ways(broken)
+        parts = materialize(self._parts(_both_ways(class_pairs), broken), "class-parts")
+        sizes = materialize(parts.groupBy("class", "part").count(), "part-sizes")
+        facing, lost = class_pairs.select("a", "b").toDF(*_CLASS_PAIR), broken
+        for end in "ab":
+            part = [f"class_{end}", f"part_{end}"]
+            facing = fan_out(facing, sizes.toDF(*part, f"size_{end}"), part[:1])
+            lost = look_up(lost, parts.toDF(end, *part), [end], "inner", skewed_like=broken)
+        some_hold = F.coalesce("count", F.lit(0)) < F.col("size_a").cast("double") * F.col("size_b")
+        bridges = facing.join(lost.groupBy(*_PART_PAIR).count(), _PART_PAIR, "left").where(some_hold)
+        return parts.select("member", "part").union(bridges.select("part_a", "part_b")).toDF("a", "b").where("a != b")
+
+    def _parts(self, class_pairs: DataFrame, broken: DataFrame) -> DataFrame:
+        """Each `member` of a paired `class` with its `part`: the class's anchor, or itself if that pair is broken.
+
+        The anchor is the member with the fewest broken pairs in all the classes that this one is paired with. So the
+        members that stand alone are no more than the mean number of broken pairs in any of those.
+        """
+        members, losses = self.members.select("member", "class"), broken.groupBy(F.col("a").alias("member")).count()
+        soundest = F.min(F.struct(F.coalesce("count", F.lit(0)), "member")).alias("hub")
+        hubs = members.join(losses, "member", "left").groupBy(F.col("class").alias("b")).agg(soundest)
+        offered = look_up(class_pairs, materialize(hubs, "hubs"), ["b"], "inner")
+        anchors = offered.groupBy(F.col("a").alias("class")).agg(F.min("hub")["member"].alias("anchor"))
+        anchored = look_up(members, materialize(anchors, "anchors"), ["class"], "inner")
+        alone = broken.select("a", "b", "a").toDF("member", "anchor", "alone")
+        part = F.coalesce("alone", "anchor").alias("part")
+        return anchored.join(alone, ["member", "anchor"], "left").select("member", "class", part)
+
     def _with_classes(self, pairs: DataFrame) -> DataFrame:
         for end in "ab":
             own = self.members.select("member", "class", "n_crowds").toDF(end, f"class_{end}", f"n_crowds_{end}")
@@ -131,6 +166,10 @@ class Classes:
         return intersect_lists(met.toDF("a", "b", "left_size", "right_size"), left, right).select("a", "b", "x", "y")
 
 
+def _both_ways(pairs: DataFrame) -> DataFrame:
+    return pairs.select("a", "b").union(pairs.select("b", "a"))
+
+
 def _cheapest_level(crowded: DataFrame) -> int:
     """The `level` of size from which crowds should define classes, so that the fewest pairs are formed."""
     levels, counts = zip(*sorted(crowded.groupBy("level").agg(F.count_distinct("group")).collect(), reverse=True))

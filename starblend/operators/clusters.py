@@ -6,19 +6,22 @@ from pyspark.sql import functions as F
 from starblend.operators.components import connected_components
 from starblend.operators.correlations import Correlations
 from starblend.operators.joins import look_up
+from starblend.operators.overlaps import BLOCK
 from starblend.operators.ratings import ITEM
-from starblend.sources.scratch import materialize
 
 
-def similar_item_clusters(matrix: DataFrame, min_common: int = 5) -> DataFrame:
-    """Each rated business's `cluster_id` (its cluster's first id), `cluster_size` and own `n_links`."""
-    links = materialize(Correlations.of(matrix, ITEM, min_common).pairs().select(ITEM, "neighbor_id"), "links")
-    roots = connected_components(links.where(F.col(ITEM) > F.col("neighbor_id")).toDF("high", "low"))
+def similar_item_clusters(matrix: DataFrame, min_common: int = 5, block: int = BLOCK) -> DataFrame:
+    """Each rated business's `cluster_id` (its cluster's first id), `cluster_size` and own `n_links`.
+
+    The links that very long histories make are counted and followed by class, without being listed.
+    """
+    edges, link_counts = Correlations.of(matrix, ITEM, min_common, block=block).graph()
+    roots = connected_components(edges)
     labelled = (
         matrix.select(ITEM)
         .distinct()
         .join(roots.toDF(ITEM, "root"), ITEM, "left")
-        .join(links.groupBy(ITEM).agg(F.count("*").alias("n_links")), ITEM, "left")
+        .join(link_counts, ITEM, "left")
         .withColumn("cluster_id", F.coalesce("root", ITEM))
     )
     followers = roots.select(F.col("root").alias("cluster_id"))

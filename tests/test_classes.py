@@ -4,13 +4,14 @@ import random
 import re
 from collections import defaultdict
 from datetime import datetime, timedelta
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import pytest
 from pyspark.sql import functions as F
 
 from starblend.operators import classes, similarity
 from starblend.operators.classes import Classes
+from starblend.operators.clusters import similar_item_clusters
 from starblend.operators.correlations import Correlations
 from starblend.operators.item_cf import NeighborIndex, item_cf_predict
 from starblend.operators.overlaps import Overlaps
@@ -191,3 +192,58 @@ def test_votes_are_summed_by_class(three_famous):
         scored = user_cf_predict(three_famous, three_famous.where("business_id = 1"))
     assert_same_rows(scored.groupBy(F.round("cf_prediction", 9), "n_neighbors").count(), [(3.0, 29_999, 60_000)])
     assert largest_table(tables) <= 180_000
+
+
+def components(pairs):
+    reached = {}
+    for a, b in pairs:
+        merged = reached.get(a, {a}) | reached.get(b, {b})
+        reached.update(dict.fromkeys(merged, merged))
+    return set(map(frozenset, reached.values()))
+
+
+def test_connecting_pairs_join_what_all_unbroken_pairs_join(spark, no_broadcasts):
+    """There are 400 separate graphs of up to four classes, in which anything from no pair to every pair is broken."""
+    draw, members, class_pairs, broken, sound = random.Random(3), [], [], [], []
+    for _ in range(400):
+        own, breakage = [], draw.choice([0, 0.3, 0.6, 0.8, 0.9, 1])
+        for size in draw.choices(range(1, 6), k=draw.randint(1, 4)):
+            own.append(range(len(members), len(members) + size))
+            members += [(member, own[-1][0]) for member in own[-1]]
+        for left, right in (pair for pair in combinations_with_replacement(own, 2) if draw.random() < 0.5):
+            class_pairs.append((left[0], right[0]))
+            for pair in ((a, b) for a in left for b in right if a < b):
+                (broken if draw.random() < breakage else sound).append(pair)
+    sorted_out = Classes(frame(spark, members, "member long, class long"), None, None, None)
+    found = sorted_out.connect(*(frame(spark, pairs, "a long, b long") for pairs in (class_pairs, broken)))
+    assert components(tuples(found)) == components(sound)
+
+
+def test_clusters_by_class_equal_those_of_plain_joins(spark, tmp_path):
+    """Six users rate most businesses in one of nine ways, and light raters both make and break links."""
+    draw, items = random.Random(8), [f"b{n}" for n in range(70)]
+    ways = [[float(draw.randint(1, 5)) for _ in range(6)] for _ in range(9)]
+    dense = [(f"heavy{user}", item, stars) for item in items for user, stars in enumerate(draw.choice(ways))]
+    cells = [cell for cell in dense if draw.random() < 0.85]
+    cells += [(f"u{user}", item, float(draw.randint(1, 5))) for user in range(60) for item in draw.sample(items, 9)]
+    folder = write_tables(tmp_path, {"ratings": [(seq, *cell) for seq, cell in enumerate(cells)]})
+    with stored_sizes() as tables:
+        found = similar_item_clusters(inputs.matrix(spark, folder), block=BLOCK)
+    assert "class-edges" in dict(tables)
+    assert_matches_sql(found, collaborative_sql.SIMILAR_ITEM_CLUSTERS, folder)
+
+
+def test_clusters_are_found_without_listing_their_links(spark):
+    """Five users rate even businesses in rising order and odd ones in falling, which makes 900 million links.
+
+    Businesses two apart share a sixth rater who sets them at odds, so every business lacks one link of its class.
+    """
+    n = 60_000
+    heavy = spark.range(5 * n).selectExpr("'heavy-' || id % 5", "id div 5", "3d + (id % 5 - 2) * pow(-1, id div 5)")
+    light = spark.range(n).selectExpr("id div 4 || '/' || id % 2", "id", "1d + 4 * (id div 2 % 2)")
+    matrix = materialize(heavy.union(light).toDF(USER, ITEM, "stars"), "ratings")
+    with stored_sizes() as tables:
+        found = similar_item_clusters(matrix)
+    outcomes = found.groupBy(F.col("cluster_id") == F.col(ITEM) % 2, "cluster_size", "n_links")
+    assert tuples(outcomes.count()) == [(True, n // 2, n // 2 - 2, n)]
+    assert largest_table(tables) <= 6 * n
