@@ -7,10 +7,12 @@ plain mean of the user's preferences for its categories.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starblend.functions.numeric import clamp, comparable
+from starblend.functions.numeric import clamp
 from starblend.functions.text import category_set
-from starblend.operators.joins import look_up, many_to_many
+from starblend.operators.joins import look_up
+from starblend.operators.kind_search import best_first, contending_kinds
 from starblend.operators.ordering import balanced_totals, newest, top_k
+from starblend.operators.overlaps import BLOCK
 from starblend.operators.ratings import ITEM, PAIR, USER, standing_ratings
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
@@ -28,17 +30,14 @@ def _by_category(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def _preferences(rated: DataFrame) -> DataFrame:
-    return _by_category(rated, USER, "stars").groupBy(USER, "category").agg(F.avg("stars").alias("preference"))
+    by_category = _by_category(rated, USER, "stars").groupBy(USER, "category")
+    return by_category.agg(F.avg("stars").alias("preference"), F.count("*").alias("support"))
 
 
 def _match() -> list[Column]:
     return [clamp(F.avg("preference")).alias("score"), F.count("*").cast("int").alias("n_matched")]
 
 
-def _best_first(tie_break: str) -> list[Column]:
-    return [comparable("score").desc(), F.desc("n_matched"), F.col(tie_break)]
-
-
 def content_match_predict(ratings: DataFrame, business_profiles: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add `score` and `n_matched` to every row of `pairs`. The score is null where no category matches."""
     catalogue = materialize(business_catalogue(business_profiles).select(ITEM, "categories"), "catalogue")
@@ -48,12 +47,13 @@ def content_match_predict(ratings: DataFrame, business_profiles: DataFrame, pair
     return look_up(pairs, matched.groupBy(*PAIR).agg(*_match()), PAIR).fillna({"n_matched": 0})
 
 
-def content_top_n(ratings: DataFrame, business_profiles: DataFrame, n: int = 10) -> DataFrame:
+def content_top_n(ratings: DataFrame, business_profiles: DataFrame, n: int = 10, block: int = BLOCK) -> DataFrame:
     """The `n` open, unrated businesses of each user's main city that match their preferences best.
 
     Users aren't compared with businesses but with *kinds*: a city's businesses with the same categories score
     the same and are ranked by id, so their number doesn't add to the work. Only the best kinds are opened, and
-    only as far down as a recommendation can lie.
+    only as far down as a recommendation can lie. A category of over `block` kinds in a city is searched only as far as
+    it can still improve a user's list; see `kind_search`.
     """
     catalogue = materialize(business_catalogue(business_profiles), "catalogue")
     (kinds, members), (rated, tastes) = side_by_side(
@@ -64,15 +64,12 @@ def content_top_n(ratings: DataFrame, business_profiles: DataFrame, n: int = 10)
         .groupBy(USER, "kind")
         .agg(F.count("*").alias("n_rated"))
     )
-    scores = (
-        many_to_many(tastes, _by_category(kinds, "city", "kind"), ["city", "category"], together=USER)
-        .groupBy(USER, "kind")
-        .agg(*_match())
-        .join(materialize(visited, "visited-kinds"), [USER, "kind"], "left")
-    )
+    visited = materialize(visited, "visited-kinds")
+    scores = contending_kinds(tastes, _by_category(kinds, "city", "kind"), visited, n, block)
+    scores = scores.join(visited, [USER, "kind"], "left")
     # A visited kind may have few unrated members left, so it competes with no other for a place here.
     contenders = scores.withColumn("apart", F.when(F.col("n_rated").isNotNull(), F.col("kind")))
-    best_kinds = top_k(contenders, [USER, "apart"], _best_first("kind"), n)
+    best_kinds = top_k(contenders, [USER, "apart"], best_first("kind"), n)
     # Each better kind supplies one better business at least.
     depth = n + 1 - F.col("rank") + F.coalesce("n_rated", F.lit(0))
     shortlist = materialize(best_kinds.select(USER, "kind", "score", "n_matched", depth.alias("depth")), "best-kinds")
@@ -80,7 +77,7 @@ def content_top_n(ratings: DataFrame, business_profiles: DataFrame, n: int = 10)
         "place", F.explode(F.sequence(F.lit(1), F.least("depth", "size")))
     )
     candidates = look_up(places, members, ["kind", "place"], "inner").join(rated, list(PAIR), "left_anti")
-    return top_k(candidates, [USER], _best_first(ITEM), n).select(USER, "rank", ITEM, "city", "score", "n_matched")
+    return top_k(candidates, [USER], best_first(ITEM), n).select(USER, "rank", ITEM, "city", "score", "n_matched")
 
 
 def _kinds(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:

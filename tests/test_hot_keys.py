@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from starblend.operators import content, joins, similarity
+from starblend.operators import content, joins, kind_search, similarity
 from starblend.operators.item_cf import NeighborIndex, item_cf_predict
 from starblend.operators.overlaps import BLOCK, Overlaps
 from starblend.operators.ratings import ITEM, USER, basket_pages, baskets, rating_matrix
@@ -137,7 +137,7 @@ def test_a_dominant_city_is_matched_in_balanced_tasks(spark, no_coalescing, monk
         sizes.extend(size for _, size in tuples(matches.groupBy(F.spark_partition_id()).count()))
         return matches
 
-    monkeypatch.setattr(content, "many_to_many", watched)
+    monkeypatch.setattr(kind_search, "many_to_many", watched)
     with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
         assert content.content_top_n(materialize(ratings, "ratings"), profiles).count() == 300 * 10
     assert sum(sizes) == 300 * 301 + 14_700 * 2 and max(sizes) < 2 * sum(sizes) / 8
