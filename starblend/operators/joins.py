@@ -74,7 +74,7 @@ def narrow(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return table.join(F.broadcast(rows.select(*keys)), list(keys), "left_semi")
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
+def key_hash(keys: Sequence[str]) -> Column:
     """A hash that is the same on both sides of a join, even if one has an int where the other has a bigint."""
     return F.xxhash64(*(F.col(key).cast("string") for key in keys))
 
@@ -86,7 +86,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """
     if fits_broadcast(rows):
         return {}
-    hits = rows.select(_key_hash(keys).alias("key")).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
+    hits = rows.select(key_hash(keys).alias("key")).sample(SAMPLE_FRACTION, seed=0).rollup("key").count()
     most = dict(hits.where(F.col("count") >= MIN_SAMPLE_HITS).orderBy(F.desc("count")).take(MAX_SALTED_KEYS + 1))
     shard, limit = most.pop(None, 0) / shuffle_partitions(rows.sparkSession) * SHARD_SHARE, _most_shards(rows)
     return {key: min(ceil(count / shard), limit) for key, count in most.items() if count >= MIN_SHARDS * shard}
@@ -97,7 +97,7 @@ def _most_shards(rows: DataFrame) -> int:
 
 
 def _shards(keys: Sequence[str], hot: Mapping[int, int]) -> Column:
-    key, shards = _key_hash(keys), F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    key, shards = key_hash(keys), F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     return F.when(key.isin(list(hot)), shards[key]).otherwise(1)
 
 

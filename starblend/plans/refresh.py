@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import comparable
 from starblend.functions.similarity import co_rating_similarity, co_rating_terms
-from starblend.operators.joins import narrow
 from starblend.operators.ordering import newest
 from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
 from starblend.operators.ratings import ITEM, PAIR, SIDES, USER, with_stars
@@ -27,7 +26,7 @@ def _classify(table: KeyedTable, increment: DataFrame) -> DataFrame:
     latest = newest(increment, table.keys, table.order)
     if not table.exists():
         return materialize(latest.withColumn("outcome", F.lit("inserted")), "increment")
-    stored = narrow(table.read(), increment, table.keys).select(*table.keys, F.col(table.order).alias("stored_order"))
+    stored = table.read_for(increment).select(*table.keys, F.col(table.order).alias("stored_order"))
     outcome = (
         F.when(F.col("stored_order").isNull(), "inserted")
         .when(F.col(table.order) > F.col("stored_order"), "updated")

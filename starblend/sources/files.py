@@ -50,6 +50,12 @@ def part_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
     return {f"{folder}/{name}": sizes[name] for _, name in parts}
 
 
+def total_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def part_files(spark: SparkSession, folder: str) -> list[str]:
     """The paths of `part_sizes`."""
     return list(part_sizes(spark, folder))
