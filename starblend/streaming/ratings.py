@@ -1,15 +1,22 @@
 """Keep the rating matrix and its means current from a stream of ratings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starblend.operators.joins import stack
 from starblend.operators.ordering import newest
 from starblend.operators.ratings import PAIR, both_sides, with_stars
 from starblend.plans.refresh import matrix_table, rating_records
 from starblend.sources.stored import KeyedTable
 from starblend.streaming.job import StreamingJob, write_to
 
+# Means up to this size fit the decimal sum, for a hundred billion businesses.
+EXTREME_MEAN = 1e9
+
+_EXACT = "decimal(38,18)"
+_SUMS = ("n", "total", "n_extreme")
+
 
 class RatingMatrix(StreamingJob):
     """The standing rating of each pair. The table itself lets the highest `seq` win, so no state is kept."""
@@ -24,7 +31,12 @@ class RatingMatrix(StreamingJob):
 
 
 class RatingMeans(StreamingJob):
-    """The mean of each user and business and, under side `default`, the global fallback that follows from them."""
+    """The mean of each user and business and, under side `default`, the global fallback that follows from them.
+
+    The default's row carries the sum of all business means, so a batch looks up only the means that it replaces. The
+    sum is a decimal: taking a mean back undoes adding it exactly, and no error builds up over the batches. Means beyond
+    `EXTREME_MEAN` stay out of it and are summed afresh, which scans the table for as long as there are any.
+    """
 
     inputs = ("ratings",)
 
@@ -40,11 +52,45 @@ class RatingMeans(StreamingJob):
         )
         return write_to(means, self.table, self._with_default)
 
+    def read(self) -> DataFrame:
+        return super().read().drop("total", "n_extreme")
+
     def _with_default(self, changed: DataFrame) -> DataFrame:
-        is_business = F.col("side") == "business"
-        businesses = changed.where(is_business)
+        businesses, keys = changed.where(F.col("side") == "business"), self.table.keys
+        default = changed.sparkSession.range(0, 1, 1, 1).select(F.lit("default"), F.lit("all")).toDF(*keys)
+        shares = businesses.select(*_shares(1))
+        if self.table.exists():
+            wanted = businesses.select(*keys).union(default)
+            shares = shares.union(self.table.read_for(wanted).join(wanted, keys, "left_semi").select(*_carried_over()))
+        n, total, n_extreme = (value or 0 for value in shares.agg(*map(F.sum, shares.columns)).first())
+        extremes = self._sum_of_extremes(businesses) if n_extreme else 0.0
+        columns = {
+            "n": F.lit(n).cast("bigint"),
+            "mean_rating": F.lit((float(total) + extremes) / n if n else None).cast("double"),
+            "total": F.lit(str(total)).cast(_EXACT),
+            "n_extreme": F.lit(n_extreme).cast("bigint"),
+        }
+        return stack(changed, default.withColumns(columns))
+
+    def _sum_of_extremes(self, businesses: DataFrame) -> float:
         if self.table.exists():
-            unchanged = self.table.read().where(is_business).join(businesses, "entity_id", "left_anti")
-            businesses = businesses.unionByName(unchanged)
-        default = businesses.agg(F.count("*").alias("n"), F.avg("mean_rating").alias("mean_rating"))
-        return changed.unionByName(default.withColumns({"side": F.lit("default"), "entity_id": F.lit("all")}))
+            stored = self.table.read().where((F.col("side") == "business") & _is_extreme())
+            businesses = stack(businesses, stored.join(businesses, "entity_id", "left_anti"))
+        return businesses.where(_is_extreme()).agg(F.sum("mean_rating")).first()[0]
+
+
+def _is_extreme() -> Column:
+    return ~F.col("mean_rating").between(-EXTREME_MEAN, EXTREME_MEAN)
+
+
+def _shares(sign: int) -> list[Column]:
+    """What a business's mean adds to each of the `_SUMS`, or with a sign of -1 takes back."""
+    total = F.when(~_is_extreme(), F.col("mean_rating") * sign).cast(_EXACT)
+    shares = F.lit(sign).cast("bigint"), total, _is_extreme().cast("bigint") * sign
+    return [share.alias(name) for share, name in zip(shares, _SUMS)]
+
+
+def _carried_over() -> list[Column]:
+    """From stored rows: the default's sums as they stand, and a replaced business's shares taken back."""
+    is_default = F.col("side") == "default"
+    return [F.when(is_default, F.col(name)).otherwise(share).alias(name) for name, share in zip(_SUMS, _shares(-1))]
