@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
@@ -128,20 +128,16 @@ class NeighborIndex:
         """Add `n_history`, and `cf_prediction` and `n_neighbors` as estimated from a sample of each history.
 
         The sample takes `sample_size` ratings at even steps through the history sorted by stars and business
-        mean. It thus mirrors both things that decide a prediction, and is the same on every run. Shorter histories
-        aren't sorted and take the exact path. The samples share the links that this needs; where no short history is
-        asked about, only similarities to the sampled businesses are computed.
+        mean. It thus mirrors both things that decide a prediction, and is the same on every run. A history within that
+        size is used whole, so its results are exact. The samples share the links that this needs; where no such history
+        is asked about, only similarities to the sampled businesses are computed.
         """
         n, place, key = F.col("n_history"), F.col("place"), self._user_key
-        history = narrow(self.history, pairs, key)
-        lengths = history.groupBy(*key).agg(F.count("*").alias("n_history")).join(pairs, key, "left_semi")
-        lengths = materialize(lengths, "lengths")
-        least, most = (length or 0 for length in lengths.agg(F.min(n), F.max(n)).first())
-        sized = look_up(history, lengths, key, "inner", self.history)
+        lengths = narrow(self.history, pairs, key).groupBy(*key).agg(F.count("*").alias("n_history"))
         in_sample = (place * sample_size + F.floor(n / 2)) % n < sample_size
-        sample = self._sorted_histories(sized.where(n > sample_size), most).where(in_sample)
-        used = stack(sized.where(n <= sample_size), sample).select(*history.columns)
-        index = replace(self, history=used, short_history=self.longest_history, sampled=least > sample_size)
+        sample = self._sorted_histories(pairs, lengths).where(in_sample).select(*self.history.columns)
+        asked_in_full = self.users.where(F.col("n_ratings") <= sample_size).join(pairs, key, "left_semi")
+        index = replace(self, history=sample, short_history=self.longest_history, sampled=asked_in_full.isEmpty())
         return look_up(index.predict(pairs), lengths, key, skewed_like=pairs).select(
             *pairs.columns,
             F.coalesce(n, F.lit(0)).alias("n_history"),
@@ -149,13 +145,15 @@ class NeighborIndex:
             F.round(F.col("n_neighbors") * F.greatest(F.lit(1.0), n / sample_size)).cast("bigint").alias("n_neighbors"),
         )
 
-    def _sorted_histories(self, sized: DataFrame, longest: int) -> DataFrame:
-        """Add each rating's `place` by stars and business mean. Only short histories share a window."""
-        order, is_short = ["stars", "other_mean", "neighbor_id"], F.col("n_history") <= self.short_history
-        short = rank_within(sized.where(is_short), self._user_key, order).withColumnRenamed("rank", "place")
-        if longest <= self.short_history:
+    def _sorted_histories(self, pairs: DataFrame, lengths: DataFrame) -> DataFrame:
+        """Add `n_history` and each rating's `place` by stars and business mean. Only short ones share a window."""
+        key, order = self._user_key, ["stars", "other_mean", "neighbor_id"]
+        short = rank_within(self._histories(pairs), key, order).withColumnRenamed("rank", "place")
+        short = short.withColumn("n_history", F.count("*").over(Window.partitionBy(*key)))
+        if self.longest_history <= self.short_history:
             return short
-        return short.unionByName(balanced_totals(sized.where(~is_short), self._user_key, order, {"place": F.lit(1)}))
+        long = balanced_totals(self._histories(pairs, long=True), key, order, {"place": F.lit(1)})
+        return short.unionByName(look_up(long, lengths, key, "inner", self.history))
 
     @property
     def _request_key(self) -> list[str]:
