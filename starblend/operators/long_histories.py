@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starblend.functions.similarity import SIMILARITY_DECIMALS, STAR_SPAN, gap_similarity
 from starblend.operators.history_sweep import NEIGHBOR_SUMS, correct_links, sweep_means, with_shares
-from starblend.operators.joins import intersect_lists, look_up, many_to_many
+from starblend.operators.joins import intersect_lists, look_up, many_to_many, spread
 from starblend.operators.links import Links, LinkTable
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
@@ -140,5 +140,6 @@ class ClassedHistories(LongHistories):
 def _meet(asked: DataFrame, held: DataFrame, links: LinkTable) -> DataFrame:
     """Each `target` beside every linked `other` among the `left_size` that its user holds, with their `similarity`."""
     sized = look_up(asked, links.counts.withColumnRenamed("n_links", "right_size"), ["target"], "inner")
-    met = intersect_lists(sized, held, links.both_ways).withColumn("similarity", links.similarity)
+    # Each target may meet thousands of others, so even a table of them that fits one task is dealt over all cores.
+    met = intersect_lists(spread(sized, like=asked), held, links.both_ways).withColumn("similarity", links.similarity)
     return met.where(F.col("similarity").isNotNull()).drop(*links.rows.columns)

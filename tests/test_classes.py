@@ -146,6 +146,16 @@ def test_a_heavy_user_asks_for_every_business_that_another_rated_too(spark):
     assert largest_table(tables) <= 4 * n
 
 
+def test_many_small_classes_are_compared_in_balanced_tasks(spark):
+    """Five users with unrelated stars make nearly every business a class of its own."""
+    columns = "id seq", "'heavy-' || id % 5 user_id", "string(id div 5) business_id", "1d + pmod(hash(id), 5) stars"
+    ratings = spark.range(0, 750, 1, 1).selectExpr(*columns)
+    with stored_sizes() as tables:
+        NeighborIndex.build(ratings, block=100).answer(ratings.drop("stars"))
+    sizes = dict(tables)["met-classes"]
+    assert sum(sizes) > 90_000 and max(sizes) < 2 * sum(sizes) / spark.sparkContext.defaultParallelism
+
+
 def test_stored_rows_of_neighbor_lists_follow_their_length(spark):
     n = 5_000
     ratings = two_users_rate_everything(spark, n)
