@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegralType, StringType
 
@@ -23,8 +23,11 @@ SHARDS_ALWAYS_ALLOWED = 64
 MAX_SALTED_KEYS = 100
 # Spark packs input below about this size into one task.
 FEW_BYTES_PER_CORE = 4 << 20
+# Rows that each meet a list take about this many times their stored size once the lists are unpacked.
+LIST_GROWTH = 64
 
 _LEFT_SALT, _RIGHT_SALT = "left_salt", "right_salt"
+_PLACE, _ENTRY = "list_place", "list_entry"
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -55,11 +58,27 @@ def spread(rows: DataFrame, keys: Sequence[str] = (), like: DataFrame | None = N
     Rows that are about to multiply by `growth` are dealt over as many more tasks as the result needs.
     """
     spark, size = rows.sparkSession, estimated_bytes(rows if like is None else like)
-    cores = spark.sparkContext.defaultParallelism
-    if growth == 1 and size >= cores * FEW_BYTES_PER_CORE:
+    if growth == 1 and size >= spark.sparkContext.defaultParallelism * FEW_BYTES_PER_CORE:
         return rows
-    tasks = max(cores, min(size * growth // FEW_BYTES_PER_CORE, shuffle_partitions(spark)))
-    return rows.repartition(tasks, *(keys or _exact_columns(rows)))
+    return rows.repartition(_tasks_for(spark, size * growth), *(keys or _exact_columns(rows)))
+
+
+def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
+    return max(spark.sparkContext.defaultParallelism, min(n_bytes // FEW_BYTES_PER_CORE, shuffle_partitions(spark)))
+
+
+def pack(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
+    """One row per key with the named columns as parallel arrays, for groups that are known to be small."""
+    lists = rows.groupBy(*keys).agg(F.collect_list(F.struct(*names)).alias(_ENTRY))
+    return lists.select(*keys, *(F.col(_ENTRY)[name].alias(name) for name in names))
+
+
+def unpack(lists: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row for each place in the named parallel arrays."""
+    first, *others = names
+    rows = lists.select("*", F.posexplode(first).alias(_PLACE, _ENTRY))
+    entries = {first: F.col(_ENTRY), **{name: F.col(name)[F.col(_PLACE)] for name in others}}
+    return rows.withColumns(entries).drop(_PLACE, _ENTRY)
 
 
 def worth_narrowing(table: DataFrame, rows: DataFrame) -> bool:

@@ -3,8 +3,9 @@
 Rows are `(member, group, value)`, unique on the first two. For business similarity the members are businesses
 and each user is a group; for user similarity it is the other way around.
 
-A group of n members holds n²/2 pairs. That is harmless up to `block` members. A larger group, a *crowd*, is
-dealt with exactly, in two ways:
+A group of n members holds n²/2 pairs. That is harmless up to `block` members: each member is sent one packed list of
+the later ones, and its task makes the pairs and sums them up without shuffling them. A larger group is a *crowd*. Pairs
+of members that are both in crowds, the *core*, are joined instead, and crowds are dealt with exactly, in two ways:
 
 * A pair that must share `min_common` groups still shares one after each member holds back its `min_common - 1`
   largest crowds (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Held-back rows are never paired up,
@@ -23,11 +24,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.similarity import co_rating_terms
-from starblend.operators.joins import intersect_lists, look_up, spread
+from starblend.operators.joins import (
+    LIST_GROWTH,
+    fits_broadcast,
+    hot_keys,
+    intersect_lists,
+    key_hash,
+    look_up,
+    spread,
+    stack,
+    unpack,
+)
 from starblend.session import shuffle_partitions
 from starblend.sources.scratch import materialize
 
 BLOCK = 1024
+# Members of crowds are known by their hash in this many cells, which bounds what is broadcast. A member that only shares
+# a cell with one joins the core too, which changes no result.
+CORE_CELLS = 1 << 20
 
 _SHARED = ("a", "b", "x", "y")
 
@@ -50,6 +64,10 @@ def _side(rows: DataFrame, member: str, value: str, *others: str) -> DataFrame:
     return rows.select(F.col("member").alias(member), F.col("value").alias(value), "group", *others)
 
 
+def _cell() -> Column:
+    return F.pmod(F.xxhash64("member"), F.lit(CORE_CELLS))
+
+
 def sum_up(shared: DataFrame, terms: Mapping[str, Column] | None = None) -> DataFrame:
     """From a row per shared group to a row per pair, with `n_common` and the sums of `terms`."""
     terms = co_rating_terms(F.col("x"), F.col("y")) if terms is None else terms
@@ -79,17 +97,22 @@ class Overlaps:
     ):
         self.min_common, self.with_self, self.block = min_common, with_self, block
         self.uncrowded = rows = rows if "wanted" in rows.columns else rows.withColumn("wanted", F.lit(True))
-        self.crowded = None
+        self.crowded = self._core_cells = None
         crowds = rows.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > block)
         n_crowds = 0 if largest_group is not None and largest_group <= block else crowds.count()
         self._most_held = min(min_common - 1, n_crowds)
         self._all_held = n_crowds < min_common
         if n_crowds:
-            sized = look_up(rows, materialize(crowds, "crowds"), ["group"])
+            crowds = materialize(crowds, "crowds")
+            sized = look_up(rows, crowds, ["group"])
             largest_first = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
             crowded = sized.where(F.col("size").isNotNull()).withColumn("held", largest_first < min_common)
             self.crowded = materialize(crowded, "crowded")
-            self.uncrowded = materialize(sized.where(F.col("size").isNull()).drop("size"), "uncrowded")
+            self._core_cells = F.broadcast(self.crowded.select(_cell().alias("cell")).distinct())
+            if fits_broadcast(crowds):
+                self.uncrowded = rows.join(crowds, "group", "left_anti").select(*rows.columns)
+            else:
+                self.uncrowded = materialize(sized.where(F.col("size").isNull()).drop("size"), "uncrowded")
 
     @cached_property
     def needs_tiles(self) -> bool:
@@ -107,12 +130,27 @@ class Overlaps:
             narrowed.crowded = mark_wanted(self.crowded.drop("wanted"), "member", members)
         return narrowed
 
+    def core(self) -> "Overlaps":
+        """Only the members of the core. Their pairs are all those that `outer_sums` leaves out. Needs a crowd."""
+        narrowed = copy(self)
+        narrowed.uncrowded = self.uncrowded.join(self._core_cells, _cell() == F.col("cell"), "left_semi")
+        return narrowed
+
     def sums(self, terms: Mapping[str, Column] | None = None, only: Column | None = None) -> DataFrame:
         """Every pair that shares at least `min_common` groups, with `n_common` and the sums of `terms`.
 
         Terms are expressions of `x` and `y`; by default they are those that similarities need. `only` is a condition
-        on them that is the same in all of a pair's groups, and drops the other pairs before they are shuffled.
+        on them that is the same in all of a pair's groups, and drops the other pairs before they are summed.
         """
+        outer = self.outer_sums(terms, only)
+        return outer if self.crowded is None else outer.unionByName(self.core()._joined_sums(terms, only))
+
+    def outer_sums(self, terms: Mapping[str, Column] | None = None, only: Column | None = None) -> DataFrame:
+        """Like `sums`, for the pairs with a member outside the core. These share no crowd."""
+        parts = (sum_up(shared if only is None else shared.where(only), terms) for shared in self._outer_parts())
+        return stack(*parts).where(F.col("n_common") >= self.min_common)
+
+    def _joined_sums(self, terms: Mapping[str, Column] | None, only: Column | None) -> DataFrame:
         sums = sum_up(self._paired_up() if only is None else self._paired_up().where(only), terms)
         if self._most_held:
             hopeful = materialize(sums.where(F.col("n_common") + self._most_held >= self.min_common), "overlaps")
@@ -127,6 +165,10 @@ class Overlaps:
             return shared
         return shared.unionByName(self._held_back(materialize(shared.select("a", "b").distinct(), "overlaps")))
 
+    def shared_parts(self) -> list[DataFrame]:
+        """Like `shared_values`, in tables that have no pair in common. Grouping each on its own saves a shuffle."""
+        return self._outer_parts() + ([] if self.crowded is None else [self.core().shared_values()])
+
     def shared_values_of(self, pairs: DataFrame) -> DataFrame:
         """A row per shared group of just the stored, distinct pairs `a <= b`. Crowds are probed and never paired up."""
         left, right = (
@@ -142,6 +184,32 @@ class Overlaps:
         probed = intersect_lists(sized, _side(self.crowded, "a", "x"), _side(self.crowded, "b", "y"))
         return shared.unionByName(probed.select(*_SHARED))
 
+    def _outer_parts(self) -> list[DataFrame]:
+        """The shared groups of the pairs outside the core, in the task of their `a` unless that member is hot."""
+        lists, partners = self._partner_lists(), ["b", "y"]
+        hot = list(hot_keys(self.uncrowded, ["member"]))
+        is_hot = key_hash(["a"]).isin(hot)
+        gathered = spread(lists.where(~is_hot), ["a"], like=self.uncrowded, growth=LIST_GROWTH)
+        return [unpack(gathered, partners)] + ([unpack(lists.where(is_hot), partners)] if hot else [])
+
+    def _partner_lists(self) -> DataFrame:
+        """Per uncrowded row, its `a` and `x` beside the arrays `b` and `y` of the later members that it pairs with."""
+        rows, in_core = self.uncrowded.dropna(subset=["member", "group"]), F.lit(False)
+        if self.crowded is not None:
+            rows, in_core = rows.join(self._core_cells, _cell() == F.col("cell"), "left"), F.col("cell").isNotNull()
+        entry = F.struct("member", "value", "wanted", in_core.alias("in_core"))
+        groups = rows.groupBy("group").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+
+        def with_partners(own: Column, place: Column) -> Column:
+            def pairs_with(other: Column) -> Column:
+                return (own["wanted"] | other["wanted"]) & ~(own["in_core"] & other["in_core"])
+
+            later = F.slice("entries", place + (1 if self.with_self else 2), F.size("entries"))
+            return F.struct(own["member"].alias("a"), own["value"].alias("x"), F.filter(later, pairs_with).alias("to"))
+
+        lists = groups.select(F.inline(F.transform("entries", with_partners)))
+        return lists.select("a", F.col("to.member").alias("b"), "x", F.col("to.value").alias("y"))
+
     def _paired_up(self) -> DataFrame:
         """The shared groups that neither member holds back."""
         shared = self._pair_up(self.uncrowded, self.uncrowded)

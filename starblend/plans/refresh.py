@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import comparable
 from starblend.functions.similarity import co_rating_similarity, co_rating_terms
+from starblend.operators.correlations import decode, encode
+from starblend.operators.joins import look_up, narrow, stack, worth_narrowing
 from starblend.operators.ordering import newest
 from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
 from starblend.operators.ratings import ITEM, PAIR, SIDES, USER, with_stars
@@ -92,8 +94,8 @@ class SimilarityStore:
         """
         changed = _winners(_classify(self._matrix, rating_records(ratings)))
         if not self._matrix.exists():
-            sums = Overlaps(memberships(changed, ITEM, USER), 2, block=self._block).sums()
-            self._pairs.write(self._rows(sums, F.lit(0)))
+            codes, rows = encode(changed, changed.select(ITEM).distinct(), ITEM)
+            self._pairs.write(self._rows(Overlaps(rows, 2, block=self._block).sums(), F.lit(0), codes))
         elif changed.isEmpty():
             return
         else:
@@ -101,18 +103,22 @@ class SimilarityStore:
         self._matrix.write(changed)
 
     def _touched_pairs(self, changed: DataFrame) -> DataFrame:
-        """Recompute the pairs that hold a changed rating, from the raters of the changed businesses only."""
+        """Recompute the pairs that hold a changed rating. Only the changed businesses are paired with others."""
         matrix = self._matrix.read()
-        raters = matrix.join(changed, ITEM, "left_semi").select(USER).union(changed.select(USER))
-        histories = matrix.join(materialize(raters.distinct(), "raters"), USER, "left_semi")
-        stored = histories.select(*PAIR, F.col("stars").alias("stored_stars"))
+        if worth_narrowing(matrix, changed):
+            raters = narrow(matrix, changed, [ITEM]).select(USER).union(changed.select(USER))
+            matrix = narrow(matrix, materialize(raters.distinct(), "raters"), [USER])
+        versions = stack(matrix.select(*PAIR, F.col("stars").alias("stored_stars")), changed.select(*PAIR, "stars"))
+        businesses = mark_wanted(versions.select(ITEM).distinct(), ITEM, changed)
+        codes = materialize(businesses.withColumn("code", F.monotonically_increasing_id()), "codes")
+        stars, stored_stars = F.max("stars"), F.max("stored_stars")
         rating = F.struct(
-            F.coalesce("stars", "stored_stars").alias("stars"),
-            F.col("stars").isNotNull().alias("changed"),
-            F.col("stored_stars").isNull().alias("new"),
+            F.coalesce(stars, stored_stars).alias("stars"),
+            stars.isNotNull().alias("changed"),
+            stored_stars.isNull().alias("new"),
         )
-        merged = stored.join(changed, list(PAIR), "full").select(*PAIR, rating.alias("rating"))
-        rows = materialize(memberships(mark_wanted(merged, ITEM, changed), ITEM, USER, "rating"), "merged-matrix")
+        merged = look_up(versions, codes, [ITEM], "inner").groupBy(USER, "code", "wanted").agg(rating.alias("rating"))
+        rows = materialize(memberships(merged, "code", USER, "rating"), "merged-matrix")
         x, y = F.col("x"), F.col("y")
         terms = {
             **co_rating_terms(x["stars"], y["stars"]),
@@ -120,17 +126,15 @@ class SimilarityStore:
             "n_new": (x["new"] | y["new"]).cast("int"),
         }
         sums = Overlaps(rows, 2, block=self._block).sums(terms)
-        return self._rows(sums.where(F.col("n_changed") > 0), F.col("n_new"))
+        return self._rows(sums.where(F.col("n_changed") > 0), F.col("n_new"), codes)
 
     @staticmethod
-    def _rows(sums: DataFrame, n_new: Column) -> DataFrame:
-        return sums.select(
-            F.col("a").alias("item_a"),
-            F.col("b").alias("item_b"),
-            (F.col("n_common") - n_new).alias("n_common_before"),
-            "n_common",
-            co_rating_similarity().alias("similarity"),
-        )
+    def _rows(sums: DataFrame, n_new: Column, codes: DataFrame) -> DataFrame:
+        """The rows to store, from the sums of coded businesses. No figure depends on which of the two comes first."""
+        n_before, similarity = (F.col("n_common") - n_new).alias("n_common_before"), co_rating_similarity()
+        links = decode(sums.select("a", "b", n_before, "n_common", similarity.alias("similarity")), codes, {ITEM: "id"})
+        ends = F.least("id_a", "id_b").alias("item_a"), F.greatest("id_a", "id_b").alias("item_b")
+        return links.select(*ends, "n_common_before", "n_common", "similarity")
 
 
 def merge_increment(folder: str, ratings: DataFrame, user_profiles: DataFrame, business_profiles: DataFrame) -> None:

@@ -136,6 +136,28 @@ def stored_sizes():
     return _watching_writes(sizes)
 
 
+def shuffles(rows, metric="shuffleRecordsWritten"):
+    """Run a query, and give a metric of each of its shuffles."""
+
+    def below(step):
+        name = step.getClass().getSimpleName()
+        if name == "AdaptiveSparkPlanExec":
+            return below(step.executedPlan())
+        if name.endswith("QueryStageExec"):
+            return below(step.plan())
+        own, children = [step.metrics().apply(metric).value()] if name == "ShuffleExchangeExec" else [], step.children()
+        return own + [size for place in range(children.size()) for size in below(children.apply(place))]
+
+    plan = rows.select("*")._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    return below(plan)
+
+
+def stored_shuffles(metric="shuffleRecordsWritten"):
+    """Gather the size of the largest shuffle behind every table that is written as Parquet within a `with` block."""
+    return _watching_writes(lambda rows, path: max(shuffles(rows, metric), default=0))
+
+
 @contextmanager
 def session_setting(spark, key, value):
     before = spark.conf.get(key)
