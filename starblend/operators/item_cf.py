@@ -6,8 +6,9 @@ threshold, and the prediction is the similarity-weighted mean of the user's star
 Only *links*, pairs of businesses with two or more common raters, need those raters' stars; see `links`. Any
 other similarity follows from the two means alone and is computed on the fly.
 
-A request of a user with a short history is compared with all of it. For a long history that would pair each of
-the user's requests with each of their ratings, so `long_histories` takes over. Both ways are exact.
+A request of a user with a short history is compared with all of it, and takes it along as one packed list to the task
+that has its target's links. For a long history that would pair each of the user's requests with each of their ratings,
+so `long_histories` takes over. Both ways are exact.
 """
 
 from collections.abc import Sequence
@@ -20,12 +21,23 @@ from pyspark.sql import functions as F
 from starblend.functions.numeric import clamp
 from starblend.functions.similarity import NEIGHBOR_THRESHOLD, gap_similarity
 from starblend.operators.history_sweep import NEIGHBOR_SUMS, with_shares
-from starblend.operators.joins import look_up, narrow, spread, stack, worth_narrowing
-from starblend.operators.links import MIN_COMMON, Links
+from starblend.operators.joins import (
+    fits_broadcast,
+    hot_keys,
+    key_hash,
+    look_up,
+    look_up_entries,
+    narrow,
+    pack,
+    spread,
+    stack,
+    worth_narrowing,
+)
+from starblend.operators.links import MIN_COMMON, Links, from_both_ends
 from starblend.operators.long_histories import ClassedHistories, LongHistories
-from starblend.operators.ordering import balanced_totals, rank_within
+from starblend.operators.ordering import balanced_totals, newest, rank_within
 from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
-from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, standing_ratings
+from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, with_stars
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
 
@@ -117,7 +129,7 @@ class NeighborIndex:
             return compared.where(F.col("similarity") > threshold).select(*key, "neighbor_id", "similarity", "stars")
 
         short, long = self._split(self._requests(pairs))
-        ranked = rank_within(similar(self._compare_short(short, pairs)), key, order)
+        ranked = rank_within(similar(self._compare_short(short, pairs, "neighbor_id")), key, order)
         if long is None:
             return ranked
         many = stack(*map(similar, self._long_histories(long, pairs).neighbors(threshold)))
@@ -176,20 +188,26 @@ class NeighborIndex:
         if self.longest_history <= self.short_history:
             return known, None
         is_short = F.col("n_ratings") <= self.short_history
-        long = materialize(known.where(~is_short), "long-requests")
+        long = materialize(narrow(known, self._heavy_users, self._user_key).where(~is_short), "long-requests")
         return known.where(is_short), None if long.isEmpty() else long
 
+    @cached_property
+    def _heavy_users(self) -> DataFrame:
+        owners = self.users.where(F.col("n_ratings") > self.short_history)
+        return materialize(owners.select(*self._user_key, F.lit(True).alias("is_long")), "heavy-users")
+
     @cached_property
     def _marked_history(self) -> DataFrame:
         """The history with `is_long`, which is null for short ones. Only an index with long histories needs it."""
-        owners = self.users.where(F.col("n_ratings") > self.short_history)
-        marks = materialize(owners.select(*self._user_key, F.lit(True).alias("is_long")), "heavy-users")
-        return materialize(look_up(self.history, marks, self._user_key), "marked-history")
+        return materialize(look_up(self.history, self._heavy_users, self._user_key), "marked-history")
 
     def _histories(self, pairs: DataFrame, long: bool = False) -> DataFrame:
         """The short or the long histories, of the requesting users at least."""
-        history = self.history
-        if self.longest_history > self.short_history:
+        if self.longest_history <= self.short_history:
+            history = self.history
+        elif fits_broadcast(self._heavy_users):
+            history = self.history.join(self._heavy_users, self._user_key, "left_semi" if long else "left_anti")
+        else:
             history = self._marked_history.where(F.col("is_long").isNotNull() == long).drop("is_long")
         return narrow(history, pairs, self._user_key)
 
@@ -203,25 +221,31 @@ class NeighborIndex:
         only_at_b = links.join(at_a, "a", "left_anti").join(at_b, "b", "left_semi")
         return links.join(at_a, "a", "left_semi").unionByName(only_at_b)
 
-    def _compare_short(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
-        return self._compare(look_up(requests, self._histories(pairs), self._user_key, "inner", pairs), pairs)
-
-    def _compare(self, candidates: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Add the `similarity` of each row's `target` and `other`."""
-        ordered = candidates.withColumns({"a": F.least("target", "other"), "b": F.greatest("target", "other")})
+    def _compare_short(self, requests: DataFrame, pairs: DataFrame, *more_columns: str) -> DataFrame:
+        """Each request beside the `stars` and `more_columns` of every rating in its history, and their `similarity`."""
+        histories, key = self._histories(pairs), self._user_key
         if self.links.are_sparse and not self.sampled:
-            links = self._stored_links(pairs)
+            entries, links = ["other", "other_mean", "stars", *more_columns], from_both_ends(self._stored_links(pairs))
+            lists = look_up(requests, pack(histories, key, entries), key, "inner", pairs)
+            compared = look_up_entries(lists, entries, links, "target", self._hot_targets(pairs), like=pairs)
         else:
-            ordered = materialize(ordered, "candidates")
-            links = self.links.among(ordered)
+            ends = {"a": F.least("target", "other"), "b": F.greatest("target", "other")}
+            candidates = materialize(look_up(requests, histories, key, "inner", pairs).withColumns(ends), "candidates")
+            compared = candidates.join(self.links.among(candidates), ["a", "b"], "left")
         similarity = F.coalesce(self.links.similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
-        return ordered.join(links, ["a", "b"], "left").withColumn("similarity", similarity)
+        return compared.withColumn("similarity", similarity)
+
+    def _hot_targets(self, pairs: DataFrame) -> list[int]:
+        """The codes of the few businesses that a large share of the requests ask for."""
+        if not (hot := list(hot_keys(pairs, [ITEM]))):
+            return []
+        return [code for (code,) in self.items.where(key_hash([ITEM]).isin(hot)).select("target").distinct().collect()]
 
     def _long_histories(self, requests: DataFrame, pairs: DataFrame) -> LongHistories:
         history = self._histories(pairs, long=True)
         if not self.links.are_sparse:
             return ClassedHistories(requests, history, self._user_key, self.links)
-        links = replace(self.links.counted, rows=self._stored_links(pairs))
+        links = replace(self.links.counted, rows=self._stored_links(requests))
         return LongHistories(requests, history, self._user_key, links)
 
 
@@ -230,7 +254,9 @@ def _coded_ratings(ratings: DataFrame, targets: DataFrame | None) -> tuple[DataF
     means = mark_wanted(mean_ratings(ratings, ITEM), ITEM, targets)
     code = F.monotonically_increasing_id().alias("target")
     items = materialize(means.select(ITEM, code, F.col("mean_rating").alias("target_mean"), "wanted"), "items")
-    history = look_up(standing_ratings(ratings), items, [ITEM], "inner", ratings)
+    coded = look_up(with_stars(ratings).select(*PAIR, "seq", "stars"), items, [ITEM], "inner", ratings)
+    # Ranges keep a short history in one file, where it is packed before each later shuffle, and still cut a long one.
+    history = newest(coded.repartitionByRange(*PAIR), [USER, *items.columns]).drop("seq")
     as_neighbors = {ITEM: "neighbor_id", "target": "other", "target_mean": "other_mean"}
     history, default = side_by_side(
         ratings.sparkSession,

@@ -25,6 +25,8 @@ MAX_SALTED_KEYS = 100
 FEW_BYTES_PER_CORE = 4 << 20
 # Rows that each meet a list take about this many times their stored size once the lists are unpacked.
 LIST_GROWTH = 64
+# The column that names the task of a row; see `in_lanes`.
+LANE = "lane"
 
 _LEFT_SALT, _RIGHT_SALT = "left_salt", "right_salt"
 _PLACE, _ENTRY = "list_place", "list_entry"
@@ -67,6 +69,15 @@ def _tasks_for(spark: SparkSession, n_bytes: int) -> int:
     return max(spark.sparkContext.defaultParallelism, min(n_bytes // FEW_BYTES_PER_CORE, shuffle_partitions(spark)))
 
 
+def in_lanes(rows: DataFrame, tasks: int, *by: Column | str) -> DataFrame:
+    """Deal rows over the tasks by a hash of `by`, and add the number of each row's task as `lane`.
+
+    Tables in equally many lanes are joined and grouped where they lie, on any keys that include the lane. After a plain
+    `repartition`, Spark would shuffle them again for a join on more keys than they were dealt by.
+    """
+    return rows.withColumn(LANE, F.pmod(F.hash(*by), F.lit(tasks))).repartitionById(tasks, F.col(LANE))
+
+
 def pack(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """One row per key with the named columns as parallel arrays, for groups that are known to be small."""
     lists = rows.groupBy(*keys).agg(F.collect_list(F.struct(*names)).alias(_ENTRY))
@@ -149,6 +160,27 @@ def look_up(
     return _join_shards(_deal(rows, keys, hot, _LEFT_SALT), _copy(table, keys, hot, _LEFT_SALT), keys, how)
 
 
+def look_up_entries(
+    lists: DataFrame, names: Sequence[str], table: DataFrame, owner: str, hot_owners: Sequence, like: DataFrame
+) -> DataFrame:
+    """Unpack `lists`, and left join `table` on the list's `owner` and the entry of the first named array.
+
+    The lists travel to the table's rows while they are packed, and their entries are not shuffled. Only those of the
+    `hot_owners` travel one by one, so that they spread over all tasks. `like` is a scan with about a row per list.
+    """
+    entry, is_hot = names[0], F.col(owner).isin(list(hot_owners))
+    if fits_broadcast(table):
+        return unpack(lists, names).join(table, [owner, entry], "left")
+    if hot_owners:
+        places = F.explode(F.sequence(F.lit(1), F.when(is_hot, F.size(entry)).otherwise(1)))
+        pieces = {name: F.when(is_hot, F.slice(name, F.col(_PLACE), 1)).otherwise(F.col(name)) for name in names}
+        lists = lists.withColumn(_PLACE, places).withColumns(pieces).drop(_PLACE)
+    tasks = _tasks_for(lists.sparkSession, estimated_bytes(like) * LIST_GROWTH)
+    entries = unpack(in_lanes(lists, tasks, owner, F.when(is_hot, F.col(entry)[0])), names)
+    laid_out = in_lanes(table, tasks, owner, F.when(is_hot, F.col(entry)))
+    return entries.join(laid_out, [owner, entry, LANE], "left").drop(LANE)
+
+
 class RepeatedLookUp:
     """A left `look_up` of one table after another for the same stored rows, as in an iterative fit.
 

@@ -31,16 +31,17 @@ class LinkTable:
     @classmethod
     def of(cls, rows: DataFrame, similarity: Column) -> "LinkTable":
         """Count stored links."""
-        counts = _both_ways(rows).groupBy("target").agg(F.count("*").alias("n_links"))
+        counts = from_both_ends(rows).groupBy("target").agg(F.count("*").alias("n_links"))
         return cls(rows, similarity, materialize(counts, "link-counts"))
 
     @property
     def both_ways(self) -> DataFrame:
         """Each link from either end, `target`, to the `other`."""
-        return _both_ways(self.rows)
+        return from_both_ends(self.rows)
 
 
-def _both_ways(links: DataFrame) -> DataFrame:
+def from_both_ends(links: DataFrame) -> DataFrame:
+    """Each of the links `a <= b` from either end, `target`, to the `other`."""
     backward = links.where(F.col("a") != F.col("b")).withColumnsRenamed({"b": "target", "a": "other"})
     return links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
 

@@ -27,6 +27,7 @@ N_RATINGS = N_USERS * HISTORY + BLOCK + 1
 
 CASES = [
     (incremental.similarity_refresh, incremental_sql.SIMILARITY_REFRESH),
+    (incremental.prediction_table_refresh, incremental_sql.PREDICTION_TABLE_REFRESH),
 ]
 
 
@@ -64,3 +65,13 @@ def test_the_lists_of_a_hot_member_are_summed_before_they_meet(spark, no_broadca
     others = [(a, b, 10, 40.0) for b in range(1, 1_001) for a in (0, b)]
     assert_same_rows(sums, [(0, 0, n, 4.0 * n), *others])
     assert max(shuffles(sums)) == n
+
+
+def test_the_entries_of_a_hot_owner_spread_over_all_tasks(spark, no_broadcasts):
+    columns = "id", "if(id % 2 = 0, -1, id) AS owner", "sequence(id, id + 2) AS entry", "array(7, 8, 9) AS extra"
+    lists = spark.range(4_000).selectExpr(*columns)
+    table = spark.range(0, 4_000, 3).selectExpr("explode(array(-1, id)) AS owner", "id AS entry", "-id AS value")
+    found = joins.look_up_entries(lists, ["entry", "extra"], table, "owner", [-1], like=lists)
+    plain = lists.selectExpr("id", "owner", "inline(arrays_zip(entry, extra))").join(table, ["owner", "entry"], "left")
+    assert_same_rows(found, plain.select(found.columns))
+    assert max(size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())) < 1.5 * 12_000 / 8
