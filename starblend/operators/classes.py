@@ -86,12 +86,12 @@ class Classes:
         totals = ((F.col(name) + F.coalesce(f"crowd_{name}", F.lit(0))).alias(name) for name in names)
         return both.select("a", "b", *totals, *_CLASS_PAIR).where(F.col("n_common") >= min_common)
 
-    def shared_values(self) -> DataFrame:
-        """Like `Overlaps.shared_values`, for the individual pairs."""
+    def shared_parts(self) -> list[DataFrame]:
+        """Like `Overlaps.shared_parts`, for the individual pairs."""
         own = self.rest.shared_values()
         pairs = materialize(self._with_classes(own.select("a", "b").distinct()), "individual-pairs")
         by_class = materialize(self._crowd_values(pairs).toDF(*_CLASS_PAIR, "x", "y"), "crowd-values")
-        return own.union(look_up(pairs, by_class, _CLASS_PAIR, "inner").select(*own.columns))
+        return [own.union(look_up(pairs, by_class, _CLASS_PAIR, "inner").select(*own.columns))]
 
     def expand(self, class_pairs: DataFrame, individual: DataFrame) -> DataFrame:
         """Repeat each row of the classes `a <= b` for every two of their members, but for the stored `individual` ones.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starblend.functions.similarity import co_rating_similarity, co_rating_terms
 from starblend.operators.classes import Classes
 from starblend.operators.item_cf import NeighborIndex
-from starblend.operators.joins import look_up
+from starblend.operators.joins import look_up, stack
 from starblend.operators.links import MIN_COMMON, Links
 from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
 from starblend.operators.ratings import ITEM, PAIR, USER, with_stars
@@ -40,7 +40,7 @@ class DailyLinks(Links):
         return F.array_min(value["since"])
 
     def _every_link(self, pairs: Overlaps | Classes) -> DataFrame:
-        return self._summarize(pairs.shared_values())
+        return stack(*map(self._summarize, pairs.shared_parts()))
 
     def _summarize(self, shared: DataFrame) -> DataFrame:
         return _link_changes(shared, self._last_day)
