@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
 from starblend.operators.baseline import BiasBaseline
-from starblend.operators.joins import look_up
+from starblend.operators.joins import hot_keys, key_hash, look_up, stack
 from starblend.operators.ratings import ITEM, PAIR, USER, cold_start_fallback, default_stars, rating_matrix
 from starblend.session import shuffle_partitions, side_by_side
 from starblend.sources.scratch import materialize
@@ -67,8 +67,9 @@ def matrix_factorization_predict(
             ratingCol="residual",
         ).fit(training)
         start = materialize(model.userFactors.toDF(f"{USER}_slot", f"{USER}_factors"), "factors")
-        items = solve_factors(look_up(training, start, [f"{USER}_slot"], "inner"), ITEM, f"{USER}_factors", settings)
-        users = solve_factors(look_up(training, items, [ITEM], "inner"), USER, f"{ITEM}_factors", settings)
+        with_start = look_up(training, start, [f"{USER}_slot"], "inner")
+        items = solve_factors(with_start, ITEM, f"{USER}_factors", settings, training)
+        users = solve_factors(look_up(training, items, [ITEM], "inner"), USER, f"{ITEM}_factors", settings, training)
         scored = look_up(look_up(scored, users, [USER], skewed_like=pairs), items, [ITEM], skewed_like=pairs)
         score += sum(F.col(f"{USER}_factors")[k] * F.col(f"{ITEM}_factors")[k] for k in range(settings.rank))
     known = F.col("source") == "known"
@@ -99,16 +100,25 @@ def _assign(rows: DataFrame, slots: DataFrame, key: str, matrix: DataFrame) -> D
     return look_up(rows, choices, [key], "inner", matrix).withColumn(f"{key}_slot", chosen).drop("choices")
 
 
-def solve_factors(rows: DataFrame, key: str, given: str, settings: FactorSettings) -> DataFrame:
+def solve_factors(
+    rows: DataFrame, key: str, given: str, settings: FactorSettings, skewed_like: DataFrame | None = None
+) -> DataFrame:
     """Per id, the `<key>_factors` whose products with the `given` factors come closest to its rows' `residual`.
 
     The normal equations are summed as columns `m_<row>_<column>`, with the right side as the last column, and solved
     by Gauss-Jordan elimination. The ridge, which grows with the number of rows as in ALS, keeps every pivot positive.
+
+    The sums are several times as wide as a row, and on a cluster few rows of an id share a task. So rows are gathered
+    before they are summed. Only those of hot ids, found in `skewed_like` or else in `rows`, are summed where they lie.
     """
     rank = settings.rank
     terms = [*(f"double({given}[{k}])" for k in range(rank)), "residual"]
-    sums = (F.expr(f"sum({terms[i]} * {terms[j]}) AS m_{i}_{j}") for i in range(rank) for j in range(i, rank + 1))
-    system = rows.groupBy(key).agg((F.count("*") * settings.regularization).alias("ridge"), *sums)
+    sums = [F.expr(f"sum({terms[i]} * {terms[j]}) AS m_{i}_{j}") for i in range(rank) for j in range(i, rank + 1)]
+    ridge = (F.count("*") * settings.regularization).alias("ridge")
+    hot = list(hot_keys(rows if skewed_like is None else skewed_like, [key]))
+    is_hot = key_hash([key]).isin(hot)
+    parts = [rows.where(~is_hot).repartition(key)] + ([rows.where(is_hot)] if hot else [])
+    system = stack(*(part.groupBy(key).agg(ridge, *sums) for part in parts))
     mirrored = (
         f"m_{min(i, j)}_{max(i, j)} {'+ ridge' * (i == j)} AS m_{i}_{j}" for i in range(rank) for j in range(rank + 1)
     )

@@ -80,3 +80,13 @@ def test_the_entries_of_a_hot_owner_spread_over_all_tasks(spark, no_broadcasts):
     plain = lists.selectExpr("id", "owner", "inline(arrays_zip(entry, extra))").join(table, ["owner", "entry"], "left")
     assert_same_rows(found, plain.select(found.columns))
     assert max(size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())) < 1.5 * 12_000 / 8
+
+
+def test_factors_are_solved_without_shuffling_a_matrix_per_rating(spark, no_broadcasts):
+    """A tenth of the rows belong to one id. No other id has two rows in a task."""
+    columns = "if(id % 10 = 0, -1, id % 5000) AS id", "array_repeat(float(1), 10) AS given", "2d AS residual"
+    with stored_shuffles("dataSize") as sizes:
+        solved = solve_factors(spark.range(0, 40_000, 1, 8).selectExpr(*columns), "id", "given", FactorSettings())
+    expected = {key: pytest.approx([2 / 10.3] * 10) for key in range(-1, 5_000) if key % 10}
+    assert solved.count() == len(expected) and dict(tuples(solved)) == expected
+    assert max(sizes) < 150 * 40_000
