@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp
 from starblend.functions.text import category_set
-from starblend.operators.joins import look_up
+from starblend.operators.joins import look_up, pack, unpack
 from starblend.operators.kind_search import best_first, contending_kinds
 from starblend.operators.ordering import balanced_totals, newest, top_k
 from starblend.operators.overlaps import BLOCK
@@ -29,8 +29,8 @@ def _by_category(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.select(*columns, F.explode("categories").alias("category"))
 
 
-def _preferences(rated: DataFrame) -> DataFrame:
-    by_category = _by_category(rated, USER, "stars").groupBy(USER, "category")
+def _preferences(rated: DataFrame, *of_user: str) -> DataFrame:
+    by_category = _by_category(rated, USER, *of_user, "stars").groupBy(USER, *of_user, "category")
     return by_category.agg(F.avg("stars").alias("preference"), F.count("*").alias("support"))
 
 
@@ -60,32 +60,40 @@ def content_top_n(ratings: DataFrame, business_profiles: DataFrame, n: int = 10,
         ratings.sparkSession, [lambda: _kinds(catalogue), lambda: _tastes(ratings, catalogue)]
     )
     visited = (
-        look_up(rated.select(*PAIR), members.select(ITEM, "kind"), [ITEM], "inner")
+        look_up(rated.select(*PAIR), members.select(ITEM, "kind", "size"), [ITEM], "inner")
         .groupBy(USER, "kind")
-        .agg(F.count("*").alias("n_rated"))
+        .agg(F.count("*").alias("n_rated"), (F.count("*") < F.max("size")).alias("has_more"))
     )
     visited = materialize(visited, "visited-kinds")
     scores = contending_kinds(tastes, _by_category(kinds, "city", "kind"), visited, n, block)
-    scores = scores.join(visited, [USER, "kind"], "left")
+    scores = scores.join(visited, [USER, "kind"], "left").where(F.coalesce("has_more", F.lit(True)))
     # A visited kind may have few unrated members left, so it competes with no other for a place here.
-    contenders = scores.withColumn("apart", F.when(F.col("n_rated").isNotNull(), F.col("kind")))
+    is_visited = F.col("n_rated").isNotNull()
+    contenders = scores.withColumn("apart", F.when(is_visited, F.col("kind")))
     best_kinds = top_k(contenders, [USER, "apart"], best_first("kind"), n)
     # Each better kind supplies one better business at least.
-    depth = n + 1 - F.col("rank") + F.coalesce("n_rated", F.lit(0))
-    shortlist = materialize(best_kinds.select(USER, "kind", "score", "n_matched", depth.alias("depth")), "best-kinds")
-    places = look_up(shortlist, kinds.select("kind", "city", "size"), ["kind"], "inner").withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.least("depth", "size")))
-    )
-    candidates = look_up(places, members, ["kind", "place"], "inner").join(rated, list(PAIR), "left_anti")
+    depth = (n + 1 - F.col("rank") + F.coalesce("n_rated", F.lit(0))).alias("depth")
+    shortlist = materialize(best_kinds.select(USER, "kind", "score", "n_matched", "n_rated", depth), "best-kinds")
+    maybe_rated, unrated = (_first_members(shortlist.where(own), members, n) for own in (is_visited, ~is_visited))
+    candidates = maybe_rated.join(rated, list(PAIR), "left_anti").unionByName(unrated)
     return top_k(candidates, [USER], best_first(ITEM), n).select(USER, "rank", ITEM, "city", "score", "n_matched")
 
 
+def _first_members(shortlist: DataFrame, members: DataFrame, page_size: int) -> DataFrame:
+    """Repeat each row for the first `depth` members of its kind. They are looked up a page at a time."""
+    page = F.floor((F.col("place") - 1) / page_size)
+    pages = pack(members.withColumn("page", page), ["kind", "city", "page"], ["place", ITEM])
+    asked = shortlist.withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((F.col("depth") - 1) / page_size))))
+    found = unpack(look_up(asked, pages, ["kind", "page"], "inner"), ["place", ITEM])
+    return found.where(F.col("place") <= F.col("depth"))
+
+
 def _kinds(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The kinds of open businesses, each named after its first member, and every member's `place` in its kind."""
     alike = ["city", "categories"]
     offered = catalogue.where((F.col("is_open") == 1) & F.col("city").isNotNull() & (F.size("categories") > 0))
     kinds = materialize(offered.groupBy(*alike).agg(F.min(ITEM).alias("kind"), F.count("*").alias("size")), "kinds")
-    members = look_up(offered, kinds, alike, "inner").select(ITEM, "kind")
+    members = look_up(offered, kinds, alike, "inner").select(ITEM, "kind", "city", "size")
     placed = balanced_totals(members, ["kind"], [ITEM], {"place": F.lit(1)})
     return kinds, materialize(placed, "kind-members")
 
@@ -93,10 +101,15 @@ def _kinds(catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _tastes(ratings: DataFrame, catalogue: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The standing ratings of known businesses, and each user's preferences beside their main city."""
     rated = materialize(look_up(standing_ratings(ratings), catalogue, [ITEM], "inner", ratings), "rated")
-    return rated, materialize(_preferences(rated).join(main_cities(rated), USER), "tastes")
+    at_home = look_up(rated.drop("city"), _most_visited(rated), [USER], "inner")
+    return rated, materialize(_preferences(at_home, "city", "n_visits"), "tastes")
 
 
 def main_cities(rated: DataFrame) -> DataFrame:
     """From standing ratings with their `city`: where each user rated the most businesses, the first of equals."""
-    visits = rated.where(F.col("city").isNotNull()).groupBy(USER, "city").count()
-    return top_k(visits, [USER], [F.desc("count"), "city"], 1).select(USER, "city")
+    return _most_visited(rated).drop("n_visits")
+
+
+def _most_visited(rated: DataFrame) -> DataFrame:
+    visits = rated.where(F.col("city").isNotNull()).groupBy(USER, "city").agg(F.count("*").alias("n_visits"))
+    return top_k(visits, [USER], [F.desc("n_visits"), "city"], 1).drop("rank")

@@ -219,22 +219,31 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str], skewed_like:
     return _join_shards(left, right, keys, "inner")
 
 
-def many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], together: str) -> DataFrame:
+def many_to_many(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], together: str, within: Sequence[str] = ()
+) -> DataFrame:
     """Inner join of stored tables that is balanced by the rows that it makes, not by those that it reads.
 
     A key is cut into shards by the product of its two counts. Its `left` rows are dealt out by the column `together`,
-    and its `right` rows go to every shard.
+    and its `right` rows go to every shard. `within` names some of the keys to cut by instead of all. The result then
+    has a `lane`, which is the same for all rows that agree in those keys and in `together`.
     """
-    tasks = shuffle_partitions(left.sparkSession)
+    tasks, cut_by = shuffle_partitions(left.sparkSession), list(within or keys)
     if fits_broadcast(right):
-        return left.repartition(tasks, together).join(right, list(keys))
+        dealt = in_lanes(left, tasks, together) if within else left.repartition(tasks, together)
+        return dealt.join(right, list(keys))
     counts = left.groupBy(*keys).agg(F.count("*").alias("n")).join(right.groupBy(*keys).count(), list(keys))
     products = counts.select(*keys, (F.col("n").cast("double") * F.col("count")).alias("pairs"))
+    if within:
+        products = products.groupBy(*within).agg(F.sum("pairs").alias("pairs"))
     shard = products.agg(F.sum("pairs")).scalar() / tasks * SHARD_SHARE
     shards = F.least(F.ceil(F.col("pairs") / shard), F.lit(_most_shards(left))).cast("int")
-    plan = materialize(products.select(*keys, shards.alias("shards")), "shards")
-    dealt = look_up(left, plan, keys, "inner").withColumn(_RIGHT_SALT, F.pmod(F.hash(together), "shards"))
-    copied = look_up(right, plan, keys, "inner").withColumn(_RIGHT_SALT, F.expr("explode(sequence(0, shards - 1))"))
+    plan = materialize(products.select(*cut_by, shards.alias("shards")), "shards")
+    dealt = look_up(left, plan, cut_by, "inner").withColumn(_RIGHT_SALT, F.pmod(F.hash(together), "shards"))
+    copied = look_up(right, plan, cut_by, "inner").withColumn(_RIGHT_SALT, F.expr("explode(sequence(0, shards - 1))"))
+    if within:
+        sides = (in_lanes(side.drop("shards"), tasks, *within, _RIGHT_SALT) for side in (dealt, copied))
+        return _join_shards(*sides, [*keys, LANE], "inner")
     sides = (side.drop("shards").repartition(tasks, *keys, _RIGHT_SALT) for side in (dealt, copied))
     return _join_shards(*sides, keys, "inner")
 

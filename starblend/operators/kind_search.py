@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.numeric import clamp, comparable
-from starblend.operators.joins import look_up, many_to_many, stack
-from starblend.operators.ordering import balanced_totals, top_k
+from starblend.operators.joins import LANE, look_up, many_to_many, stack
+from starblend.operators.ordering import balanced_totals, rank_within, top_k
 from starblend.operators.ratings import USER
 from starblend.sources.scratch import materialize
 
@@ -38,13 +38,13 @@ def best_first(tie_break: str) -> list[Column]:
 def contending_kinds(tastes: DataFrame, listed: DataFrame, visited: DataFrame, n: int, block: int) -> DataFrame:
     """`user_id`, `kind`, `score` and `n_matched` of at least the kinds that hold a user's `n` best unrated businesses.
 
-    All three tables are scans. `tastes` has each user's `city`, and per `category` their `preference` and the `support`
-    of rated businesses behind it. `listed` has a row per `city`, `category` and `kind`, and `visited` one per user and
-    kind of which they rated a member.
+    All three tables are scans. `tastes` has each user's `city` with their `n_visits` to its businesses, and per
+    `category` their `preference` and the `support` of rated businesses behind it. `listed` has a row per `city`,
+    `category` and `kind`, and `visited` one per user and kind of which they rated a member.
     """
     broad = listed.groupBy(*_LIST).agg(F.count("*").alias("n_kinds")).where(F.col("n_kinds") > block)
     if broad.isEmpty():
-        return _scored(_terms(many_to_many(tastes, listed, _LIST, together=USER)))
+        return _leading_kinds(tastes, listed, n)
     broad = materialize(broad, "broad-categories")
     in_broad = look_up(listed, broad.select(*_LIST), _LIST, "inner")
     placed = materialize(balanced_totals(in_broad, _LIST, ["kind"], {"place": F.lit(1)}), "broad-kinds")
@@ -68,6 +68,18 @@ def contending_kinds(tastes: DataFrame, listed: DataFrame, visited: DataFrame, n
     return seen.unionByName(with_broad_matches(rest.join(seen, _MATCH, "left_anti")))
 
 
+def _leading_kinds(tastes: DataFrame, listed: DataFrame, n: int) -> DataFrame:
+    """Score and rank all of a user's matches in the task that makes them, so that only the leading ones are shuffled.
+
+    Each visit takes a member from one kind at most. So `n` of the first `n + n_visits` kinds still have their first
+    member, which ranks above all members of later kinds.
+    """
+    matches, user = many_to_many(tastes, listed, _LIST, together=USER, within=["city"]), [USER, LANE, "n_visits"]
+    figures = clamp(F.avg("preference")).alias("score"), F.count("*").cast("int").alias("n_matched")
+    ranked = rank_within(matches.groupBy(*user, "kind").agg(*figures), user, best_first("kind"))
+    return ranked.where(F.col("rank") <= n + F.col("n_visits")).select(*_MATCH, "score", "n_matched")
+
+
 def _terms(matches: DataFrame) -> DataFrame:
     return matches.select(*_MATCH, F.col("preference").alias("total"), F.lit(1).alias("n_matched"))
 

@@ -90,3 +90,15 @@ def test_factors_are_solved_without_shuffling_a_matrix_per_rating(spark, no_broa
     expected = {key: pytest.approx([2 / 10.3] * 10) for key in range(-1, 5_000) if key % 10}
     assert solved.count() == len(expected) and dict(tuples(solved)) == expected
     assert max(sizes) < 150 * 40_000
+
+
+def test_only_the_leading_content_matches_are_shuffled(spark, tmp_path, no_broadcasts):
+    """Each user matches all 100 kinds of their city. A kind has two businesses, of which a user rates one or both."""
+    profiles = [
+        {"seq": at, "business_id": f"b{at}", "city": f"c{at % 2}", "categories": f"food,x{at % 200}", "is_open": 1}
+        for at in range(400)
+    ]
+    rated = [(user, (user + step) % 400) for user in range(300) for step in (0, 2, 200)]
+    ratings = [(seq, f"u{user}", f"b{item}", 1.0 + seq % 5) for seq, (user, item) in enumerate(rated)]
+    data_dir = write_tables(tmp_path, {"business_profiles": profiles, "ratings": ratings})
+    assert_shuffles_at_most(spark, recommendations.content_top_n, recommendations_sql.CONTENT_TOP_N, data_dir, 9_000)
