@@ -75,7 +75,11 @@ def in_lanes(rows: DataFrame, tasks: int, *by: Column | str) -> DataFrame:
     Tables in equally many lanes are joined and grouped where they lie, on any keys that include the lane. After a plain
     `repartition`, Spark would shuffle them again for a join on more keys than they were dealt by.
     """
-    return rows.withColumn(LANE, F.pmod(F.hash(*by), F.lit(tasks))).repartitionById(tasks, F.col(LANE))
+    return rows.withColumn(LANE, _lane(tasks, *by)).repartitionById(tasks, F.col(LANE))
+
+
+def _lane(tasks: int, *by: Column | str) -> Column:
+    return F.pmod(F.hash(*by), F.lit(tasks))
 
 
 def pack(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -225,8 +229,8 @@ def many_to_many(
     """Inner join of stored tables that is balanced by the rows that it makes, not by those that it reads.
 
     A key is cut into shards by the product of its two counts. Its `left` rows are dealt out by the column `together`,
-    and its `right` rows go to every shard. `within` names some of the keys to cut by instead of all. The result then
-    has a `lane`, which is the same for all rows that agree in those keys and in `together`.
+    and its `right` rows go once to every task that has a shard. `within` names some of the keys to cut by instead of
+    all. The result then has a `lane`, which is the same for all rows that agree in those keys and in `together`.
     """
     tasks, cut_by = shuffle_partitions(left.sparkSession), list(within or keys)
     if fits_broadcast(right):
@@ -239,13 +243,13 @@ def many_to_many(
     shard = products.agg(F.sum("pairs")).scalar() / tasks * SHARD_SHARE
     shards = F.least(F.ceil(F.col("pairs") / shard), F.lit(_most_shards(left))).cast("int")
     plan = materialize(products.select(*cut_by, shards.alias("shards")), "shards")
-    dealt = look_up(left, plan, cut_by, "inner").withColumn(_RIGHT_SALT, F.pmod(F.hash(together), "shards"))
-    copied = look_up(right, plan, cut_by, "inner").withColumn(_RIGHT_SALT, F.expr("explode(sequence(0, shards - 1))"))
-    if within:
-        sides = (in_lanes(side.drop("shards"), tasks, *within, _RIGHT_SALT) for side in (dealt, copied))
-        return _join_shards(*sides, [*keys, LANE], "inner")
-    sides = (side.drop("shards").repartition(tasks, *keys, _RIGHT_SALT) for side in (dealt, copied))
-    return _join_shards(*sides, keys, "inner")
+    key = key_hash(cut_by)
+    dealt = in_lanes(look_up(left, plan, cut_by, "inner"), tasks, key, F.pmod(F.hash(together), "shards"))
+    lanes = F.transform(F.expr("sequence(0, shards - 1)"), lambda number: _lane(tasks, key, number))
+    copied = look_up(right, plan, cut_by, "inner").withColumn(LANE, F.explode(F.array_distinct(lanes)))
+    sides = (side.drop("shards") for side in (dealt, copied.repartitionById(tasks, F.col(LANE))))
+    joined = _join_shards(*sides, [*keys, LANE], "inner")
+    return joined if within else joined.drop(LANE)
 
 
 def intersect_lists(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:

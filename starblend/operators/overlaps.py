@@ -39,8 +39,8 @@ from starblend.session import shuffle_partitions
 from starblend.sources.scratch import materialize
 
 BLOCK = 1024
-# Members of crowds are known by their hash in this many cells, which bounds what is broadcast. A member that only shares
-# a cell with one joins the core too, which changes no result.
+# Members of crowds are known by their hash in this many cells, which bounds what is broadcast. A member that only
+# shares a cell with one joins the core too, which changes no result.
 CORE_CELLS = 1 << 20
 
 _SHARED = ("a", "b", "x", "y")
