@@ -40,7 +40,7 @@ from starblend.llm.documents import clean_text
 from starblend.llm.key_filter import KeyFilter
 from starblend.llm.language import UNDETERMINED
 from starblend.llm.texts import ODD_MULTIPLIER, SpanHasher, blocks, cut_before, offsets_of, scramble
-from starblend.llm.workers import Batches, map_batches
+from starblend.llm.workers import Batches, map_batches, small_batches
 from starblend.operators.joins import estimated_bytes, look_up, stack
 from starblend.operators.ordering import balanced_totals, rank_within
 from starblend.session import shuffle_partitions
@@ -283,18 +283,21 @@ def frequent_phrases(
         packed = map_batches(rows, partial(_count_texts, longest, tuple(filters)), _PACKED)
         return _sum_buckets(packed, n_levels, at_least)
 
-    # The longest phrases are parts of nothing, so being proposed or on the border is the same to them.
-    lowered = floor(LOWERING * sample_fraction * min_count)
-    known = count(texts.sample(float(sample_fraction), seed), max_words - 1, lowered)
-    while len(found) < max_words:
-        extensible = known.where((F.col("phrase") != "") & (_n_words() < max_words)).drop("n")
-        with temporary_tables(spark) as store:
-            keys = store(map_batches(extensible, partial(_key_phrases, tuple(filters)), "key long, missed boolean"))
-            if found and keys.where("missed").isEmpty():
-                break
-            filters.append(spark.sparkContext.broadcast(KeyFilter.with_bits(keys, filter_bits)))
-        found.append(materialize(count(texts, max_words, min_count), "frequent-phrases"))
-        known = stack(*found)
+    with small_batches(spark):
+        # The longest phrases are parts of nothing, so being proposed or on the border is the same to them.
+        lowered = floor(LOWERING * sample_fraction * min_count)
+        known = count(texts.sample(float(sample_fraction), seed), max_words - 1, lowered)
+        while len(found) < max_words:
+            extensible = known.where((F.col("phrase") != "") & (_n_words() < max_words)).drop("n")
+            with temporary_tables(spark) as store:
+                # Counting and keying in one task would take two Python workers, which both stay and keep their memory.
+                stored = extensible if found else store(extensible)
+                keys = store(map_batches(stored, partial(_key_phrases, tuple(filters)), "key long, missed boolean"))
+                if found and keys.where("missed").isEmpty():
+                    break
+                filters.append(spark.sparkContext.broadcast(KeyFilter.with_bits(keys, filter_bits)))
+            found.append(materialize(count(texts, max_words, min_count), "frequent-phrases"))
+            known = stack(*found)
     for shared in filters:
         shared.destroy()
     return FrequentPhrases(known, len(found))

@@ -1,6 +1,7 @@
 """Running this package's Arrow functions inside Spark tasks."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,26 @@ Batches = Iterator[pa.RecordBatch]
 # A function is handed about this much input at a time, which bounds what it builds from it.
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Have the queries that run in a `with` block send their rows to Python about `SLICE_BYTES` at a time.
+
+    A batch is held whole in two buffers outside the JVM's heap and again in the worker. With large rows, Spark's usual
+    batches thus take hundreds of MB a task, for which there is no room once shuffles have filled the heap.
+    """
+    before = spark.conf.get(_BATCH_BYTES_SETTING, None)
+    spark.conf.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(_BATCH_BYTES_SETTING)
+        else:
+            spark.conf.set(_BATCH_BYTES_SETTING, before)
+
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
     """`mapInArrow` over non-empty slices of about `SLICE_BYTES`."""
