@@ -31,12 +31,13 @@ from starblend.operators.joins import (
     pack,
     spread,
     stack,
+    unpack,
     worth_narrowing,
 )
 from starblend.operators.links import MIN_COMMON, Links, from_both_ends
 from starblend.operators.long_histories import ClassedHistories, LongHistories
 from starblend.operators.ordering import balanced_totals, newest, rank_within
-from starblend.operators.overlaps import BLOCK, Overlaps, mark_wanted, memberships
+from starblend.operators.overlaps import BLOCK, GroupSizes, Overlaps, mark_wanted, memberships
 from starblend.operators.ratings import ITEM, PAIR, USER, fallback_columns, mean_ratings, with_stars
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
@@ -61,21 +62,24 @@ class NeighborIndex:
     sampled: bool = False  # whether every requester's `history` is only a sample, which needs few of the links
 
     @classmethod
-    def build(cls, ratings: DataFrame, targets: DataFrame | None = None, block: int = BLOCK) -> "NeighborIndex":
-        """Index the ratings. With `targets`, the index answers only requests for the businesses in that table."""
-        (items, history, default), (users, longest) = side_by_side(
-            ratings.sparkSession, [lambda: _coded_ratings(ratings, targets), lambda: _user_margins(ratings)]
+    def build(cls, ratings: DataFrame, targets: DataFrame | None = None, block: int | None = None) -> "NeighborIndex":
+        """Index the ratings. With `targets`, the index answers only requests for the businesses in that table.
+
+        Histories of up to `block` ratings are short. By default that length follows the data; see `GroupSizes`.
+        """
+        (items, history, default), (users, sizes) = side_by_side(
+            ratings.sparkSession, [lambda: _coded_ratings(ratings, targets), lambda: _user_margins(ratings, block)]
         )
         raters = memberships(history, "other", USER)
-        links = Links(Overlaps(raters, MIN_COMMON, with_self=True, block=block, largest_group=longest))
+        links = Links(Overlaps(raters, MIN_COMMON, with_self=True, block=block or BLOCK, sizes=sizes))
         return cls(
             users=users,
             items=items.drop("wanted"),
             history=history.drop("wanted"),
             links=links,
             default=F.lit(default).cast("double"),
-            longest_history=longest,
-            short_history=block,
+            longest_history=sizes.largest,
+            short_history=sizes.limit,
         )
 
     def predict(self, pairs: DataFrame, threshold: float = NEIGHBOR_THRESHOLD) -> DataFrame:
@@ -94,21 +98,18 @@ class NeighborIndex:
         if not all(0 <= threshold < 1 for threshold in thresholds):
             raise ValueError(f"thresholds must lie in [0, 1), got {thresholds}")
         each_threshold = F.explode(F.lit(sorted({float(threshold) for threshold in thresholds})))
-        requests = self._requests(pairs)
-        short, long = self._split(requests)
+        requests, means = self._requests(pairs), ("user_mean", "target_mean")
         key, similarity = [*self._request_key, "threshold"], F.col("similarity")
-        compared = self._compare_short(short, pairs).withColumn("threshold", each_threshold)
-        parts = [with_shares(compared.where(similarity > F.col("threshold")), F.lit(1), similarity)]
-        if long is not None:
-            parts += self._long_histories(long, pairs).shares(each_threshold)
-        shares = (part.select(*key, *NEIGHBOR_SUMS) for part in parts)
+        compared = self._compare_short(requests, pairs).withColumn("threshold", each_threshold)
+        count = F.when(similarity > F.col("threshold"), 1)
+        parts = [with_shares(compared, count, count * similarity).select(*key, *NEIGHBOR_SUMS, *means)]
+        if (long := self._long_requests(requests)) is not None:
+            shares = self._long_histories(long, pairs).shares(each_threshold)
+            parts += [part.select(*key, *NEIGHBOR_SUMS) for part in shares]
         totals = (
-            stack(*shares, requests.withColumn("threshold", each_threshold))
+            stack(*parts)
             .groupBy(*key)
-            .agg(
-                *(F.sum(name).alias(name) for name in NEIGHBOR_SUMS),
-                *(F.max(name).alias(name) for name in ("user_mean", "target_mean")),
-            )
+            .agg(*(F.sum(name).alias(name) for name in NEIGHBOR_SUMS), *(F.max(name).alias(name) for name in means))
             .withColumns(fallback_columns(F.col("user_mean"), F.col("target_mean"), self.default))
         )
         supported, source = F.col("n_neighbors") > 0, F.col("source")
@@ -128,9 +129,9 @@ class NeighborIndex:
         def similar(compared: DataFrame) -> DataFrame:
             return compared.where(F.col("similarity") > threshold).select(*key, "neighbor_id", "similarity", "stars")
 
-        short, long = self._split(self._requests(pairs))
-        ranked = rank_within(similar(self._compare_short(short, pairs, "neighbor_id")), key, order)
-        if long is None:
+        requests = self._requests(pairs)
+        ranked = rank_within(similar(self._compare_short(requests, pairs, "neighbor_id")), key, order)
+        if (long := self._long_requests(requests)) is None:
             return ranked
         many = stack(*map(similar, self._long_histories(long, pairs).neighbors(threshold)))
         counted = balanced_totals(many, key, order, {"rank": F.lit(1)})
@@ -182,14 +183,13 @@ class NeighborIndex:
             requests = look_up(requests, narrow(table, pairs, key), key, skewed_like=pairs)
         return requests
 
-    def _split(self, requests: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The requests that can have neighbors: those with a short history and, if there are any, with a long one."""
-        known = requests.where(F.col("n_ratings").isNotNull() & F.col("target").isNotNull())
+    def _long_requests(self, requests: DataFrame) -> DataFrame | None:
+        """The requests for a rated business by a user with a long history, if there are any."""
         if self.longest_history <= self.short_history:
-            return known, None
-        is_short = F.col("n_ratings") <= self.short_history
-        long = materialize(narrow(known, self._heavy_users, self._user_key).where(~is_short), "long-requests")
-        return known.where(is_short), None if long.isEmpty() else long
+            return None
+        is_long = (F.col("n_ratings") > self.short_history) & F.col("target").isNotNull()
+        long = materialize(narrow(requests, self._heavy_users, self._user_key).where(is_long), "long-requests")
+        return None if long.isEmpty() else long
 
     @cached_property
     def _heavy_users(self) -> DataFrame:
@@ -222,18 +222,23 @@ class NeighborIndex:
         return links.join(at_a, "a", "left_semi").unionByName(only_at_b)
 
     def _compare_short(self, requests: DataFrame, pairs: DataFrame, *more_columns: str) -> DataFrame:
-        """Each request beside the `stars` and `more_columns` of every rating in its history, and their `similarity`."""
-        histories, key = self._histories(pairs), self._user_key
+        """Each request beside the `stars` and `more_columns` of every rating in its history, and their `similarity`.
+
+        Every request has a row at least. Rows that compare nothing, as for long histories, have no similarity.
+        """
+        key, entries = self._user_key, ["other", "other_mean", "stars", *more_columns]
+        lists = look_up(requests, pack(self._histories(pairs), key, entries), key, skewed_like=pairs)
+        known = F.col("n_ratings").isNotNull() & F.col("target").isNotNull()
+        lists = lists.withColumns({name: F.when(known, F.col(name)) for name in entries})
+        similarity = F.coalesce(self.links.similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
         if self.links.are_sparse and not self.sampled:
-            entries, links = ["other", "other_mean", "stars", *more_columns], from_both_ends(self._stored_links(pairs))
-            lists = look_up(requests, pack(histories, key, entries), key, "inner", pairs)
+            links = from_both_ends(self._stored_links(pairs))
             compared = look_up_entries(lists, entries, links, "target", self._hot_targets(pairs), like=pairs)
-        else:
-            ends = {"a": F.least("target", "other"), "b": F.greatest("target", "other")}
-            candidates = materialize(look_up(requests, histories, key, "inner", pairs).withColumns(ends), "candidates")
-            compared = candidates.join(self.links.among(candidates), ["a", "b"], "left")
-        similarity = F.coalesce(self.links.similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
-        return compared.withColumn("similarity", similarity)
+            return compared.withColumn("similarity", similarity)
+        ends = {"a": F.least("target", "other"), "b": F.greatest("target", "other")}
+        candidates = materialize(unpack(lists, entries).withColumns(ends), "candidates")
+        compared = candidates.join(self.links.among(candidates), ["a", "b"], "left")
+        return stack(compared.withColumn("similarity", similarity), requests)
 
     def _hot_targets(self, pairs: DataFrame) -> list[int]:
         """The codes of the few businesses that a large share of the requests ask for."""
@@ -268,10 +273,10 @@ def _coded_ratings(ratings: DataFrame, targets: DataFrame | None) -> tuple[DataF
     return items, history, default
 
 
-def _user_margins(ratings: DataFrame) -> tuple[DataFrame, int]:
-    """The `users` of an index, and the most ratings that one of them has."""
+def _user_margins(ratings: DataFrame, block: int | None) -> tuple[DataFrame, GroupSizes]:
+    """The `users` of an index, and the lengths that their histories have at most."""
     users = materialize(mean_ratings(ratings, USER).withColumnRenamed("mean_rating", "user_mean"), "users")
-    return users, users.agg(F.max("n_ratings")).first()[0] or 0
+    return users, GroupSizes.of(users, "n_ratings", block)
 
 
 def item_cf_predict(ratings: DataFrame, pairs: DataFrame, threshold: float = NEIGHBOR_THRESHOLD) -> DataFrame:

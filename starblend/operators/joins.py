@@ -25,6 +25,8 @@ MAX_SALTED_KEYS = 100
 FEW_BYTES_PER_CORE = 4 << 20
 # Rows that each meet a list take about this many times their stored size once the lists are unpacked.
 LIST_GROWTH = 64
+# This much of a stored table takes some tens of MB once a task has hashed it.
+HASHED_BYTES_PER_TASK = 4 << 20
 # The column that names the task of a row; see `in_lanes`.
 LANE = "lane"
 
@@ -83,15 +85,15 @@ def _lane(tasks: int, *by: Column | str) -> Column:
 
 
 def pack(rows: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
-    """One row per key with the named columns as parallel arrays, for groups that are known to be small."""
-    lists = rows.groupBy(*keys).agg(F.collect_list(F.struct(*names)).alias(_ENTRY))
+    """One row per key with the named columns as parallel arrays, sorted by them, for groups known to be small."""
+    lists = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*names))).alias(_ENTRY))
     return lists.select(*keys, *(F.col(_ENTRY)[name].alias(name) for name in names))
 
 
-def unpack(lists: DataFrame, names: Sequence[str]) -> DataFrame:
-    """One row for each place in the named parallel arrays."""
+def unpack(lists: DataFrame, names: Sequence[str], keep_empty: bool = False) -> DataFrame:
+    """One row for each place in the named parallel arrays. With `keep_empty`, null or empty ones give nulls."""
     first, *others = names
-    rows = lists.select("*", F.posexplode(first).alias(_PLACE, _ENTRY))
+    rows = lists.select("*", (F.posexplode_outer if keep_empty else F.posexplode)(first).alias(_PLACE, _ENTRY))
     entries = {first: F.col(_ENTRY), **{name: F.col(name)[F.col(_PLACE)] for name in others}}
     return rows.withColumns(entries).drop(_PLACE, _ENTRY)
 
@@ -167,22 +169,27 @@ def look_up(
 def look_up_entries(
     lists: DataFrame, names: Sequence[str], table: DataFrame, owner: str, hot_owners: Sequence, like: DataFrame
 ) -> DataFrame:
-    """Unpack `lists`, and left join `table` on the list's `owner` and the entry of the first named array.
+    """Unpack `lists`, and left join the stored `table` on the list's `owner` and the entry of the first named array.
 
-    The lists travel to the table's rows while they are packed, and their entries are not shuffled. Only those of the
-    `hot_owners` travel one by one, so that they spread over all tasks. `like` is a scan with about a row per list.
+    The lists travel to the table's rows while they are packed, and their entries are neither shuffled nor sorted: they
+    stream past a task's share of the table, which is kept small enough to be hashed. Only those of the `hot_owners`
+    travel one by one, so that they spread over all tasks. A row without a list stays, with null entries. `like` is a
+    scan with about a row per list.
     """
     entry, is_hot = names[0], F.col(owner).isin(list(hot_owners))
     if fits_broadcast(table):
-        return unpack(lists, names).join(table, [owner, entry], "left")
+        return unpack(lists, names, keep_empty=True).join(table, [owner, entry], "left")
     if hot_owners:
-        places = F.explode(F.sequence(F.lit(1), F.when(is_hot, F.size(entry)).otherwise(1)))
+        places = F.explode(F.sequence(F.lit(1), F.greatest(F.when(is_hot, F.size(entry)), F.lit(1))))
         pieces = {name: F.when(is_hot, F.slice(name, F.col(_PLACE), 1)).otherwise(F.col(name)) for name in names}
         lists = lists.withColumn(_PLACE, places).withColumns(pieces).drop(_PLACE)
     tasks = _tasks_for(lists.sparkSession, estimated_bytes(like) * LIST_GROWTH)
-    entries = unpack(in_lanes(lists, tasks, owner, F.when(is_hot, F.col(entry)[0])), names)
-    laid_out = in_lanes(table, tasks, owner, F.when(is_hot, F.col(entry)))
-    return entries.join(laid_out, [owner, entry, LANE], "left").drop(LANE)
+    tasks = max(tasks, estimated_bytes(table) // HASHED_BYTES_PER_TASK)
+    # A row without a list meets nothing and may go anywhere. For the others this is null, which a hash skips.
+    anywhere = F.when(F.col(entry).isNull(), F.hash(*_exact_columns(lists)))
+    dealt = in_lanes(lists, tasks, owner, F.when(is_hot, F.get(entry, 0)), anywhere)
+    laid_out = in_lanes(table, tasks, owner, F.when(is_hot, F.col(entry))).hint("shuffle_hash")
+    return unpack(dealt, names, keep_empty=True).join(laid_out, [owner, entry, LANE], "left").drop(LANE)
 
 
 class RepeatedLookUp:

@@ -4,7 +4,8 @@ Rows are `(member, group, value)`, unique on the first two. For business similar
 and each user is a group; for user similarity it is the other way around.
 
 A group of n members holds n²/2 pairs. That is harmless up to `block` members: each member is sent one packed list of
-the later ones, and its task makes the pairs and sums them up without shuffling them. A larger group is a *crowd*. Pairs
+the later ones, and its task makes the pairs and sums them up without shuffling them. There are as many tasks as it
+takes to hold these sums in memory. A larger group is a *crowd*, unless `GroupSizes` finds that it adds few pairs. Pairs
 of members that are both in crowds, the *core*, are joined instead, and crowds are dealt with exactly, in two ways:
 
 * A pair that must share `min_common` groups still shares one after each member holds back its `min_common - 1`
@@ -18,14 +19,15 @@ probed, however many there are. One who needs all pairs of many members in sever
 
 from collections.abc import Mapping
 from copy import copy
+from dataclasses import dataclass
 from functools import cached_property
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starblend.functions.similarity import co_rating_terms
 from starblend.operators.joins import (
-    LIST_GROWTH,
     fits_broadcast,
     hot_keys,
     intersect_lists,
@@ -39,6 +41,12 @@ from starblend.session import shuffle_partitions
 from starblend.sources.scratch import materialize
 
 BLOCK = 1024
+# Groups up to one of these sizes may be paired up too, if the pairs then grow by no more than this factor.
+WIDER_LIMITS, MAX_WIDENING = (2 * BLOCK, 4 * BLOCK, 8 * BLOCK), 1.5
+# The sums of this many pairs take about 100 MB.
+PAIRS_PER_TASK = 500_000
+# A group's lists are made this many at a time, so that no row holds all its pairs.
+LISTS_AT_ONCE = 64
 # Members of crowds are known by their hash in this many cells, which bounds what is broadcast. A member that only
 # shares a cell with one joins the core too, which changes no result.
 CORE_CELLS = 1 << 20
@@ -76,12 +84,32 @@ def sum_up(shared: DataFrame, terms: Mapping[str, Column] | None = None) -> Data
     )
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """The size of the `largest` group, the `limit` beyond which one is a crowd, and the `n_pairs` in all others."""
+
+    largest: int
+    limit: int
+    n_pairs: int
+
+    @classmethod
+    def of(cls, groups: DataFrame, size: str, block: int | None = None) -> "GroupSizes":
+        """Summarize a table with each group's size, or more. The limit is `block`, or else follows the sizes.
+
+        The largest groups grow with the data. Taking each for a crowd would draw ever more pairs into the core.
+        """
+        n, limits = F.col(size), [BLOCK, *WIDER_LIMITS] if block is None else [block]
+        within = (F.sum(F.when(n <= limit, n * (n + 1) / 2)) for limit in limits)
+        largest, *pairs = (int(figure or 0) for figure in groups.agg(F.max(n), *within).first())
+        return cls(largest, *max(choice for choice in zip(limits, pairs) if choice[1] <= MAX_WIDENING * pairs[0]))
+
+
 class Overlaps:
     """Pairs of members `a < b`, with their values `x` and `y` in each group that they share.
 
     `rows` is scanned several times, so it should be a stored table. If it has a boolean `wanted`, the same for
     all rows of a member, only pairs with a wanted member are formed. `with_self` pairs each member with itself
-    too. A caller who knows the size of the `largest_group` saves the search for crowds.
+    too. A caller who knows the `sizes` of the groups saves counting them, and sets the limit for crowds.
 
     The rows are kept as `uncrowded` and `crowded`, which has each crowd's `size` and is None without any.
     """
@@ -93,17 +121,19 @@ class Overlaps:
         *,
         with_self: bool = False,
         block: int = BLOCK,
-        largest_group: int | None = None,
+        sizes: GroupSizes | None = None,
     ):
         self.min_common, self.with_self, self.block = min_common, with_self, block
         self.uncrowded = rows = rows if "wanted" in rows.columns else rows.withColumn("wanted", F.lit(True))
         self.crowded = self._core_cells = None
-        crowds = rows.groupBy("group").agg(F.count("*").alias("size")).where(F.col("size") > block)
-        n_crowds = 0 if largest_group is not None and largest_group <= block else crowds.count()
+        groups = rows.groupBy("group").agg(F.count("*").alias("size"))
+        sizes = sizes or GroupSizes.of(groups, "size", block)
+        self._tasks = max(rows.sparkSession.sparkContext.defaultParallelism, ceil(sizes.n_pairs / PAIRS_PER_TASK))
+        crowds = groups.where(F.col("size") > sizes.limit)
+        n_crowds = 0 if sizes.largest <= sizes.limit else (crowds := materialize(crowds, "crowds")).count()
         self._most_held = min(min_common - 1, n_crowds)
         self._all_held = n_crowds < min_common
         if n_crowds:
-            crowds = materialize(crowds, "crowds")
             sized = look_up(rows, crowds, ["group"])
             largest_first = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
             crowded = sized.where(F.col("size").isNotNull()).withColumn("held", largest_first < min_common)
@@ -189,7 +219,7 @@ class Overlaps:
         lists, partners = self._partner_lists(), ["b", "y"]
         hot = list(hot_keys(self.uncrowded, ["member"]))
         is_hot = key_hash(["a"]).isin(hot)
-        gathered = spread(lists.where(~is_hot), ["a"], like=self.uncrowded, growth=LIST_GROWTH)
+        gathered = lists.where(~is_hot).repartition(self._tasks, "a")
         return [unpack(gathered, partners)] + ([unpack(lists.where(is_hot), partners)] if hot else [])
 
     def _partner_lists(self) -> DataFrame:
@@ -199,6 +229,8 @@ class Overlaps:
             rows, in_core = rows.join(self._core_cells, _cell() == F.col("cell"), "left"), F.col("cell").isNotNull()
         entry = F.struct("member", "value", "wanted", in_core.alias("in_core"))
         groups = rows.groupBy("group").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+        starts = F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(LISTS_AT_ONCE))).alias("start")
+        tails = groups.select("entries", starts).select(F.slice("entries", "start", F.size("entries")).alias("entries"))
 
         def with_partners(own: Column, place: Column) -> Column:
             def pairs_with(other: Column) -> Column:
@@ -207,7 +239,7 @@ class Overlaps:
             later = F.slice("entries", place + (1 if self.with_self else 2), F.size("entries"))
             return F.struct(own["member"].alias("a"), own["value"].alias("x"), F.filter(later, pairs_with).alias("to"))
 
-        lists = groups.select(F.inline(F.transform("entries", with_partners)))
+        lists = tails.select(F.inline(F.transform(F.slice("entries", 1, LISTS_AT_ONCE), with_partners)))
         return lists.select("a", F.col("to.member").alias("b"), "x", F.col("to.value").alias("y"))
 
     def _paired_up(self) -> DataFrame:

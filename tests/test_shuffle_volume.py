@@ -6,8 +6,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starblend.operators import joins
+from starblend.operators import joins, overlaps
 from starblend.operators.factorization import FactorSettings, solve_factors
+from starblend.operators.item_cf import NeighborIndex
 from starblend.operators.overlaps import BLOCK, Overlaps
 from starblend.queries import (
     collaborative,
@@ -20,7 +21,15 @@ from starblend.queries import (
     recommendations_sql,
 )
 from starblend.sources.scratch import materialize
-from tests.support import assert_matches_sql, assert_same_rows, shuffles, stored_shuffles, tuples, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    physical_plan,
+    shuffles,
+    stored_shuffles,
+    tuples,
+    write_tables,
+)
 
 N_USERS, HISTORY, N_REQUESTS = 30, 80, 30
 N_RATINGS = N_USERS * HISTORY + BLOCK + 1
@@ -102,3 +111,36 @@ def test_only_the_leading_content_matches_are_shuffled(spark, tmp_path, no_broad
     ratings = [(seq, f"u{user}", f"b{item}", 1.0 + seq % 5) for seq, (user, item) in enumerate(rated)]
     data_dir = write_tables(tmp_path, {"business_profiles": profiles, "ratings": ratings})
     assert_shuffles_at_most(spark, recommendations.content_top_n, recommendations_sql.CONTENT_TOP_N, data_dir, 9_000)
+
+
+def ratings_by_length(spark, lengths, n_items):
+    """Made-up ratings, in which user `n` has `lengths[n]` different businesses."""
+    users = spark.range(1).select(F.posexplode(F.lit(lengths)).alias("number", "length"))
+    rated = users.selectExpr("number", "explode(sequence(1, length)) AS at")
+    ids = "md5(string(number)) AS user_id", f"md5(string((number * 97 + at) % {n_items})) AS business_id"
+    columns = "number * 100000L + at AS seq", *ids, "1d + pmod(hash(number, at), 5) AS stars"
+    return materialize(rated.selectExpr(*columns), "ratings")
+
+
+@pytest.mark.parametrize("n_groups", [100, 300])
+def test_the_pairs_that_one_task_sums_do_not_grow_with_the_data(spark, monkeypatch, n_groups):
+    monkeypatch.setattr(overlaps, "PAIRS_PER_TASK", 20_000, raising=False)
+    rows = spark.range(70 * n_groups).selectExpr("id AS member", "id div 70 AS group", "2d AS value")
+    sizes = [size for _, size in tuples(Overlaps(rows).sums().groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == n_groups * 70 * 69 // 2 and max(sizes) < 30_000
+
+
+def test_entries_are_not_sorted_and_rows_without_a_list_spread_out(spark, no_broadcasts):
+    lists = spark.range(4_000).selectExpr("id", "if(id < 40, id, null) owner", "if(id < 40, array(1, 2), null) entry")
+    table = spark.range(40).selectExpr("id AS owner", "1 AS entry", "-id AS value")
+    found = joins.look_up_entries(lists, ["entry"], table, "owner", [3], like=lists)
+    met = [(row, entry, value) for row in range(40) for entry, value in ((1, -row), (2, None))]
+    assert_same_rows(found.select("id", "entry", "value"), met + [(row, None, None) for row in range(40, 4_000)])
+    assert max(size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())) < 1.5 * 4_040 / 8
+    assert "Sort" not in physical_plan(found) and len(shuffles(found)) == 2
+
+
+@pytest.mark.parametrize(("n_others", "are_sparse"), [(8, True), (1, False)])
+def test_longer_histories_are_paired_up_only_while_they_add_few_pairs(spark, n_others, are_sparse):
+    index = NeighborIndex.build(ratings_by_length(spark, [1_200] * 2 + [1_000] * n_others, 1_200))
+    assert index.links.are_sparse == (index.longest_history <= index.short_history) == are_sparse
