@@ -97,21 +97,22 @@ class NeighborIndex:
         """Like `answer`, for each of several values of `threshold`, computing every similarity once."""
         if not all(0 <= threshold < 1 for threshold in thresholds):
             raise ValueError(f"thresholds must lie in [0, 1), got {thresholds}")
-        each_threshold = F.explode(F.lit(sorted({float(threshold) for threshold in thresholds})))
-        requests, means = self._requests(pairs), ("user_mean", "target_mean")
-        key, similarity = [*self._request_key, "threshold"], F.col("similarity")
-        compared = self._compare_short(requests, pairs).withColumn("threshold", each_threshold)
-        count = F.when(similarity > F.col("threshold"), 1)
-        parts = [with_shares(compared, count, count * similarity).select(*key, *NEIGHBOR_SUMS, *means)]
+        levels, means = sorted({float(threshold) for threshold in thresholds}), ("user_mean", "target_mean")
+        requests, key, similarity = self._requests(pairs), self._request_key, F.col("similarity")
+        compared = with_shares(self._compare_short(requests, pairs), F.lit(1), similarity)
+        parts = [compared.select(*key, F.lit(None).cast("double").alias("only_at"), *NEIGHBOR_SUMS, similarity, *means)]
         if (long := self._long_requests(requests)) is not None:
-            shares = self._long_histories(long, pairs).shares(each_threshold)
-            parts += [part.select(*key, *NEIGHBOR_SUMS) for part in shares]
-        totals = (
-            stack(*parts)
-            .groupBy(*key)
-            .agg(*(F.sum(name).alias(name) for name in NEIGHBOR_SUMS), *(F.max(name).alias(name) for name in means))
-            .withColumns(fallback_columns(F.col("user_mean"), F.col("target_mean"), self.default))
-        )
+            shares = self._long_histories(long, pairs).shares(F.explode(F.lit(levels)))
+            parts += [part.select(*key, F.col("threshold").alias("only_at"), *NEIGHBOR_SUMS) for part in shares]
+
+        def by_level(name: str) -> Column:
+            counted = ((similarity > level) | (F.col("only_at") == level) for level in levels)
+            return F.array(*(F.sum(F.when(counts, F.col(name))) for counts in counted)).alias(name)
+
+        # A request is shuffled once, with its sums for all thresholds side by side.
+        sums = stack(*parts).groupBy(*key).agg(*map(by_level, NEIGHBOR_SUMS), *(F.max(own).alias(own) for own in means))
+        totals = unpack(sums.withColumn("threshold", F.lit(levels)), ["threshold", *NEIGHBOR_SUMS])
+        totals = totals.withColumns(fallback_columns(F.col("user_mean"), F.col("target_mean"), self.default))
         supported, source = F.col("n_neighbors") > 0, F.col("source")
         score = F.when(supported, F.col("weighted_stars") / F.col("weight")).otherwise(F.col("fallback"))
         return totals.select(

@@ -144,3 +144,16 @@ def test_entries_are_not_sorted_and_rows_without_a_list_spread_out(spark, no_bro
 def test_longer_histories_are_paired_up_only_while_they_add_few_pairs(spark, n_others, are_sparse):
     index = NeighborIndex.build(ratings_by_length(spark, [1_200] * 2 + [1_000] * n_others, 1_200))
     assert index.links.are_sparse == (index.longest_history <= index.short_history) == are_sparse
+
+
+@pytest.fixture(scope="module")
+def asked_index(spark):
+    """An index of 40 histories of 60 ratings, and 2,400 requests to it."""
+    ratings = ratings_by_length(spark, [60] * 40, 500)
+    return NeighborIndex.build(ratings), ratings.select("user_id", "business_id")
+
+
+def test_more_thresholds_shuffle_no_more_rows(asked_index, no_broadcasts):
+    index, pairs = asked_index
+    one, six = (index.answer_at(pairs, thresholds) for thresholds in ([0], [0, 0.2, 0.4, 0.6, 0.8, 0.9]))
+    assert sum(shuffles(six)) == sum(shuffles(one))
