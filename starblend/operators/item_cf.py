@@ -14,6 +14,7 @@ so `long_histories` takes over. Both ways are exact.
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
+from math import inf
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -131,7 +132,7 @@ class NeighborIndex:
             return compared.where(F.col("similarity") > threshold).select(*key, "neighbor_id", "similarity", "stars")
 
         requests = self._requests(pairs)
-        ranked = rank_within(similar(self._compare_short(requests, pairs, "neighbor_id")), key, order)
+        ranked = self._ranked(self._compare_short(requests, pairs).where(F.col("similarity") > threshold), pairs)
         if (long := self._long_requests(requests)) is None:
             return ranked
         many = stack(*map(similar, self._long_histories(long, pairs).neighbors(threshold)))
@@ -222,13 +223,14 @@ class NeighborIndex:
         only_at_b = links.join(at_a, "a", "left_anti").join(at_b, "b", "left_semi")
         return links.join(at_a, "a", "left_semi").unionByName(only_at_b)
 
-    def _compare_short(self, requests: DataFrame, pairs: DataFrame, *more_columns: str) -> DataFrame:
-        """Each request beside the `stars` and `more_columns` of every rating in its history, and their `similarity`.
+    def _compare_short(self, requests: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Each request beside the `stars` and `place` of every rating in its packed history, and their `similarity`.
 
         Every request has a row at least. Rows that compare nothing, as for long histories, have no similarity.
         """
-        key, entries = self._user_key, ["other", "other_mean", "stars", *more_columns]
-        lists = look_up(requests, pack(self._histories(pairs), key, entries), key, skewed_like=pairs)
+        key, entries = self._user_key, ["other", "other_mean", "stars", "place"]
+        lists = look_up(requests, pack(self._histories(pairs), key, entries[:-1]), key, skewed_like=pairs)
+        lists = lists.withColumn("place", F.sequence(F.lit(0), F.array_size("other") - 1))
         known = F.col("n_ratings").isNotNull() & F.col("target").isNotNull()
         lists = lists.withColumns({name: F.when(known, F.col(name)) for name in entries})
         similarity = F.coalesce(self.links.similarity, gap_similarity(F.col("target_mean") - F.col("other_mean")))
@@ -241,6 +243,19 @@ class NeighborIndex:
         compared = candidates.join(self.links.among(candidates), ["a", "b"], "left")
         return stack(compared.withColumn("similarity", similarity), requests)
 
+    def _ranked(self, neighbors: DataFrame, pairs: DataFrame) -> DataFrame:
+        """Name and rank rows of `_compare_short`. A history's ids travel once, and not with each of its requests."""
+        key, user = self._request_key, self._user_key
+        histories = pack(self._histories(pairs), user, ["other", "neighbor_id", "stars"])
+        lists = look_up(pack(neighbors, key, ["place", "similarity"]), histories, user, "inner", pairs)
+
+        def named(place: Column, similarity: Column) -> Column:
+            rating = (F.col(name)[place].alias(name) for name in ("neighbor_id", "stars"))
+            return F.struct(F.nanvl(-similarity, F.lit(-inf)).alias("order"), *rating, similarity.alias("similarity"))
+
+        ranked = lists.select(*key, F.posexplode(F.sort_array(F.zip_with("place", "similarity", named))))
+        return ranked.select(*key, "col.neighbor_id", "col.similarity", "col.stars", (F.col("pos") + 1).alias("rank"))
+
     def _hot_targets(self, pairs: DataFrame) -> list[int]:
         """The codes of the few businesses that a large share of the requests ask for."""
         if not (hot := list(hot_keys(pairs, [ITEM]))):

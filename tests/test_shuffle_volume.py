@@ -157,3 +157,9 @@ def test_more_thresholds_shuffle_no_more_rows(asked_index, no_broadcasts):
     index, pairs = asked_index
     one, six = (index.answer_at(pairs, thresholds) for thresholds in ([0], [0, 0.2, 0.4, 0.6, 0.8, 0.9]))
     assert sum(shuffles(six)) == sum(shuffles(one))
+
+
+def test_the_ids_in_a_history_do_not_travel_with_each_request(asked_index, no_broadcasts):
+    index, pairs = asked_index
+    n_comparisons, id_bytes = 2_400 * 60, 40
+    assert max(shuffles(index.neighbors(pairs), "dataSize")) < n_comparisons * id_bytes
