@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starblend.operators import joins, overlaps
+from starblend.operators import joins, overlaps, similarity
 from starblend.operators.factorization import FactorSettings, solve_factors
 from starblend.operators.item_cf import NeighborIndex
 from starblend.operators.overlaps import BLOCK, Overlaps
@@ -24,6 +24,7 @@ from starblend.sources.scratch import materialize
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    frame,
     physical_plan,
     shuffles,
     stored_shuffles,
@@ -163,3 +164,23 @@ def test_the_ids_in_a_history_do_not_travel_with_each_request(asked_index, no_br
     index, pairs = asked_index
     n_comparisons, id_bytes = 2_400 * 60, 40
     assert max(shuffles(index.neighbors(pairs), "dataSize")) < n_comparisons * id_bytes
+
+
+def test_pairs_that_nobody_asks_for_are_not_shuffled(spark, no_broadcasts):
+    """2,400 ratings make 73,200 pairs, and every business is asked about."""
+    ratings = ratings_by_length(spark, [60] * 40, 500)
+    asked = ratings.selectExpr("business_id", "business_id AS other_id").distinct()
+    with stored_shuffles() as sizes:
+        found = materialize(similarity.item_similarity(ratings, asked), "result")
+    assert_same_rows(found.select("business_id", "n_common"), ratings.groupBy("business_id").count())
+    assert max(sizes) <= 2_400
+
+
+def test_businesses_with_the_same_hash_are_told_apart(spark, monkeypatch, no_broadcasts):
+    """The first hash is the same for all ids, and the next still confuses the unrated `z` with `a`."""
+    monkeypatch.setattr(similarity, "_seeded_hash", lambda seed, key: F.length(key) * seed)
+    cells = [(1, "u", "a", 5.0), (2, "u", "bb", 4.0), (3, "v", "a", 1.0), (4, "v", "bb", 3.0)]
+    ratings = frame(spark, cells, "seq long, user_id string, business_id string, stars double")
+    asked = [("a", "bb"), ("bb", "a"), ("bb", "a"), ("z", "bb"), (None, "a")]
+    found = similarity.item_similarity(ratings, frame(spark, asked, "business_id string, other_id string"))
+    assert_same_rows(found, [(*pair, 2, 0.7) for pair in asked[:3]] + [(*pair, 0, 0.0) for pair in asked[3:]])
