@@ -6,7 +6,8 @@ and each user is a group; for user similarity it is the other way around.
 A group of n members holds n²/2 pairs. That is harmless up to `block` members: each member is sent one packed list of
 the later ones, and its task makes the pairs and sums them up without shuffling them. There are as many tasks as it
 takes to hold these sums in memory. A larger group is a *crowd*, unless `GroupSizes` finds that it adds few pairs. Pairs
-of members that are both in crowds, the *core*, are joined instead, and crowds are dealt with exactly, in two ways:
+of members that are both in crowds, the *core*, are joined instead, but for sums only if they may be in the same one.
+Crowds are dealt with exactly, in two ways:
 
 * A pair that must share `min_common` groups still shares one after each member holds back its `min_common - 1`
   largest crowds (prefix filtering; Chaudhuri, Ganti and Kaushik, ICDE 2006). Held-back rows are never paired up,
@@ -53,6 +54,8 @@ LISTS_AT_ONCE = 64
 # Members of crowds are known by their hash in this many cells, which bounds what is broadcast. A member that only
 # shares a cell with one joins the core too, which changes no result.
 CORE_CELLS = 1 << 20
+# A crowd sets one of this many bits in the `marks` of its members' cells. Members without a common bit share no crowd.
+MARK_BITS = 64
 
 _SHARED = ("a", "b", "x", "y")
 
@@ -75,7 +78,8 @@ def _side(rows: DataFrame, member: str, value: str, *others: str) -> DataFrame:
     return rows.select(F.col("member").alias(member), F.col("value").alias(value), "group", *others)
 
 
-def _cell(member: str = "member") -> Column:
+def cell_of(member: str = "member") -> Column:
+    """A member's cell. The cells of any number of members are few enough to be broadcast."""
     return F.pmod(F.xxhash64(member), F.lit(CORE_CELLS))
 
 
@@ -141,7 +145,7 @@ class Overlaps:
             largest_first = F.row_number().over(Window.partitionBy("member").orderBy(F.desc("size"), "group"))
             crowded = sized.where(F.col("size").isNotNull()).withColumn("held", largest_first < min_common)
             self.crowded = materialize(crowded, "crowded")
-            self._core_cells = F.broadcast(self.crowded.select(_cell().alias("cell")).distinct())
+            self._core_cells = self._marked_cells(F.lit(1))
             if fits_broadcast(crowds):
                 self.uncrowded = rows.join(crowds, "group", "left_anti").select(*rows.columns)
             else:
@@ -166,7 +170,7 @@ class Overlaps:
     def core(self) -> "Overlaps":
         """Only the members of the core. Their pairs are all those that `outer_sums` leaves out. Needs a crowd."""
         narrowed = copy(self)
-        narrowed.uncrowded = self.uncrowded.join(self._core_cells, _cell() == F.col("cell"), "left_semi")
+        narrowed.uncrowded = self.uncrowded.join(self._core_cells, cell_of() == F.col("cell"), "left_semi")
         return narrowed
 
     def sums(self, terms: Mapping[str, Column] | None = None, only: Column | None = None) -> DataFrame:
@@ -175,16 +179,30 @@ class Overlaps:
         Terms are expressions of `x` and `y`; by default they are those that similarities need. `only` is a condition
         on them that is the same in all of a pair's groups, and drops the other pairs before they are summed.
         """
-        outer = self.outer_sums(terms, only)
-        return outer if self.crowded is None else outer.unionByName(self.core()._joined_sums(terms, only))
+        if self.crowded is None:
+            return self.outer_sums(terms, only)
+        marked = copy(self)
+        marked._core_cells = self._marked_cells(F.expr(f"shiftleft(1L, pmod(hash(`group`), {MARK_BITS}))"))
+        return marked.outer_sums(terms, only).unionByName(marked.core()._joined_sums(terms, only))
 
     def outer_sums(self, terms: Mapping[str, Column] | None = None, only: Column | None = None) -> DataFrame:
         """Like `sums`, for the pairs with a member outside the core. These share no crowd."""
         parts = (sum_up(shared if only is None else shared.where(only), terms) for shared in self._outer_parts())
         return stack(*parts).where(F.col("n_common") >= self.min_common)
 
+    def _marked_cells(self, mark: Column) -> DataFrame:
+        """The cells of the core, with the `marks` that their crowded rows set. Pairs with a common bit are joined."""
+        return F.broadcast(self.crowded.groupBy(cell_of().alias("cell")).agg(F.bit_or(mark).alias("marks")))
+
+    def _with_common_mark(self, shared: DataFrame) -> DataFrame:
+        for end in "ab":
+            cells = self._core_cells.toDF(f"cell_{end}", f"marks_{end}")
+            shared = shared.join(cells, cell_of(end) == F.col(f"cell_{end}"))
+        return shared.where("marks_a & marks_b != 0").select(*_SHARED)
+
     def _joined_sums(self, terms: Mapping[str, Column] | None, only: Column | None) -> DataFrame:
-        sums = sum_up(self._paired_up() if only is None else self._paired_up().where(only), terms)
+        shared = self._with_common_mark(self._paired_up())
+        sums = sum_up(shared if only is None else shared.where(only), terms)
         if self._most_held:
             hopeful = materialize(sums.where(F.col("n_common") + self._most_held >= self.min_common), "overlaps")
             parts = hopeful.unionByName(sum_up(self._held_back(hopeful.select("a", "b")), terms))
@@ -230,7 +248,7 @@ class Overlaps:
         if self.crowded is not None:
             in_core = rows.withColumns(ends).select("a", "b")
             for end in "ab":
-                in_core = in_core.join(self._core_cells, _cell(end) == F.col("cell"), "left_semi")
+                in_core = in_core.join(self._core_cells, cell_of(end) == F.col("cell"), "left_semi")
             elsewhere.append(self._shared_crowds(materialize(in_core.distinct(), "core-pairs")))
         lanes = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(lane_of(tasks, "a")))
         copied = of_a.withColumn(LANE, F.explode(lanes)).repartitionById(tasks, F.col(LANE))
@@ -261,17 +279,17 @@ class Overlaps:
 
     def _partner_lists(self, with_core: bool = False) -> DataFrame:
         """Per uncrowded row, its `a` and `x` beside the arrays `b` and `y` of the later members that it pairs with."""
-        rows, in_core = self.uncrowded.dropna(subset=["member", "group"]), F.lit(False)
+        rows, marks = self.uncrowded.dropna(subset=["member", "group"]), F.lit(0)
         if self.crowded is not None and not with_core:
-            rows, in_core = rows.join(self._core_cells, _cell() == F.col("cell"), "left"), F.col("cell").isNotNull()
-        entry = F.struct("member", "value", "wanted", in_core.alias("in_core"))
+            rows, marks = rows.join(self._core_cells, cell_of() == F.col("cell"), "left"), F.zeroifnull("marks")
+        entry = F.struct("member", "value", "wanted", marks.alias("marks"))
         groups = rows.groupBy("group").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         starts = F.explode(F.sequence(F.lit(1), F.size("entries"), F.lit(LISTS_AT_ONCE))).alias("start")
         tails = groups.select("entries", starts).select(F.slice("entries", "start", F.size("entries")).alias("entries"))
 
         def with_partners(own: Column, place: Column) -> Column:
             def pairs_with(other: Column) -> Column:
-                return (own["wanted"] | other["wanted"]) & ~(own["in_core"] & other["in_core"])
+                return (own["wanted"] | other["wanted"]) & (own["marks"].bitwiseAND(other["marks"]) == 0)
 
             later = F.slice("entries", place + (1 if self.with_self else 2), F.size("entries"))
             return F.struct(own["member"].alias("a"), own["value"].alias("x"), F.filter(later, pairs_with).alias("to"))

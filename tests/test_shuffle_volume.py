@@ -184,3 +184,17 @@ def test_businesses_with_the_same_hash_are_told_apart(spark, monkeypatch, no_bro
     asked = [("a", "bb"), ("bb", "a"), ("bb", "a"), ("z", "bb"), (None, "a")]
     found = similarity.item_similarity(ratings, frame(spark, asked, "business_id string, other_id string"))
     assert_same_rows(found, [(*pair, 2, 0.7) for pair in asked[:3]] + [(*pair, 0, 0.0) for pair in asked[3:]])
+
+
+@pytest.mark.parametrize("min_common", [1, 2, 3])
+def test_members_of_different_crowds_are_not_joined_pair_by_pair(spark, no_broadcasts, min_common):
+    """All 1,240 members are in one of 40 crowds. The small groups make 65,250 pairs, nearly all across crowds."""
+    draw = random.Random(2)
+    cells = [(member, -1 - member % 40) for member in range(1_240)]
+    cells += [(member, group) for group in range(150) for member in draw.sample(range(1_240), 30)]
+    rows = frame(spark, [(*cell, float(draw.randint(1, 5))) for cell in cells], "member int, group int, value double")
+    with stored_shuffles() as sizes:
+        found = materialize(Overlaps(rows, min_common, block=30).sums(), "result")
+    plain = overlaps.sum_up(rows.toDF("a", "group", "x").join(rows.toDF("b", "group", "y"), "group").where("a < b"))
+    assert_same_rows(found, plain.where(F.col("n_common") >= min_common))
+    assert max(sizes) < 25_000
