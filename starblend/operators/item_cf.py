@@ -35,7 +35,7 @@ from starblend.operators.joins import (
     unpack,
     worth_narrowing,
 )
-from starblend.operators.links import MIN_COMMON, Links, from_both_ends
+from starblend.operators.links import MIN_COMMON, Links, from_both_ends, links_near
 from starblend.operators.long_histories import ClassedHistories, LongHistories
 from starblend.operators.ordering import balanced_totals, newest, rank_within
 from starblend.operators.overlaps import BLOCK, GroupSizes, Overlaps, mark_wanted, memberships
@@ -266,7 +266,7 @@ class NeighborIndex:
         history = self._histories(pairs, long=True)
         if not self.links.are_sparse:
             return ClassedHistories(requests, history, self._user_key, self.links)
-        links = replace(self.links.counted, rows=self._stored_links(requests))
+        links = replace(self.links.counted, rows=links_near(self.links.stored, requests))
         return LongHistories(requests, history, self._user_key, links)
 
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from starblend.functions.similarity import co_rating_similarity
 from starblend.operators.classes import Classes
-from starblend.operators.overlaps import Overlaps, sum_up
+from starblend.operators.joins import fits_broadcast
+from starblend.operators.overlaps import Overlaps, cell_of, sum_up
 from starblend.session import side_by_side
 from starblend.sources.scratch import materialize
 
@@ -46,6 +47,16 @@ def from_both_ends(links: DataFrame) -> DataFrame:
     return links.withColumnsRenamed({"a": "target", "b": "other"}).unionByName(backward)
 
 
+def links_near(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """At least those of the stored links that have an end in the column `target`, picked while they are scanned."""
+    if fits_broadcast(links):
+        return links
+    cells = F.broadcast(targets.select(cell_of("target").alias("cell")).distinct())
+    at_a, at_b = (cell_of(end) == F.col("cell") for end in "ab")
+    only_at_b = links.join(cells, at_a, "left_anti").join(cells, at_b, "left_semi")
+    return links.join(cells, at_a, "left_semi").unionByName(only_at_b)
+
+
 class Links:
     """Gives tables of `a <= b` with the columns that `similarity` reads."""
 

@@ -198,3 +198,13 @@ def test_members_of_different_crowds_are_not_joined_pair_by_pair(spark, no_broad
     plain = overlaps.sum_up(rows.toDF("a", "group", "x").join(rows.toDF("b", "group", "y"), "group").where("a < b"))
     assert_same_rows(found, plain.where(F.col("n_common") >= min_common))
     assert max(sizes) < 25_000
+
+
+def test_a_long_history_shuffles_only_the_links_that_it_asks_for(spark, no_broadcasts):
+    """The short histories take all links from both ends, once. The long one adds far fewer."""
+    ratings = ratings_by_length(spark, [101] + [100] * 60, 2_000)
+    pairs = materialize(ratings.where("seq % 100000 = 1").select("user_id", "business_id"), "pairs")
+    index = NeighborIndex.build(ratings, block=100)
+    answers, n_links = index.answer(pairs), index.links.stored.count()
+    assert_same_rows(answers, NeighborIndex.build(ratings).answer(pairs))
+    assert sum(size > n_links for size in shuffles(answers)) == 1
