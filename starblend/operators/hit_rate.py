@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starblend.operators.content import business_catalogue, content_top_n, main_cities
+from starblend.operators.id_codes import with_coded_ids
 from starblend.operators.joins import look_up, stack
 from starblend.operators.ratings import ITEM, PAIR, USER, rating_matrix, standing_ratings
 from starblend.operators.recommend import city_top_items, item_cf_top_n
@@ -37,7 +38,13 @@ def hit_rates(lists: Mapping[str, DataFrame], liked: DataFrame) -> DataFrame:
 
 
 def compare_recommenders(ratings: DataFrame, business_profiles: DataFrame, later_ratings: DataFrame) -> DataFrame:
-    """The `hit_rates` of the three recommenders, for the new businesses that users liked in `later_ratings`."""
+    """The `hit_rates` of the three recommenders, for the new businesses that users liked in `later_ratings`.
+
+    The report names no user or business, so all three work on integer codes, which shuffle far more cheaply than ids.
+    """
+    ratings, later_ratings = (rows.select("seq", *PAIR, "stars") for rows in (ratings, later_ratings))
+    business_profiles = business_profiles.select("seq", ITEM, "city", "categories", "is_open")
+    ratings, business_profiles, later_ratings = with_coded_ids([ratings, business_profiles, later_ratings], PAIR)
     matrix = rating_matrix(ratings)
     liked = standing_ratings(later_ratings).where(F.col("stars") >= LIKED_STARS).join(matrix, list(PAIR), "left_anti")
     liked = materialize(liked, "liked")

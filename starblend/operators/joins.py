@@ -27,6 +27,8 @@ FEW_BYTES_PER_CORE = 4 << 20
 LIST_GROWTH = 64
 # This much of a stored table takes some tens of MB once a task has hashed it.
 HASHED_BYTES_PER_TASK = 4 << 20
+# A task can group and rank this many rows that a join makes without spilling them.
+JOINED_ROWS_PER_TASK = 1_000_000
 # The column that names the task of a row; see `in_lanes`.
 LANE = "lane"
 
@@ -238,7 +240,8 @@ def many_to_many(
 
     A key is cut into shards by the product of its two counts. Its `left` rows are dealt out by the column `together`,
     and its `right` rows go once to every task that has a shard. `within` names some of the keys to cut by instead of
-    all. The result then has a `lane`, which is the same for all rows that agree in those keys and in `together`.
+    all. The result then has a `lane`, which is the same for all rows that agree in those keys and in `together`. Unless
+    `right` is broadcast, the tasks grow in number with the rows that they make.
     """
     tasks, cut_by = shuffle_partitions(left.sparkSession), list(within or keys)
     if fits_broadcast(right):
@@ -248,10 +251,12 @@ def many_to_many(
     products = counts.select(*keys, (F.col("n").cast("double") * F.col("count")).alias("pairs"))
     if within:
         products = products.groupBy(*within).agg(F.sum("pairs").alias("pairs"))
-    shard = products.agg(F.sum("pairs")).scalar() / tasks * SHARD_SHARE
-    shards = F.least(F.ceil(F.col("pairs") / shard), F.lit(_most_shards(left))).cast("int")
-    plan = materialize(products.select(*cut_by, shards.alias("shards")), "shards")
-    key = key_hash(cut_by)
+    products = materialize(products, "shards")
+    n_pairs = products.agg(F.sum("pairs")).first()[0] or 1
+    tasks = max(tasks, ceil(n_pairs / JOINED_ROWS_PER_TASK))
+    shard = n_pairs / tasks * SHARD_SHARE
+    shards = F.least(F.ceil(F.col("pairs") / shard), F.lit(max(tasks, SHARDS_ALWAYS_ALLOWED))).cast("int")
+    plan, key = products.select(*cut_by, shards.alias("shards")), key_hash(cut_by)
     dealt = in_lanes(look_up(left, plan, cut_by, "inner"), tasks, key, F.pmod(F.hash(together), "shards"))
     lanes = F.transform(F.expr("sequence(0, shards - 1)"), lambda number: lane_of(tasks, key, number))
     copied = look_up(right, plan, cut_by, "inner").withColumn(LANE, F.explode(F.array_distinct(lanes)))
